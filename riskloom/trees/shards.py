@@ -1,0 +1,155 @@
+"""The Arrow side of training: the functions that Spark maps over the table of shards.
+
+A row of that table is one shard of one design (a choice of preprocessing and held-out rows). Its arrays are
+stored as bytes, so that a pass over the data costs a copy instead of a conversion of every value.
+"""
+
+from __future__ import annotations
+
+import time
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+
+from riskloom.trees.ensemble import Ensemble
+from riskloom.trees.growth import BINS, Shard, TreeRules, leaf_totals, logistic, propose_trees
+
+EDGES_SCHEMA = "design int, edges array<array<double>>"
+SHARDS_SCHEMA = "design int, shard int, bins binary, labels binary, held_out binary, margins map<int,binary>"
+PROPOSALS_SCHEMA = "fit bigint, tree_no bigint, nodes binary, seconds double"
+TOTALS_SCHEMA = "fit bigint, leaf bigint, gradient bigint, hessian bigint, cover bigint, seconds double"
+SCORES_SCHEMA = "fit bigint, held_out boolean, label tinyint, score double, seconds double"
+
+# Leaf totals are added up as integers in this unit, so the order in which tasks finish cannot change a model.
+TOTALS_UNIT = 2.0**-20
+
+_MARGINS = pa.map_(pa.int32(), pa.binary())
+
+Batches = Iterator[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class Progress:
+    """A model in training. ``trees`` are those that the margins stored in the shards do not include yet."""
+
+    design: int
+    rules: TreeRules
+    class_weights: tuple[float, float]
+    base_margin: float
+    trees: Ensemble
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long Arrow lists as the rows of a matrix. Null lists are left out."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors) - vectors.null_count, -1)
+
+
+def find_edges(rows: pa.Table) -> pa.Table:
+    """Candidate thresholds for every column, near its quantiles among ``rows``."""
+    edges = []
+    for column in as_matrix(rows["features"]).T:
+        values, counts = np.unique(column, return_counts=True)
+        below = np.arange(len(values))
+        if len(values) >= BINS:
+            below = np.unique(np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(column) / BINS))
+        gaps = np.diff(values, append=values[-1] + 1)
+        # Just off the middle of a gap, where amounts in even steps that were not among these rows would lie.
+        edges.append(values[below] + 0.499 * gaps[below])
+    return pa.table({"design": rows["design"][:1], "edges": [edges]})
+
+
+def pack(edges: Mapping[int, Sequence[np.ndarray]], rows: pa.Table) -> pa.Table:
+    """Bin the rows of one shard, in an order that does not depend on how they arrived."""
+    rows = rows.sort_by("order")
+    columns = zip(edges[rows["design"][0].as_py()], as_matrix(rows["features"]).T)
+    bins = np.column_stack([np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in columns])
+    return pa.table(
+        {
+            "design": rows["design"][:1],
+            "shard": rows["shard"][:1],
+            "bins": [bins.tobytes()],
+            "labels": [rows["label"].to_numpy().astype(np.int8).tobytes()],
+            "held_out": [rows["held_out"].to_numpy().tobytes()],
+            "margins": pa.array([[]], _MARGINS),
+        }
+    )
+
+
+def propose(fits: Broadcast, assignments: Mapping[tuple[int, int], range], batches: Batches) -> Batches:
+    """Grow the trees that ``assignments`` gives to each (fit, shard)."""
+    for row, no, fit in _work(fits.value, batches):
+        if numbers := assignments.get((no, row["shard"])):
+            started = time.perf_counter()
+            nodes = [tree.tobytes() for tree in propose_trees(_training_rows(row, no, fit), fit.rules, numbers)]
+            yield _result(no, time.perf_counter() - started, tree_no=list(numbers), nodes=nodes)
+
+
+def total_leaves(fits: Broadcast, proposed: Broadcast, batches: Batches) -> Batches:
+    """Total up the leaves of the proposed trees over all shards of this task."""
+    totals, seconds = {}, Counter()
+    for row, no, fit in _work(fits.value, batches):
+        started = time.perf_counter()
+        found = leaf_totals(_training_rows(row, no, fit), fit.rules, proposed.value[no])
+        found[:2] /= TOTALS_UNIT
+        totals[no] = totals.get(no, 0) + np.rint(found).astype(np.int64)
+        seconds[no] += time.perf_counter() - started
+    for no, (gradient, hessian, cover) in totals.items():
+        leaf = np.flatnonzero(cover)
+        yield _result(no, seconds[no], leaf=leaf, gradient=gradient[leaf], hessian=hessian[leaf], cover=cover[leaf])
+
+
+def store_margins(fits: Broadcast, batches: Batches) -> Batches:
+    """Add the trees so far into the stored margins."""
+    for batch in batches:
+        for position in range(len(batch)):
+            shard = batch.slice(position, 1)
+            margins = [(no, _margins(row, no, fit).tobytes()) for row, no, fit in _work(fits.value, [shard])]
+            yield shard.drop_columns("margins").append_column("margins", pa.array([margins], _MARGINS))
+
+
+def score(fits: Broadcast, batches: Batches) -> Batches:
+    """Every model's probability for all rows of its design, the held-out ones included."""
+    for row, no, fit in _work(fits.value, batches):
+        started = time.perf_counter()
+        margins, (_, labels, held_out) = _margins(row, no, fit), _unpack(row)
+        scores = logistic(margins) if fit.rules.boosted else margins.clip(0, 1)
+        yield _result(no, time.perf_counter() - started, held_out=held_out, label=labels, score=scores)
+
+
+def _work(fits: Mapping[int, Progress], batches: Batches) -> Iterator[tuple[dict, int, Progress]]:
+    for batch in batches:
+        for position in range(len(batch)):
+            (row,) = batch.slice(position, 1).to_pylist()
+            yield from ((row, no, fit) for no, fit in fits.items() if fit.design == row["design"])
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    labels = np.frombuffer(row["labels"], np.int8)
+    return np.frombuffer(row["bins"], np.uint8).reshape(len(labels), -1), labels, np.frombuffer(row["held_out"], bool)
+
+
+def _margins(row: dict, no: int, fit: Progress) -> np.ndarray:
+    bins, stored = _unpack(row)[0], dict(row["margins"])
+    margins = np.frombuffer(stored[no]) if no in stored else np.full(len(bins), fit.base_margin)
+    return margins + fit.trees.totals(bins, [len(fit.trees)])[:, 0]
+
+
+def _training_rows(row: dict, no: int, fit: Progress) -> Shard:
+    """The shard without its held-out rows. Nothing else of it ever reaches the learner."""
+    bins, labels, held_out = _unpack(row)
+    kept = np.flatnonzero(~held_out)
+    weights = np.take(fit.class_weights, labels[kept])
+    return Shard(bins.take(kept, axis=0), labels[kept].astype(float), weights, _margins(row, no, fit)[kept])
+
+
+def _result(fit_no: int, seconds: float, **columns: Sequence) -> pa.RecordBatch:
+    """Rows for one model. The first carries the time that they took, so that a sum gives the model's cost."""
+    spent = np.zeros(len(next(iter(columns.values()))))
+    spent[:1] = seconds
+    return pa.record_batch({"fit": np.full(len(spent), fit_no), **columns, "seconds": spent})
