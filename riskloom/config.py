@@ -14,6 +14,8 @@ from riskloom.sources.schemas import INDICATOR_COLUMNS, KEY, MODEL_INPUTS, TARGE
 ENGINEERED_NUMERIC = ("years_employed", "utilization", "max_utilization", "mob", "amt_prin_bal_pay_avg", "max_install")
 CARD_INDICATORS = ("max_dpd_ind", "min_pay_ind", "min_pay_2p5_ind")
 
+SHARDED, SPARK_ML = "sharded", "spark_ml"
+
 
 @dataclass(frozen=True)
 class FeatureGroups:
@@ -68,10 +70,15 @@ ALL_FEATURES = FeatureGroups(
 
 @dataclass(frozen=True)
 class Learner:
-    """A learner by name, with the settings that differ from its defaults."""
+    """A learner by name, the settings that differ from its defaults, and the trainer that runs it."""
 
     algorithm: str
     settings: Mapping[str, Any] = field(default_factory=dict)
+    trainer: str = SHARDED
+
+    def __post_init__(self):
+        if self.trainer not in (SHARDED, SPARK_ML):
+            raise ValueError(f"Unknown trainer {self.trainer!r}; choose {SHARDED} or {SPARK_ML}")
 
     def with_settings(self, **changes: Any) -> Learner:
         return replace(self, settings={**self.settings, **changes})
@@ -91,7 +98,7 @@ BOOSTED_TREES = Learner(
         "reg_lambda": 1.0,
     },
 )
-RANDOM_FOREST = Learner("random_forest", {"n_estimators": 100, "max_depth": 10, "min_samples_leaf": 10})
+RANDOM_FOREST = Learner("random_forest", {"n_estimators": 100, "max_depth": 10, "min_samples_leaf": 10}, SPARK_ML)
 
 
 @dataclass(frozen=True)

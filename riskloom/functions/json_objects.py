@@ -10,6 +10,9 @@ text for anything else.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,7 +51,14 @@ def is_nested(token: Column) -> Column:
     return token.startswith("{") | token.startswith("[")
 
 
-def token_variant(token: Column) -> Column:
-    """The value as it was sent, in a type that ``to_json`` writes back in the same way."""
-    as_json = F.try_parse_json(F.coalesce(token, F.lit("null")))
-    return F.when(token.startswith(MARK), token_text(token).cast("variant")).otherwise(as_json)
+def token_json(token: Column) -> Column:
+    """The value as JSON text again."""
+    listed = F.to_json(F.array(token_text(token)))
+    quoted = F.substring(listed, 2, F.length(listed) - 2)
+    return F.when(token.startswith(MARK), quoted).otherwise(F.coalesce(token, F.lit("null")))
+
+
+def json_object(values: Mapping[str, Column]) -> Column:
+    """The text of an object whose values are numbers or JSON text already, which ``to_json`` would quote."""
+    keys = [F.lit(f"{',' if no else '{'}{json.dumps(key)}:") for no, key in enumerate(values)]
+    return F.concat(*[part for key, value in zip(keys, values.values()) for part in (key, value.cast("string"))], F.lit("}"))

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.values import null_if_nan
+
 # Whole fields that stand for a missing value, in exactly this case.
 MISSING_MARKERS = (
     "",
@@ -30,17 +32,17 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# Casting alone is too lenient: it takes "1d", "0x1p3", "Infinity" and tabs.
-_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
-_INTEGER = r"\A *+[+-]?+\d++ *+\z"
+# A cast alone also takes "1d", "0x1p3", "Infinity" and tabs. Given only these characters, it takes just decimals.
+_DECIMAL = r"\A[-+.0-9eE ]++\z"
+_INTEGER = r"\A[-+0-9 ]++\z"
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 _FIELD_AND_COMMA = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
 
 
 def parse_decimal(text: Column) -> Column:
     """The finite decimal number that ``text`` holds between optional spaces, else null."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
+    return F.when(text.rlike(_DECIMAL), null_if_nan(text.try_cast("double") % math.inf))
 
 
 def parse_field(text: Column, data_type: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -52,11 +52,16 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def one_hot(text: Column, categories: list[str]) -> Column:
-    """An array with 1 at the position of ``text`` among ``categories`` and 0 elsewhere; all 0 if it is not there."""
-    size = len(categories)
-    position = F.array_position(constant(categories, "array<string>"), text).cast("int")
-    return F.slice(constant([0] * (size - 1) + [1] + [0] * size, "array<double>"), size + 1 - position, size)
+def one_hot(texts: Sequence[Column], categories: Sequence[Sequence[str]]) -> Column:
+    """An element for each of each text's categories: 1 for the one that it equals, if any, and 0 for the others."""
+    longest = max(map(len, categories))
+    padded_one = constant([0] * (longest - 1) + [1] + [0] * longest, "array<double>")
+
+    # A slice and not an inner lambda: Spark cannot hand the result of nested lambdas to a Python function.
+    def elements(text: Column, known: Column) -> Column:
+        return F.slice(padded_one, longest + 1 - F.array_position(known, text).cast("int"), F.size(known))
+
+    return F.flatten(F.zip_with(F.array(*texts), constant(categories, "array<array<string>>"), elements))
 
 
 def evaluated_once(value: Column) -> Column:

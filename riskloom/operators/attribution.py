@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.classifier import Classifier
 
 
-def by_feature(explained: DataFrame, model: Classifier) -> DataFrame:
-    """One row per explained row and feature, with its ``attribution`` and, if numeric, ``standardized_value``."""
+def by_feature(explained: DataFrame, model: Classifier, listed: Sequence[str] = ()) -> DataFrame:
+    """One row per explained row and feature, with its ``attribution`` and, if numeric, ``standardized_value``.
+
+    A ``listed`` feature that the model left out, because it had no value in training, gets 0.
+    """
+    shares = dict.fromkeys(listed, F.lit(0.0)) | {n: F.col("attributions")[no] for no, n in enumerate(model.feature_names)}
     features = [
         F.struct(
             F.lit(name).alias("feature"),
             model.preprocessing.standardized(name).alias("standardized_value"),
-            F.col("attributions")[no].alias("attribution"),
+            share.alias("attribution"),
         )
-        for no, name in enumerate(model.preprocessing.features.names)
+        for name, share in shares.items()
     ]
     return explained.select("*", F.lit(model.base_value).alias("base_value"), F.inline(F.array(features)))
 
@@ -25,7 +31,7 @@ def importance(explained: DataFrame, model: Classifier) -> DataFrame:
     """Each feature's mean absolute attribution over the explained rows, and its position by that."""
     means = [
         F.struct((-F.avg(F.abs(F.col("attributions")[no]))).alias("negated"), F.lit(name).alias("feature"))
-        for no, name in enumerate(model.preprocessing.features.names)
+        for no, name in enumerate(model.feature_names)
     ]
     ranked = explained.agg(F.count("*").alias("applicants"), F.sort_array(F.array(means)).alias("ranking"))
     return ranked.select("applicants", F.posexplode("ranking")).select(
@@ -35,6 +41,6 @@ def importance(explained: DataFrame, model: Classifier) -> DataFrame:
 
 def reasons(model: Classifier) -> Column:
     """The features that push a row towards default, strongest first, as structs with feature and attribution."""
-    shares = [(name, F.col("attributions")[no]) for no, name in enumerate(model.preprocessing.features.names)]
+    shares = [(name, F.col("attributions")[no]) for no, name in enumerate(model.feature_names)]
     entries = [F.struct(-share, F.lit(name).alias("feature"), share.alias("attribution")) for name, share in shares]
     return F.sort_array(F.filter(F.array(entries), lambda entry: entry["attribution"] > 0))

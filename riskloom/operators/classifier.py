@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,10 @@ class Classifier:
     threshold: float | None = None
     model_id: int | None = None
 
+    @property
+    def feature_names(self) -> tuple[str, ...]:
+        return self.preprocessing.features.names
+
     @property
     def base_value(self) -> float:
         """The margin when no input is known, which a row's attributions add up from."""
@@ -45,7 +50,7 @@ class Classifier:
 
     def predict(self, rows: DataFrame, threshold: float, where: Column | None = None) -> DataFrame:
         """Add ``prediction`` and ``probability`` to rows of features. Both are null for rows that fail ``where``."""
-        require_columns(rows.columns, self.preprocessing.features.names, "the rows to score")
+        require_columns(rows.columns, self.feature_names, "the rows to score")
         scored = rows.withColumn("probability", self.probability() if where is None else F.when(where, self.probability()))
         return scored.select(*rows.columns, decision(F.col("probability"), threshold).alias("prediction"), "probability")
 
@@ -54,11 +59,11 @@ class Classifier:
 
     def probabilities_after(self, tree_counts: Sequence[int]) -> list[Column]:
         """The probability from only the first ``n`` boosted trees, for each ``n``. Rows are routed once for all."""
-        trees = _broadcast(self.trees)
+        explainer = self._explainer
 
         @F.arrow_udf("array<double>")
         def tree_totals(vectors: pa.Array) -> pa.Array:
-            totals = trees.value.totals(as_matrix(vectors), tree_counts)
+            totals = explainer.value.trees.totals(as_matrix(vectors), tree_counts)
             return pa.ListArray.from_arrays(np.arange(len(totals) + 1) * len(tree_counts), totals.ravel())
 
         totals = tree_totals(self.preprocessing.vector())
@@ -70,9 +75,9 @@ class Classifier:
         There is one exact Shapley value per source feature, in model order; an encoded feature gets the sum over
         its positions.
         """
-        explainer = _broadcast(Explainer(self.trees))
+        explainer = self._explainer
         sources = [source for _, source in self.preprocessing.positions]
-        first_positions = [sources.index(name) for name in self.preprocessing.features.names]
+        first_positions = [sources.index(name) for name in self.feature_names]
 
         @F.arrow_udf("total double, attributions array<double>")
         def tree_attributions(vectors: pa.Array) -> pa.Array:
@@ -97,8 +102,9 @@ class Classifier:
             return 1 / (1 + F.exp(-margin))
         return F.when(margin > 1, 1.0).otherwise(margin)
 
-
-def _broadcast(value: Ensemble | Explainer) -> Broadcast:
-    spark = SparkSession.active()
-    ship_task_code(spark)
-    return spark.sparkContext.broadcast(value)
+    @cached_property
+    def _explainer(self) -> Broadcast:
+        """The trees on the executors, sent once however many columns or micro-batches use them."""
+        spark = SparkSession.active()
+        ship_task_code(spark)
+        return spark.sparkContext.broadcast(Explainer(self.trees))

@@ -33,6 +33,11 @@ class FileKind:
     def required_header(self) -> list[str]:
         return sorted(name.upper() for name in self.columns if name not in self.optional)
 
+    @property
+    def by_type(self) -> dict[str, list[str]]:
+        """Columns of one type are converted together, which keeps the plan small however many there are."""
+        return {wanted: [name for name in self.columns if self.columns[name] == wanted] for wanted in self.columns.values()}
+
 
 APPLICATION_FILES = FileKind("application", APPLICATION, optional=(TARGET,), identifier=KEY)
 CARD_FILES = FileKind("card", STATEMENT)
@@ -44,26 +49,33 @@ def read_lines(files: DataFrame, kind: FileKind) -> DataFrame:
     Where a file or line is refused, ``refusal`` gives the reason and ``refused_text`` its text. A refused file has
     no lines.
     """
-    places = [F.array_position("header", name.upper()).cast("int") - 1 for name in kind.columns]
     absent = F.concat(F.lit("required columns absent: "), F.array_join("missing_columns", ", "))
-    file_refusal = F.when(F.size("header") == 0, "empty file").when(F.size("missing_columns") > 0, absent)
-    headed = _with_header(files, [kind]).select(
-        "file_id", "content", F.array(places).alias("places"), F.size("header").alias("width"), file_refusal.alias("refusal")
+    headed = _with_header(files, [kind]).withColumns(
+        {
+            "refusal": F.when(F.size("header") == 0, "empty file").when(F.size("missing_columns") > 0, absent),
+            "width": F.size("header"),
+            **{f"{data_type}_places": _places(names) for data_type, names in kind.by_type.items()},
+        }
     )
 
-    readable, after_header = F.col("refusal").isNull(), F.col("line_index") > 0
-    texts = F.when(readable, F.split("content", _LINE_END)).otherwise(F.array("content"))
-    lines = headed.select("file_id", "places", "width", "refusal", F.posexplode(texts).alias("line_index", "line"))
+    after_header = F.col("line_index") > 0
+    texts = F.when(F.col("refusal").isNull(), F.split("content", _LINE_END)).otherwise(F.array("content"))
+    lines = headed.select("*", F.posexplode(texts).alias("line_index", "line"))
     lines = lines.where(~after_header | (F.col("line") != ""))
     lines = lines.withColumn("fields", F.when(after_header, csv_fields(F.col("line"))))
-    lines = lines.withColumns({name: F.get("fields", F.col("places")[no]) for no, name in enumerate(kind.columns)})
-    lines = lines.withColumns({name: parse_field(F.col(name), data_type) for name, data_type in kind.columns.items()})
+    lines = lines.withColumns({f"{data_type}_values": _values(data_type) for data_type in kind.by_type})
+    typed = {
+        name: F.col(f"{data_type}_values")[no]
+        for data_type, names in kind.by_type.items()
+        for no, name in enumerate(names)
+    }
 
     refusal = F.when(~after_header, F.col("refusal"))
     refusal = refusal.when(F.size("fields") > F.col("width"), "more fields than the header")
     if kind.identifier:
         refusal = refusal.when(F.col(kind.identifier).isNull(), f"no valid {kind.identifier.upper()}")
-    return lines.withColumn("refusal", evaluated_once(refusal)).select(
+    judged = lines.withColumns(typed).withColumn("refusal", evaluated_once(refusal))
+    return judged.select(
         "file_id",
         F.when(after_header, F.col("line_index") + 1).cast("bigint").alias("line_no"),
         *kind.columns,
@@ -98,6 +110,16 @@ def audit(files: DataFrame) -> DataFrame:
     )
 
 
+def _places(names: list[str]) -> Column:
+    """Where the header has each of ``names``, from 0; -1 for an absent one."""
+    wanted = constant([name.upper() for name in names], "array<string>")
+    return F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+
+
+def _values(data_type: str) -> Column:
+    return F.transform(f"{data_type}_places", lambda place: parse_field(F.get("fields", place), data_type))
+
+
 def _with_header(files: DataFrame, kinds: list[FileKind]) -> DataFrame:
     """The files of the given kinds, with their ``header`` names and sorted ``missing_columns``."""
     required = {kind.dataset: kind.required_header for kind in kinds}

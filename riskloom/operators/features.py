@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.values import UNKNOWN, bucket, without_nan
 from riskloom.operators.cards import card_features
+from riskloom.operators.lookup import look_up
 from riskloom.sources.schemas import KEY
 
 # Bucket labels by their lower edge.
@@ -52,15 +53,15 @@ def with_own_features(applications: DataFrame) -> DataFrame:
     )
 
 
-def with_all_features(applications: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add own and card features. Applicants without statements have null card features, never 0."""
-    joined = with_own_features(applications.join(holders, KEY, "left"))
-    return joined.select(*applications.columns, *DERIVED_FEATURES, *holders.drop(KEY).columns)
+def with_all_features(applications: DataFrame, holders: DataFrame, distinct_ids: bool = False) -> DataFrame:
+    """Add own and card features. Applicants without statements have null card features, never 0.
 
+    Unless the ids are known to be distinct, an applicant who comes very often is spread over several tasks.
+    """
+    joined = applications.join(holders, KEY, "left") if distinct_ids else look_up(applications, holders, [KEY])
+    return with_own_features(joined).select(*applications.columns, *DERIVED_FEATURES, *holders.drop(KEY).columns)
 
-def feature_table(applications: DataFrame, statements: DataFrame) -> DataFrame:
-    """The features of every application row.
 
-    If no card feature is selected from the result, Catalyst removes the join and never scans the statements.
-    """
-    return with_all_features(applications, card_features(statements))
+def feature_table(applications: DataFrame, statements: DataFrame, distinct_ids: bool = False) -> DataFrame:
+    """The features of every application row, from one aggregation of the statements and one join."""
+    return with_all_features(applications, card_features(statements), distinct_ids)

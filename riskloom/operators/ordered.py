@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import constant
+from riskloom.operators.lookup import look_up
 
 ROWS_PER_RANGE = 100_000
 MAX_RANGES = 1 << 14
@@ -49,23 +50,32 @@ class Ordering:
         A column in ``look_ahead`` also gets ``next_<column>``, its value in the group's next row. ``rows`` must
         hold each ordering value at most once per group: aggregate ties first.
         """
-        rows = self._with_range(rows)
+        if not self.cuts:
+            return self._in_one_range(rows, keys, counts, look_ahead)
+
+        # Each range is led by an extra row that holds the sums of the ranges before it, so no join is needed.
+        ranged = self._with_range(rows)
+        led = ranged.unionByName(self._leading_rows(ranged, keys, counts, look_ahead), allowMissingColumns=True)
         in_range = Window.partitionBy(*keys, "range_no").orderBy(self._directed(self.column))
         so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        within = {f"{name}_so_far": F.sum(name).over(so_far) for name in counts}
-        within |= {f"next_{name}": F.lead(name).over(in_range) for name in look_ahead}
-        if not self.cuts:
-            whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return rows.withColumns(within | {f"{n}_total": F.sum(n).over(whole) for n in counts}).drop("range_no")
+        added = {f"{name}_so_far": F.sum(name).over(so_far) for name in counts}
+        added |= {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in counts}
+        for name in look_ahead:
+            added[f"next_{name}"] = F.coalesce(F.lead(name).over(in_range), F.first(f"next_{name}").over(so_far))
+        return led.withColumns(added).where(F.col(self.column).isNotNull()).drop("range_no")
 
-        carried = self._carried(rows, keys, counts, look_ahead)
-        same_range = [F.col(key).eqNullSafe(F.col(f"carried.{key}")) for key in (*keys, "range_no")]
-        across = {f"{name}_so_far": F.col(f"{name}_so_far") + F.col(f"carried.{name}_before") for name in counts}
-        across |= {f"{name}_total": F.col(f"carried.{name}_total") for name in counts}
-        across |= {f"next_{name}": F.coalesce(f"next_{name}", f"carried.next_{name}") for name in look_ahead}
-        return rows.withColumns(within).join(carried, same_range).withColumns(across).drop("range_no", "carried")
+    def _in_one_range(
+        self, rows: DataFrame, keys: Sequence[str], counts: Sequence[str], look_ahead: Sequence[str]
+    ) -> DataFrame:
+        """The plain window, for groups that are known to be no larger than a range or two."""
+        in_group = Window.partitionBy(*keys).orderBy(self._directed(self.column))
+        so_far = in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        added = {f"{name}_so_far": F.sum(name).over(so_far) for name in counts}
+        added |= {f"{name}_total": F.sum(name).over(whole) for name in counts}
+        return rows.withColumns(added | {f"next_{name}": F.lead(name).over(in_group) for name in look_ahead})
 
-    def _carried(
+    def _leading_rows(
         self, rows: DataFrame, keys: Sequence[str], counts: Sequence[str], look_ahead: Sequence[str]
     ) -> DataFrame:
         """What each range needs from the other ranges of its group, of which there are at most ``MAX_RANGES``."""
@@ -79,10 +89,10 @@ class Ordering:
         return ranges.select(
             *keys,
             "range_no",
-            *[(F.sum(name).over(in_group) - F.col(name)).alias(f"{name}_before") for name in counts],
+            *[(F.sum(name).over(in_group) - F.col(name)).alias(name) for name in counts],
             *[F.sum(name).over(whole).alias(f"{name}_total") for name in counts],
             *[F.lead(f"first_{name}").over(in_group).alias(f"next_{name}") for name in look_ahead],
-        ).select(F.struct("*").alias("carried"))
+        )
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
         """Number each row's range by a binary search over the cuts, one projection per step."""
@@ -94,7 +104,7 @@ class Ordering:
         return rows
 
     def _directed(self, column: str) -> Column:
-        return F.desc(column) if self.descending else F.asc(column)
+        return F.desc_nulls_first(column) if self.descending else F.asc_nulls_first(column)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -107,4 +117,4 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     ties = ranked.groupBy(*keys, value).agg(F.count("*").alias("tied"))
     ties = Ordering.over(ranked, value, descending=True).running_totals(ties, keys, ["tied"])
     ranks = ties.select(*keys, value, (F.col("tied_so_far") - F.col("tied") + 1).cast("int").alias(name))
-    return rows.join(ranks, [*keys, value], "left").select(*rows.columns, name)
+    return look_up(rows, ranks, [*keys, value]).select(*rows.columns, name)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -45,6 +46,14 @@ class Preprocessing:
     ordinal: Mapping[str, list[float]] = field(default_factory=dict)
     flag: Mapping[str, list[str]] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> Preprocessing:
+        groups = json.loads(text)
+        return cls(**groups | {"numeric": {name: Scaling(*fit) for name, fit in groups["numeric"].items()}})
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
     @property
     def features(self) -> FeatureGroups:
         return FeatureGroups(tuple(self.numeric), tuple(self.categorical), tuple(self.ordinal), tuple(self.flag))
@@ -186,7 +195,7 @@ def _ordinal(name: str) -> Column:
 
 
 def _one_hot_parts(levels: Mapping[str, list[str]], if_null: str) -> list[Column]:
-    return [one_hot(category(name, if_null), texts) for name, texts in levels.items()]
+    return [one_hot([category(name, if_null) for name in levels], list(levels.values()))] if levels else []
 
 
 def _concat(parts: list[Column]) -> Column:

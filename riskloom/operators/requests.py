@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import FeatureGroups
 from riskloom.functions import json_objects
+from riskloom.functions.json_objects import json_object
 from riskloom.functions.metrics import decision, verdict
 from riskloom.functions.values import constant, evaluated_once, ratio_or
 from riskloom.operators.classifier import Classifier
@@ -47,31 +47,28 @@ def validate(requests: DataFrame, features: FeatureGroups) -> DataFrame:
 
     A body names the features in upper case at its top level; of a repeated key the last value counts.
     """
-    keys = [name.upper() for name in features.names]
-    places = [F.array_position("keys", json_objects.MARK + key).cast("int") - 1 for key in keys]
-    marked_keys = constant([json_objects.MARK + key for key in keys], "array<string>")
-    read = _with_members(requests).withColumns(
-        {
-            "sent": F.array([F.get("tokens", place) for place in places]),
-            "absent": F.transform(F.array_except(marked_keys, "keys"), json_objects.token_text),
-        }
-    )
-    tokens = {name: F.col("sent")[no] for no, name in enumerate(features.names)}
-    read = read.withColumns({name: _value(token, features.holds_numbers(name)) for name, token in tokens.items()})
-
-    unusable = {name: token.isNotNull() & F.col(name).isNull() for name, token in tokens.items()}
+    expected = constant([json_objects.MARK + name.upper() for name in features.names], "array<string>")
+    sent = F.transform(expected, lambda key: F.get("tokens", F.array_position("keys", key).cast("int") - 1))
+    read = _with_members(requests).withColumns({"sent": sent, "absent": F.array_except(expected, "keys")})
+    read = read.withColumn("numbers", F.transform("sent", json_objects.token_number))
+    read = read.withColumns({name: _value(no, features.holds_numbers(name)) for no, name in enumerate(features.names)})
+
+    unusable = [
+        F.when(F.col("sent")[no].isNotNull() & F.col(name).isNull(), name.upper())
+        for no, name in enumerate(features.names)
+    ]
     status = (
-        F.when(F.col("keys").isNull(), NO_PAYLOAD)
+        F.when(F.col("absent").isNull(), NO_PAYLOAD)
         .when(F.size("absent") > 0, MISSING_FEATURES)
-        .when(reduce(or_, unusable.values()), INFERENCE_FAILED)
+        .when(F.col("unusable") != "", INFERENCE_FAILED)
         .otherwise(OK)
     )
-    culprits = F.concat_ws(", ", *[F.when(condition, name.upper()) for name, condition in unusable.items()])
-    detail = F.when(F.col("status") == INFERENCE_FAILED, F.concat(F.lit(": cannot read "), culprits)).otherwise("")
-    return read.withColumn("status", evaluated_once(status)).select(
+    judged = read.withColumn("unusable", F.concat_ws(", ", *unusable)).withColumn("status", evaluated_once(status))
+    detail = F.when(F.col("status") == INFERENCE_FAILED, F.concat(F.lit(": cannot read "), "unusable")).otherwise("")
+    return judged.select(
         *requests.columns,
         "status",
-        F.coalesce("absent", F.array()).alias("missing_features"),
+        F.coalesce(F.transform("absent", json_objects.token_text), F.array()).alias("missing_features"),
         F.concat(constant(ERRORS, "map<string,string>")[F.col("status")], detail).alias("error"),
         "sent",
         *features.names,
@@ -87,32 +84,35 @@ def with_answers(requests: DataFrame, model: Classifier, threshold: float) -> Da
     """Validate, score and explain each request, and add the ``http_status`` and JSON ``response`` for its caller."""
     features, scored = model.preprocessing.features, F.col("status") == OK
     prediction = decision(F.col("probability"), threshold)
-    shares = [F.round(F.col("attributions")[no], DECIMALS) for no in range(len(features.names))]
     answers = model.explain(_model_inputs(requests, model), scored).withColumns(
         {
             "prediction": prediction,
             "probability": F.round("probability", DECIMALS),
             "threshold": F.when(scored, threshold),
             "verdict": verdict(prediction),
-            "shap_breakdown": F.when(scored, F.array(shares)),
+            "shap_breakdown": F.transform("attributions", lambda share: F.round(share, DECIMALS)),
+            "sent_json": F.transform("sent", json_objects.token_json),
             "http_status": constant(HTTP_STATUS, "map<string,int>")[F.col("status")],
         }
     )
     return answers.withColumn("response", _response(features))
 
 
+def response_line() -> Column:
+    """One JSON line with the ``request_id``, ``http_status`` and ``response`` of an answered request."""
+    return json_object({name: F.col(name) for name in ("request_id", "http_status", "response")}).alias("value")
+
+
 def waterfall(answers: DataFrame, features: FeatureGroups) -> DataFrame:
     """The contribution bars of each scored request, longest first, as shares of the longest."""
-    bars = [
-        F.struct(
-            (-F.abs(F.col("shap_breakdown")[no])).alias("negated_length"),
-            F.lit(name.upper()).alias("feature"),
-            F.col("as_sent")[name].try_cast("double").alias("feature_value"),
-            F.col("shap_breakdown")[no].alias("attribution"),
-        )
-        for no, name in enumerate(features.names)
-    ]
-    ordered = answers.where(F.col("status") == OK).select("request_id", "verdict", F.sort_array(F.array(bars)).alias("bars"))
+    sent = F.array([F.col("as_sent")[name].try_cast("double") for name in features.names])
+    bars = F.arrays_zip(
+        F.transform("shap_breakdown", lambda share: -F.abs(share)),
+        constant([name.upper() for name in features.names], "array<string>").alias("feature"),
+        sent.alias("feature_value"),
+        F.col("shap_breakdown").alias("attribution"),
+    )
+    ordered = answers.where(F.col("status") == OK).withColumn("bars", evaluated_once(F.sort_array(bars)))
     measured = ordered.withColumn("longest", F.abs(F.col("bars")[0]["attribution"]))
     return measured.select("request_id", "verdict", "longest", F.posexplode("bars").alias("place", "bar")).select(
         "request_id",
@@ -156,35 +156,32 @@ def _with_members(requests: DataFrame) -> DataFrame:
     return parsed.withColumns({"keys": F.reverse(F.map_keys(members)), "tokens": F.reverse(F.map_values(members))})
 
 
-def _value(token: Column, is_number: bool) -> Column:
-    if is_number:
-        return json_objects.token_number(token)
-    return F.when(~json_objects.is_nested(token), json_objects.token_text(token))
+def _value(no: int, is_number: bool) -> Column:
+    token = F.col("sent")[no]
+    return F.col("numbers")[no] if is_number else F.when(~json_objects.is_nested(token), json_objects.token_text(token))
 
 
 def _model_inputs(requests: DataFrame, model: Classifier) -> DataFrame:
     """Validated requests with their features cleaned as in training, and the values before that in ``as_sent``."""
-    names = model.preprocessing.features.names
+    names = model.feature_names
     inputs = {"as_sent": F.struct(*names), **{name: cleaned(name, F.col(name)) for name in names}}
     return validate(requests, model.preprocessing.features).withColumns(inputs)
 
 
 def _response(features: FeatureGroups) -> Column:
     keys = [name.upper() for name in features.names]
-    values = [
-        F.struct(json_objects.token_variant(F.col("sent")[no]).alias("value"), F.lit(group).alias("type")).alias(key)
+    values = {
+        key: json_object({"value": F.col("sent_json")[no], "type": F.lit(json.dumps(group))})
         for no, (key, group) in enumerate(zip(keys, features.types.values()))
-    ]
-    answer = F.struct(
-        "prediction",
-        "probability",
-        "threshold",
-        F.struct(values).alias("feature_breakdown"),
-        F.struct([F.col("shap_breakdown")[no].alias(key) for no, key in enumerate(keys)]).alias("shap_breakdown"),
-    )
+    }
+    answer = {
+        **{name: F.col(name) for name in ("prediction", "probability", "threshold")},
+        "feature_breakdown": json_object(values),
+        "shap_breakdown": json_object({key: F.col("shap_breakdown")[no] for no, key in enumerate(keys)}),
+    }
     incomplete = F.struct("error", "missing_features", constant(keys, "array<string>").alias("expected_features"))
     return (
-        F.when(F.col("status") == OK, F.to_json(answer))
+        F.when(F.col("status") == OK, json_object(answer))
         .when(F.col("status") == MISSING_FEATURES, F.to_json(incomplete))
         .otherwise(F.to_json(F.struct("error")))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import null_if_nan
+from riskloom.operators.lookup import look_up
 from riskloom.sources.run_log import FEATURE_LISTS
 
 RUN = ["experiment", "run_id"]
@@ -45,17 +46,17 @@ def lead_runs(runs: DataFrame) -> DataFrame:
 def differences_from_lead(runs: DataFrame, params: DataFrame) -> DataFrame:
     """The params in which each run differs from its experiment's lead, those that only one of them has included.
 
-    The lead is one row per experiment, so adaptive execution can broadcast it or split a large experiment.
+    Each run is paired with its lead only, and a large experiment is spread over several tasks. ``runs`` is read
+    several times and should be stored.
     """
     leads = lead_runs(runs).where("lead_run_id IS NOT NULL").select("experiment", "lead_run_id", "lead_test_auc")
-    lead_params = params.withColumnsRenamed({"run_id": "lead_run_id", "run_value": "lead_value"})
-    lead_params = lead_params.join(leads, ["experiment", "lead_run_id"], "left_semi").drop("lead_run_id")
-    others = runs.join(leads, "experiment").where("run_id != lead_run_id")
-    others = others.select(*RUN, "lead_run_id", F.expr("lead_test_auc - test_auc AS auc_behind"))
-
-    sides = others.join(lead_params, "experiment").unionByName(others.join(params, RUN), allowMissingColumns=True)
-    both = [F.max(name).alias(name) for name in ("run_value", "lead_value", "lead_run_id", "auc_behind")]
-    return sides.groupBy(*RUN, "param_name").agg(*both).where("run_value IS DISTINCT FROM lead_value")
+    as_lead = params.withColumnsRenamed({"run_id": "lead_run_id", "run_value": "lead_value"})
+    lead_params = as_lead.join(leads, ["experiment", "lead_run_id"], "left_semi").drop("lead_run_id")
+    expected = look_up(runs.select(RUN), lead_params, ["experiment"], "inner")
+
+    compared = params.join(expected, [*RUN, "param_name"], "full").where("run_value IS DISTINCT FROM lead_value")
+    standings = look_up(runs, leads, ["experiment"], "inner")
+    return compared.join(standings.selectExpr(*RUN, "lead_run_id", "lead_test_auc - test_auc AS auc_behind"), RUN)
 
 
 def feature_effects(records: DataFrame) -> DataFrame:

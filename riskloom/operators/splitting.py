@@ -20,6 +20,8 @@ from riskloom.sources.schemas import KEY, TARGET
 
 TRAIN, TEST = "train", "test"
 
+_SAMPLE_ROWS_PER_TASK = 10_000
+
 
 def with_split(rows: DataFrame, test_size: float, seed: int) -> DataFrame:
     """Add ``dataset``: 'test' for ``ceil(test_size * n)`` rows and 'train' for the rest, in each class alike."""
@@ -53,8 +55,13 @@ def with_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
 
 
 def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """``size`` rows drawn without replacement, or all if there are fewer. Each task passes on at most ``size``."""
-    return rows.orderBy(random_order("sample", seed)).limit(size)
+    """``size`` rows drawn without replacement, or all if there are fewer, in as few partitions as they fill."""
+    order = random_order("sample", seed)
+    values = rows.select(F.lit(0).alias("group"), order.alias("value"))
+    summaries = summarize(values)
+    if summaries and summaries[0]["present"] > size:
+        rows = rows.where(order <= values_at_ranks(values, summaries, [(0, size)])[0, size])
+    return rows.repartition(math.ceil(size / _SAMPLE_ROWS_PER_TASK), KEY)
 
 
 def random_order(purpose: str, seed: int) -> Column:

@@ -28,10 +28,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.config import FeatureGroups, Learner
+from riskloom.config import SPARK_ML, FeatureGroups, Learner
 from riskloom.operators.classifier import Classifier
-from riskloom.operators.learners import rules_of
+from riskloom.operators.learners import class_weights, rules_of
 from riskloom.operators.preprocessing import Preprocessing, fit_preprocessing
+from riskloom.operators.spark_ml import fit_with_spark_ml
 from riskloom.operators.splitting import random_order
 from riskloom.session import checkpoint, ship_task_code
 from riskloom.sources.schemas import TARGET
@@ -80,6 +81,8 @@ class Fitted:
 
 def fit_classifier(rows: DataFrame, features: FeatureGroups, learner: Learner) -> Classifier:
     """Learn preprocessing and trees from all of ``rows``, which are read several times and should be stored."""
+    if learner.trainer == SPARK_ML:
+        return fit_with_spark_ml(rows, features, learner)
     rules = rules_of(learner)
     with TrainingSet(rows, [Design(fit_preprocessing(rows, features), F.lit(False))]) as training_set:
         return training_set.classifier(*training_set.train([Fit(0, rules)]))
@@ -176,7 +179,7 @@ class TrainingSet:
     def _untrained(self, fit: Fit) -> shards.Progress:
         """Class weights, and for boosting the log-odds of the weighted default rate as the starting margin."""
         counts = self._class_counts[fit.design]
-        weights = tuple(sum(counts) / (2 * size) if fit.rules.balanced and size else 1.0 for size in counts)
+        weights = class_weights(counts, fit.rules.balanced)
         others, defaults = (max(size * weight, 1e-6) for size, weight in zip(counts, weights))
         base_margin = math.log(defaults / others) if fit.rules.boosted else 0.0
         return shards.Progress(fit.design, fit.rules, weights, base_margin, _joined([]))

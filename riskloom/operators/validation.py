@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.config import FeatureGroups, Learner
+from riskloom.config import SHARDED, FeatureGroups, Learner
 from riskloom.functions.metrics import CONFUSION, DECISION_METRICS, METRICS
 from riskloom.operators.evaluation import evaluate
 from riskloom.operators.learners import rules_of
 from riskloom.operators.preprocessing import fit_on_subsets
 from riskloom.operators.splitting import TEST, TRAIN, with_folds
-from riskloom.operators.training import Design, Fit, TrainingSet
+from riskloom.operators.training import Design, Fit, TrainingSet, fit_classifier
 from riskloom.session import materialize
+from riskloom.sources.schemas import TARGET
 
 _NO_ROWS = dict.fromkeys(CONFUSION, 0) | dict.fromkeys(DECISION_METRICS, 0.0) | {"roc_auc": None}
 
@@ -24,7 +26,7 @@ _NO_ROWS = dict.fromkeys(CONFUSION, 0) | dict.fromkeys(DECISION_METRICS, 0.0) |
 class Assessment:
     """A model's confusion counts and metrics under 'train' (fitting rows) and 'test' (held-out rows).
 
-    The times are task seconds, summed over the cluster.
+    Where models share their passes, the times are the task seconds spent on each.
     """
 
     figures: dict[str, dict[str, float]]
@@ -34,19 +36,10 @@ class Assessment:
 
 def assess(rows: DataFrame, designs: Sequence[Design], learners: Sequence[Learner]) -> list[list[Assessment]]:
     """Train and evaluate every learner under every design. The result is indexed by learner, then design."""
-    fits = [Fit(design, rules) for rules in map(rules_of, learners) for design in range(len(designs))]
-    results = []
-    with TrainingSet(rows, designs) as training_set:
-        for wave in training_set.waves(fits):
-            fitted = training_set.train(wave)
-            scores = materialize(training_set.scores(fitted))
-            evaluated = evaluate(scores, ["fit", "held_out"]).select("fit", "held_out", F.struct(*CONFUSION, *METRICS))
-            figures = {(no, held_out): found.asDict() for no, held_out, found in evaluated.collect()}
-            seconds = dict(scores.groupBy("fit").sum("seconds").collect())
-            results += [
-                Assessment({TRAIN: figures[no, False], TEST: figures.get((no, True), _NO_ROWS)}, fit.seconds, seconds[no])
-                for no, fit in enumerate(fitted)
-            ]
+    if all(learner.trainer == SHARDED for learner in learners):
+        results = list(_assess_together(rows, designs, learners))
+    else:
+        results = [_assess_alone(rows, design, learner) for learner in learners for design in designs]
     return [results[start : start + len(designs)] for start in range(0, len(results), len(designs))]
 
 
@@ -58,3 +51,31 @@ def cross_validate(
     held_out = [F.col("fold") == fold for fold in range(folds)]
     preprocessings = fit_on_subsets(rows, features, [~fold for fold in held_out])
     return assess(rows, list(map(Design, preprocessings, held_out)), learners)
+
+
+def _assess_together(rows: DataFrame, designs: Sequence[Design], learners: Sequence[Learner]) -> Iterator[Assessment]:
+    fits = [Fit(design, rules) for rules in map(rules_of, learners) for design in range(len(designs))]
+    with TrainingSet(rows, designs) as training_set:
+        for wave in training_set.waves(fits):
+            fitted = training_set.train(wave)
+            scores = materialize(training_set.scores(fitted))
+            figures, seconds = _figures(scores), dict(scores.groupBy("fit").sum("seconds").collect())
+            yield from (Assessment(figures[no], model.seconds, seconds[no]) for no, model in enumerate(fitted))
+
+
+def _assess_alone(rows: DataFrame, design: Design, learner: Learner) -> Assessment:
+    started = time.perf_counter()
+    model = fit_classifier(rows.where(~design.held_out), design.preprocessing.features, learner)
+    fitted = time.perf_counter()
+    columns = {"fit": F.lit(0), "held_out": design.held_out, "label": F.col(TARGET), "score": model.probability()}
+    scores = materialize(rows.withColumns(columns).select(*columns))
+    scored = time.perf_counter()
+    return Assessment(_figures(scores)[0], fitted - started, scored - fitted)
+
+
+def _figures(scores: DataFrame) -> dict[int, dict[str, dict[str, float]]]:
+    evaluated = evaluate(scores, ["fit", "held_out"]).select("fit", "held_out", F.struct(*CONFUSION, *METRICS))
+    figures = {}
+    for no, held_out, found in evaluated.collect():
+        figures.setdefault(no, {TRAIN: _NO_ROWS, TEST: _NO_ROWS})[TEST if held_out else TRAIN] = found.asDict()
+    return figures

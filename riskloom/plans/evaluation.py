@@ -15,6 +15,7 @@ from riskloom.operators.approximate_evaluation import evaluate_approximately
 from riskloom.operators.evaluation import evaluate, labelled
 from riskloom.operators.features import with_own_features
 from riskloom.operators.learners import SEARCH_SPACES
+from riskloom.operators.lookup import look_up
 from riskloom.operators.ordered import with_rank
 from riskloom.operators.profiling import segments
 from riskloom.operators.splitting import TEST, TRAIN
@@ -93,7 +94,7 @@ def compare_threshold_rules(spark: SparkSession, config: Config | str) -> DataFr
         F.struct(F.lit(rule).alias("rule"), cut.alias("threshold"), *confusion_counts(F.col("label"), F.col("score"), cut))
         for rule, cut in rules.items()
     ]
-    test_rows = scores.where(F.col("dataset") == TEST).join(materialize(tuned), "run_id")
+    test_rows = look_up(scores.where(F.col("dataset") == TEST), tuned, ["run_id"], "inner")
     counted = test_rows.groupBy("run_id", TRAIN, TEST).agg(F.array(outcomes).alias("rules"))
     by_rule = counted.select("run_id", F.inline("rules")).withColumns(decision_metrics())
     return by_rule.selectExpr("run_id", "rule", "threshold", "tp + fp AS predicted_positive", "precision", "recall", "f1")
@@ -104,7 +105,7 @@ def metrics_by_segment(spark: SparkSession, config: Config | str) -> DataFrame:
     space, keys = Workspace(spark, config), ["run_id", "feature", "category"]
     scores = labelled(space.table("model_scores")).where(F.col("dataset") == TEST)
     applicants = with_own_features(space.table("applications")).select(KEY, *SEGMENT_FEATURES)
-    segmented = scores.join(applicants, KEY).select("run_id", "label", "score", segments(SEGMENT_FEATURES))
+    segmented = look_up(scores, applicants, [KEY], "inner").select("run_id", "label", "score", segments(SEGMENT_FEATURES))
     steps = evaluation.score_steps(segmented, keys, evaluation.score_ordering(scores))
     figures = evaluation.summarize_steps(steps, keys, space.config.threshold)
     return figures.select(*keys, "records", "positives", "roc_auc", "precision", "recall")
@@ -149,6 +150,6 @@ def _back_test(space: Workspace, tree_counts: Callable[[int], Sequence[int]]) ->
             counts, model_id = tree_counts(len(model.trees)), F.lit(model.model_id).cast("bigint").alias("model_id")
             for count, score in zip(counts, model.probabilities_after(counts)):
                 scores.append(F.struct(model_id, F.lit(count).alias("tree_count"), score.alias("score")))
-        rows = space.features(needed={name for model in models for name in model.preprocessing.features.names})
+        rows = space.labelled_features({name for model in models for name in model.feature_names})
         parts.append(materialize(rows.select(F.col(TARGET).alias("label"), F.inline(F.array(scores)))))
     return reduce(DataFrame.unionByName, parts)

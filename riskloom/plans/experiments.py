@@ -33,8 +33,8 @@ def log_run_metrics(spark: SparkSession, config: Config | str) -> DataFrame:
     named.append((F.when(F.col("dataset") == TEST, "optimal_threshold"), "best.threshold"))
     entries = F.array([F.struct(name.alias("entry_name"), F.col(value).alias("metric_value")) for name, value in named])
     metrics = figures.select("run_id", F.inline(entries)).where("entry_name IS NOT NULL")
-    if log.versions("evaluated-"):
-        earlier = log.read("evaluated-")
+    if log.versions("evaluated-*"):
+        earlier = log.read("evaluated-*")
         metrics = metrics.join(earlier, [metrics[name].eqNullSafe(earlier[name]) for name in metrics.columns], "left_anti")
 
     experiments = records.groupBy("run_id").agg(F.min("experiment").alias("experiment"))

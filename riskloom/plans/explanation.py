@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.config import Config
 from riskloom.operators.attribution import by_feature, importance, reasons
@@ -17,7 +16,7 @@ def explain_applicants(spark: SparkSession, config: Config | str) -> DataFrame:
     """Write how far each input moves each applicant's log-odds of default from the model's base value."""
     space = Workspace(spark, config, "explain_applicants")
     model = space.model()
-    attributions = by_feature(model.explain(_inputs(space, model)), model)
+    attributions = by_feature(model.explain(space.labelled_features(model.feature_names)), model)
     return space.snapshot("attributions").replace(attributions.select(KEY, "feature", "attribution", "base_value", "margin"))
 
 
@@ -25,7 +24,7 @@ def global_importance(spark: SparkSession, config: Config | str) -> DataFrame:
     """Rank the model's inputs by their mean absolute attribution over all applicants."""
     space = Workspace(spark, config)
     model = space.model()
-    return importance(model.explain(_inputs(space, model)), model)
+    return importance(model.explain(space.labelled_features(model.feature_names)), model)
 
 
 def global_importance_sampled(spark: SparkSession, config: Config | str) -> DataFrame:
@@ -47,15 +46,11 @@ def high_risk_reasons(spark: SparkSession, config: Config | str) -> DataFrame:
     """The inputs that speak against each waiting applicant who is judged high risk. Only these rows are explained."""
     space = Workspace(spark, config)
     model = space.model()
-    high_risk = _inputs(space, model, "new_applications").where(model.probability() >= space.config.threshold)
+    high_risk = space.waiting_features(model.feature_names).where(model.probability() >= space.config.threshold)
     explained = model.explain(high_risk).withColumn("pushing", reasons(model))
     return explained.selectExpr(KEY, "probability", "pushing.feature AS reasons", "pushing.attribution AS attributions")
 
 
-def _inputs(space: Workspace, model: Classifier, applicants: str = "applications") -> DataFrame:
-    names = model.preprocessing.features.names
-    return space.features(applicants, names).select(KEY, *names)
-
-
 def _sample(space: Workspace, model: Classifier) -> DataFrame:
-    return uniform_sample(_inputs(space, model), space.config.sample.size, space.config.sample.random_state)
+    sampling = space.config.sample
+    return uniform_sample(space.labelled_features(model.feature_names), sampling.size, sampling.random_state)

@@ -25,7 +25,7 @@ def build_features(spark: SparkSession, config: Config | str) -> DataFrame:
     applications, statements = space.table("applications"), space.table("card_balances")
     features, *_ = concurrently(
         spark,
-        lambda: space.snapshot("features").replace(feature_table(applications, statements)),
+        lambda: space.snapshot("features").replace(feature_table(applications, statements, distinct_ids=True)),
         lambda: _report_shape("applications", applications),
         lambda: _report_shape("card_balances", statements),
     )

@@ -12,7 +12,7 @@ from riskloom.operators.cards import CARD_FEATURES
 from riskloom.operators.classifier import Classifier
 from riskloom.operators.deliveries import APPLICATION_FILES, CARD_FILES, accepted, read_lines, refused
 from riskloom.operators.features import feature_table
-from riskloom.session import concurrently
+from riskloom.session import concurrently, materialize
 from riskloom.sources.schemas import KEY, TARGET
 from riskloom.workspace import Workspace
 
@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 def batch_inference(spark: SparkSession, config: Config | str) -> DataFrame:
     """Write the features, probability of default and decision of every waiting applicant."""
     space = Workspace(spark, config, "batch_inference")
-    predictions = space.model().predict(space.features("new_applications"), space.config.threshold)
+    predictions = space.model().predict(space.waiting_features(), space.config.threshold)
     return publish_predictions(space, predictions)
 
 
@@ -30,7 +30,7 @@ def batch_inference_from_csv(spark: SparkSession, config: Config | str) -> DataF
     """Score every line of the delivered application files, with card features from the delivered card files."""
     space = Workspace(spark, config, "batch_inference_from_csv")
     model, files = space.model(), space.table("csv_files")
-    applications, statements = read_lines(files, APPLICATION_FILES), read_lines(files, CARD_FILES)
+    applications, statements = materialize(read_lines(files, APPLICATION_FILES)), read_lines(files, CARD_FILES)
     scored = model.predict(feature_table(accepted(applications), accepted(statements)), space.config.threshold)
     quarantine = space.snapshot("quarantine")
     predictions, _ = concurrently(
@@ -45,7 +45,7 @@ def rescore_after_model_change(spark: SparkSession, config: Config | str) -> Dat
     """Update the stored predictions of all applicants to the newest saved model, and show whose decision changed."""
     space = Workspace(spark, config, "rescore_after_model_change")
     current, *earlier = models = space.newest_models(2)
-    rows = space.features(needed={name for model in models for name in model.preprocessing.features.names})
+    rows = space.labelled_features({name for model in models for name in model.feature_names})
     book = space.keyed_table("predictions", [KEY])
     if earlier and not book.latest():
         book.upsert(_decision_changes(rows, earlier[0], None, space.config.threshold), f"model-{earlier[0].model_id}")

@@ -41,7 +41,7 @@ def fit_numeric_preprocessor_approx(spark: SparkSession, config: Config | str) -
 def fit_category_vocabulary(spark: SparkSession, config: Config | str) -> DataFrame:
     """Learn and save the categories of every categorical feature, each with its slot in the one-hot vector."""
     space = Workspace(spark, config, "fit_category_vocabulary")
-    vocabulary = category_vocabulary(space.features(), space.config.all_features.categorical)
+    vocabulary = category_vocabulary(space.labelled_features(), space.config.all_features.categorical)
     return space.snapshot("vocabulary").replace(vocabulary)
 
 
@@ -49,8 +49,8 @@ def standardize_new_applications(spark: SparkSession, config: Config | str) -> D
     """Fill and standardise the waiting applicants' numeric inputs with statistics of the labelled ones."""
     space = Workspace(spark, config)
     features = FeatureGroups(numeric=space.config.features.numeric)
-    fitted = fit_preprocessing(space.features("applications", features.names), features)
-    return space.features("new_applications", features.names).select(KEY, *_standardized(fitted, features))
+    fitted = fit_preprocessing(space.labelled_features(features.names), features)
+    return space.waiting_features(features.names).select(KEY, *_standardized(fitted, features))
 
 
 def one_hot_encode(spark: SparkSession, config: Config | str) -> DataFrame:
@@ -65,9 +65,9 @@ def ordinal_encode(spark: SparkSession, config: Config | str) -> DataFrame:
     """Replace the waiting applicants' head counts by their place among the labelled ones' values, or by -1."""
     space = Workspace(spark, config)
     features = FeatureGroups(ordinal=space.config.all_features.ordinal)
-    fitted = fit_preprocessing(space.features("applications", features.names), features)
+    fitted = fit_preprocessing(space.labelled_features(features.names), features)
     codes = [fitted.ordinal_code(name).alias(f"{name}_code") for name in features.ordinal]
-    return space.features("new_applications", features.names).select(KEY, *codes)
+    return space.waiting_features(features.names).select(KEY, *codes)
 
 
 def feature_matrix(spark: SparkSession, config: Config | str) -> DataFrame:
@@ -85,7 +85,7 @@ def prepare_model_matrices(spark: SparkSession, config: Config | str) -> DataFra
     """Write standardised train and test matrices, with the statistics of the train rows alone, and save these."""
     space = Workspace(spark, config, "prepare_model_matrices")
     features = FeatureGroups(numeric=space.config.features.numeric)
-    rows = space.features(split_applications(space), features.names)
+    rows = space.labelled_features(features.names, split_applications(space))
     fitted = fit_preprocessing(rows.where(F.col("dataset") == TRAIN), features)
     save_preprocessing(space.snapshot("preprocessing"), fitted)
     matrices = rows.select(KEY, TARGET, "dataset", *_standardized(fitted, features))
@@ -96,7 +96,7 @@ def standardize_out_of_fold(spark: SparkSession, config: Config | str) -> DataFr
     """Fill and standardise each applicant with the statistics of the other folds, so that nothing leaks."""
     space = Workspace(spark, config)
     features, folds = FeatureGroups(numeric=space.config.features.numeric), range(space.config.train.cv_folds)
-    rows = space.features(_applications_in_folds(space), features.names)
+    rows = space.labelled_features(features.names, _applications_in_folds(space))
     fitted = fit_on_subsets(rows, features, [F.col("fold") != fold for fold in folds])
     values = [
         F.coalesce(*[F.when(F.col("fold") == fold, fitted[fold].standardized(name)) for fold in folds]).alias(name)
@@ -119,7 +119,7 @@ def _standardized(fitted: Preprocessing, features: FeatureGroups) -> list[Column
 
 def _fit_numeric(space: Workspace, exact_medians: bool) -> DataFrame:
     features = FeatureGroups(numeric=space.config.all_features.numeric)
-    rows = space.features().select(*features.names)
+    rows = space.labelled_features().select(*features.names)
     fitted = fit_preprocessing(materialize(rows) if exact_medians else rows, features, exact_medians)
     save_preprocessing(space.snapshot("preprocessing"), fitted)
     listed = [(name, s.missing_count, s.median, s.mean, s.scale) for name, s in fitted.numeric.items()]
@@ -131,5 +131,6 @@ def _fit_for_waiting(space: Workspace, features: FeatureGroups) -> tuple[Preproc
     """Preprocessing from the labelled applicants, and the waiting ones' features, from one pass over the cards."""
     holders = card_features(space.table("card_balances"))
     holders = materialize(holders.select(KEY, *[name for name in holders.columns if name in features.names]))
-    fitted = fit_preprocessing(with_all_features(space.table("applications"), holders), features)
+    labelled = with_all_features(space.table("applications"), holders, distinct_ids=True).select(*features.names)
+    fitted = fit_preprocessing(materialize(labelled) if features.numeric else labelled, features)
     return fitted, with_all_features(space.table("new_applications"), holders)

@@ -24,10 +24,10 @@ def missing_value_profile(spark: SparkSession, config: Config | str) -> DataFram
 
 def default_rate_by_segment(spark: SparkSession, config: Config | str) -> DataFrame:
     """The default rate in every category of the main categorical features."""
-    return default_rates(Workspace(spark, config).features(), SEGMENT_FEATURES)
+    return default_rates(Workspace(spark, config).labelled_features(), SEGMENT_FEATURES)
 
 
 def feature_separation(spark: SparkSession, config: Config | str) -> DataFrame:
     """The ROC area of each numeric feature on its own; below 0.5 its low values are the risky ones."""
     space = Workspace(spark, config)
-    return separation(space.features(), space.config.all_features.numeric)
+    return separation(space.labelled_features(), space.config.all_features.numeric)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import Config
-from riskloom.operators.requests import OK, distinct_requests, key_usage, validate, waterfall, with_answers
+from riskloom.operators.requests import OK, distinct_requests, key_usage, response_line, validate, waterfall, with_answers
 from riskloom.session import materialize
 from riskloom.workspace import Workspace
 
@@ -27,8 +27,7 @@ def request_responses_json(spark: SparkSession, config: Config | str) -> DataFra
     answers = with_answers(_requests(space), space.model(), space.config.threshold)
     responses = materialize(answers.select("request_id", "http_status", "response", "status"))
     outcome = F.when(F.col("status") == OK, "answer").otherwise("error").alias("outcome")
-    lines = responses.select("request_id", "http_status", F.parse_json("response").alias("response"), outcome)
-    space.snapshot("responses", "json").replace(lines, partition_by=["outcome"])
+    space.snapshot("responses", "text").replace(responses.select(response_line(), outcome), partition_by=["outcome"])
     return responses.drop("status")
 
 

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import Config, FeatureGroups, Learner
+from riskloom.config import Config, FeatureGroups
 from riskloom.functions.metrics import CONFUSION, DEFAULT_THRESHOLD, METRICS
 from riskloom.operators import evaluation, trials
 from riskloom.operators.attribution import by_feature, importance
@@ -95,7 +95,7 @@ def train_and_score_new(spark: SparkSession, config: Config | str) -> DataFrame:
     if not (saved and saved.tag == tag and space.run_log().latest(tag)):
         run_training(space)
     model = load_model(folder)
-    scored = model.predict(space.features("new_applications"), model.threshold)
+    scored = model.predict(space.waiting_features(model.feature_names), model.threshold)
     threshold = F.lit(model.threshold).alias("threshold")
     return publish_predictions(space, scored.select(KEY, "probability", threshold, "prediction"))
 
@@ -119,7 +119,7 @@ def cross_validate_model(spark: SparkSession, config: Config | str) -> DataFrame
     """Cross-validate the configured model on all applicants: counts and metrics per fold, fitting and held-out."""
     space = Workspace(spark, config)
     features, train = space.config.features, space.config.train
-    rows = materialize(space.features(needed=features.names).select(KEY, TARGET, *features.names))
+    rows = materialize(space.labelled_features(features.names).select(KEY, TARGET, *features.names))
     (folds,) = cross_validate(rows, features, [space.config.model], train.cv_folds, train.random_state)
     for dataset in (TRAIN, TEST):
         for metric in METRICS:
@@ -136,8 +136,9 @@ def cross_validate_model(spark: SparkSession, config: Config | str) -> DataFrame
 def explain_all_features(spark: SparkSession, config: Config | str) -> DataFrame:
     """Train on every candidate feature and explain a sample of train rows by source feature, not encoded position."""
     space = Workspace(spark, config, "explain_all_features")
-    rows = train_part(stored_split(space, space.config.all_features))
-    model = fit_classifier(rows, space.config.all_features, space.config.model)
+    space = space.with_config(features=space.config.all_features)
+    rows = train_part(stored_split(space, space.config.features))
+    model = fit_classifier(rows, space.config.features, space.config.model)
     return _write_attributions(space, model, rows).select(KEY, "feature", "attribution", "base_value", "probability")
 
 
@@ -171,19 +172,20 @@ def run_training(space: Workspace, reports: bool = False, params: Mapping[str, A
 
 def training_run_id(space: Workspace) -> int:
     """The run's id. Working it out also checks the learner's name and settings, before any data is read."""
-    config = space.config
-    return space.run_id(TRAINING_TABLES, config.experiment, config.features, rules_of(config.model), config.train)
+    config, rules = space.config, rules_of(space.config.model)
+    return space.run_id(TRAINING_TABLES, config.experiment, config.features, config.model.trainer, rules, config.train)
 
 
 def run_params(config: Config) -> dict[str, Any]:
     """The learner's settings, the training settings and the feature lists, as the run log names them."""
+    learner = {"algorithm": config.model.algorithm, "trainer": config.model.trainer, **config.model.settings}
     train = {f"train_{name}": value for name, value in asdict(config.train).items()}
-    return {"algorithm": config.model.algorithm, **config.model.settings, **train, **feature_params(config.features)}
+    return {**learner, **train, **feature_params(config.features)}
 
 
 def stored_split(space: Workspace, features: FeatureGroups) -> DataFrame:
     """Key, target, dataset and ``features`` of every labelled applicant, built once for the many passes to come."""
-    rows = space.features(split_applications(space), features.names)
+    rows = space.labelled_features(features.names, split_applications(space))
     return materialize(rows.select(KEY, TARGET, "dataset", *features.names))
 
 
@@ -212,8 +214,8 @@ def _write_attributions(space: Workspace, model: Classifier, train: DataFrame) -
     """Write the attributions of a sample of train rows, and the importance of each feature over it."""
     explained = materialize(model.explain(uniform_sample(train, space.config.sample.size, space.config.sample.random_state)))
     columns = KEY, "feature", "standardized_value", "attribution", "base_value", "probability"
-    tables = {"attributions": by_feature(explained, model).select(*columns), "importance": importance(explained, model)}
-    return space.replace_all(tables)["attributions"]
+    attributions = by_feature(explained, model, space.config.features.names).select(*columns)
+    return space.replace_all({"attributions": attributions, "importance": importance(explained, model)})["attributions"]
 
 
 def _cv_metrics(folds: Sequence[Assessment]) -> dict[str, float | None]:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +46,7 @@ def models_in_batches(registry: DataFrame, size: int) -> Iterator[list[Classifie
 def registry_row(spark: SparkSession, model: Classifier, model_id: int) -> DataFrame:
     """``model`` as one row of the registry."""
     numeric = model.preprocessing.numeric
-    if not model.boosted or model.preprocessing.features.names != tuple(numeric):
+    if not model.boosted or model.feature_names != tuple(numeric):
         raise ValueError("The registry holds boosted trees over numeric inputs only; serve this model from its folder")
     inputs = [{"name": name, "median": s.median, "mean": s.mean, "scale": s.scale} for name, s in numeric.items()]
     trees = pa.ListArray.from_arrays([0, len(model.trees)], _to_arrow(model.trees))
@@ -57,7 +56,7 @@ def registry_row(spark: SparkSession, model: Classifier, model_id: int) -> DataF
 
 def save_model(folder: Snapshot, model: Classifier, tag: str = "model") -> None:
     description = {
-        "preprocessing": asdict(model.preprocessing),
+        "preprocessing": model.preprocessing.to_json(),
         "base_margin": model.base_margin,
         "boosted": model.boosted,
         "threshold": model.threshold,
@@ -72,20 +71,16 @@ def load_model(folder: Snapshot) -> Classifier:
         raise NoModelError(f"No model has been saved in {folder.path}; train one first")
     rows = folder.read().toArrow().sort_by("tree_no")
     description = json.loads(rows["model"][0].as_py())
-    preprocessing = _preprocessing(description.pop("preprocessing"))
+    preprocessing = Preprocessing.from_json(description.pop("preprocessing"))
     return Classifier(preprocessing, _from_arrow(rows["nodes"].combine_chunks()), **description)
 
 
 def save_preprocessing(folder: Snapshot, preprocessing: Preprocessing) -> None:
-    folder.replace(small_table(folder.spark, [(json.dumps(asdict(preprocessing)),)], "preprocessing string"))
+    folder.replace(small_table(folder.spark, [(preprocessing.to_json(),)], "preprocessing string"))
 
 
 def load_preprocessing(folder: Snapshot) -> Preprocessing:
-    return _preprocessing(json.loads(folder.read().first()["preprocessing"]))
-
-
-def _preprocessing(groups: dict) -> Preprocessing:
-    return Preprocessing(**groups | {"numeric": {name: Scaling(*fit) for name, fit in groups["numeric"].items()}})
+    return Preprocessing.from_json(folder.read().first()["preprocessing"])
 
 
 def _newest(registry: DataFrame, count: int) -> list[Classifier]:

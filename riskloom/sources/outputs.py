@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,7 +40,7 @@ class _Output:
         self.spark, self.path, self.file_format = spark, path.rstrip("/"), file_format
         self._schema: StructType | None = None
 
-    def latest(self, tag: str | None = None) -> Version | None:
+    def latest(self, tag: str = "*") -> Version | None:
         """The newest finished write, or the newest one with ``tag``."""
         return next(self._finished(tag), None)
 
@@ -56,10 +57,10 @@ class _Output:
         names = filter(None, map(_VERSION_NAME.fullmatch, files.names_matching(self.spark, f"{self.path}/[0-9]*")))
         return [Version(int(name[1]), name[2] == "all", name[3], f"{self.path}/{name[0]}") for name in names]
 
-    def _finished(self, tag: str | None = None) -> Iterator[Version]:
+    def _finished(self, tags: str = "*") -> Iterator[Version]:
         """Finished writes, newest first."""
         for version in reversed(self._started()):
-            if tag in (None, version.tag) and files.exists(self.spark, f"{version.path}/_SUCCESS"):
+            if fnmatchcase(version.tag, tags) and files.exists(self.spark, f"{version.path}/_SUCCESS"):
                 yield version
 
     def _next(self, whole: bool, tag: str) -> Version:
@@ -103,11 +104,12 @@ class Ledger(_Output):
         self._schema = rows.schema
         return self._load(self.latest(tag) or self._write(rows, self._next(False, tag)))
 
-    def read(self, tag_prefix: str = "") -> DataFrame:
-        return self._load(*self.versions(tag_prefix))
+    def read(self, tags: str = "*") -> DataFrame:
+        """All rows, or those whose tag matches a pattern."""
+        return self._load(*self.versions(tags))
 
-    def versions(self, tag_prefix: str = "") -> list[Version]:
-        return [version for version in self._finished() if version.tag.startswith(tag_prefix)]
+    def versions(self, tags: str = "*") -> list[Version]:
+        return list(self._finished(tags))
 
 
 class KeyedTable(_Output):

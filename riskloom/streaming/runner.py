@@ -13,9 +13,15 @@ from riskloom.workspace import Workspace
 FollowUp = Callable[[DataFrame, str], object]
 
 
-def append_stream(space: Workspace, rows: DataFrame, ledger: Ledger, follow_up: FollowUp | None = None) -> None:
-    """Append each micro-batch of ``rows`` to ``ledger``."""
-    _run(space, rows, "append", ledger, ledger.append, follow_up)
+def append_stream(
+    space: Workspace,
+    rows: DataFrame,
+    ledger: Ledger,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    follow_up: FollowUp | None = None,
+) -> None:
+    """Append each micro-batch of ``rows`` to ``ledger``, after any steps in ``prepare`` that need a batch."""
+    _run(space, rows, "append", ledger, lambda batch, tag: ledger.append(prepare(batch), tag), follow_up)
 
 
 def upsert_stream(space: Workspace, groups: DataFrame, table: KeyedTable, follow_up: FollowUp | None = None) -> None:

@@ -9,7 +9,7 @@ from riskloom.config import Config
 from riskloom.operators.cards import CARD_FEATURES, card_features
 from riskloom.operators.deliveries import APPLICATION_FILES, read_lines, refused
 from riskloom.operators.features import with_all_features, with_own_features
-from riskloom.operators.requests import OK, distinct_requests, with_answers
+from riskloom.operators.requests import OK, distinct_requests, response_line, with_answers
 from riskloom.plans.inference import prediction_summary
 from riskloom.sources.schemas import KEY
 from riskloom.streaming.runner import append_stream
@@ -25,13 +25,13 @@ def score_request_stream(spark: SparkSession, config: Config | str) -> DataFrame
     scored, decisions = F.col("status") == OK, space.ledger("decisions")
 
     def respond(batch: DataFrame, tag: str) -> None:
-        line = "request_id", "http_status", F.parse_json("response").alias("response")
-        outputs = {"responses": batch.where(scored).select(*line), "refusals": batch.where(~scored).select(*line, "body")}
-        space.append_all(outputs, tag, "json")
+        refusals = batch.where(~scored).select("request_id", "http_status", "error", "missing_features", "body")
+        space.ledger("responses", "text").append(batch.where(scored).select(response_line()), tag)
+        space.ledger("refusals", "json").append(refusals, tag)
 
     refused_body = F.when(~scored, F.col("body")).alias("body")
-    answers = answers.select("request_id", *_DECISION, "http_status", "response", refused_body)
-    append_stream(space, answers, decisions, respond)
+    answers = answers.select("request_id", *_DECISION, "http_status", "response", "error", refused_body)
+    append_stream(space, answers, decisions, follow_up=respond)
     return decisions.read().select("request_id", *_DECISION)
 
 
@@ -40,8 +40,12 @@ def stream_new_applications(spark: SparkSession, config: Config | str) -> DataFr
     space = Workspace(spark, config, "stream_new_applications")
     model, predictions = space.model(), space.ledger("predictions")
     holders = space.snapshot("card_features").replace(card_features(space.table("card_balances")))
-    scored = model.predict(with_all_features(space.stream("new_applications"), holders), space.config.threshold)
-    append_stream(space, scored.select(KEY, *CARD_FEATURES, "prediction", "probability"), predictions)
+
+    def score(batch: DataFrame) -> DataFrame:
+        scored = model.predict(with_all_features(batch, holders), space.config.threshold)
+        return scored.select(KEY, *CARD_FEATURES, "prediction", "probability")
+
+    append_stream(space, space.stream("new_applications"), predictions, prepare=score)
     return predictions.read()
 
 
@@ -62,5 +66,5 @@ def stream_csv_inference(spark: SparkSession, config: Config | str) -> DataFrame
         }
         space.append_all(outputs, tag)
 
-    append_stream(space, scored.select(*predicted, "refusal", "refused_text"), space.ledger("lines"), report)
+    append_stream(space, scored.select(*predicted, "refusal", "refused_text"), space.ledger("lines"), follow_up=report)
     return space.ledger("files").read()

@@ -50,15 +50,16 @@ class Workspace:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.path_of(name), *self._columns(name), self.config.files_per_batch)
 
-    def features(self, applicants: DataFrame | str = "applications", needed: Iterable[str] = CARD_FEATURES) -> DataFrame:
-        """The feature table of some applicants. There need be no card history if no ``needed`` feature is from it."""
-        rows = self.table(applicants) if isinstance(applicants, str) else applicants
-        if set(needed).isdisjoint(CARD_FEATURES) and not self.has_table("card_balances"):
-            rows = with_own_features(rows)
-        else:
-            rows = feature_table(rows, self.table("card_balances"))
-        require_columns(rows.columns, needed, "the feature table")
-        return rows
+    def labelled_features(self, needed: Iterable[str] = CARD_FEATURES, rows: DataFrame | None = None) -> DataFrame:
+        """The feature table of the labelled applicants, or of ``rows`` if these have been read and split already.
+
+        If no card feature is selected from it, Catalyst removes the join and never scans the statements.
+        """
+        return self._features(self.table("applications") if rows is None else rows, needed, distinct_ids=True)
+
+    def waiting_features(self, needed: Iterable[str] = CARD_FEATURES) -> DataFrame:
+        """The feature table of the waiting applicants; without the card features unless one of them is ``needed``."""
+        return self._features(self.table("new_applications"), needed, distinct_ids=False)
 
     def registry(self) -> DataFrame:
         if not self.has_table("saved_models"):
@@ -100,11 +101,19 @@ class Workspace:
         writes = [partial(self.snapshot(name).replace, rows) for name, rows in outputs.items()]
         return dict(zip(outputs, concurrently(self.spark, *writes)))
 
-    def append_all(self, outputs: Mapping[str, DataFrame], tag: str, file_format: str = "parquet") -> None:
+    def append_all(self, outputs: Mapping[str, DataFrame], tag: str) -> None:
         """Append to several ledgers side by side."""
-        writes = [partial(self.ledger(name, file_format).append, rows, tag) for name, rows in outputs.items()]
+        writes = [partial(self.ledger(name).append, rows, tag) for name, rows in outputs.items()]
         concurrently(self.spark, *writes)
 
+    def _features(self, rows: DataFrame, needed: Iterable[str], distinct_ids: bool) -> DataFrame:
+        if set(needed) & set(CARD_FEATURES) or (distinct_ids and self.has_table("card_balances")):
+            rows = feature_table(rows, self.table("card_balances"), distinct_ids)
+        else:
+            rows = with_own_features(rows)
+        require_columns(rows.columns, needed, "the feature table")
+        return rows
+
     def _columns(self, table: str) -> tuple[dict[str, str], dict[str, str]]:
         """A table's required and optional columns. Applicants may have more features than the declared ones."""
         required, optional = dict(TABLES[table]), {}

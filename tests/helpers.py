@@ -1,5 +1,6 @@
 """Building input tables and comparing results."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -52,6 +53,29 @@ def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def csv_rows(folder: str) -> list[dict]:
+    rows = []
+    for path in sorted(Path(folder).glob("part-*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def logged_runs(space) -> list[dict]:
+    """The params and metrics of each run in a workspace's log, in which no entry may come twice."""
+    runs = {}
+    for record in rows_of(space.run_log().read()):
+        run = runs.setdefault(record["run_id"], {})
+        assert record["entry_name"] not in run
+        run[record["entry_name"]] = record["text_value" if record["kind"] == "param" else "metric_value"]
+    return list(runs.values())
+
+
+def stop(*arguments):
+    """Stands in for a step during which a job is stopped."""
+    raise RuntimeError("stopped")
+
+
 def run_sql(folder, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -71,6 +95,11 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert _close(found, wanted), f"{found} != {wanted}"
 
 
+def assert_columns_match(frame, expected) -> None:
+    """As :func:`assert_same_rows`, where the expected rows may have further entries and lack null ones."""
+    assert_same_rows(rows_of(frame), [{name: row.get(name) for name in frame.columns} for row in expected])
+
+
 def _sort_key(row: dict):
     values = list(_flattened(row))
     exact = [repr(value) for value in values if not isinstance(value, float)]

@@ -1,6 +1,5 @@
 """Small, awkward versions of all input tables. Every value is made up for the tests, the corrupted text included."""
 
-import json
 import math
 import random
 from datetime import datetime, timedelta

@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 import riskloom
-from riskloom.operators import order_statistics, ordered
+from riskloom.operators import lookup, order_statistics, ordered
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -37,5 +37,6 @@ def test_on_the_supplied_tables(spark, medium_data, job, statement):
 @pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
 def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_data, monkeypatch, job, statement):
     monkeypatch.setattr(ordered, "ROWS_PER_RANGE", 10)
+    monkeypatch.setattr(lookup, "ROWS_PER_PIECE", 3)
     monkeypatch.setattr(order_statistics, "FETCH_LIMIT", 2)
     assert_matches_sql(spark, odd_data, job, statement)
