@@ -14,6 +14,14 @@ from riskloom.config import Config
 from riskloom.session import build_session
 from riskloom.workspace import Workspace
 
+# Streams keep state for every request and holder that they have seen, which would outgrow the executors' memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def jobs() -> dict[str, Callable]:
     """The public functions of (spark, config) among the batch and streaming modules."""
@@ -29,7 +37,8 @@ def jobs() -> dict[str, Callable]:
 def main(arguments: Sequence[str] | None = None) -> None:
     available = jobs()
     listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in available.items())
-    parser = argparse.ArgumentParser("riskloom", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
+    layout = argparse.RawDescriptionHelpFormatter
+    parser = argparse.ArgumentParser("riskloom", epilog=f"jobs:\n{listing}", formatter_class=layout)
     parser.add_argument("job", choices=available, metavar="JOB")
     parser.add_argument("--config", help="a YAML file like config.example.yaml")
     parser.add_argument("--data-dir", help="the folder of the input tables, in place of the configured one")
@@ -44,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
 
-    space = Workspace(build_session(), config, options.job)
+    space = Workspace(build_session(settings=_STATE_ON_DISK), config, options.job)
     logging.getLogger(__name__).info("outputs go to %s", space.config.output_dir)
     result = available[options.job](space.spark, space.config)
     (space.snapshot("result").replace(result) if options.save_result else result).show()

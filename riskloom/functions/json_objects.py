@@ -61,4 +61,5 @@ def token_json(token: Column) -> Column:
 def json_object(values: Mapping[str, Column]) -> Column:
     """The text of an object whose values are numbers or JSON text already, which ``to_json`` would quote."""
     keys = [F.lit(f"{',' if no else '{'}{json.dumps(key)}:") for no, key in enumerate(values)]
-    return F.concat(*[part for key, value in zip(keys, values.values()) for part in (key, value.cast("string"))], F.lit("}"))
+    parts = [part for key, value in zip(keys, values.values()) for part in (key, value.cast("string"))]
+    return F.concat(*parts, F.lit("}"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import ratio_or
+from riskloom.functions.values import null_if_nan, ratio_or
 
 # The cut at which training reports its metrics; scoring uses the configured threshold.
 DEFAULT_THRESHOLD = 0.5
@@ -24,11 +24,22 @@ def verdict(prediction: Column) -> Column:
     return F.when(prediction == 1, "HIGH RISK").when(prediction == 0, "LOW RISK")
 
 
-def confusion_counts(label: Column, score: Column, threshold: Column | float) -> list[Column]:
-    """The aggregates tp, fp, fn and tn. Rows without a label or a score are in none of them."""
+def prediction_totals() -> list[Column]:
+    """Aggregates over scored rows; rows without a prediction do not count."""
+    return [
+        F.count("prediction").alias("records"),
+        F.count_if(F.col("prediction") == 1).alias("predicted_positive"),
+        F.avg("prediction").alias("positive_rate"),
+        F.avg("probability").alias("mean_probability"),
+    ]
+
+
+def confusion_counts(threshold: Column | float) -> list[Column]:
+    """The aggregates tp, fp, fn and tn. Rows without a ``label`` or a ``score`` are in none of them."""
+    label, prediction = F.col("label"), decision(null_if_nan("score"), threshold)
     cells = ((1, 1), (0, 1), (1, 0), (0, 0))
     return [
-        F.count_if((label == actual) & (decision(score, threshold) == predicted)).alias(name)
+        F.count_if((label == actual) & (prediction == predicted)).alias(name)
         for name, (actual, predicted) in zip(CONFUSION, cells)
     ]
 

@@ -65,5 +65,5 @@ def one_hot(texts: Sequence[Column], categories: Sequence[Sequence[str]]) -> Col
 
 
 def evaluated_once(value: Column) -> Column:
-    """``value`` unchanged, but out of reach of filter pushdown, which would copy a costly expression into the filter."""
+    """``value`` unchanged, but safe from filter pushdown, which would copy a costly expression into the filter."""
     return F.explode(F.array(value))

@@ -15,7 +15,7 @@ def by_feature(explained: DataFrame, model: Classifier, listed: Sequence[str] =
 
     A ``listed`` feature that the model left out, because it had no value in training, gets 0.
     """
-    shares = dict.fromkeys(listed, F.lit(0.0)) | {n: F.col("attributions")[no] for no, n in enumerate(model.feature_names)}
+    shares = dict.fromkeys(listed, F.lit(0.0)) | _shares(model)
     features = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -30,8 +30,8 @@ def by_feature(explained: DataFrame, model: Classifier, listed: Sequence[str] =
 def importance(explained: DataFrame, model: Classifier) -> DataFrame:
     """Each feature's mean absolute attribution over the explained rows, and its position by that."""
     means = [
-        F.struct((-F.avg(F.abs(F.col("attributions")[no]))).alias("negated"), F.lit(name).alias("feature"))
-        for no, name in enumerate(model.feature_names)
+        F.struct((-F.avg(F.abs(share))).alias("negated"), F.lit(name).alias("feature"))
+        for name, share in _shares(model).items()
     ]
     ranked = explained.agg(F.count("*").alias("applicants"), F.sort_array(F.array(means)).alias("ranking"))
     return ranked.select("applicants", F.posexplode("ranking")).select(
@@ -41,6 +41,10 @@ def importance(explained: DataFrame, model: Classifier) -> DataFrame:
 
 def reasons(model: Classifier) -> Column:
     """The features that push a row towards default, strongest first, as structs with feature and attribution."""
-    shares = [(name, F.col("attributions")[no]) for no, name in enumerate(model.feature_names)]
+    shares = _shares(model).items()
     entries = [F.struct(-share, F.lit(name).alias("feature"), share.alias("attribution")) for name, share in shares]
     return F.sort_array(F.filter(F.array(entries), lambda entry: entry["attribution"] > 0))
+
+
+def _shares(model: Classifier) -> dict[str, Column]:
+    return {name: F.col("attributions")[no] for no, name in enumerate(model.feature_names)}

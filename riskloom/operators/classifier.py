@@ -1,7 +1,7 @@
 """A fitted default classifier as columns: probability and attributions for any batch or stream of rows.
 
-Filling, scaling and encoding are JVM expressions. Only the encoded vector crosses into Python, in Arrow batches,
-where the trees are applied. The trees are broadcast: their size is set by the learner's settings, not by the data.
+Filling, scaling and category lookups are JVM expressions. One number per feature crosses into Python, in Arrow
+batches, where the trees are applied. They are broadcast: the learner's settings bound their size.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from riskloom.session import ship_task_code
 from riskloom.sources.tables import require_columns
 from riskloom.trees.ensemble import Ensemble
 from riskloom.trees.shapley import Explainer
-from riskloom.trees.shards import as_matrix
+from riskloom.trees.shards import as_lists, as_matrix
 
 
 @dataclass(frozen=True)
@@ -51,22 +51,22 @@ class Classifier:
     def predict(self, rows: DataFrame, threshold: float, where: Column | None = None) -> DataFrame:
         """Add ``prediction`` and ``probability`` to rows of features. Both are null for rows that fail ``where``."""
         require_columns(rows.columns, self.feature_names, "the rows to score")
-        scored = rows.withColumn("probability", self.probability() if where is None else F.when(where, self.probability()))
-        return scored.select(*rows.columns, decision(F.col("probability"), threshold).alias("prediction"), "probability")
+        probability = self.probability() if where is None else F.when(where, self.probability())
+        prediction = decision(F.col("probability"), threshold).alias("prediction")
+        return rows.withColumn("probability", probability).select(*rows.columns, prediction, "probability")
 
     def probability(self) -> Column:
         return self.probabilities_after([len(self.trees)])[0]
 
     def probabilities_after(self, tree_counts: Sequence[int]) -> list[Column]:
         """The probability from only the first ``n`` boosted trees, for each ``n``. Rows are routed once for all."""
-        explainer = self._explainer
+        explainer, sizes = self._explainer, self.preprocessing.one_hot_sizes
 
         @F.arrow_udf("array<double>")
-        def tree_totals(vectors: pa.Array) -> pa.Array:
-            totals = explainer.value.trees.totals(as_matrix(vectors), tree_counts)
-            return pa.ListArray.from_arrays(np.arange(len(totals) + 1) * len(tree_counts), totals.ravel())
+        def tree_totals(codes: pa.Array) -> pa.Array:
+            return as_lists(explainer.value.trees.totals(as_matrix(codes, sizes), tree_counts))
 
-        totals = tree_totals(self.preprocessing.vector())
+        totals = tree_totals(self.preprocessing.codes())
         return [self._probability_of(totals[no] + self.base_margin) for no in range(len(tree_counts))]
 
     def explain(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
@@ -75,27 +75,24 @@ class Classifier:
         There is one exact Shapley value per source feature, in model order; an encoded feature gets the sum over
         its positions.
         """
-        explainer = self._explainer
-        sources = [source for _, source in self.preprocessing.positions]
-        first_positions = [sources.index(name) for name in self.feature_names]
+        explainer, sizes = self._explainer, self.preprocessing.one_hot_sizes
+        first_positions = np.cumsum([0] + [size or 1 for size in sizes[:-1]])
 
         @F.arrow_udf("total double, attributions array<double>")
-        def tree_attributions(vectors: pa.Array) -> pa.Array:
-            present = vectors.is_valid().to_numpy(zero_copy_only=False)
-            totals, shares = np.zeros(len(vectors)), np.zeros((len(vectors), len(first_positions)))
-            if present.any():
-                matrix, trees = as_matrix(vectors), explainer.value.trees
-                totals[present] = trees.totals(matrix, [len(trees)])[:, 0]
-                shares[present] = np.add.reduceat(explainer.value.attributions(matrix), first_positions, axis=1)
-            lists = pa.ListArray.from_arrays(np.arange(len(shares) + 1) * len(first_positions), shares.ravel())
-            return pa.StructArray.from_arrays([totals, lists], ["total", "attributions"], mask=vectors.is_null())
-
-        vector = self.preprocessing.vector()
-        explained = rows.withColumn("explained", tree_attributions(vector if where is None else F.when(where, vector)))
-        margin = F.col("explained.total") + self.base_margin
-        return explained.withColumns(
-            {"margin": margin, "probability": self._probability_of(margin), "attributions": F.col("explained.attributions")}
-        ).drop("explained")
+        def tree_attributions(codes: pa.Array) -> pa.Array:
+            present = codes.is_valid().to_numpy(zero_copy_only=False)
+            matrix, trees = as_matrix(codes, sizes), explainer.value.trees
+            totals, shares = np.zeros(len(codes)), np.zeros((len(codes), len(sizes)))
+            totals[present] = trees.totals(matrix, [len(trees)])[:, 0]
+            shares[present] = np.add.reduceat(explainer.value.attributions(matrix), first_positions, axis=1)
+            fields = {"total": totals, "attributions": as_lists(shares)}
+            return pa.StructArray.from_arrays(fields.values(), fields.keys(), mask=codes.is_null())
+
+        codes = self.preprocessing.codes()
+        explained = rows.withColumn("explained", tree_attributions(codes if where is None else F.when(where, codes)))
+        margin, attributions = F.col("explained.total") + self.base_margin, F.col("explained.attributions")
+        added = {"margin": margin, "probability": self._probability_of(margin), "attributions": attributions}
+        return explained.withColumns(added).drop("explained")
 
     def _probability_of(self, margin: Column) -> Column:
         if self.boosted:

@@ -1,7 +1,8 @@
 """Delivered CSV files, held as rows of a table, turned into typed rows without leaving the JVM.
 
 Every file has its own header. It is read once into the positions of the declared columns, and these positions
-travel with the file's lines, so files with any column order go through one plan with no shuffle.
+travel with the file's lines, so files with any column order go through one plan. The lines are spread over the
+tasks in blocks before they are parsed, so one huge file does not hold up the rest.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from riskloom.functions.text import csv_fields, parse_field
 from riskloom.functions.values import constant, evaluated_once
 from riskloom.sources.schemas import APPLICATION, KEY, STATEMENT, TARGET
 
+_LINES_PER_BLOCK = 1_000
 _LINE_END = r"\r?\n"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -36,7 +38,10 @@ class FileKind:
     @property
     def by_type(self) -> dict[str, list[str]]:
         """Columns of one type are converted together, which keeps the plan small however many there are."""
-        return {wanted: [name for name in self.columns if self.columns[name] == wanted] for wanted in self.columns.values()}
+        names = {}
+        for name, data_type in self.columns.items():
+            names.setdefault(data_type, []).append(name)
+        return names
 
 
 APPLICATION_FILES = FileKind("application", APPLICATION, optional=(TARGET,), identifier=KEY)
@@ -62,6 +67,7 @@ def read_lines(files: DataFrame, kind: FileKind) -> DataFrame:
     texts = F.when(F.col("refusal").isNull(), F.split("content", _LINE_END)).otherwise(F.array("content"))
     lines = headed.select("*", F.posexplode(texts).alias("line_index", "line"))
     lines = lines.where(~after_header | (F.col("line") != ""))
+    lines = lines.repartition("file_id", F.floor(F.col("line_index") / _LINES_PER_BLOCK))
     lines = lines.withColumn("fields", F.when(after_header, csv_fields(F.col("line"))))
     lines = lines.withColumns({f"{data_type}_values": _values(data_type) for data_type in kind.by_type})
     typed = {
@@ -95,7 +101,8 @@ def refused(lines: DataFrame) -> DataFrame:
 def audit(files: DataFrame) -> DataFrame:
     """Shape, labels and absent columns of every file. Each file is judged within its own row."""
     lines = F.split(F.coalesce("content", F.lit("")), _LINE_END)
-    widths = F.transform(F.filter(lines, lambda line, no: (no > 0) & (line != "")), lambda line: F.size(csv_fields(line)))
+    data_lines = F.filter(lines, lambda line, index: (index > 0) & (line != ""))
+    widths = F.transform(data_lines, lambda line: F.size(csv_fields(line)))
     measured = _with_header(files, [APPLICATION_FILES, CARD_FILES]).withColumn("widths", widths)
     return measured.select(
         "file_id",
@@ -123,7 +130,8 @@ def _values(data_type: str) -> Column:
 def _with_header(files: DataFrame, kinds: list[FileKind]) -> DataFrame:
     """The files of the given kinds, with their ``header`` names and sorted ``missing_columns``."""
     required = {kind.dataset: kind.required_header for kind in kinds}
-    headed = files.where(F.col("dataset").isin(*required)).withColumn("header", evaluated_once(_header(F.col("content"))))
+    wanted = files.where(F.col("dataset").isin(*required))
+    headed = wanted.withColumn("header", evaluated_once(_header(F.col("content"))))
     expected = constant(required, "map<string,array<string>>")[F.col("dataset")]
     return headed.withColumn("missing_columns", F.array_except(expected, "header"))
 

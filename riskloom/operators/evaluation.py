@@ -27,8 +27,7 @@ def labelled(scores: DataFrame) -> DataFrame:
 def confusion_table(scores: DataFrame, keys: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
     """Confusion counts and their metrics per group and threshold, from one aggregation."""
     at_thresholds = [
-        F.struct(F.lit(float(cut)).alias("threshold"), *confusion_counts(F.col("label"), F.col("score"), cut))
-        for cut in dict.fromkeys(thresholds)
+        F.struct(F.lit(float(cut)).alias("threshold"), *confusion_counts(cut)) for cut in dict.fromkeys(thresholds)
     ]
     counted = labelled(scores).groupBy(*keys).agg(F.array(at_thresholds).alias("counts"))
     return counted.select(*keys, F.inline("counts")).withColumns(decision_metrics())
@@ -162,4 +161,5 @@ def _with_start(points: DataFrame, carried: Sequence[str], start: dict[str, floa
     """Let each group's first point bring along point 0, which has no threshold and the values of ``start``."""
     point = F.struct("point_no", F.col("score").alias("threshold"), *start)
     origin = F.struct([F.lit(value).alias(name) for name, value in {"point_no": 0, "threshold": None, **start}.items()])
-    return points.select(*carried, F.inline(F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))))
+    emitted = F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))
+    return points.select(*carried, F.inline(emitted))

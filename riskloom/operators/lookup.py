@@ -43,4 +43,5 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         return {}
     share = min(1.0, _SAMPLES_PER_PIECE / piece)
     drawn = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0).groupBy("key").count()
-    return {key: math.ceil(found / share / piece) for key, found in drawn.where(F.col("count") > share * piece).collect()}
+    hot = drawn.where(F.col("count") > share * piece)
+    return {key: math.ceil(found / share / piece) for key, found in hot.collect()}

@@ -100,7 +100,8 @@ class Ordering:
         rows, found = rows.withColumn("range_no", F.lit(0)), F.col("range_no")
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = found + (1 << bit)
-            rows = rows.withColumn("range_no", F.when(F.get(cuts, further - 1) < F.col(self.column), further).otherwise(found))
+            beyond = F.get(cuts, further - 1) < F.col(self.column)
+            rows = rows.withColumn("range_no", F.when(beyond, further).otherwise(found))
         return rows
 
     def _directed(self, column: str) -> Column:

@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -18,11 +19,10 @@ from riskloom.operators.ordered import Ordering
 from riskloom.session import materialize
 from riskloom.sources.tables import require_columns
 
-# What a missing value becomes in each feature group, and the code of an ordinal value that training never saw.
+# What a missing value becomes in each feature group.
 MISSING_CATEGORY = "missing"
 MISSING_FLAG = "UNK"
 MISSING_ORDINAL = 0.0
-UNSEEN_CODE = -1
 
 # Fitted categories travel with the model to every task, and most add an element to every encoded row.
 MAX_LEVELS = 100_000
@@ -68,6 +68,12 @@ class Preprocessing:
             *((f"{name}={text}", name) for name, texts in self.flag.items() for text in texts),
         ]
 
+    @property
+    def one_hot_sizes(self) -> list[int | None]:
+        """Each feature's number of one-hot elements, or None if it is a single number."""
+        levels = {**self.categorical, **self.flag}
+        return [len(levels[name]) if name in levels else None for name in self.features.names]
+
     def only(self, features: FeatureGroups) -> Preprocessing:
         """The part that concerns ``features``: the same as fitting on those alone."""
         return Preprocessing(
@@ -84,12 +90,24 @@ class Preprocessing:
         return (F.coalesce(_number(name), F.lit(scaling.median)) - scaling.mean) / scaling.scale
 
     def ordinal_code(self, name: str) -> Column:
-        position = F.array_position(constant(self.ordinal[name], "array<double>"), _ordinal(name))
-        return (position + UNSEEN_CODE).cast("int")
+        return _code(_ordinal(name), constant(self.ordinal[name], "array<double>"))
 
     def one_hot_categories(self) -> Column:
         return _concat(_one_hot_parts(self.categorical, MISSING_CATEGORY))
 
+    def codes(self) -> Column:
+        """:meth:`vector` in short, for shuffles and transfers: of a one-hot feature just the position of its 1."""
+
+        def text_codes(levels: Mapping[str, list[str]], if_null: str) -> list[Column]:
+            return [_code(category(name, if_null), constant(texts, "array<string>")) for name, texts in levels.items()]
+
+        return F.array(
+            *map(self.standardized, self.numeric),
+            *text_codes(self.categorical, MISSING_CATEGORY),
+            *map(self.ordinal_code, self.ordinal),
+            *text_codes(self.flag, MISSING_FLAG),
+        ).cast("array<double>")
+
     def vector(self) -> Column:
         """All groups as one ``array<double>`` without missing values: numeric, categorical, ordinal, flags."""
         return _concat(
@@ -131,13 +149,14 @@ def category_vocabulary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every feature's categories with their row counts and one-hot slots, as a table of any size."""
     texts = F.array([category(name, MISSING_CATEGORY) for name in features])
     counts = rows.select(F.posexplode(texts).alias("feature_no", "category")).groupBy("feature_no", "category").count()
-    slot_order = F.concat(F.format_string("%06d", "feature_no"), "category")
-    counts = materialize(counts.withColumns({"slot_order": slot_order, "slots": F.lit(1)}))
-    numbered = Ordering.over(counts, "slot_order").running_totals(counts, [], ["slots"])
+    counts = materialize(counts.withColumn("slots", F.lit(1)))
+    sizes = dict(counts.groupBy("feature_no").sum("slots").collect())
+    first_slots = constant(list(accumulate((sizes[no] for no in sorted(sizes)), initial=0)), "array<int>")
+    numbered = Ordering.over(counts, "category").running_totals(counts, ["feature_no"], ["slots"])
     return numbered.select(
         F.get(constant(features, "array<string>"), F.col("feature_no")).alias("feature"),
         "category",
-        (F.col("slots_so_far") - 1).cast("int").alias("slot"),
+        (F.get(first_slots, F.col("feature_no")) + F.col("slots_so_far") - 1).cast("int").alias("slot"),
         F.col("count").alias("applicants"),
     )
 
@@ -194,6 +213,11 @@ def _ordinal(name: str) -> Column:
     return F.coalesce(_number(name), F.lit(MISSING_ORDINAL)) + 0.0
 
 
+def _code(value: Column, levels: Column) -> Column:
+    """The position of ``value`` among ``levels``, from 0; -1 if training never saw it."""
+    return (F.array_position(levels, value) - 1).cast("int")
+
+
 def _one_hot_parts(levels: Mapping[str, list[str]], if_null: str) -> list[Column]:
     return [one_hot([category(name, if_null) for name in levels], list(levels.values()))] if levels else []
 

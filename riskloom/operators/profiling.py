@@ -43,7 +43,8 @@ def separation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The ROC area that each numeric feature reaches as a score of its own, over the rows that have it."""
     values = rows.select(F.col(TARGET).alias("label"), *[F.col(name).cast("double") for name in features])
     values = labelled(values.unpivot("label", list(features), "feature", "score"))
-    ties = materialize(values.groupBy("feature", F.round("score", COMPARED_DECIMALS).alias("score")).agg(*label_counts()))
+    rounded = F.round("score", COMPARED_DECIMALS).alias("score")
+    ties = materialize(values.groupBy("feature", rounded).agg(*label_counts()))
     steps = accumulate_steps(ties, ["feature"], Ordering.over(ties, "score", descending=True))
     areas = summarize_steps(steps, ["feature"]).select("feature", "positives", "negatives", "roc_auc")
     listed = small_table(rows.sparkSession, [(name,) for name in features], "feature string")

@@ -137,7 +137,8 @@ def key_usage(requests: DataFrame, features: FeatureGroups) -> DataFrame:
     uses = listed.select(F.inline(F.expr("transform(key, key -> struct(key, array_contains(nulls, key) AS is_null))")))
     expected = [(json_objects.MARK + key, None) for key in types]
     uses = uses.union(small_table(requests.sparkSession, expected, "key string, is_null boolean"))
-    counts = materialize(uses.groupBy("key").agg(F.count("is_null").alias("sent"), F.count_if("is_null").alias("sent_null")))
+    totals = F.count("is_null").alias("sent"), F.count_if("is_null").alias("sent_null")
+    counts = materialize(uses.groupBy("key").agg(*totals))
     bodies = counts.where("key = ''").select("sent").scalar()
     key = json_objects.token_text(F.col("key"))
     return counts.where("key != ''").select(

@@ -22,7 +22,7 @@ from riskloom.config import FeatureGroups, Learner
 from riskloom.operators.classifier import Classifier
 from riskloom.operators.learners import class_weights, rules_of
 from riskloom.operators.preprocessing import Preprocessing, fit_preprocessing
-from riskloom.session import new_shared_path, shared_folder
+from riskloom.session import new_scratch_path, shared_folder
 from riskloom.sources.schemas import KEY, TARGET
 from riskloom.trees.ensemble import NODE, Ensemble
 
@@ -92,7 +92,8 @@ def fit_with_spark_ml(rows: DataFrame, features: FeatureGroups, learner: Learner
     weights = class_weights(counts, rules_of(learner).balanced)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, sum(counts) // _ROWS_PER_TASK, min(cores, sum(counts) // _LEAST_ROWS_PER_TASK))
-    dealt = rows.repartition(tasks, KEY).sortWithinPartitions(KEY).withColumn(WEIGHT, F.lit(list(weights))[F.col(TARGET)])
+    weighted = rows.withColumn(WEIGHT, F.lit(list(weights))[F.col(TARGET)])
+    dealt = weighted.repartition(tasks, KEY).sortWithinPartitions(KEY)
     encoder, trees = create_pipeline(features, learner).getStages()
     return as_classifier(rows.sparkSession, Pipeline(stages=[encoder.fit(rows), trees]).fit(dealt))
 
@@ -100,7 +101,7 @@ def fit_with_spark_ml(rows: DataFrame, features: FeatureGroups, learner: Learner
 def as_classifier(spark: SparkSession, fitted: PipelineModel) -> Classifier:
     """Read the trees of a fitted pipeline from the table of nodes in which Spark ML saves them."""
     encoder, model = fitted.stages
-    boosted, path = isinstance(model, GBTClassificationModel), new_shared_path(spark)
+    boosted, path = isinstance(model, GBTClassificationModel), new_scratch_path(spark)
     model.save(path)
     default_share = "coalesce(get(impurityStats, 1) / (impurityStats[0] + get(impurityStats, 1)), 0)"
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")

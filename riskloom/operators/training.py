@@ -3,14 +3,15 @@
 Growing boosted trees level by level takes one Spark job per level and tree: 2,700 for the model in service, and
 some 250,000 for one parameter search. This trainer adds fifty trees to every model with two jobs:
 
-1. The rows are dealt at random into shards of bounded size. A few shards, others in every pass, each propose the
-   splits of some of the next trees, as stochastic boosting and bagging do on a subsample.
-2. All shards route all their rows through the proposed trees. Spark adds up gradients, hessians and counts by
-   leaf, and these totals give the leaf values and covers.
-
-So every training row counts in every tree, and only trees and leaf totals travel. The models of all folds, trials
-or feature sets share the same passes. A model depends on its rows and settings alone, not on the partitioning or
-the number of executors, and a lost task is simply run again.
+1. The rows are dealt at random into shards of bounded size. A few shards, others in every pass, propose candidate
+   splits for the next trees, under looser limits than the model's.
+2. All shards route all their rows through the candidates, and Spark adds up gradients, hessians and counts by
+   leaf. These totals decide which splits are made, within the model's limits, and give leaf values and covers.
+
+So only the search for candidates is local: every training row counts in every split and leaf of every tree, and
+nothing but trees and leaf totals travels. The models of all folds, trials or feature sets share the same passes. A
+model depends on its rows and settings alone, not on the partitioning or the number of executors, and a lost task
+is simply run again.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ from riskloom.session import checkpoint, ship_task_code
 from riskloom.sources.schemas import TARGET
 from riskloom.trees import shards
 from riskloom.trees.ensemble import LEAF, NODE, Ensemble
-from riskloom.trees.growth import TreeRules
+from riskloom.trees.growth import TreeRules, settle_trees
 
 MAX_SHARD_ROWS = 1 << 16
 # A small table is still dealt into up to MAX_PROPOSERS shards, as long as each gets this many rows.
@@ -95,10 +97,11 @@ class TrainingSet:
         ship_task_code(rows.sparkSession)
         self._context, self._designs = rows.sparkSession.sparkContext, designs
         self._class_counts = _class_counts(rows, designs)
-        self._rows = max(map(sum, self._class_counts))
-        self._shard_count = max(math.ceil(self._rows / MAX_SHARD_ROWS), min(MAX_PROPOSERS, self._rows // MIN_SHARD_ROWS))
+        self._rows = size = max(map(sum, self._class_counts))
+        self._shard_count = max(math.ceil(size / MAX_SHARD_ROWS), min(MAX_PROPOSERS, size // MIN_SHARD_ROWS))
+        self._one_hot_sizes = [design.preprocessing.one_hot_sizes for design in designs]
         encoded = self._encode(rows)
-        self._edges = _bin_edges(encoded)
+        self._edges = _bin_edges(encoded, self._one_hot_sizes)
         self._shards = self._pack(encoded).persist()
 
     def __enter__(self) -> TrainingSet:
@@ -137,8 +140,11 @@ class TrainingSet:
                     stale, store = table, partial(shards.store_margins, progress(active))
                     table, stored_passes = checkpoint(table.mapInArrow(store, shards.SHARDS_SCHEMA)).persist(), pass_no
                     self._release(stale)
-                for no, trees in self._next_trees(table, progress(active), pass_no, seconds).items():
+                current = progress(active)
+                proposed = self._propose(table, current, pass_no, seconds)
+                for no, trees in self._settle(table, current, proposed, seconds).items():
                     grown[no].append(trees)
+                current.unpersist()
         finally:
             self._release(table)
         return [Fitted(replace(model, trees=_joined(grown[no])), seconds[no]) for no, model in enumerate(models)]
@@ -160,7 +166,7 @@ class TrainingSet:
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         views = [
-            F.struct(F.lit(no).alias("design"), held_out.alias("held_out"), preprocessing.vector().alias("features"))
+            F.struct(F.lit(no).alias("design"), held_out.alias("held_out"), preprocessing.codes().alias("codes"))
             for no, (preprocessing, held_out) in enumerate(self._designs)
         ]
         order = random_order("shards", 0)
@@ -170,11 +176,11 @@ class TrainingSet:
 
     def _pack(self, encoded: DataFrame) -> DataFrame:
         """The one shuffle of the rows. Shards are equally large, so they are dealt out in turn instead of hashed."""
-        units, edges = self._shard_count * len(self._designs), self._edges
+        units, sizes, edges = self._shard_count * len(self._designs), self._one_hot_sizes, self._edges
         tasks = max(min(units, self._context.defaultParallelism), math.ceil(units / SHARDS_PER_TASK))
         numbered = encoded.withColumn("unit", F.col("shard") * len(self._designs) + F.col("design"))
         by_unit = numbered.repartitionById(tasks, "unit").groupBy("unit")
-        return by_unit.applyInArrow(lambda rows: shards.pack(edges, rows), shards.SHARDS_SCHEMA)
+        return by_unit.applyInArrow(lambda rows: shards.pack(sizes, edges, rows), shards.SHARDS_SCHEMA)
 
     def _untrained(self, fit: Fit) -> shards.Progress:
         """Class weights, and for boosting the log-odds of the weighted default rate as the starting margin."""
@@ -184,44 +190,48 @@ class TrainingSet:
         base_margin = math.log(defaults / others) if fit.rules.boosted else 0.0
         return shards.Progress(fit.design, fit.rules, weights, base_margin, _joined([]))
 
-    def _next_trees(self, table: DataFrame, models: Broadcast, pass_no: int, seconds: Counter) -> dict[int, Ensemble]:
-        """One pass: some shards propose trees for every model, and all shards together set their leaves."""
+    def _propose(self, table: DataFrame, models: Broadcast, pass_no: int, seconds: Counter) -> dict[int, Ensemble]:
+        """The first job of a pass: candidate trees for every model."""
         assignments = {
             (no, shard): numbers
             for no, model in models.value.items()
             for shard, numbers in self._proposers(model.rules, pass_no).items()
         }
         proposers = table.where(F.col("shard").isin({shard for _, shard in assignments}))
-        found = proposers.mapInArrow(partial(shards.propose, models, assignments), shards.PROPOSALS_SCHEMA)
+        grow = partial(shards.propose, models, assignments, self._shard_count)
         proposed = {}
-        for no, rows in found.toArrow().sort_by("tree_no").to_pandas().groupby("fit"):
-            proposed[no] = Ensemble.of([np.frombuffer(nodes, NODE) for nodes in rows["nodes"]])
-            seconds[no] += rows["seconds"].sum()
-
-        shared = self._context.broadcast(proposed)
-        partial_totals = table.mapInArrow(partial(shards.total_leaves, models, shared), shards.TOTALS_SCHEMA)
+        for no, trees in _by_fit(proposers.mapInArrow(grow, shards.PROPOSALS_SCHEMA), "tree_no"):
+            proposed[no] = Ensemble.of([np.frombuffer(nodes, NODE) for nodes in trees["nodes"]])
+            seconds[no] += trees["seconds"].sum()
+        return proposed
+
+    def _settle(
+        self, table: DataFrame, models: Broadcast, proposed: dict[int, Ensemble], seconds: Counter
+    ) -> dict[int, Ensemble]:
+        """The second job of a pass: the trees that the totals over all rows make of the candidates."""
+        candidates = self._context.broadcast(proposed)
+        by_task = table.mapInArrow(partial(shards.total_leaves, models, candidates), shards.TOTALS_SCHEMA)
         sums = [F.sum(name).alias(name) for name in ("gradient", "hessian", "cover", "seconds")]
-        finished = {}
-        for no, leaves in partial_totals.groupBy("fit", "leaf").agg(*sums).toArrow().to_pandas().groupby("fit"):
-            leaves = leaves.sort_values("leaf")
-            gradient, hessian = (leaves[name].to_numpy() * shards.TOTALS_UNIT for name in ("gradient", "hessian"))
-            values = models.value[no].rules.leaf_values(gradient, hessian)
-            finished[no] = proposed[no].with_leaves(values, leaves["cover"].to_numpy())
+        settled = {}
+        for no, leaves in _by_fit(by_task.groupBy("fit", "leaf").agg(*sums), "leaf"):
+            totals = leaves[["gradient", "hessian", "cover"]].to_numpy() * (shards.TOTALS_UNIT, shards.TOTALS_UNIT, 1)
+            settled[no] = settle_trees(proposed[no], totals.T, models.value[no].rules)
             seconds[no] += leaves["seconds"].sum()
-        shared.unpersist()
-        models.unpersist()
-        return finished
+        candidates.unpersist()
+        return settled
 
     def _proposers(self, rules: TreeRules, pass_no: int) -> dict[int, range]:
         """The numbers of the trees that each shard proposes in this pass. Shards take turns."""
-        numbers, shard_count = _trees_of_pass(rules, pass_no), self._shard_count
-        limit = min(MAX_PROPOSERS, int(MAX_PARALLEL_STEP / rules.learning_rate)) if rules.boosted else FOREST_TREES_PER_PASS
-        proposers = max(1, min(limit, shard_count))
-        return {(pass_no * proposers + turn) % shard_count: numbers[turn::proposers] for turn in range(proposers)}
+        wanted = FOREST_TREES_PER_PASS
+        if rules.boosted:
+            wanted = max(1, min(MAX_PROPOSERS, int(MAX_PARALLEL_STEP / rules.learning_rate)))
+        numbers, proposers = _trees_of_pass(rules, pass_no), min(wanted, self._shard_count)
+        return {(pass_no * proposers + turn) % self._shard_count: numbers[turn::proposers] for turn in range(proposers)}
 
     def _most_nodes(self, rules: TreeRules) -> int:
-        by_rows = self._rows // self._shard_count // rules.min_leaf_rows + 1
-        return 2 * rules.trees * min(by_rows, rules.max_leaves or by_rows, 2 ** (rules.max_depth or 64))
+        loose = rules.for_one_of(self._shard_count)
+        by_rows = self._rows // self._shard_count // loose.min_leaf_rows + 1
+        return 2 * loose.trees * min(by_rows, loose.max_leaves or by_rows, 2 ** (loose.max_depth or 64))
 
     def _release(self, table: DataFrame) -> None:
         if table is not self._shards:
@@ -239,11 +249,16 @@ def _class_counts(rows: DataFrame, designs: Sequence[Design]) -> list[list[int]]
     return class_counts
 
 
-def _bin_edges(encoded: DataFrame) -> Mapping[int, list[np.ndarray]]:
+def _bin_edges(encoded: DataFrame, one_hot_sizes: Sequence[Sequence]) -> Mapping[int, list[np.ndarray]]:
     """Each design's candidate thresholds by column, from the training rows of its first shard."""
-    first_shards = encoded.where("shard = 0 AND NOT held_out").select("design", "features").groupBy("design")
-    found = first_shards.applyInArrow(shards.find_edges, shards.EDGES_SCHEMA).collect()
-    return {design: [np.array(column) for column in edges] for design, edges in found}
+    first_shards = encoded.where("shard = 0 AND NOT held_out").select("design", "codes").groupBy("design")
+    found = first_shards.applyInArrow(lambda rows: shards.find_edges(one_hot_sizes, rows), shards.EDGES_SCHEMA)
+    return {design: [np.array(column) for column in edges] for design, edges in found.collect()}
+
+
+def _by_fit(results: DataFrame, order: str) -> Iterator[tuple[int, pd.DataFrame]]:
+    """Fetch a table of trees or leaves, whose size the wave's node limit bounds, model by model."""
+    return iter(results.toArrow().sort_by(order).to_pandas().groupby("fit"))
 
 
 def _trees_of_pass(rules: TreeRules, pass_no: int) -> range:

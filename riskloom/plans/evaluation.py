@@ -16,12 +16,11 @@ from riskloom.operators.evaluation import evaluate, labelled
 from riskloom.operators.features import with_own_features
 from riskloom.operators.learners import SEARCH_SPACES
 from riskloom.operators.lookup import look_up
-from riskloom.operators.ordered import with_rank
 from riskloom.operators.profiling import segments
 from riskloom.operators.splitting import TEST, TRAIN
-from riskloom.session import materialize
+from riskloom.session import materialize, small_table
 from riskloom.sources.models import models_in_batches
-from riskloom.sources.schemas import KEY, TARGET
+from riskloom.sources.schemas import KEY, TARGET, ddl
 from riskloom.workspace import Workspace
 
 GROUP = ["run_id", "dataset"]
@@ -91,13 +90,14 @@ def compare_threshold_rules(spark: SparkSession, config: Config | str) -> DataFr
         "test_best": F.col(TEST),
     }
     outcomes = [
-        F.struct(F.lit(rule).alias("rule"), cut.alias("threshold"), *confusion_counts(F.col("label"), F.col("score"), cut))
+        F.struct(F.lit(rule).alias("rule"), cut.alias("threshold"), *confusion_counts(cut))
         for rule, cut in rules.items()
     ]
     test_rows = look_up(scores.where(F.col("dataset") == TEST), tuned, ["run_id"], "inner")
     counted = test_rows.groupBy("run_id", TRAIN, TEST).agg(F.array(outcomes).alias("rules"))
     by_rule = counted.select("run_id", F.inline("rules")).withColumns(decision_metrics())
-    return by_rule.selectExpr("run_id", "rule", "threshold", "tp + fp AS predicted_positive", "precision", "recall", "f1")
+    predicted_positive = (F.col("tp") + F.col("fp")).alias("predicted_positive")
+    return by_rule.select("run_id", "rule", "threshold", predicted_positive, "precision", "recall", "f1")
 
 
 def metrics_by_segment(spark: SparkSession, config: Config | str) -> DataFrame:
@@ -105,7 +105,8 @@ def metrics_by_segment(spark: SparkSession, config: Config | str) -> DataFrame:
     space, keys = Workspace(spark, config), ["run_id", "feature", "category"]
     scores = labelled(space.table("model_scores")).where(F.col("dataset") == TEST)
     applicants = with_own_features(space.table("applications")).select(KEY, *SEGMENT_FEATURES)
-    segmented = look_up(scores, applicants, [KEY], "inner").select("run_id", "label", "score", segments(SEGMENT_FEATURES))
+    matched = look_up(scores, applicants, [KEY], "inner")
+    segmented = matched.select("run_id", "label", "score", segments(SEGMENT_FEATURES))
     steps = evaluation.score_steps(segmented, keys, evaluation.score_ordering(scores))
     figures = evaluation.summarize_steps(steps, keys, space.config.threshold)
     return figures.select(*keys, "records", "positives", "roc_auc", "precision", "recall")
@@ -126,7 +127,10 @@ def evaluate_saved_models(spark: SparkSession, config: Config | str) -> DataFram
         "recall",
         "mean_score AS mean_probability",
     )
-    return with_rank(materialize(figures), [], "roc_auc", "auc_rank").fillna(1, ["auc_rank"])
+    models = figures.collect()
+    areas = [model["roc_auc"] or 0 for model in models]
+    ranked = [(*model, 1 + sum(other > area for other in areas)) for model, area in zip(models, areas)]
+    return small_table(spark, ranked, ddl(dict(figures.dtypes, auc_rank="int")))
 
 
 def tree_count_sweep(spark: SparkSession, config: Config | str) -> DataFrame:

@@ -78,7 +78,8 @@ points AS (
            threshold, fp, tp, negatives, positives
     FROM kept
     UNION ALL SELECT DISTINCT run_id, dataset, 0, NULL, 0, 0, negatives, positives FROM kept)
-SELECT * EXCLUDE (negatives, positives), fp / nullif(negatives, 0) AS fpr, tp / nullif(positives, 0) AS tpr FROM points"""
+SELECT * EXCLUDE (negatives, positives), fp / nullif(negatives, 0) AS fpr, tp / nullif(positives, 0) AS tpr
+FROM points"""
 
 PRECISION_RECALL_TABLE = f"""
 SELECT run_id, dataset, point_no, threshold, precision, recall,

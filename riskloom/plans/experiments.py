@@ -35,7 +35,8 @@ def log_run_metrics(spark: SparkSession, config: Config | str) -> DataFrame:
     metrics = figures.select("run_id", F.inline(entries)).where("entry_name IS NOT NULL")
     if log.versions("evaluated-*"):
         earlier = log.read("evaluated-*")
-        metrics = metrics.join(earlier, [metrics[name].eqNullSafe(earlier[name]) for name in metrics.columns], "left_anti")
+        same_entry = [metrics[name].eqNullSafe(earlier[name]) for name in metrics.columns]
+        metrics = metrics.join(earlier, same_entry, "left_anti")
 
     experiments = records.groupBy("run_id").agg(F.min("experiment").alias("experiment"))
     stamp = {"kind": F.lit("metric"), "text_value": F.lit(None).cast("string"), "logged_at": now()}
@@ -48,7 +49,8 @@ def run_leaderboard(spark: SparkSession, config: Config | str) -> DataFrame:
     """Rank the runs of each experiment by test ROC area, with their other metrics and the gap to the train area."""
     records = Workspace(spark, config).table("run_records")
     metrics = runs.run_metrics(records, ["test_auc", "train_auc", *LEADERBOARD_METRICS])
-    board = metrics.selectExpr(*runs.RUN, "test_auc", "train_auc", "train_auc - test_auc AS auc_gap", *LEADERBOARD_METRICS)
+    gap = (F.col("train_auc") - F.col("test_auc")).alias("auc_gap")
+    board = metrics.select(*runs.RUN, "test_auc", "train_auc", gap, *LEADERBOARD_METRICS)
     return with_rank(materialize(board), ["experiment"], "test_auc", "auc_rank")
 
 
@@ -82,7 +84,8 @@ def best_parameters(spark: SparkSession, config: Config | str) -> DataFrame:
     space = Workspace(spark, config, "best_parameters")
     best = trials.best_trials(space.table("search_trials"), 1).withColumnRenamed("mean_test_score", "best_score")
     about = "trial_id", "model_type", "best_score"
-    advice = best.select("search_id", *about, trials.settings().alias("settings"), trials.settings_block().alias("block"))
+    forms = trials.settings().alias("settings"), trials.settings_block().alias("block")
+    advice = best.select("search_id", *about, *forms)
     return space.snapshot("recommendations").replace(advice).select("search_id", F.inline("settings"), *about)
 
 

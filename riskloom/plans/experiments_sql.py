@@ -21,7 +21,8 @@ WITH scores AS (SELECT * FROM {SCORES} WHERE dataset IN ('train', 'test')),
 metrics AS (
     SELECT run_id, dataset || '_' || unnest(['accuracy', 'precision', 'recall', 'f1', 'auc']) AS entry_name,
            unnest([accuracy, precision, recall, f1, roc_auc]) AS metric_value
-    FROM {decisions("scores", "run_id, dataset", "0.5")} JOIN {areas("scores", "run_id, dataset")} USING (run_id, dataset)
+    FROM {decisions("scores", "run_id, dataset", "0.5")}
+    JOIN {areas("scores", "run_id, dataset")} USING (run_id, dataset)
     UNION ALL
     SELECT run_id, 'optimal_threshold', threshold FROM {best_cuts("scores", "run_id, dataset")} WHERE dataset = 'test')
 SELECT run_id, (SELECT min(experiment) FROM run_records WHERE run_id = metrics.run_id) AS experiment,
@@ -38,7 +39,8 @@ COMPARE_RUNS_WITH_LEAD = f"""
 WITH params AS (
     SELECT experiment, run_id, entry_name AS param_name, text_value FROM run_records
     WHERE kind = 'param' AND text_value IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY experiment, run_id, entry_name ORDER BY logged_at DESC, text_value DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY experiment, run_id, entry_name
+                               ORDER BY logged_at DESC, text_value DESC) = 1)
 SELECT experiment, run_id, param_name, run_value, lead_value, lead_run_id, lead_test_auc - test_auc AS auc_behind
 FROM {RUNS} JOIN {LEADS} USING (experiment)
 JOIN (SELECT DISTINCT experiment, param_name FROM params) USING (experiment)

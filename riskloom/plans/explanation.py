@@ -17,7 +17,8 @@ def explain_applicants(spark: SparkSession, config: Config | str) -> DataFrame:
     space = Workspace(spark, config, "explain_applicants")
     model = space.model()
     attributions = by_feature(model.explain(space.labelled_features(model.feature_names)), model)
-    return space.snapshot("attributions").replace(attributions.select(KEY, "feature", "attribution", "base_value", "margin"))
+    columns = KEY, "feature", "attribution", "base_value", "margin"
+    return space.snapshot("attributions").replace(attributions.select(*columns))
 
 
 def global_importance(spark: SparkSession, config: Config | str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import Config
+from riskloom.functions.metrics import prediction_totals
 from riskloom.operators.cards import CARD_FEATURES
 from riskloom.operators.classifier import Classifier
 from riskloom.operators.deliveries import APPLICATION_FILES, CARD_FILES, accepted, read_lines, refused
@@ -26,6 +27,13 @@ def batch_inference(spark: SparkSession, config: Config | str) -> DataFrame:
     return publish_predictions(space, predictions)
 
 
+def prediction_summary(spark: SparkSession, config: Config | str) -> DataFrame:
+    """How many waiting applicants would be judged high risk, and their mean probability; nothing is written."""
+    space = Workspace(spark, config)
+    model = space.model()
+    return model.predict(space.waiting_features(model.feature_names), space.config.threshold).agg(*prediction_totals())
+
+
 def batch_inference_from_csv(spark: SparkSession, config: Config | str) -> DataFrame:
     """Score every line of the delivered application files, with card features from the delivered card files."""
     space = Workspace(spark, config, "batch_inference_from_csv")
@@ -60,21 +68,11 @@ def publish_predictions(space: Workspace, predictions: DataFrame) -> DataFrame:
     if TARGET in predictions.columns:
         predictions = predictions.withColumn("actual", F.col(TARGET)).drop(TARGET)
     stored, summary = space.snapshot("predictions").replace(predictions), Observation()
-    space.snapshot("predictions_csv", "csv").replace(stored.observe(summary, *prediction_summary()))
+    space.snapshot("predictions_csv", "csv").replace(stored.observe(summary, *prediction_totals()))
     logger.info("predictions: %s", summary.get)
     return stored
 
 
-def prediction_summary() -> list[Column]:
-    """Aggregates over scored rows; rows without a prediction do not count."""
-    return [
-        F.count("prediction").alias("records"),
-        F.count_if(F.col("prediction") == 1).alias("predicted_positive"),
-        F.avg("prediction").alias("positive_rate"),
-        F.avg("probability").alias("mean_probability"),
-    ]
-
-
 def _decision_changes(rows: DataFrame, model: Classifier, previous: Classifier | None, threshold: float) -> DataFrame:
     """Both models score in one scan, which costs less than joining the applicants to their stored predictions."""
     earlier = previous.probability() if previous else F.lit(None).cast("double")

@@ -42,6 +42,11 @@ def predicted(rows: str) -> str:
 
 BATCH_INFERENCE = predicted(all_features("new_applications"))
 
+PREDICTION_SUMMARY = f"""
+SELECT count(*) AS records, count(*) FILTER (prediction = 1) AS predicted_positive, avg(prediction) AS positive_rate,
+       avg(probability) AS mean_probability
+FROM ({BATCH_INFERENCE})"""
+
 BATCH_INFERENCE_FROM_CSV = f"""
 SELECT file_id, line_no, sk_id_curr, {", ".join(CARD_FEATURES)}, prediction, probability, target AS actual
 FROM ({predicted(all_features(f"({INGEST_APPLICATION_CSV})", holder_features(f"({INGEST_CARD_CSV})")))})"""

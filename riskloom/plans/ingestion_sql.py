@@ -42,7 +42,8 @@ def _typed_lines(dataset: str, columns: Mapping[str, str]) -> str:
     return f"""
     SELECT file_id, line_no, {", ".join(f"{_typed(name, kind)} AS {name}" for name, kind in columns.items())}
     FROM {FILES} JOIN {_LINES} USING (file_id)
-    WHERE dataset = '{dataset}' AND missing_columns = [] AND line_no > 1 AND line != '' AND len(fields) <= len(header)"""
+    WHERE dataset = '{dataset}' AND missing_columns = []
+      AND line_no > 1 AND line != '' AND len(fields) <= len(header)"""
 
 
 INGEST_APPLICATION_CSV = f"SELECT * FROM ({_typed_lines('application', APPLICATION)}) WHERE sk_id_curr IS NOT NULL"

@@ -18,7 +18,9 @@ SEGMENT_FEATURES = ("name_education_type", "occupation_type", "employment_bkt",
 def missing_value_profile(spark: SparkSession, config: Config | str) -> DataFrame:
     """The rows and missing values of every column of the applicant and card tables."""
     space = Workspace(spark, config)
-    profiles = [missing_values(space.table(name)).select(F.lit(name).alias("table_name"), "*") for name in PROFILED_TABLES]
+    profiles = [
+        missing_values(space.table(name)).select(F.lit(name).alias("table_name"), "*") for name in PROFILED_TABLES
+    ]
     return reduce(DataFrame.unionByName, profiles)
 
 

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import Config
-from riskloom.operators.requests import OK, distinct_requests, key_usage, response_line, validate, waterfall, with_answers
+from riskloom.operators.requests import (
+    OK,
+    distinct_requests,
+    key_usage,
+    response_line,
+    validate,
+    waterfall,
+    with_answers,
+)
 from riskloom.session import materialize
 from riskloom.workspace import Workspace
 

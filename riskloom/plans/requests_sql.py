@@ -25,7 +25,8 @@ CHECKED_REQUESTS = f"""(
         SELECT request_id, list(key) AS keys,
                bool_or(list_contains({_EXPECTED}, key) AND type != 'NULL' AND number IS NULL) AS unreadable,
                {", ".join(f"max(number) FILTER (key = '{name.upper()}') AS {name}" for name in MODEL_INPUTS)}
-        FROM (SELECT *, if(type = 'BOOLEAN', (text = 'true')::DOUBLE, {decimal_number("text")}) AS number FROM {_MEMBERS})
+        FROM (SELECT *, if(type = 'BOOLEAN', (text = 'true')::DOUBLE, {decimal_number("text")}) AS number
+              FROM {_MEMBERS})
         GROUP BY request_id) USING (request_id))"""
 
 VALIDATE_REQUESTS = f"SELECT request_id, status, missing_features FROM {CHECKED_REQUESTS}"

@@ -78,14 +78,16 @@ class _Experiment:
         spaces = {name: self._space.with_config(features=features) for name, features in sets.items()}
         ids = {name: training_run_id(space) for name, space in spaces.items()}
         if not log.latest(runs_tag(ids.values())):
-            designs = [Design(self._preprocessing.only(features), F.col("dataset") == TEST) for features in sets.values()]
+            held_out = F.col("dataset") == TEST
+            designs = [Design(self._preprocessing.only(features), held_out) for features in sets.values()]
             (results,) = assess(self._rows, designs, [config.model])
             runs = {
                 ids[name]: ({"feature_set": name, **run_params(spaces[name].config)}, dataset_metrics(result.figures))
                 for name, result in zip(sets, results)
             }
             log_runs(log, config.experiment, runs)
-        metrics = log.read(runs_tag(ids.values())).where("kind = 'metric'").select("run_id", "entry_name", "metric_value")
+        records = log.read(runs_tag(ids.values()))
+        metrics = records.where("kind = 'metric'").select("run_id", "entry_name", "metric_value")
         logged = {(run_id, name): value for run_id, name, value in metrics.collect()}
         return {name: (logged[run_id, "train_auc"], logged[run_id, "test_auc"]) for name, run_id in ids.items()}
 

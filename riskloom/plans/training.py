@@ -15,6 +15,7 @@ from riskloom.config import Config, FeatureGroups
 from riskloom.functions.metrics import CONFUSION, DEFAULT_THRESHOLD, METRICS
 from riskloom.operators import evaluation, trials
 from riskloom.operators.attribution import by_feature, importance
+from riskloom.operators.cards import CARD_FEATURES
 from riskloom.operators.classifier import Classifier
 from riskloom.operators.learners import rules_of
 from riskloom.operators.splitting import TEST, TRAIN, uniform_sample
@@ -123,7 +124,8 @@ def cross_validate_model(spark: SparkSession, config: Config | str) -> DataFrame
     (folds,) = cross_validate(rows, features, [space.config.model], train.cv_folds, train.random_state)
     for dataset in (TRAIN, TEST):
         for metric in METRICS:
-            logger.info("%s %s over the folds: mean %s, deviation %s", dataset, metric, *_spread(folds, dataset, metric))
+            mean, deviation = _spread(folds, dataset, metric)
+            logger.info("%s %s over the folds: mean %s, deviation %s", dataset, metric, mean, deviation)
     listed = [
         (no, dataset, *(figures[name] for name in CONFUSION + METRICS))
         for no, fold in enumerate(folds)
@@ -152,7 +154,8 @@ def run_training(space: Workspace, reports: bool = False, params: Mapping[str, A
     rows = stored_split(space, config.features)
     train, metrics = train_part(rows), {}
     if config.train.use_cv:
-        (folds,) = cross_validate(train, config.features, [config.model], config.train.cv_folds, config.train.random_state)
+        fold_count, seed = config.train.cv_folds, config.train.random_state
+        (folds,) = cross_validate(train, config.features, [config.model], fold_count, seed)
         metrics = _cv_metrics(folds)
     model = fit_classifier(train, config.features, config.model)
 
@@ -184,8 +187,13 @@ def run_params(config: Config) -> dict[str, Any]:
 
 
 def stored_split(space: Workspace, features: FeatureGroups) -> DataFrame:
-    """Key, target, dataset and ``features`` of every labelled applicant, built once for the many passes to come."""
-    rows = space.labelled_features(features.names, split_applications(space))
+    """Key, target, dataset and ``features`` of every labelled applicant, built once for the many passes to come.
+
+    They are picked from the full feature table. If none is a card feature, Catalyst removes the join, and the
+    card history is checked but not scanned.
+    """
+    card_features = CARD_FEATURES if space.has_table("card_balances") else ()
+    rows = space.labelled_features(features.names + card_features, split_applications(space))
     return materialize(rows.select(KEY, TARGET, "dataset", *features.names))
 
 
@@ -212,7 +220,8 @@ def _evaluate(space: Workspace, predictions: DataFrame, reports: bool) -> tuple[
 
 def _write_attributions(space: Workspace, model: Classifier, train: DataFrame) -> DataFrame:
     """Write the attributions of a sample of train rows, and the importance of each feature over it."""
-    explained = materialize(model.explain(uniform_sample(train, space.config.sample.size, space.config.sample.random_state)))
+    sample = uniform_sample(train, space.config.sample.size, space.config.sample.random_state)
+    explained = materialize(model.explain(sample))
     columns = KEY, "feature", "standardized_value", "attribution", "base_value", "probability"
     attributions = by_feature(explained, model, space.config.features.names).select(*columns)
     return space.replace_all({"attributions": attributions, "importance": importance(explained, model)})["attributions"]

@@ -70,7 +70,8 @@ def run_search(space: Workspace) -> DataFrame:
     best = learners[leaders[0]["trial_id"]]
     save_model(space.snapshot("model"), fit_classifier(train, config.features, best), tag)
 
-    params = asdict(tuning) | feature_params(config.features) | {f"best_{n}": value for n, value in best.settings.items()}
+    params = asdict(tuning) | feature_params(config.features)
+    params |= {f"best_{name}": value for name, value in best.settings.items()}
     metrics = {f"best_cv_{LOGGED_METRICS[tuning.scoring]}": leaders[0]["mean_test_score"]}
     log_runs(space.run_log(), config.tuning_experiment, {run_id: (params, metrics)})
     return _with_setting_columns(ranked, tuning.model_type)
@@ -82,7 +83,8 @@ def _search_learner(space: Workspace, algorithm: str) -> DataFrame:
 
 def _describe(learner: Learner, folds: Sequence[Assessment], scoring: str) -> tuple:
     """The model_type, params and folds of a trial."""
-    params = [(trials.SETTING_PREFIX + n, None if value is None else str(value)) for n, value in learner.settings.items()]
+    texts = {name: None if value is None else str(value) for name, value in learner.settings.items()}
+    params = [(trials.SETTING_PREFIX + name, text) for name, text in texts.items()]
     results = [(f.fit_seconds, f.score_seconds, f.figures[TRAIN][scoring], f.figures[TEST][scoring]) for f in folds]
     return learner.algorithm, params, results
 

@@ -22,6 +22,7 @@ from riskloom.sources import files
 
 _PACKAGE = Path(__file__).parent
 _setup_lock = threading.RLock()
+_scratch_folders: dict[str, str] = {}
 _applications_with_code: set[str] = set()
 
 
@@ -58,13 +59,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_shared_path(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/riskloom-{uuid.uuid4().hex}"
+def new_output_path(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/riskloom-output-{uuid.uuid4().hex}"
+
+
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder for something that is needed only while this application runs."""
+    application = spark.sparkContext.applicationId
+    with _setup_lock:
+        if application not in _scratch_folders:
+            _scratch_folders[application] = files.make_temporary_folder(spark, shared_folder(spark))
+    return f"{_scratch_folders[application]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
-    path = new_shared_path(rows.sparkSession)
+    path = new_scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -91,7 +101,7 @@ def ship_task_code(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in (_PACKAGE / "__init__.py", *(_PACKAGE / "trees").glob("*.py")):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
-        context.addPyFile(files.write_bytes(spark, f"{new_shared_path(spark)}.zip", content.getvalue()))
+        context.addPyFile(files.write_bytes(spark, f"{new_scratch_path(spark)}.zip", content.getvalue()))
         _applications_with_code.add(context.applicationId)
 
 

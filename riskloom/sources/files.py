@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,10 +23,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted last components of the paths that match a glob pattern."""
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern, last first. Hadoop sorts them; each is fetched only when asked for."""
     system, location = _resolve(spark, pattern)
-    return sorted(entry.getPath().getName() for entry in system.globStatus(location) or [])
+    return (entry.getPath().getName() for entry in reversed(system.globStatus(location) or []))
 
 
 def signature(spark: SparkSession, path: str) -> str:
@@ -34,6 +37,15 @@ def signature(spark: SparkSession, path: str) -> str:
     return f"{path} {content.getFileCount()} {content.getLength()} {changed_at}"
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name inside ``parent``. It, and nothing else, is removed when Spark ends."""
+    path = f"{parent}/riskloom-scratch-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Create a new file and return its full address."""
     system, location = _resolve(spark, path)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,18 +52,19 @@ class _Output:
                 break
         return versions
 
-    def _started(self) -> list[Version]:
-        names = filter(None, map(_VERSION_NAME.fullmatch, files.names_matching(self.spark, f"{self.path}/[0-9]*")))
-        return [Version(int(name[1]), name[2] == "all", name[3], f"{self.path}/{name[0]}") for name in names]
+    def _started(self, tags: str = "*") -> Iterator[Version]:
+        """Writes whose tag matches a pattern, newest first, finished or not."""
+        names = files.names_descending(self.spark, f"{self.path}/????????-{{all,part}}-{tags}")
+        for name in filter(None, map(_VERSION_NAME.fullmatch, names)):
+            yield Version(int(name[1]), name[2] == "all", name[3], f"{self.path}/{name[0]}")
 
     def _finished(self, tags: str = "*") -> Iterator[Version]:
-        """Finished writes, newest first."""
-        for version in reversed(self._started()):
-            if fnmatchcase(version.tag, tags) and files.exists(self.spark, f"{version.path}/_SUCCESS"):
-                yield version
+        return (version for version in self._started(tags) if files.exists(self.spark, f"{version.path}/_SUCCESS"))
 
     def _next(self, whole: bool, tag: str) -> Version:
-        number = max((version.number for version in self._started()), default=0) + 1
+        if not re.fullmatch(r"[\w.-]+", tag):
+            raise ValueError(f"A tag may have only letters, digits, dots, dashes and underscores, unlike {tag!r}")
+        number = next((version.number for version in self._started()), 0) + 1
         return Version(number, whole, tag, f"{self.path}/{number:08d}-{'all' if whole else 'part'}-{tag}")
 
     def _write(self, rows: DataFrame, version: Version, partition_by: Sequence[str] = ()) -> Version:

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import Config
-from riskloom.functions.metrics import confusion_counts, decision_metrics
+from riskloom.functions.metrics import confusion_counts, decision_metrics, prediction_totals
 from riskloom.functions.values import null_if_nan
 from riskloom.operators import cards
 from riskloom.operators.requests import ERRORS, distinct_requests, with_decisions
 from riskloom.operators.runs import RUN, lead_runs, run_metrics
-from riskloom.plans.inference import prediction_summary
 from riskloom.sources.schemas import KEY
 from riskloom.streaming.runner import upsert_stream
 from riskloom.workspace import Workspace
@@ -32,7 +31,7 @@ def stream_request_summary(spark: SparkSession, config: Config | str) -> DataFra
     """Keep a daily summary of the scoring service: requests, errors, high-risk share and mean probability."""
     space = Workspace(spark, config, "stream_request_summary")
     decided = with_decisions(distinct_requests(space.stream("score_requests")), space.model(), space.config.threshold)
-    scored, *outcomes = prediction_summary()
+    scored, *outcomes = prediction_totals()
     errors = [F.count_if(F.col("status") == status).alias(status) for status in ERRORS]
     by_day = decided.groupBy(F.col("received_at").cast("date").alias("received_day"))
     days = by_day.agg(F.count("*").alias("requests"), scored.alias("scored"), *errors, *outcomes)
@@ -42,7 +41,7 @@ def stream_request_summary(spark: SparkSession, config: Config | str) -> DataFra
 def stream_classification_metrics(spark: SparkSession, config: Config | str) -> DataFrame:
     """Keep each run's confusion counts and metrics at the configured threshold current as scores arrive."""
     space, keys = Workspace(spark, config, "stream_classification_metrics"), ["run_id", "dataset"]
-    counts = confusion_counts(F.col("label"), null_if_nan("score"), space.config.threshold)
+    counts = confusion_counts(space.config.threshold)
     skipped = F.count_if(F.col("label").isNull() | null_if_nan("score").isNull()).alias("skipped")
     groups = space.stream("model_scores").groupBy(keys).agg(skipped, *counts)
     return _keep_current(space, groups.withColumns(decision_metrics()), "metrics", keys)
@@ -58,7 +57,8 @@ def stream_lead_runs(spark: SparkSession, config: Config | str) -> DataFrame:
     runs, leads = space.keyed_table("runs", RUN), space.keyed_table("lead_runs", ["experiment"])
 
     def choose_leads(changed: DataFrame, tag: str) -> None:
-        leads.upsert(lead_runs(runs.read()).join(changed.select("experiment").distinct(), "experiment", "left_semi"), tag)
+        touched = changed.select("experiment").distinct()
+        leads.upsert(lead_runs(runs.read()).join(touched, "experiment", "left_semi"), tag)
 
     upsert_stream(space, run_metrics(space.stream("run_records"), ["test_auc"]), runs, choose_leads)
     return leads.read()

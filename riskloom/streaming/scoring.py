@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import Config
+from riskloom.functions.metrics import prediction_totals
 from riskloom.operators.cards import CARD_FEATURES, card_features
 from riskloom.operators.deliveries import APPLICATION_FILES, read_lines, refused
 from riskloom.operators.features import with_all_features, with_own_features
 from riskloom.operators.requests import OK, distinct_requests, response_line, with_answers
-from riskloom.plans.inference import prediction_summary
 from riskloom.sources.schemas import KEY
 from riskloom.streaming.runner import append_stream
 from riskloom.workspace import Workspace
@@ -62,7 +62,7 @@ def stream_csv_inference(spark: SparkSession, config: Config | str) -> DataFrame
         outputs = {
             "predictions": batch.where("prediction IS NOT NULL").select(*predicted),
             "quarantine": refused(batch),
-            "files": batch.groupBy("file_id").agg(accepted, *prediction_summary()),
+            "files": batch.groupBy("file_id").agg(accepted, *prediction_totals()),
         }
         space.append_all(outputs, tag)
 

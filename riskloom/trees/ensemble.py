@@ -60,12 +60,44 @@ class Ensemble:
         """Number of each tree's first leaf, followed by the count of all leaves."""
         return np.searchsorted(self.leaf_nodes, self.starts)
 
-    def with_leaves(self, values: np.ndarray, covers: np.ndarray) -> Ensemble:
-        """The same splits with new leaf values and row counts; inner nodes get the sum of their children."""
-        nodes = self.nodes.copy()
-        nodes["leaf_value"][self.leaf_nodes] = values
-        nodes["cover"] = self._sum_towards_roots(covers)
-        return Ensemble(nodes, self.starts)
+    @cached_property
+    def children(self) -> np.ndarray:
+        """Left and right child of every node as positions in ``nodes``; a leaf is its own child."""
+        children = np.column_stack([self.nodes["left_node"], self.nodes["right_node"]])
+        children = children + self.starts[self._tree_of_node, None]
+        children[self.leaf_nodes] = self.leaf_nodes[:, None]
+        return children
+
+    def splits_by_depth(self, allowed: np.ndarray | bool = True) -> Iterator[np.ndarray]:
+        """The inner nodes, level by level, that are ``allowed`` and lie below allowed nodes only."""
+        is_open, level = (self.nodes["input_no"] != LEAF) & allowed, self.starts[:-1]
+        while len(level := level[is_open[level]]):
+            yield level
+            level = self.children[level].ravel()
+
+    def sum_towards_roots(self, per_leaf: np.ndarray) -> np.ndarray:
+        """For every node, the sum over the leaves under it."""
+        sums = np.zeros((len(self.nodes), *per_leaf.shape[1:]), per_leaf.dtype)
+        sums[self.leaf_nodes] = per_leaf
+        for level in reversed(list(self.splits_by_depth())):
+            sums[level] = sums[self.children[level, 0]] + sums[self.children[level, 1]]
+        return sums
+
+    def pruned(self, allowed: np.ndarray, values: np.ndarray, covers: np.ndarray) -> Ensemble:
+        """The trees with only the ``allowed`` splits, given every node's cover and its value as a leaf."""
+        is_split, stays = np.zeros((2, len(self.nodes)), bool)
+        for level in self.splits_by_depth(allowed):
+            is_split[level] = True
+        stays[self.starts[:-1]] = stays[self.children[is_split]] = True
+        new_position = np.concatenate([[0], stays.cumsum()])
+        starts = new_position[self.starts]
+
+        nodes, is_split = self.nodes[stays], is_split[stays]
+        children = new_position[self.children[stays]] - starts[self._tree_of_node[stays], None]
+        nodes["left_node"], nodes["right_node"] = np.where(is_split, children.T, LEAF)
+        nodes["input_no"][~is_split] = LEAF
+        nodes["leaf_value"], nodes["cover"] = values[stays], covers[stays]
+        return Ensemble(nodes, starts)
 
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The number of the leaf that each row reaches in each tree, as rows by trees."""
@@ -116,20 +148,12 @@ class Ensemble:
     def _tree_of_node(self) -> np.ndarray:
         return np.repeat(np.arange(len(self)), np.diff(self.starts))
 
-    @cached_property
-    def _children(self) -> np.ndarray:
-        """Left and right child of every node as positions in ``nodes``; a leaf is its own child."""
-        children = np.column_stack([self.nodes["left_node"], self.nodes["right_node"]])
-        children = children + self.starts[self._tree_of_node, None]
-        children[self.leaf_nodes] = self.leaf_nodes[:, None]
-        return children
-
     @cached_property
     def _walk(self) -> tuple[np.ndarray, ...]:
         leaf_numbers = np.full(len(self.nodes), -1)
         leaf_numbers[self.leaf_nodes] = np.arange(len(self.leaf_nodes))
         inputs = np.maximum(self.nodes["input_no"], 0).astype(np.intp)
-        return inputs, self.nodes["threshold"].copy(), self._children.ravel(), leaf_numbers
+        return inputs, self.nodes["threshold"].copy(), self.children.ravel(), leaf_numbers
 
     @cached_property
     def _most_leaves(self) -> int:
@@ -143,26 +167,15 @@ class Ensemble:
     def _masks(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
         """Per input: its sorted thresholds, and the leaves ruled out in each tree between two of them."""
         place = np.arange(len(self.leaf_nodes)) - self.leaf_starts[self._tree_of_node[self.leaf_nodes]]
-        leaves_under = self._sum_towards_roots(self._mask_type.type(1) << place.astype(self._mask_type))
+        leaves_under = self.sum_towards_roots(self._mask_type.type(1) << place.astype(self._mask_type))
         inputs, tables = self.nodes["input_no"].copy(), []
         for input_no in np.unique(inputs[inputs != LEAF]):
             splits = np.flatnonzero(inputs == input_no)
             thresholds, rank = np.unique(self.nodes["threshold"][splits], return_inverse=True)
             left, right = np.zeros((2, len(thresholds) + 1, len(self)), self._mask_type)
-            tree, under = self._tree_of_node[splits], leaves_under[self._children[splits]]
+            tree, under = self._tree_of_node[splits], leaves_under[self.children[splits]]
             np.bitwise_or.at(left, (rank + 1, tree), under[:, 0])
             np.bitwise_or.at(right, (rank, tree), under[:, 1])
             masks = np.bitwise_or.accumulate(left) | np.bitwise_or.accumulate(right[::-1])[::-1]
             tables.append((input_no, thresholds, masks))
         return tables
-
-    def _sum_towards_roots(self, per_leaf: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(self.nodes), per_leaf.dtype)
-        sums[self.leaf_nodes] = per_leaf
-        is_inner, level, levels = self.nodes["input_no"] != LEAF, self.starts[:-1], []
-        while len(level := level[is_inner[level]]):
-            levels.append(level)
-            level = self._children[level].ravel()
-        for level in reversed(levels):
-            sums[level] = sums[self._children[level, 0]] + sums[self._children[level, 1]]
-        return sums

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import heapq
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 
@@ -12,6 +13,8 @@ from riskloom.trees.ensemble import LEAF, NODE, Ensemble
 
 BINS = 256
 
+# Under a leaf limit, a shard proposes trees with this many times the leaves that will be kept.
+_CANDIDATES_PER_LEAF = 2
 # Gains below this are rounding noise.
 _LEAST_GAIN = 1e-9
 # A nearly pure leaf has almost no curvature; this bound on its Newton step keeps the log-odds finite.
@@ -40,6 +43,26 @@ class TreeRules:
     balanced: bool = False
     seed: int = 42
 
+    def for_one_of(self, shards: int) -> TreeRules:
+        """Looser rules for a shard's proposals, so that the totals over all shards have candidates to choose from."""
+        return replace(
+            self,
+            max_leaves=self.max_leaves and self.max_leaves * min(shards, _CANDIDATES_PER_LEAF),
+            min_leaf_rows=math.ceil(self.min_leaf_rows / shards),
+            min_split_rows=math.ceil(self.min_split_rows / shards),
+            min_leaf_hessian=self.min_leaf_hessian / shards,
+            min_gain=self.min_gain / shards,
+        )
+
+    def split_gains(self, left: np.ndarray, right: np.ndarray, unsplit_score: np.ndarray) -> np.ndarray:
+        """The gain of splits, given the gradient, hessian and row totals of both sides; 0 if a side is too small."""
+        least_hessian, least_rows = np.minimum(left[1:], right[1:])
+        gains = self.leaf_scores(*left[:2]) + self.leaf_scores(*right[:2]) - unsplit_score
+        return gains * ((least_rows >= self.min_leaf_rows) & (least_hessian >= self.min_leaf_hessian))
+
+    def worth_splitting(self, gains: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return (gains > max(self.min_gain, _LEAST_GAIN)) & (rows >= self.min_split_rows)
+
     def leaf_values(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """What leaves with these totals add to a row's margin."""
         step = -self._shrunk(gradient) / np.maximum(hessian + self.l2, 1e-12)
@@ -118,6 +141,30 @@ def leaf_totals(shard: Shard, rules: TreeRules, trees: Ensemble) -> np.ndarray:
     return totals
 
 
+def settle_trees(proposed: Ensemble, totals: np.ndarray, rules: TreeRules) -> Ensemble:
+    """Decide by the leaf totals over all rows which proposed splits are made and what the leaves are worth."""
+    per_node = proposed.sum_towards_roots(totals.T).T
+    left, right = (per_node[:, side] for side in proposed.children.T)
+    gains = rules.split_gains(left, right, rules.leaf_scores(*per_node[:2]))
+    allowed = rules.worth_splitting(gains, per_node[2]) & (proposed.nodes["input_no"] != LEAF)
+    if rules.max_leaves:
+        allowed = _best_first_in_all_trees(proposed, gains * allowed, rules.max_leaves)
+    return proposed.pruned(allowed, rules.leaf_values(*per_node[:2]), per_node[2])
+
+
+def _best_first_in_all_trees(trees: Ensemble, gains: np.ndarray, max_leaves: int) -> np.ndarray:
+    """Which nodes are split if, in every tree, the leaf with the highest positive gain always goes next."""
+    is_split, each = np.zeros(len(gains), bool), np.arange(len(trees))
+    leaves = trees.starts[:-1, None].copy()
+    while leaves.shape[1] < max_leaves and (on_offer := gains[leaves]).any():
+        place = on_offer.argmax(axis=1)
+        best = leaves[each, place]
+        is_split[best] = gains[best] > 0
+        leaves[each, place], added = np.where(is_split[best], trees.children[best].T, best)
+        leaves = np.column_stack([leaves, added])
+    return is_split
+
+
 def _grow(
     bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, rules: TreeRules, random: np.random.Generator
 ) -> np.ndarray:
@@ -130,8 +177,8 @@ def _grow(
         if depth == rules.max_depth or not len(bins):
             break
         gain, column, edge = _best_splits(bins, gradient, hessian, place, totals, rules, random)
-        found = zip(level, gain.tolist(), column.tolist(), edge.tolist())
-        splits.update((node, split) for node, *split in found if split[0] > max(rules.min_gain, _LEAST_GAIN))
+        found = zip(level, zip(gain.tolist(), column.tolist(), edge.tolist()))
+        splits.update(compress(found, rules.worth_splitting(gain, totals[2])))
         chosen = _best_first(splits, rules.max_leaves)
         splits = {node: splits[node] for node in chosen}
 
@@ -147,7 +194,7 @@ def _grow(
     return np.array([inner.get(node) or (LEAF, 0.0, LEAF, LEAF, values[node], 0) for node in order], NODE)
 
 
-def _best_first(splits: dict[int, list], max_leaves: int | None) -> list[int]:
+def _best_first(splits: dict[int, tuple], max_leaves: int | None) -> list[int]:
     """The splits, parents first, that are made if the leaf with the highest gain always goes next."""
     if max_leaves is None or len(splits) < max_leaves:
         return list(splits)
@@ -194,12 +241,9 @@ def _best_splits(
     node = cells // (BINS * tried)
     left = running - (running[:, starts] - histogram[:, starts]).take(cells // BINS, axis=1)
     right = totals.take(node, axis=1) - left
-    least_hessian, least_rows = np.minimum(left[1:], right[1:])
-    allowed = (least_rows >= rules.min_leaf_rows) & (least_hessian >= rules.min_leaf_hessian)
-    score = np.where(allowed, rules.leaf_scores(*left[:2]) + rules.leaf_scores(*right[:2]), -np.inf)
+    gains = rules.split_gains(left, right, rules.leaf_scores(*totals[:2]).take(node))
 
-    best = np.maximum.reduceat(score, starts[::tried])
-    winners = np.flatnonzero(score == best.take(node))
+    best = np.maximum.reduceat(gains, starts[::tried])
+    winners = np.flatnonzero(gains == best.take(node))
     cell = cells[winners[np.searchsorted(winners, starts[::tried])]]
-    gain = np.where(totals[2] >= rules.min_split_rows, best - rules.leaf_scores(*totals[:2]), -np.inf)
-    return gain, columns[np.arange(nodes), cell // BINS % tried], cell % BINS
+    return best, columns[np.arange(nodes), cell // BINS % tried], cell % BINS

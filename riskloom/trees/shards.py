@@ -43,17 +43,26 @@ class Progress:
     trees: Ensemble
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix. Null lists are left out."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors) - vectors.null_count, -1)
+def as_matrix(codes: pa.Array | pa.ChunkedArray, one_hot_sizes: Sequence[int | None]) -> np.ndarray:
+    """The encoded matrix of Arrow lists with one number per feature. Null lists are left out.
 
+    Where a feature has a one-hot size, its number is the position of its 1.
+    """
+    if isinstance(codes, pa.ChunkedArray):
+        codes = codes.combine_chunks()
+    columns = codes.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(one_hot_sizes)).T
+    parts = [column[:, None] == np.arange(size) if size else column for column, size in zip(columns, one_hot_sizes)]
+    return np.column_stack(parts).astype(float, copy=False)
 
-def find_edges(rows: pa.Table) -> pa.Table:
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def find_edges(one_hot_sizes: Sequence[Sequence], rows: pa.Table) -> pa.Table:
     """Candidate thresholds for every column, near its quantiles among ``rows``."""
     edges = []
-    for column in as_matrix(rows["features"]).T:
+    for column in as_matrix(rows["codes"], one_hot_sizes[rows["design"][0].as_py()]).T:
         values, counts = np.unique(column, return_counts=True)
         below = np.arange(len(values))
         if len(values) >= BINS:
@@ -64,10 +73,10 @@ def find_edges(rows: pa.Table) -> pa.Table:
     return pa.table({"design": rows["design"][:1], "edges": [edges]})
 
 
-def pack(edges: Mapping[int, Sequence[np.ndarray]], rows: pa.Table) -> pa.Table:
+def pack(one_hot_sizes: Sequence[Sequence], edges: Mapping[int, Sequence[np.ndarray]], rows: pa.Table) -> pa.Table:
     """Bin the rows of one shard, in an order that does not depend on how they arrived."""
-    rows = rows.sort_by("order")
-    columns = zip(edges[rows["design"][0].as_py()], as_matrix(rows["features"]).T)
+    rows, design = rows.sort_by("order"), rows["design"][0].as_py()
+    columns = zip(edges[design], as_matrix(rows["codes"], one_hot_sizes[design]).T)
     bins = np.column_stack([np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in columns])
     return pa.table(
         {
@@ -81,12 +90,15 @@ def pack(edges: Mapping[int, Sequence[np.ndarray]], rows: pa.Table) -> pa.Table:
     )
 
 
-def propose(fits: Broadcast, assignments: Mapping[tuple[int, int], range], batches: Batches) -> Batches:
+def propose(
+    fits: Broadcast, assignments: Mapping[tuple[int, int], range], shard_count: int, batches: Batches
+) -> Batches:
     """Grow the trees that ``assignments`` gives to each (fit, shard)."""
     for row, no, fit in _work(fits.value, batches):
         if numbers := assignments.get((no, row["shard"])):
             started = time.perf_counter()
-            nodes = [tree.tobytes() for tree in propose_trees(_training_rows(row, no, fit), fit.rules, numbers)]
+            trees = propose_trees(_training_rows(row, no, fit), fit.rules.for_one_of(shard_count), numbers)
+            nodes = [tree.tobytes() for tree in trees]
             yield _result(no, time.perf_counter() - started, tree_no=list(numbers), nodes=nodes)
 
 

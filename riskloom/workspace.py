@@ -14,7 +14,7 @@ from riskloom.config import Config
 from riskloom.operators.cards import CARD_FEATURES
 from riskloom.operators.classifier import Classifier
 from riskloom.operators.features import feature_table, with_own_features
-from riskloom.session import concurrently, new_shared_path
+from riskloom.session import concurrently, new_output_path
 from riskloom.sources import files
 from riskloom.sources.models import NoModelError, load_model, newest_models
 from riskloom.sources.outputs import KeyedTable, Ledger, Snapshot
@@ -33,7 +33,7 @@ class Workspace:
         self.spark, self.job = spark, job
         self.config = config if isinstance(config, Config) else Config(str(config))
         if job and not self.config.output_dir:
-            self.config = replace(self.config, output_dir=new_shared_path(spark))
+            self.config = replace(self.config, output_dir=new_output_path(spark))
 
     def with_config(self, **changes: Any) -> Workspace:
         return Workspace(self.spark, replace(self.config, **changes), self.job)
@@ -51,14 +51,11 @@ class Workspace:
         return stream_table(self.spark, self.path_of(name), *self._columns(name), self.config.files_per_batch)
 
     def labelled_features(self, needed: Iterable[str] = CARD_FEATURES, rows: DataFrame | None = None) -> DataFrame:
-        """The feature table of the labelled applicants, or of ``rows`` if these have been read and split already.
-
-        If no card feature is selected from it, Catalyst removes the join and never scans the statements.
-        """
+        """The feature table of the labelled applicants, or of ``rows`` if these have been read and split already."""
         return self._features(self.table("applications") if rows is None else rows, needed, distinct_ids=True)
 
     def waiting_features(self, needed: Iterable[str] = CARD_FEATURES) -> DataFrame:
-        """The feature table of the waiting applicants; without the card features unless one of them is ``needed``."""
+        """The feature table of the waiting applicants."""
         return self._features(self.table("new_applications"), needed, distinct_ids=False)
 
     def registry(self) -> DataFrame:
@@ -107,7 +104,8 @@ class Workspace:
         concurrently(self.spark, *writes)
 
     def _features(self, rows: DataFrame, needed: Iterable[str], distinct_ids: bool) -> DataFrame:
-        if set(needed) & set(CARD_FEATURES) or (distinct_ids and self.has_table("card_balances")):
+        """The card history, by far the largest input, is joined only if a ``needed`` feature comes from it."""
+        if set(needed) & set(CARD_FEATURES):
             rows = feature_table(rows, self.table("card_balances"), distinct_ids)
         else:
             rows = with_own_features(rows)

@@ -78,7 +78,8 @@ def shapley_values(model: dict, inputs) -> list[float]:
 def roc_auc(labels, scores) -> float:
     labels, scores = np.array(labels), np.array(scores)
     negatives = scores[labels == 0]
-    return float(np.mean([np.mean(score > negatives) + np.mean(score == negatives) / 2 for score in scores[labels == 1]]))
+    wins = [np.mean(score > negatives) + np.mean(score == negatives) / 2 for score in scores[labels == 1]]
+    return float(np.mean(wins))
 
 
 def f1(labels, scores, threshold: float) -> float:

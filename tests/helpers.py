@@ -38,7 +38,8 @@ _PLAIN_TYPES = {
 
 def write_table(folder, name: str, rows: list[dict], part: int | None = None) -> str:
     """Write an input table, or one numbered file of it. Columns that a row leaves out are null."""
-    schema = pa.schema({column: _PLAIN_TYPES.get(kind) or _NESTED_TYPES[column] for column, kind in TABLES[name].items()})
+    types = {column: _PLAIN_TYPES.get(kind) or _NESTED_TYPES[column] for column, kind in TABLES[name].items()}
+    schema = pa.schema(types)
     path = Path(folder, f"{name}.parquet") if part is None else Path(folder, f"{name}.parquet", f"part-{part}.parquet")
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)

@@ -8,9 +8,11 @@ from riskloom.sources.schemas import APPLICATION, MODEL_INPUTS, STATEMENT
 from tests.helpers import write_table
 
 NAN = math.nan
-TEXTS = [None, "", " ", "missing", "Unknown", "UNK", "Cook", "cook", "Caf\u00e9", "Cafe\u0301", "\uff5e", "\U0001f600", 'a,"b"']
+TEXTS = [None, "", " ", "missing", "Unknown", "UNK", "Cook", "cook"]
+TEXTS += ["Café", "Café", "～", "\U0001f600", 'a,"b"']
 NUMBERS = [None, NAN, 0.0, -0.0, -1.0, 0.5, 1.0, 2.0, 3.9, 4.0, 10.0, 1825.0, -3650.0, 365243.0]
-CSV_NUMBERS = ["", "NA", "nan", "1", " 2 ", "+3", "-4", "0.25", ".5", "7.", "1e2", '"8"', "1e999", "inf", "1d", "0x10", "\t1"]
+CSV_NUMBERS = ["", "NA", "nan", "1", " 2 ", "+3", "-4", "0.25", ".5", "7.", "1e2", '"8"']
+CSV_NUMBERS += ["1e999", "inf", "1d", "0x10", "\t1"]
 CSV_TEXTS = ["", "None", '"NULL"', "none", " NA", "Cook", '"a, b"', '"say ""hi"", go"', '""', '""""', "\U0001f600"]
 JSON_VALUES = ["null", "true", "false", "0", "-1", "0.5", "2e3", '" 1.5 "', '"-2"']
 BAD_JSON_VALUES = ['"true"', '"null"', '""', '"1,5"', '"NaN"', "[1]", '{"a":1}', '"1e999"']
@@ -50,7 +52,8 @@ def moment(draw) -> datetime:
 def applicant(draw, key: int, more_texts=()) -> dict:
     choices = {"string": TEXTS + list(more_texts), "double": NUMBERS + [draw.random()], "int": [None, 0, 1, 1]}
     row = {name: draw.choice(choices.get(kind, [key])) for name, kind in APPLICATION.items()}
-    return row if more_texts else row | {"ext_source_1": draw.choice([None, NAN]), "amt_annuity": draw.choice([None, 0.1])}
+    empty_and_constant = {"ext_source_1": [None, NAN], "amt_annuity": [None, 0.1]}
+    return row if more_texts else row | {name: draw.choice(values) for name, values in empty_and_constant.items()}
 
 
 def statement(draw) -> dict:
@@ -76,7 +79,8 @@ def csv_file(draw, file_id: int) -> dict:
     line_end = draw.choice(["\n", "\r\n"])
     content = draw.choice(["", "\ufeff"]) + line_end.join(lines) + draw.choice(["", line_end])
     content = {0: None, 1: "", 2: "\ufeff", 3: content.lower()}.get(file_id, content)
-    return {"file_id": file_id, "dataset": dataset, "file_name": "f.csv", "arrived_at": moment(draw), "content": content}
+    about = {"file_id": file_id, "dataset": dataset, "file_name": "f.csv", "arrived_at": moment(draw)}
+    return about | {"content": content}
 
 
 def request(draw, request_id: int) -> dict:
@@ -85,7 +89,8 @@ def request(draw, request_id: int) -> dict:
         key = draw.choice(["AMT_CREDIT", "AMT_CRED\\u0049T", "amt_credit", "", "caf\\u00e9", "end", "'"])
         members.append((key, draw.choice(JSON_VALUES + BAD_JSON_VALUES)))
     body = "{" + " ,\n".join(f'"{key}": {value}' for key, value in draw.sample(members, len(members))) + "}"
-    broken = [None, "", "{}", "[]", "3", "null", f"[{body}]", body[:-1], body + "}", body + body, body.replace('"', "'")]
+    broken = [None, "", "{}", "[]", "3", "null"]
+    broken += [f"[{body}]", body[:-1], body + "}", body + body, body.replace('"', "'")]
     return {"request_id": request_id, "received_at": moment(draw), "body": draw.choice(broken + [body] * 45)}
 
 
@@ -135,7 +140,7 @@ def run_record(draw) -> dict:
         "run_id": hot_key(draw, 14),
         "experiment": draw.choice(["a", "a", "a", "A", "", "ü"] * 20 + ["rare"]),
         "kind": draw.choice(["param", "param", "metric", "metric", "tag"]),
-        "entry_name": draw.choice(["test_auc", "test_auc", "train_auc", "test_f1", "numeric_features", "flag_features"]),
+        "entry_name": draw.choice(["test_auc"] * 2 + ["train_auc", "test_f1", "numeric_features", "flag_features"]),
         "text_value": draw.choice([None, "", "A,B", " A , a,,A", "\tB,C", "1", "1.0"]),
         "metric_value": draw.choice([None, NAN, 0.0, 0.5, 0.75, 0.75, draw.random() / 2]),
         "logged_at": moment(draw),

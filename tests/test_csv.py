@@ -65,7 +65,8 @@ def test_the_audit_needs_no_shuffle_and_no_python(spark, small_data):
 
 def test_tables_may_be_csv_files_with_more_columns(spark, small_data, tmp_path):
     for name in ("applications", "card_balances"):
-        table = pd.read_parquet(f"{small_data}/{name}.parquet", dtype_backend="pyarrow").assign(days_birth=-9000, note="x")
+        table = pd.read_parquet(f"{small_data}/{name}.parquet", dtype_backend="pyarrow")
+        table = table.assign(days_birth=-9000, note="x")
         table = table.drop(columns="loaded_at", errors="ignore").rename(columns=str.upper)
         table[table.columns[::-1]].to_csv(tmp_path / f"{name}.csv", index=False, na_rep="NA")
     tables = {name: str(tmp_path / f"{name}.csv") for name in ("applications", "card_balances")}

@@ -36,4 +36,5 @@ def test_training_can_read_every_recommendation(spark, medium_data, tmp_path):
     for advice in Workspace(spark, config, "best_parameters").snapshot("recommendations").read().collect():
         (tmp_path / "config.yaml").write_text(advice["block"])
         learner = Config.load(tmp_path / "config.yaml", data_dir=medium_data).model
-        assert (learner.algorithm, str(rules_of(learner).trees)) == (advice["model_type"], tree_counts[advice["search_id"]])
+        assert learner.algorithm == advice["model_type"]
+        assert rules_of(learner).trees == int(tree_counts[advice["search_id"]])

@@ -30,9 +30,10 @@ def expected(odd_data) -> list[dict]:
 
 
 def importance(rows: list[dict], size_name: str) -> list[dict]:
-    means = {name: np.mean([abs(row["attribution"]) for row in rows if row["feature"] == name]) for name in MODEL_INPUTS}
+    means = {name: np.mean([abs(r["attribution"]) for r in rows if r["feature"] == name]) for name in MODEL_INPUTS}
     ranked = enumerate(sorted(means, key=lambda name: (-means[name], name)), 1)
-    return [{"feature": name, size_name: len(rows) // 7, "importance": means[name], "position": no} for no, name in ranked]
+    size = {size_name: len(rows) // 7}
+    return [size | {"feature": name, "importance": means[name], "position": no} for no, name in ranked]
 
 
 def test_attributions_of_odd_applicants(spark, odd_data, expected):
@@ -67,9 +68,11 @@ def test_the_sampled_reports_describe_one_sample(spark, odd_data, expected, size
 
 def test_reasons_of_high_risk_applicants(spark, odd_data):
     model, rows = current_model(odd_data), []
-    waiting = [row | {"probability": brute_force.probability(model, row)} for row in read_rows(odd_data, "new_applications")]
+    waiting = read_rows(odd_data, "new_applications")
+    waiting = [row | {"probability": brute_force.probability(model, row)} for row in waiting]
     for applicant in (row for row in waiting if row["probability"] >= 0.42):
-        pushing = sorted((-row["attribution"], row["feature"]) for row in explained(model, [applicant]) if row["attribution"] > 0)
-        rows.append(applicant | {"reasons": [name for _, name in pushing], "attributions": [-share for share, _ in pushing]})
+        shares = {row["feature"]: row["attribution"] for row in explained(model, [applicant]) if row["attribution"] > 0}
+        reasons = sorted(shares, key=lambda name: (-shares[name], name))
+        rows.append(applicant | {"reasons": reasons, "attributions": [shares[name] for name in reasons]})
     assert 0 < len(rows) < len(waiting)
     assert_columns_match(explanation.high_risk_reasons(spark, odd_data), rows)

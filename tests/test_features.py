@@ -72,10 +72,12 @@ def test_deliveries_count_once_and_write_only_their_holders(spark, odd_data, tmp
     first = rows_of(features.upsert_card_features(spark, config))
     assert_same_rows(rows_of(features.upsert_card_features(spark, config)), first)
 
-    later = [statements[0] | {"sk_id_curr": key, "amt_balance": 3.0, "loaded_at": datetime(2026, 2, 1)} for key in (1, 999)]
+    february = statements[0] | {"amt_balance": 3.0, "loaded_at": datetime(2026, 2, 1)}
+    later = [february | {"sk_id_curr": key} for key in (1, 999)]
     write_table(tmp_path, "card_balances", later, part=1)
     expected = run_sql(tmp_path, features_sql.UPSERT_CARD_FEATURES).to_pylist()
-    expected = [row | {"merge_action": {1: "updated", 999: "inserted"}.get(row["sk_id_curr"], "kept")} for row in expected]
+    actions = {1: "updated", 999: "inserted"}
+    expected = [row | {"merge_action": actions.get(row["sk_id_curr"], "kept")} for row in expected]
     assert_same_rows(rows_of(features.upsert_card_features(spark, config)), expected)
     table = Workspace(spark, config, "upsert_card_features").keyed_table("card_features", ["sk_id_curr"])
     assert spark.read.parquet(table.latest().path).count() == 2

@@ -19,7 +19,7 @@ def test_a_rerun_replaces_the_csv_and_text_survives_it(spark, odd_data, tmp_path
         predictions = rows_of(inference.batch_inference(spark, config))
     written = csv_rows(Workspace(spark, config, "batch_inference").snapshot("predictions_csv").latest().path)
     assert list(written[0]) == list(predictions[0]) and {row["prediction"] for row in written} == {"1"}
-    pairs = [sorted((row["occupation_type"], float(row["probability"])) for row in rows) for rows in (written, predictions)]
+    pairs = [sorted((r["occupation_type"], float(r["probability"])) for r in rows) for rows in (written, predictions)]
     assert pairs[0] == pairs[1]
     assert f"'records': {len(written)}, 'predicted_positive': {len(written)}, 'positive_rate': 1.0" in caplog.text
 

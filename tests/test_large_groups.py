@@ -51,7 +51,8 @@ def test_rank_with_a_value_that_a_third_of_the_rows_share(spark, monkeypatch):
 def test_values_at_ranks_are_exact_however_many_passes_it_takes(spark, monkeypatch, fetch_limit):
     monkeypatch.setattr(order_statistics, "FETCH_LIMIT", fetch_limit)
     draw = np.random.default_rng(0)
-    groups = [draw.standard_cauchy(30_000), draw.integers(0, 3, 30_000) * 1.0, np.repeat([0.0, 1.0], 9_000), np.array([4.0])]
+    heavy_tails, few_values = draw.standard_cauchy(30_000), draw.integers(0, 3, 30_000) * 1.0
+    groups = [heavy_tails, few_values, np.repeat([0.0, 1.0], 9_000), np.array([4.0])]
     rows = [(no, value) for no, values in enumerate(groups) for value in [*values.tolist(), None]]
     table = small_table(spark, rows, "group int, value double").repartition(5)
     wanted = {(no, rank) for no, v in enumerate(groups) for rank in (1, (len(v) + 1) // 2, len(v) // 2 + 1, len(v))}
@@ -70,7 +71,8 @@ def test_a_hot_key_is_spread_over_tasks_and_the_join_stays_whole(spark, monkeypa
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(0, 9000, numPartitions=24).selectExpr("id", "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key")
+    hot_own_or_null = "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key"
+    rows = session.range(0, 9000, numPartitions=24).selectExpr("id", hot_own_or_null)
     table = session.range(0, 9000, 2).selectExpr("id AS key", "-id AS found")
     joined = lookup.look_up(rows, table, ["key"], how)
     assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", how)))

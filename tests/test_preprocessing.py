@@ -39,7 +39,8 @@ def test_split_and_fold_sizes_are_exact(spark, classes):
 def test_draws_follow_the_seed_but_neither_id_order_nor_layout(spark):
     def draw(rows, seed):
         dealt = with_folds(with_split(rows, 0.2, seed), 5, seed).orderBy("sk_id_curr").toPandas()
-        return dealt.assign(drawn=dealt["sk_id_curr"].isin([row[0] for row in uniform_sample(rows, 500, seed).collect()]))
+        sample = [row["sk_id_curr"] for row in uniform_sample(rows, 500, seed).collect()]
+        return dealt.assign(drawn=dealt["sk_id_curr"].isin(sample))
 
     rows = labelled(spark, 4500, 500)
     dealt = draw(rows, 101)
@@ -59,7 +60,7 @@ def test_a_split_refuses_rows_without_a_binary_target(spark):
 
 
 def test_train_and_test_tables_hold_all_rows_and_columns(spark, small_data, tmp_path):
-    split = {key: dataset for key, _, dataset in jobs.stratified_split(spark, Config(small_data, str(tmp_path))).collect()}
+    split = dict(jobs.stratified_split(spark, Config(small_data, str(tmp_path))).drop("target").collect())
     applications = spark.read.parquet(f"{small_data}/applications.parquet")
     for dataset in ("train", "test"):
         written = spark.read.parquet(str(next(tmp_path.rglob(f"dataset={dataset}"))))

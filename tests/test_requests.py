@@ -15,14 +15,16 @@ from tests.brute_force import EXPECTED_KEYS
 from tests.helpers import assert_columns_match, read_rows, write_table
 
 GOOD = json.dumps(dict.fromkeys(EXPECTED_KEYS, 0.5))
-VALUES = ["NaN", "Infinity", "-Infinity", "1e999", "-1e999", "9" * 400, "9" * 40, "1e-999", "01", "+1", ".5", "5.", "-0"]
-VALUES += ["tru", "True", "nul", '"\\x"', '"\\u0031"', '"1\\t"', '"a\tb"', '"\\""', '"\\\\"', "[1,]", '{"a":1,"a":2}', "1,"]
+VALUES = ["NaN", "Infinity", "-Infinity", "1e999", "-1e999", "9" * 400, "9" * 40, "1e-999"]
+VALUES += ["01", "+1", ".5", "5.", "-0", "tru", "True", "nul"]
+VALUES += ['"\\x"', '"\\u0031"', '"1\\t"', '"a\tb"', '"\\""', '"\\\\"', "[1,]", '{"a":1,"a":2}', "1,"]
 VALUES += ["/**/1", "'1'", '"+.5e1 "', '"1d"', '"false"', "[]", "{}", "0.12345678901234567890123", "1E+2", '"\'1"']
-ENDINGS = [",", "]", "]}", " x", ',{"end":0}', ',{"end":0}]}', '],"items":[{"a":1}', '],"malformed":[1', '"', "\x00", " \r\n"]
+ENDINGS = [",", "]", "]}", " x", '"', "\x00", " \r\n"]
+ENDINGS += [',{"end":0}', ',{"end":0}]}', '],"items":[{"a":1}', '],"malformed":[1']
 TRICKY_BODIES = [
     *(f'{GOOD[:-1]}, "{key}": {value}}}' for key in ("AMT_CREDIT", "note") for value in VALUES),
     *(GOOD + ending for ending in ENDINGS),
-    *(start + GOOD for start in ["﻿", "\t\n", "null,", "1,", "\f"]),
+    *(start + GOOD for start in ["\ufeff", "\t\n", "null,", "1,", "\f"]),
     '{"AMT_CREDIT": "junk", ' + GOOD[1:],
     GOOD[:-1] + ', "note": "' + 'say \\"yes\\" ' * 50_000 + '"}',
     GOOD[:-1] + ', "note": "' + 'say \\"yes\\" ' * 50_000,
@@ -89,7 +91,8 @@ def test_validation_is_strict_and_keeps_the_refused_bodies(spark, folder, expect
     config = Config(folder, str(tmp_path))
     assert_columns_match(requests.validate_requests(spark, config), expected.values())
     refused = Workspace(spark, config, "validate_requests").snapshot("refused_requests").read()
-    assert_columns_match(refused.dropna(subset="error").drop("error"), [r for r in expected.values() if r["status"] != "ok"])
+    wanted = [request for request in expected.values() if request["status"] != "ok"]
+    assert_columns_match(refused.dropna(subset="error").drop("error"), wanted)
 
 
 def test_replayed_responses_and_their_files(spark, folder, expected, tmp_path):
@@ -117,7 +120,8 @@ def test_waterfall_bars(spark, folder, expected):
         shares = sorted(zip(EXPECTED_KEYS, request["shap_breakdown"]), key=lambda pair: (-abs(pair[1]), pair[0]))
         for position, (key, share) in enumerate(shares, 1):
             bar = {"feature": key, "feature_value": request["numbers"][key.lower()], "attribution": share}
-            bar |= {"position": position, "share": abs(share / shares[0][1]), "direction": "pull" if share < 0 else "push"}
+            direction = "pull" if share < 0 else "push"
+            bar |= {"position": position, "share": abs(share / shares[0][1]), "direction": direction}
             bars.append(request | bar)
     assert_columns_match(requests.request_waterfall(spark, folder), bars)
 

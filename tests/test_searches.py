@@ -31,10 +31,12 @@ def test_a_full_search(spark, medium_data, tmp_path, job, algorithm):
     assert len({tuple(trial[name] for name in grid) for trial in trials}) == 20
     for trial in trials:
         scores = trial["test_scores"]
-        assert all(trial[name] in values for name, values in grid.items()) and len(scores) == len(trial["train_scores"]) == 5
+        assert all(trial[name] in values for name, values in grid.items())
+        assert len(scores) == len(trial["train_scores"]) == 5
         assert trial["mean_test_score"] == pytest.approx(statistics.mean(scores), abs=1e-12)
         assert trial["std_test_score"] == pytest.approx(statistics.pstdev(scores), abs=1e-12)
-        assert trial["rank_test_score"] == 1 + sum(other["mean_test_score"] > trial["mean_test_score"] for other in trials)
+        higher = [other for other in trials if other["mean_test_score"] > trial["mean_test_score"]]
+        assert trial["rank_test_score"] == 1 + len(higher)
 
     best, (run,) = min(trials, key=lambda trial: trial["rank_test_score"]), logged_runs(space)
     assert run["best_cv_auc"] == best["mean_test_score"] > 0.75
@@ -45,7 +47,8 @@ def test_a_full_search(spark, medium_data, tmp_path, job, algorithm):
 
     # A reported score is that of a model fitted from scratch on the other folds of the train rows.
     rows = with_folds(train_part(stored_split(space, space.config.features)), 5, 101)
-    model = fit_classifier(rows.where("fold != 3"), space.config.features, Learner(algorithm, {n: best[n] for n in grid}))
+    learner = Learner(algorithm, {name: best[name] for name in grid})
+    model = fit_classifier(rows.where("fold != 3"), space.config.features, learner)
     held_out = rows.where("fold = 3").select("target", model.probability()).collect()
     assert best["test_scores"][3] == pytest.approx(brute_force.roc_auc(*zip(*held_out)))
 
@@ -61,7 +64,8 @@ def test_a_stopped_search_resumes_with_the_same_trials_and_is_logged_once(spark,
     for _ in range(2):
         assert_same_rows(rows_of(tuning.tune_boosted_trees(spark, space.config)), expected)
     (run,) = logged_runs(space)
-    advice = experiments.best_parameters(spark, Config("", tables={"search_trials": space.output_path("search_trials")}))
+    earlier_searches = Config("", tables={"search_trials": space.output_path("search_trials")})
+    advice = experiments.best_parameters(spark, earlier_searches)
     assert advice.first()["best_score"] == pytest.approx(run["best_cv_f1"])
 
 
@@ -69,13 +73,13 @@ def test_more_features_beat_the_base_set_and_no_set_is_logged_twice(spark, large
     config = Config(large_data, str(tmp_path))
     for _ in range(2):
         sets = {row["feature_set"]: row for row in selection.compare_feature_sets(spark, config).collect()}
-    assert {name: row["feature_count"] for name, row in sets.items()} == {"base": 7, "card": 15, "profile": 27, "all": 35}
+    assert [sets[name]["feature_count"] for name in ("base", "card", "profile", "all")] == [7, 15, 27, 35]
     assert sets["all"]["test_auc"] > sets["base"]["test_auc"] > 0.78
     assert [row["auc_rank"] for row in sorted(sets.values(), key=lambda row: -row["test_auc"])] == [1, 2, 3, 4]
     assert sorted(run["feature_set"] for run in logged_runs(Workspace(spark, config))) == sorted(sets)
 
 
-def test_forward_selection_follows_its_rule_and_resumes_after_the_last_finished_step(spark, medium_data, tmp_path, monkeypatch):
+def test_forward_selection_follows_its_rule_and_resumes_after_a_stop(spark, medium_data, tmp_path, monkeypatch):
     config, assess, steps = Config(medium_data, str(tmp_path)), selection.assess, []
 
     def stop_at_the_second_step(rows, designs, learners):

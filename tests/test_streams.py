@@ -26,7 +26,8 @@ def test_batches_and_a_crash_between_writing_and_committing_change_nothing(
     spark, odd_data, tmp_path, monkeypatch, job, table, ledgers
 ):
     rows, at_once = read_rows(odd_data, table), Config(odd_data, str(tmp_path / "at_once"))
-    config = Config(odd_data, str(tmp_path / "out"), {table: str(Path(tmp_path, f"{table}.parquet"))}, files_per_batch=1)
+    inbox = {table: str(Path(tmp_path, f"{table}.parquet"))}
+    config = Config(odd_data, str(tmp_path / "out"), inbox, files_per_batch=1)
     write = outputs._Output._write
 
     def write_and_crash(output, frame, version, *arguments):
@@ -53,5 +54,6 @@ def test_a_correction_takes_the_lead_away_and_a_late_old_value_does_not_give_it_
     record = {"experiment": "e", "kind": "metric", "entry_name": "test_auc"}
     steps = [(2, 0.7, 5, 2), (1, 0.9, 5, 1), (1, 0.6, 6, 2), (1, 0.95, 4, 2)]
     for part, (run_id, value, logged_at, lead) in enumerate(steps):
-        write_table(tmp_path, "run_records", [record | {"run_id": run_id, "metric_value": value, "logged_at": logged_at}], part)
+        logged = record | {"run_id": run_id, "metric_value": value, "logged_at": logged_at}
+        write_table(tmp_path, "run_records", [logged], part)
         assert monitoring.stream_lead_runs(spark, config).first()["lead_run_id"] == lead

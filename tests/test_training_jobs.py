@@ -49,7 +49,8 @@ def test_training_writes_curves_threshold_and_attributions(trained):
     assert space.snapshot("precision_recall").read().where("dataset = 'test'").count() == len(set(scores)) + 1
     assert space.snapshot("roc_points").read().where("fpr = 1 AND tpr = 1").count() == 2
     explained = {row["sk_id_curr"] for row in space.snapshot("attributions").read().collect()}
-    assert len(explained) == 1000 and explained < {row["sk_id_curr"] for row in predictions if row["dataset"] == "train"}
+    assert len(explained) == 1000
+    assert explained < {row["sk_id_curr"] for row in predictions if row["dataset"] == "train"}
     assert space.snapshot("importance").read().where("position = 1").first()["feature"].startswith("ext_source")
 
 
@@ -95,14 +96,16 @@ def test_an_exported_model_scores_as_the_trained_one_and_can_be_served(spark, me
         (model,) = rows_of(training.export_trained_model(spark, space.config))
     applicants = {row["sk_id_curr"]: row for row in read_rows(medium_data, "applications")}
     train = [applicants[row["sk_id_curr"]] for row in predictions if row["dataset"] == "train"]
-    assert model["model_id"] == 4 and model["inputs"] == [pytest.approx(brute_force.fit_input(train, n)) for n in MODEL_INPUTS]
+    assert model["model_id"] == 4
+    assert model["inputs"] == [pytest.approx(brute_force.fit_input(train, name)) for name in MODEL_INPUTS]
     assert len(model["trees"]) == 300
     for tree in model["trees"]:
         assert tree[0]["cover"] == 2400 and depth(tree) <= 9 and len(tree) <= 29 and min(n["cover"] for n in tree) >= 5
         inner = [node for node in tree if node["leaf_value"] is None]
-        assert all(node["cover"] == tree[node["left_node"]]["cover"] + tree[node["right_node"]]["cover"] for node in inner)
+        assert all(n["cover"] == tree[n["left_node"]]["cover"] + tree[n["right_node"]]["cover"] for n in inner)
     for row in predictions:
-        assert brute_force.probability(model, applicants[row["sk_id_curr"]]) == pytest.approx(row["probability"], abs=1e-9)
+        exported = brute_force.probability(model, applicants[row["sk_id_curr"]])
+        assert exported == pytest.approx(row["probability"], abs=1e-9)
 
     registry = Workspace(spark, space.config, "export_trained_model").ledger("saved_models")
     assert_same_rows(rows_of(registry.read().where("model_id != 4")), read_rows(medium_data, "saved_models"))
@@ -129,7 +132,7 @@ def test_every_fold_counts_every_applicant_once(spark, medium_data):
     assert areas["train"] > areas["test"] > 0.7
 
 
-def test_a_release_that_stops_in_scoring_resumes_from_the_saved_model(spark, medium_data, trained, tmp_path, monkeypatch):
+def test_a_release_stopped_in_scoring_does_not_train_again(spark, medium_data, trained, tmp_path, monkeypatch):
     config = Config(medium_data, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(training, "publish_predictions", stop)
@@ -158,11 +161,13 @@ def test_a_failed_run_leaves_the_earlier_model_and_no_log_entry(spark, odd_data,
 def test_retraining_takes_the_best_complete_trial_or_the_configured_settings(spark, odd_data, tmp_path):
     def trial(trial_id, model_type, *scores):
         params = [{"name": "classifier__n_estimators", "setting": str(trial_id)}]
-        return {"trial_id": trial_id, "model_type": model_type, "params": params, "folds": [{"test_score": s} for s in scores]}
+        folds = [{"test_score": score} for score in scores]
+        return {"trial_id": trial_id, "model_type": model_type, "params": params, "folds": folds}
 
     unusable = [trial(1, "random_forest", 0.9), trial(2, "leafwise_boosting", 0.9, None)]
-    usable = [trial(7, "leafwise_boosting", 0.7), trial(6, "leafwise_boosting", 0.8, 0.6), trial(3, "leafwise_boosting", 0.6)]
-    config = Config(odd_data, str(tmp_path / "out"), {"search_trials": str(tmp_path / "search_trials.parquet")}, model=QUICK)
+    usable = [trial(no, "leafwise_boosting", *scores) for no, scores in {7: [0.7], 6: [0.8, 0.6], 3: [0.6]}.items()]
+    tables = {"search_trials": str(tmp_path / "search_trials.parquet")}
+    config = Config(odd_data, str(tmp_path / "out"), tables, model=QUICK)
     for part, (trials, best, trees) in enumerate([(unusable, None, 5), (usable, 6, 6)]):
         write_table(tmp_path, "search_trials", trials, part)
         assert {row["trial_id"] for row in training.retrain_with_best_trial(spark, config).collect()} == {best}
@@ -172,7 +177,8 @@ def test_retraining_takes_the_best_complete_trial_or_the_configured_settings(spa
 @pytest.mark.parametrize(("data", "applicants"), [("medium_data", 1000), ("odd_data", 96)])
 def test_attributions_by_source_feature_add_up_to_the_log_odds(spark, request, data, applicants):
     totals = defaultdict(dict)
-    for key, feature, share, base, probability in training.explain_all_features(spark, request.getfixturevalue(data)).collect():
+    explained = training.explain_all_features(spark, request.getfixturevalue(data))
+    for key, feature, share, base, probability in explained.collect():
         totals[key, brute_force.log_odds(probability) - base][feature] = share
     assert len(totals) == applicants
     for (_, gap), shares in totals.items():
@@ -185,7 +191,8 @@ def test_requests_can_be_scored_by_a_model_with_text_features(spark, odd_data, t
     training.train_model(spark, Config(odd_data, str(tmp_path), features=features, model=QUICK))
     # Made-up request bodies.
     body = '{"AMT_GOODS_PRICE": 2, "OCCUPATION_TYPE": "a,\\"b\\"", "CNT_CHILDREN": "1", "FLAG_OWN_CAR": null}'
-    write_table(tmp_path, "score_requests", [{"request_id": 1, "body": body}, {"request_id": 2, "body": body.replace("null", "[]")}])
+    bodies = {1: body, 2: body.replace("null", "[]")}
+    write_table(tmp_path, "score_requests", [{"request_id": no, "body": text} for no, text in bodies.items()])
     config = Config(str(tmp_path), model_dir=str(tmp_path / "train_model" / "model"))
     answer, refusal = requests.request_responses_json(spark, config).orderBy("request_id").collect()
     assert '"OCCUPATION_TYPE":{"value":"a,\\"b\\"","type":"categorical"}' in answer["response"]

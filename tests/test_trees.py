@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from riskloom.trees import shapley
 from riskloom.trees.ensemble import LEAF, Ensemble
-from riskloom.trees.growth import Shard, TreeRules, leaf_totals, propose_trees
+from riskloom.trees.growth import Shard, TreeRules, leaf_totals, propose_trees, settle_trees
 from tests import brute_force, odd_tables
 
 seeds = st.integers(0, 10_000)
@@ -39,7 +39,8 @@ def test_routing_equals_walking_each_tree(seed, depth):
     model, rows = random_case(seed, depth)
     totals = pickle.loads(pickle.dumps(brute_force.as_ensemble(model["trees"]))).totals(rows, [1, 4])
     first = model | {"trees": model["trees"][:1]}
-    np.testing.assert_allclose(totals, [[brute_force.margin(m, row) for m in (first, model)] for row in rows], atol=1e-12)
+    expected = [[brute_force.margin(first, row), brute_force.margin(model, row)] for row in rows]
+    np.testing.assert_allclose(totals, expected, atol=1e-12)
 
 
 @pytest.mark.parametrize("depth", [3, 4, 5, 6, 7])
@@ -130,3 +131,33 @@ def test_leaf_totals_count_every_row_in_every_tree():
     gradient, _, cover = np.add.reduceat(leaf_totals(shard, rules, trees), trees.leaf_starts[:-1], axis=1)
     assert cover.tolist() == [150] * 3
     assert gradient[0] == pytest.approx(shard.derivatives(rules, shard.margins)[0].sum())
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_totals_over_all_rows_choose_among_proposed_splits(seed):
+    rules = TreeRules(False, 4, max_leaves=6, min_leaf_rows=25, min_gain=0.05, bootstrap=True)
+    whole = random_shard(seed, rows=900)
+    proposed = Ensemble.of(propose_trees(random_shard(seed + 10), rules.for_one_of(6), range(4)))
+    settled = settle_trees(proposed, leaf_totals(whole, rules, proposed), rules)
+
+    def score(rows):
+        return (whole.weights * whole.labels)[rows].sum() ** 2 / whole.weights[rows].sum()
+
+    for tree, reached in zip(brute_force.as_nodes(proposed), settled.leaves(whole.bins).T):
+        leaves = {0: np.arange(900)}
+        while len(leaves) < 6:
+            options = []
+            for place, rows in leaves.items():
+                left = whole.bins[rows, tree[place]["input_no"]] <= tree[place]["threshold"]
+                if tree[place]["input_no"] != LEAF and min(left.sum(), (~left).sum()) >= 25:
+                    options.append((score(rows[left]) + score(rows[~left]) - score(rows), place, left))
+            gain, place, left = max(options, default=(0, 0, 0))
+            if gain <= 0.05:
+                break
+            rows = leaves.pop(place)
+            leaves |= {tree[place]["left_node"]: rows[left], tree[place]["right_node"]: rows[~left]}
+        assert len(set(reached)) == len(leaves)
+        for rows in leaves.values():
+            (leaf,) = settled.nodes[settled.leaf_nodes[np.unique(reached[rows])]]
+            share = np.average(whole.labels[rows], weights=whole.weights[rows])
+            assert (leaf["cover"], 4 * leaf["leaf_value"]) == (len(rows), pytest.approx(share))
