@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.metrics import CONFUSION, DEFAULT_THRESHOLD, METRICS, confusion_counts, decision_metrics
 from riskloom.functions.values import ratio_or
 from riskloom.operators.ordered import Ordering
+from riskloom.session import materialize
 
 # Up to this many rows in a group, different F1 fractions are also different doubles.
 _ROWS_WITH_EXACT_DOUBLES = 1 << 25
@@ -34,7 +35,7 @@ def confusion_table(scores: DataFrame, keys: Sequence[str], thresholds: Sequence
 
 
 def score_ordering(scores: DataFrame) -> Ordering:
-    return Ordering.over(labelled(scores), "score", descending=True)
+    return Ordering.over(scores, "score", descending=True)
 
 
 def score_steps(scores: DataFrame, keys: Sequence[str], ordering: Ordering | None = None) -> DataFrame:
@@ -116,8 +117,9 @@ def roc_points(steps: DataFrame, keys: Sequence[str], ordering: Ordering) -> Dat
     repeats = F.col("new_tp").eqNullSafe(F.col("next_new_tp")) & F.col("new_fp").eqNullSafe(F.col("next_new_fp"))
     kept = steps.where((F.col("point_no") == 1) | ~repeats)
     kept = kept.select(*keys, "score", "fp", "tp", "positives", "negatives", F.lit(1).alias("kept"))
-    kept = ordering.running_totals(kept, keys, ["kept"]).withColumnRenamed("kept_so_far", "point_no")
-    points = _with_start(kept, [*keys, "positives", "negatives"], {"fp": 0, "tp": 0})
+    numbered = ordering.running_totals(materialize(kept) if ordering.cuts else kept, keys, ["kept"])
+    numbered = numbered.withColumnRenamed("kept_so_far", "point_no")
+    points = _with_start(numbered, [*keys, "positives", "negatives"], {"fp": 0, "tp": 0})
     rates = {"fpr": F.try_divide("fp", "negatives"), "tpr": F.try_divide("tp", "positives")}
     return points.withColumns(rates).drop("positives", "negatives")
 

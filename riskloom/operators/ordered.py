@@ -33,13 +33,13 @@ class Ordering:
 
     @classmethod
     def over(cls, rows: DataFrame, column: str, descending: bool = False) -> Ordering:
-        """Choose cuts from a sample of bounded size. ``rows`` is read twice, so it should be cheap to read."""
+        """Choose cuts from a bounded sample. ``rows`` is counted and sampled, so it should be cheap to read."""
         total = rows.count()
         ranges = min(MAX_RANGES, total // ROWS_PER_RANGE)
         if ranges < 2:
             return cls(column, descending)
         drawn = rows.select(column).sample(min(1.0, ranges * _SAMPLES_PER_RANGE / total), seed=0)
-        values = sorted(drawn.toArrow()[column].to_pylist())
+        values = sorted(drawn.dropna().toArrow()[column].to_pylist())
         return cls(column, descending, tuple(sorted(set(values[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))))
 
     def running_totals(
@@ -114,8 +114,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     Ties are counted before they are ordered, so neither a large group nor a common value ends up in one task.
     ``rows`` is read several times and should be stored.
     """
-    ranked = rows.where(F.col(value).isNotNull())
-    ties = ranked.groupBy(*keys, value).agg(F.count("*").alias("tied"))
-    ties = Ordering.over(ranked, value, descending=True).running_totals(ties, keys, ["tied"])
+    ties = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("tied"))
+    ties = Ordering.over(rows, value, descending=True).running_totals(ties, keys, ["tied"])
     ranks = ties.select(*keys, value, (F.col("tied_so_far") - F.col("tied") + 1).cast("int").alias(name))
     return look_up(rows, ranks, [*keys, value]).select(*rows.columns, name)

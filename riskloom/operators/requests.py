@@ -130,11 +130,11 @@ def key_usage(requests: DataFrame, features: FeatureGroups) -> DataFrame:
     """For every key that is sent or expected, the numbers of valid bodies that send it, send null or leave it out."""
     types = {name.upper(): group for name, group in features.types.items()}
     # Each body also counts under the empty key, which no marked key equals. That count is the number of bodies.
-    listed = _with_members(requests).select(
-        F.array_append(F.array_distinct("keys"), "").alias("key"),
-        F.expr("filter(keys, (key, no) -> tokens[no] IS NULL AND array_position(keys, key) = no + 1)").alias("nulls"),
-    )
-    uses = listed.select(F.inline(F.expr("transform(key, key -> struct(key, array_contains(nulls, key) AS is_null))")))
+    members = _with_members(requests).withColumn("is_null", F.transform("tokens", lambda token: token.isNull()))
+    entries = F.arrays_zip(F.array_append("keys", "").alias("key"), F.array_append("is_null", False).alias("is_null"))
+    listed = members.select("request_id", F.posexplode(entries).alias("place", "entry"))
+    last_is_null = F.min_by("entry.is_null", "place").alias("is_null")
+    uses = listed.groupBy("request_id", "entry.key").agg(last_is_null).drop("request_id")
     expected = [(json_objects.MARK + key, None) for key in types]
     uses = uses.union(small_table(requests.sparkSession, expected, "key string, is_null boolean"))
     totals = F.count("is_null").alias("sent"), F.count_if("is_null").alias("sent_null")

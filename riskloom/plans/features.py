@@ -76,6 +76,7 @@ def upsert_card_features(spark: SparkSession, config: Config | str) -> DataFrame
     space = Workspace(spark, config, "upsert_card_features")
     statements, table = space.table("card_balances"), space.keyed_table("card_features", [KEY])
     require_columns(statements.columns, ["loaded_at"], space.path_of("card_balances"))
+    statements = statements.where(F.col(KEY).isNotNull())
     is_delivery = F.col("loaded_at") >= F.lit(str(space.config.first_delivery)).cast("timestamp_ntz")
     if not table.latest():
         history = _holder_totals(statements.where(~is_delivery))

@@ -35,6 +35,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -92,14 +93,14 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 
 def ship_task_code(spark: SparkSession) -> None:
-    """Make the helpers that run inside tasks importable on executors where this package is not installed."""
+    """Make this package importable on the executors, unless it is an archive that ``--py-files`` has sent."""
     context = spark.sparkContext
     with _setup_lock:
-        if context.applicationId in _applications_with_code:
+        if context.applicationId in _applications_with_code or not _PACKAGE.is_dir():
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in (_PACKAGE / "__init__.py", *(_PACKAGE / "trees").glob("*.py")):
+            for module in _PACKAGE.rglob("*.py"):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
         context.addPyFile(files.write_bytes(spark, f"{new_scratch_path(spark)}.zip", content.getvalue()))
         _applications_with_code.add(context.applicationId)

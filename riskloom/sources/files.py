@@ -15,12 +15,12 @@ def _resolve(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
-    return system.exists(location)
+    return bool(system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
-    return system.getFileStatus(location).isFile()
+    return system.isFile(location)
 
 
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
@@ -30,11 +30,11 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
 
 
 def signature(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file or folder at ``path`` is rewritten or gains files."""
+    """A text that changes when a file or folder that ``path`` names is rewritten or gains files."""
     system, location = _resolve(spark, path)
-    content = system.getContentSummary(location)
-    changed_at = system.getFileStatus(location).getModificationTime()
-    return f"{path} {content.getFileCount()} {content.getLength()} {changed_at}"
+    entries = system.globStatus(location) or []
+    states = [(entry.getModificationTime(), system.getContentSummary(entry.getPath()).getLength()) for entry in entries]
+    return f"{path} {states}"
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -44,8 +44,7 @@ def _run(
 ) -> None:
     """Work through what has arrived and return, or with a ``trigger_interval`` keep running."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+    def handle(batch: DataFrame, tag: str) -> None:
         if output.latest(tag):
             # The rows are stored already, but the stream's state only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -56,8 +55,10 @@ def _run(
     interval = space.config.trigger_interval
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", space.output_path("checkpoint"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(handle).start()
+    query = writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not output.latest():
+        handle(space.spark.createDataFrame([], stream.schema), "nothing-arrived")

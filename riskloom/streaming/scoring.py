@@ -42,7 +42,9 @@ def stream_new_applications(spark: SparkSession, config: Config | str) -> DataFr
     holders = space.snapshot("card_features").replace(card_features(space.table("card_balances")))
 
     def score(batch: DataFrame) -> DataFrame:
-        scored = model.predict(with_all_features(batch, holders), space.config.threshold)
+        # Spark broadcasts the ids of a small batch, so the stored table is not shuffled every time.
+        concerned = holders.join(batch.select(KEY).distinct(), KEY, "left_semi")
+        scored = model.predict(with_all_features(batch, concerned), space.config.threshold)
         return scored.select(KEY, *CARD_FEATURES, "prediction", "probability")
 
     append_stream(space, space.stream("new_applications"), predictions, prepare=score)

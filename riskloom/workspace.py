@@ -74,7 +74,7 @@ class Workspace:
 
     def run_id(self, tables: list[str], *settings: object) -> int:
         """An id for this job on these inputs and settings. A restart gets the same one and so logs nothing twice."""
-        inputs = [files.signature(self.spark, self.path_of(table)) for table in tables if self.has_table(table)]
+        inputs = [files.signature(self.spark, self.path_of(table)) for table in tables]
         identity = repr([self.job, self.config.run_name, inputs, settings])
         return int.from_bytes(hashlib.sha256(identity.encode()).digest()[:7], "big")
 

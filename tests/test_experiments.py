@@ -4,7 +4,7 @@ from riskloom.config import Config
 from riskloom.operators.learners import rules_of
 from riskloom.plans import experiments
 from riskloom.workspace import Workspace
-from tests.helpers import assert_same_rows, csv_rows, read_rows, rows_of, write_table
+from tests.helpers import assert_same_rows, csv_rows, physical_plan, read_rows, rows_of, write_table
 
 
 def test_metrics_are_appended_once_and_earlier_records_stay(spark, odd_data, tmp_path):
@@ -29,6 +29,10 @@ def test_the_trial_sheet_lists_each_search_best_first(spark, odd_data, tmp_path)
     assert {"settings", "test_scores", "mean_fit_time"} < sheet[0].keys()
 
 
+def test_top_trials_are_cut_down_before_the_shuffle(spark, small_data):
+    assert "row_number(), 10, Partial" in physical_plan(experiments.top_trials(spark, small_data))
+
+
 def test_training_can_read_every_recommendation(spark, medium_data, tmp_path):
     config = Config(medium_data, str(tmp_path))
     best = experiments.best_parameters(spark, config)

@@ -67,7 +67,7 @@ def test_the_build_scans_the_statements_once_and_only_what_it_needs(spark, small
 
 
 def test_deliveries_count_once_and_write_only_their_holders(spark, odd_data, tmp_path):
-    statements = read_rows(odd_data, "card_balances")
+    statements = read_rows(odd_data, "card_balances") + [{"sk_id_curr": None, "loaded_at": datetime(2026, 1, 20)}]
     config = Config(write_table(tmp_path, "card_balances", statements, part=0), str(tmp_path / "out"))
     first = rows_of(features.upsert_card_features(spark, config))
     assert_same_rows(rows_of(features.upsert_card_features(spark, config)), first)

@@ -2,12 +2,13 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
 import riskloom
 from riskloom.operators import lookup, order_statistics, ordered
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, physical_plan, run_sql
 
 
 def stated_jobs():
@@ -22,7 +23,9 @@ def stated_jobs():
 
 
 def assert_matches_sql(spark, folder, job, statement):
-    actual, expected = job(spark, folder).toArrow(), run_sql(folder, statement)
+    result = job(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    actual, expected = result.toArrow(), run_sql(folder, statement)
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert len(expected) > 0

@@ -57,3 +57,11 @@ def test_a_correction_takes_the_lead_away_and_a_late_old_value_does_not_give_it_
         logged = record | {"run_id": run_id, "metric_value": value, "logged_at": logged_at}
         write_table(tmp_path, "run_records", [logged], part)
         assert monitoring.stream_lead_runs(spark, config).first()["lead_run_id"] == lead
+
+
+def test_an_empty_inbox_gives_an_empty_result_until_files_arrive(spark, tmp_path):
+    (tmp_path / "card_balances.parquet").mkdir()
+    config = Config(str(tmp_path), str(tmp_path / "out"))
+    assert monitoring.stream_card_delinquency(spark, config).collect() == []
+    write_table(tmp_path, "card_balances", [{"sk_id_curr": 7, "sk_dpd": 1.0, "months_balance": -2}], part=0)
+    assert monitoring.stream_card_delinquency(spark, config).collect() == [(7, 1, None, 1, 1, 0)]
