@@ -98,7 +98,7 @@ BOOSTED_TREES = Learner(
         "reg_lambda": 1.0,
     },
 )
-RANDOM_FOREST = Learner("random_forest", {"n_estimators": 100, "max_depth": 10, "min_samples_leaf": 10}, SPARK_ML)
+RANDOM_FOREST = Learner("random_forest", {"n_estimators": 50, "max_depth": 10, "min_samples_leaf": 10}, SPARK_ML)
 
 
 @dataclass(frozen=True)

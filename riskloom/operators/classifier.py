@@ -1,12 +1,12 @@
 """A fitted default classifier as columns: probability and attributions for any batch or stream of rows.
 
 Filling, scaling and category lookups are JVM expressions. One number per feature crosses into Python, in Arrow
-batches, where the trees are applied. They are broadcast: the learner's settings bound their size.
+batches, where the trees are applied. They are broadcast after a check of their size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,6 +24,15 @@ from riskloom.trees.ensemble import Ensemble
 from riskloom.trees.shapley import Explainer
 from riskloom.trees.shards import as_lists, as_matrix
 
+# Every Python worker holds the trees that it applies. The model in service takes 0.3 MB.
+MAX_TREE_BYTES = 1 << 30
+
+
+def require_broadcastable(ensembles: Iterable[Ensemble]) -> None:
+    size = sum(trees.nodes.nbytes for trees in ensembles)
+    if size > MAX_TREE_BYTES:
+        raise ValueError(f"{size} bytes of trees are too many to send to every task; limit their depth or number")
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -102,6 +111,7 @@ class Classifier:
     @cached_property
     def _explainer(self) -> Broadcast:
         """The trees on the executors, sent once however many columns or micro-batches use them."""
+        require_broadcastable([self.trees])
         spark = SparkSession.active()
         ship_task_code(spark)
         return spark.sparkContext.broadcast(Explainer(self.trees))

@@ -54,20 +54,8 @@ def read_lines(files: DataFrame, kind: FileKind) -> DataFrame:
     Where a file or line is refused, ``refusal`` gives the reason and ``refused_text`` its text. A refused file has
     no lines.
     """
-    absent = F.concat(F.lit("required columns absent: "), F.array_join("missing_columns", ", "))
-    headed = _with_header(files, [kind]).withColumns(
-        {
-            "refusal": F.when(F.size("header") == 0, "empty file").when(F.size("missing_columns") > 0, absent),
-            "width": F.size("header"),
-            **{f"{data_type}_places": _places(names) for data_type, names in kind.by_type.items()},
-        }
-    )
-
     after_header = F.col("line_index") > 0
-    texts = F.when(F.col("refusal").isNull(), F.split("content", _LINE_END)).otherwise(F.array("content"))
-    lines = headed.select("*", F.posexplode(texts).alias("line_index", "line"))
-    lines = lines.where(~after_header | (F.col("line") != ""))
-    lines = lines.repartition("file_id", F.floor(F.col("line_index") / _LINES_PER_BLOCK))
+    lines = _spread_lines(files, kind)
     lines = lines.withColumn("fields", F.when(after_header, csv_fields(F.col("line"))))
     lines = lines.withColumns({f"{data_type}_values": _values(data_type) for data_type in kind.by_type})
     typed = {
@@ -117,6 +105,22 @@ def audit(files: DataFrame) -> DataFrame:
     )
 
 
+def _spread_lines(files: DataFrame, kind: FileKind) -> DataFrame:
+    """Each file's header and non-empty lines, with what the header says. A refused file is one line: its text."""
+    absent = F.concat(F.lit("required columns absent: "), F.array_join("missing_columns", ", "))
+    headed = _with_header(files, [kind]).withColumns(
+        {
+            "refusal": F.when(F.size("header") == 0, "empty file").when(F.size("missing_columns") > 0, absent),
+            "width": F.size("header"),
+            **{f"{data_type}_places": _places(names) for data_type, names in kind.by_type.items()},
+        }
+    )
+    texts = F.when(F.col("refusal").isNull(), F.split("content", _LINE_END)).otherwise(F.array("content"))
+    lines = headed.select("*", F.posexplode(texts).alias("line_index", "line")).drop("content")
+    block = F.floor(F.col("line_index") / _LINES_PER_BLOCK)
+    return lines.where("line_index = 0 OR line != ''").repartition("file_id", block)
+
+
 def _places(names: list[str]) -> Column:
     """Where the header has each of ``names``, from 0; -1 for an absent one."""
     wanted = constant([name.upper() for name in names], "array<string>")

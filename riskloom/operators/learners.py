@@ -10,7 +10,7 @@ from itertools import product
 from typing import Any
 
 from riskloom.config import Learner
-from riskloom.trees.growth import TreeRules
+from riskloom.trees.rules import TreeRules
 
 logger = logging.getLogger(__name__)
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import SPARK_ML, FeatureGroups, Learner
-from riskloom.operators.classifier import Classifier
+from riskloom.operators.classifier import Classifier, require_broadcastable
 from riskloom.operators.learners import class_weights, rules_of
 from riskloom.operators.preprocessing import Preprocessing, fit_preprocessing
 from riskloom.operators.spark_ml import fit_with_spark_ml
@@ -40,12 +40,16 @@ from riskloom.session import checkpoint, ship_task_code
 from riskloom.sources.schemas import TARGET
 from riskloom.trees import shards
 from riskloom.trees.ensemble import LEAF, NODE, Ensemble
-from riskloom.trees.growth import TreeRules, settle_trees
+from riskloom.trees.growth import settle_trees
+from riskloom.trees.rules import TreeRules
 
+# A task works on one shard at a time, so these bound its memory. A wide matrix gets shards of fewer rows.
 MAX_SHARD_ROWS = 1 << 16
+MAX_SHARD_VALUES = 1 << 23
+MAX_COLUMNS = 1 << 12
+SHARDS_PER_TASK = 8
 # A small table is still dealt into up to MAX_PROPOSERS shards, as long as each gets this many rows.
 MIN_SHARD_ROWS = 500
-SHARDS_PER_TASK = 8
 
 BOOSTED_TREES_PER_PASS = 50
 FOREST_TREES_PER_PASS = 250
@@ -55,7 +59,7 @@ PASSES_PER_CHECKPOINT = 4
 MAX_PARALLEL_STEP = 0.4
 MAX_PROPOSERS = 8
 
-# Models that are trained together can have at most this many nodes between them, which bounds what is broadcast.
+# Models are trained together only while their settings allow them no more than this many nodes between them.
 MAX_NODES_PER_WAVE = 1 << 24
 
 
@@ -97,8 +101,8 @@ class TrainingSet:
         ship_task_code(rows.sparkSession)
         self._context, self._designs = rows.sparkSession.sparkContext, designs
         self._class_counts = _class_counts(rows, designs)
-        self._rows = size = max(map(sum, self._class_counts))
-        self._shard_count = max(math.ceil(size / MAX_SHARD_ROWS), min(MAX_PROPOSERS, size // MIN_SHARD_ROWS))
+        self._rows = max(map(sum, self._class_counts))
+        self._shard_count = _shard_count(self._rows, max(len(design.preprocessing.positions) for design in designs))
         self._one_hot_sizes = [design.preprocessing.one_hot_sizes for design in designs]
         encoded = self._encode(rows)
         self._edges = _bin_edges(encoded, self._one_hot_sizes)
@@ -124,12 +128,13 @@ class TrainingSet:
     def train(self, fits: Sequence[Fit]) -> list[Fitted]:
         """Train all ``fits`` in shared passes."""
         models = [self._untrained(fit) for fit in fits]
-        grown, seconds = [[] for _ in fits], Counter()
-        table, stored_passes = self._shards, 0
+        grown = [[] for _ in fits]  # Each model's trees, pass by pass.
+        seconds = Counter()
+        table, stored_passes = self._shards, 0  # The margins in the table include the trees of this many passes.
 
         def progress(numbers: Sequence[int]) -> Broadcast:
             recent = {no: grown[no][stored_passes:] if fits[no].rules.boosted else [] for no in numbers}
-            return self._context.broadcast({no: replace(models[no], trees=_joined(recent[no])) for no in numbers})
+            return self._broadcast({no: replace(models[no], trees=_joined(recent[no])) for no in numbers})
 
         try:
             for pass_no in count():
@@ -137,9 +142,7 @@ class TrainingSet:
                 if not active:
                     break
                 if pass_no - stored_passes == PASSES_PER_CHECKPOINT:
-                    stale, store = table, partial(shards.store_margins, progress(active))
-                    table, stored_passes = checkpoint(table.mapInArrow(store, shards.SHARDS_SCHEMA)).persist(), pass_no
-                    self._release(stale)
+                    table, stored_passes = self._with_margins(table, progress(active)), pass_no
                 current = progress(active)
                 proposed = self._propose(table, current, pass_no, seconds)
                 for no, trees in self._settle(table, current, proposed, seconds).items():
@@ -151,7 +154,7 @@ class TrainingSet:
 
     def scores(self, fitted: Sequence[Fitted]) -> DataFrame:
         """(fit, held_out, label, score, seconds) for every model, by its place in ``fitted``, and every row."""
-        models = self._context.broadcast({no: result.model for no, result in enumerate(fitted)})
+        models = self._broadcast({no: result.model for no, result in enumerate(fitted)})
         return self._shards.mapInArrow(partial(shards.score, models), shards.SCORES_SCHEMA)
 
     def classifier(self, fitted: Fitted) -> Classifier:
@@ -190,6 +193,16 @@ class TrainingSet:
         base_margin = math.log(defaults / others) if fit.rules.boosted else 0.0
         return shards.Progress(fit.design, fit.rules, weights, base_margin, _joined([]))
 
+    def _broadcast(self, models: dict[int, shards.Progress]) -> Broadcast:
+        require_broadcastable(model.trees for model in models.values())
+        return self._context.broadcast(models)
+
+    def _with_margins(self, table: DataFrame, models: Broadcast) -> DataFrame:
+        """Checkpoint the margins so far, so that no later pass or repeated task applies those trees again."""
+        updated = checkpoint(table.mapInArrow(partial(shards.store_margins, models), shards.SHARDS_SCHEMA))
+        self._release(table)
+        return updated.persist()
+
     def _propose(self, table: DataFrame, models: Broadcast, pass_no: int, seconds: Counter) -> dict[int, Ensemble]:
         """The first job of a pass: candidate trees for every model."""
         assignments = {
@@ -209,6 +222,7 @@ class TrainingSet:
         self, table: DataFrame, models: Broadcast, proposed: dict[int, Ensemble], seconds: Counter
     ) -> dict[int, Ensemble]:
         """The second job of a pass: the trees that the totals over all rows make of the candidates."""
+        require_broadcastable(proposed.values())
         candidates = self._context.broadcast(proposed)
         by_task = table.mapInArrow(partial(shards.total_leaves, models, candidates), shards.TOTALS_SCHEMA)
         sums = [F.sum(name).alias(name) for name in ("gradient", "hessian", "cover", "seconds")]
@@ -249,8 +263,15 @@ def _class_counts(rows: DataFrame, designs: Sequence[Design]) -> list[list[int]]
     return class_counts
 
 
+def _shard_count(rows: int, columns: int) -> int:
+    if columns > MAX_COLUMNS:
+        raise ValueError(f"The features encode to {columns} columns; this trainer takes at most {MAX_COLUMNS}")
+    rows_per_shard = min(MAX_SHARD_ROWS, MAX_SHARD_VALUES // columns)
+    return max(math.ceil(rows / rows_per_shard), min(MAX_PROPOSERS, rows // MIN_SHARD_ROWS))
+
+
 def _bin_edges(encoded: DataFrame, one_hot_sizes: Sequence[Sequence]) -> Mapping[int, list[np.ndarray]]:
-    """Each design's candidate thresholds by column, from the training rows of its first shard."""
+    """Each design's candidate thresholds by column, from the quantiles of one shard, a uniform sample."""
     first_shards = encoded.where("shard = 0 AND NOT held_out").select("design", "codes").groupBy("design")
     found = first_shards.applyInArrow(lambda rows: shards.find_edges(one_hot_sizes, rows), shards.EDGES_SCHEMA)
     return {design: [np.array(column) for column in edges] for design, edges in found.collect()}

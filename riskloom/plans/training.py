@@ -112,8 +112,8 @@ def export_trained_model(spark: SparkSession, config: Config | str) -> DataFrame
     if space.has_table("saved_models") and space.path_of("saved_models").rstrip("/") != registry.path:
         registry.append(space.table("saved_models"), "imported")
     last_id = registry.read().agg(F.max("model_id")).first()[0] if registry.latest() else None
-    added = registry.append(registry_row(spark, model, (last_id or 0) + 1), f"run-{training_run_id(space)}")
-    return added.drop("saved_at")
+    row = registry_row(spark, model, features.numeric, (last_id or 0) + 1)
+    return registry.append(row, f"run-{training_run_id(space)}").drop("saved_at")
 
 
 def cross_validate_model(spark: SparkSession, config: Config | str) -> DataFrame:

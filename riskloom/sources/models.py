@@ -7,7 +7,7 @@ preprocessing and its threshold, as a Parquet table with a row per tree and a fi
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +43,15 @@ def models_in_batches(registry: DataFrame, size: int) -> Iterator[list[Classifie
         batch = _newest(registry.where(F.col("model_id") < batch[-1].model_id), size) if len(batch) == size else []
 
 
-def registry_row(spark: SparkSession, model: Classifier, model_id: int) -> DataFrame:
-    """``model`` as one row of the registry."""
-    numeric = model.preprocessing.numeric
-    if not model.boosted or model.feature_names != tuple(numeric):
+def registry_row(spark: SparkSession, model: Classifier, names: Sequence[str], model_id: int) -> DataFrame:
+    """``model`` as one row of the registry, with all of ``names`` as inputs, also those that had no value to learn."""
+    if not model.boosted or model.feature_names != tuple(model.preprocessing.numeric):
         raise ValueError("The registry holds boosted trees over numeric inputs only; serve this model from its folder")
-    inputs = [{"name": name, "median": s.median, "mean": s.mean, "scale": s.scale} for name, s in numeric.items()]
-    trees = pa.ListArray.from_arrays([0, len(model.trees)], _to_arrow(model.trees))
+    scalings = dict.fromkeys(names, Scaling(0.0, 0.0, 1.0)) | model.preprocessing.numeric
+    inputs = [{"name": name, "median": s.median, "mean": s.mean, "scale": s.scale} for name, s in scalings.items()]
+    nodes, places = model.trees.nodes.copy(), [names.index(name) for name in model.feature_names]
+    nodes["input_no"] = np.where(nodes["input_no"] == LEAF, LEAF, np.take(places, nodes["input_no"]))
+    trees = pa.ListArray.from_arrays([0, len(model.trees)], _to_arrow(Ensemble(nodes, model.trees.starts)))
     row = pa.table({"model_id": [model_id], "base_margin": [model.base_margin], "inputs": [inputs], "trees": trees})
     return spark.createDataFrame(row).withColumn("saved_at", now()).to(DataType.fromDDL(ddl(TABLES["saved_models"])))
 

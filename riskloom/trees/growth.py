@@ -1,82 +1,27 @@
-"""What one task does with its shard during training: propose splits and total up leaves."""
+"""The three steps of a training pass: a shard proposes trees, every shard totals their leaves, the sums settle them.
+
+*Totals* are arrays of three lines: sums of gradients, sums of hessians and row counts.
+"""
 
 from __future__ import annotations
 
 import heapq
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 
 from riskloom.trees.ensemble import LEAF, NODE, Ensemble
+from riskloom.trees.rules import TreeRules
 
 BINS = 256
 
-# Under a leaf limit, a shard proposes trees with this many times the leaves that will be kept.
-_CANDIDATES_PER_LEAF = 2
-# Gains below this are rounding noise.
-_LEAST_GAIN = 1e-9
-# A nearly pure leaf has almost no curvature; this bound on its Newton step keeps the log-odds finite.
-_LONGEST_STEP = 10.0
-
-
-@dataclass(frozen=True)
-class TreeRules:
-    """The settings of all learners in one vocabulary. ``None`` is no limit."""
-
-    boosted: bool
-    trees: int
-    learning_rate: float = 1.0
-    max_depth: int | None = None
-    max_leaves: int | None = None
-    min_leaf_rows: int = 1
-    min_split_rows: int = 2
-    min_leaf_hessian: float = 1e-3
-    min_gain: float = 0.0
-    l1: float = 0.0
-    l2: float = 0.0
-    row_share: float = 1.0
-    column_share: float = 1.0
-    split_columns: str | None = None
-    bootstrap: bool = False
-    balanced: bool = False
-    seed: int = 42
-
-    def for_one_of(self, shards: int) -> TreeRules:
-        """Looser rules for a shard's proposals, so that the totals over all shards have candidates to choose from."""
-        return replace(
-            self,
-            max_leaves=self.max_leaves and self.max_leaves * min(shards, _CANDIDATES_PER_LEAF),
-            min_leaf_rows=math.ceil(self.min_leaf_rows / shards),
-            min_split_rows=math.ceil(self.min_split_rows / shards),
-            min_leaf_hessian=self.min_leaf_hessian / shards,
-            min_gain=self.min_gain / shards,
-        )
-
-    def split_gains(self, left: np.ndarray, right: np.ndarray, unsplit_score: np.ndarray) -> np.ndarray:
-        """The gain of splits, given the gradient, hessian and row totals of both sides; 0 if a side is too small."""
-        least_hessian, least_rows = np.minimum(left[1:], right[1:])
-        gains = self.leaf_scores(*left[:2]) + self.leaf_scores(*right[:2]) - unsplit_score
-        return gains * ((least_rows >= self.min_leaf_rows) & (least_hessian >= self.min_leaf_hessian))
-
-    def worth_splitting(self, gains: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return (gains > max(self.min_gain, _LEAST_GAIN)) & (rows >= self.min_split_rows)
-
-    def leaf_values(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        """What leaves with these totals add to a row's margin."""
-        step = -self._shrunk(gradient) / np.maximum(hessian + self.l2, 1e-12)
-        return step.clip(-_LONGEST_STEP, _LONGEST_STEP) * (self.learning_rate if self.boosted else 1 / self.trees)
-
-    def leaf_scores(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        """Twice the loss that leaves with these totals take away."""
-        return self._shrunk(gradient) ** 2 / np.maximum(hessian + self.l2, 1e-12)
-
-    def columns_per_split(self, width: int) -> int:
-        return max(1, int({"sqrt": math.sqrt(width), "log2": math.log2(width), None: width}[self.split_columns]))
-
-    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
-        return gradient - gradient.clip(-self.l1, self.l1) if self.l1 else gradient
+
+class _Split(NamedTuple):
+    gain: float
+    column: int
+    last_left_bin: int
 
 
 @dataclass(frozen=True, eq=False)
@@ -124,7 +69,7 @@ def propose_trees(shard: Shard, rules: TreeRules, tree_numbers: range) -> list[n
 
 
 def leaf_totals(shard: Shard, rules: TreeRules, trees: Ensemble) -> np.ndarray:
-    """The shard's sum of gradients, sum of hessians and row count in every leaf, as three rows.
+    """The shard's totals in every leaf.
 
     Boosted trees depend on those before them, whose final values are not known yet, so the shard
     moves its margins on from tree to tree by its own estimate of them.
@@ -134,7 +79,7 @@ def leaf_totals(shard: Shard, rules: TreeRules, trees: Ensemble) -> np.ndarray:
     gradient, hessian = shard.derivatives(rules, margins)
     for reached, start, end in zip(trees.leaves(shard.bins).T, trees.leaf_starts, trees.leaf_starts[1:]):
         leaf = reached - start
-        totals[:, start:end] = [np.bincount(leaf, part, end - start) for part in (gradient, hessian, None)]
+        totals[:, start:end] = _totals_by(leaf, gradient, hessian, end - start)
         if rules.boosted:
             margins = margins + rules.leaf_values(*totals[:2, start:end]).take(leaf)
             gradient, hessian = shard.derivatives(rules, margins)
@@ -165,49 +110,67 @@ def _best_first_in_all_trees(trees: Ensemble, gains: np.ndarray, max_leaves: int
     return is_split
 
 
+def _totals_by(group: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, groups: int) -> np.ndarray:
+    return np.array([np.bincount(group, weights, groups) for weights in (gradient, hessian, None)], float)
+
+
 def _grow(
     bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, rules: TreeRules, random: np.random.Generator
 ) -> np.ndarray:
     """Grow one tree a level at a time. Node ``n`` has the children ``2n`` and ``2n + 1``; the root is 1."""
-    values, splits, chosen = {}, {}, []
-    level, place, depth = [1], np.zeros(len(bins), np.intp), 0
+    values, splits = {}, {}
+    level, depth = [1], 0
+    place = np.zeros(len(bins), np.intp)  # Each row's node, as an index into the level.
     while level:
-        totals = np.array([np.bincount(place, part, len(level)) for part in (gradient, hessian, None)], float)
+        totals = _totals_by(place, gradient, hessian, len(level))
         values.update(zip(level, rules.leaf_values(*totals[:2]).tolist()))
         if depth == rules.max_depth or not len(bins):
             break
         gain, column, edge = _best_splits(bins, gradient, hessian, place, totals, rules, random)
-        found = zip(level, zip(gain.tolist(), column.tolist(), edge.tolist()))
+        found = zip(level, map(_Split, gain.tolist(), column.tolist(), edge.tolist()))
         splits.update(compress(found, rules.worth_splitting(gain, totals[2])))
-        chosen = _best_first(splits, rules.max_leaves)
-        splits = {node: splits[node] for node in chosen}
+        splits = _best_first(splits, rules.max_leaves)
 
+        # Only the rows of nodes that were split go on to the next level.
         opened = np.array([node in splits for node in level])
         staying = np.flatnonzero(opened.take(place))
         bins, gradient, hessian, place = (part.take(staying, axis=0) for part in (bins, gradient, hessian, place))
         goes_right = bins[np.arange(len(bins)), column.take(place)] > edge.take(place)
         place = (2 * np.cumsum(opened) - 2).take(place) + goes_right
-        level, depth = [2 * node + side for node in level if node in splits for side in (0, 1)], depth + 1
+        level = [2 * node + side for node in level if node in splits for side in (0, 1)]
+        depth += 1
+    return _as_nodes(splits, values)
 
-    order = [1, *(2 * node + side for node in chosen for side in (0, 1))]
-    inner = {node: (*splits[node][1:], 2 * no + 1, 2 * no + 2, 0.0, 0) for no, node in enumerate(chosen)}
-    return np.array([inner.get(node) or (LEAF, 0.0, LEAF, LEAF, values[node], 0) for node in order], NODE)
 
+def _best_first(splits: dict[int, _Split], max_leaves: int | None) -> dict[int, _Split]:
+    """The splits that are made if the leaf with the highest gain always goes next.
 
-def _best_first(splits: dict[int, tuple], max_leaves: int | None) -> list[int]:
-    """The splits, parents first, that are made if the leaf with the highest gain always goes next."""
+    Splits found later can only push others out, so those dropped here need never be looked at again.
+    """
     if max_leaves is None or len(splits) < max_leaves:
-        return list(splits)
-    chosen, waiting = [], [(0.0, 1)]
+        return splits
+    chosen, waiting = {}, [(0.0, 1)]
     while len(chosen) < max_leaves - 1:
-        node = heapq.heappop(waiting)[1]
-        chosen.append(node)
+        _, node = heapq.heappop(waiting)
+        chosen[node] = splits[node]
         for child in (2 * node, 2 * node + 1):
             if child in splits:
-                heapq.heappush(waiting, (-splits[child][0], child))
+                heapq.heappush(waiting, (-splits[child].gain, child))
     return chosen
 
 
+def _as_nodes(splits: dict[int, _Split], values: dict[int, float]) -> np.ndarray:
+    order = [1, *(2 * node + side for node in splits for side in (0, 1))]
+    position = {node: no for no, node in enumerate(order)}
+
+    def fields(node: int) -> tuple:
+        if split := splits.get(node):
+            return split.column, split.last_left_bin, position[2 * node], position[2 * node + 1], 0.0, 0
+        return LEAF, 0.0, LEAF, LEAF, values[node], 0
+
+    return np.array([fields(node) for node in order], NODE)
+
+
 def _best_splits(
     bins: np.ndarray,
     gradient: np.ndarray,
@@ -220,30 +183,34 @@ def _best_splits(
     """Gain, column and last left bin of the best split of each node; ``place`` names every row's node."""
     nodes, width = totals.shape[1], bins.shape[1]
     tried = rules.columns_per_split(width)
-    columns = np.broadcast_to(np.arange(width), (nodes, width))
+    columns = np.tile(np.arange(width), (nodes, 1))
     if tried < width:
         columns = random.permuted(columns, axis=1)[:, :tried]
         bins = np.take_along_axis(bins, columns.take(place, axis=0), axis=1)
 
+    # The histogram has a cell per node, column and bin. Deep in a tree most are empty, so only the others are kept.
     first_cells = np.arange(nodes * tried).reshape(nodes, tried) * BINS
-    cell_of_value = (first_cells.take(place, axis=0) + bins).ravel()
-    occupied = np.zeros(nodes * tried * BINS, bool)
-    occupied[cell_of_value] = True
-    cells = np.flatnonzero(occupied)
-    packed = np.empty(len(occupied), np.intp)
-    packed[cells] = np.arange(len(cells))
-    cell_of_value = packed.take(cell_of_value)
-
-    parts = (gradient.repeat(tried), hessian.repeat(tried), None)
-    histogram = np.array([np.bincount(cell_of_value, part) for part in parts])
-    running = histogram.cumsum(axis=1)
-    starts = np.searchsorted(cells, first_cells.ravel())
-    node = cells // (BINS * tried)
+    cells, cell_of_value = _occupied((first_cells.take(place, axis=0) + bins).ravel(), nodes * tried * BINS)
+    histogram = _totals_by(cell_of_value, gradient.repeat(tried), hessian.repeat(tried), len(cells))
+
+    # A split after a cell has on its left the running totals since the first cell of that node and column.
+    running, starts = histogram.cumsum(axis=1), np.searchsorted(cells, first_cells.ravel())
     left = running - (running[:, starts] - histogram[:, starts]).take(cells // BINS, axis=1)
-    right = totals.take(node, axis=1) - left
-    gains = rules.split_gains(left, right, rules.leaf_scores(*totals[:2]).take(node))
+    node = cells // (BINS * tried)
+    gains = rules.split_gains(left, totals.take(node, axis=1) - left, rules.leaf_scores(*totals[:2]).take(node))
 
-    best = np.maximum.reduceat(gains, starts[::tried])
+    node_starts = starts[::tried]
+    best = np.maximum.reduceat(gains, node_starts)
     winners = np.flatnonzero(gains == best.take(node))
-    cell = cells[winners[np.searchsorted(winners, starts[::tried])]]
+    cell = cells[winners[np.searchsorted(winners, node_starts)]]
     return best, columns[np.arange(nodes), cell // BINS % tried], cell % BINS
+
+
+def _occupied(cell_of_value: np.ndarray, cell_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``np.unique`` with its inverse, but without sorting."""
+    is_occupied = np.zeros(cell_count, bool)
+    is_occupied[cell_of_value] = True
+    cells = np.flatnonzero(is_occupied)
+    renumbered = np.empty(cell_count, np.intp)
+    renumbered[cells] = np.arange(len(cells))
+    return cells, renumbered.take(cell_of_value)

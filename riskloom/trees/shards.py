@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 
 from riskloom.trees.ensemble import Ensemble
-from riskloom.trees.growth import BINS, Shard, TreeRules, leaf_totals, logistic, propose_trees
+from riskloom.trees.growth import BINS, Shard, leaf_totals, logistic, propose_trees
+from riskloom.trees.rules import TreeRules
 
 EDGES_SCHEMA = "design int, edges array<array<double>>"
 SHARDS_SCHEMA = "design int, shard int, bins binary, labels binary, held_out binary, margins map<int,binary>"

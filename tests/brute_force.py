@@ -56,8 +56,12 @@ def margin(model: dict, inputs, known=None) -> float:
     return model["base_margin"] + sum(tree_value(tree, inputs, known) for tree in model["trees"])
 
 
+def logistic(value: float) -> float:
+    return 1 / (1 + math.exp(-value))
+
+
 def probability(model: dict, row: dict) -> float:
-    return 1 / (1 + math.exp(-margin(model, standardized(model, row))))
+    return logistic(margin(model, standardized(model, row)))
 
 
 def log_odds(probability: float) -> float:

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from riskloom.trees import shapley
 from riskloom.trees.ensemble import LEAF, Ensemble
-from riskloom.trees.growth import Shard, TreeRules, leaf_totals, propose_trees, settle_trees
+from riskloom.trees.growth import Shard, leaf_totals, propose_trees, settle_trees
+from riskloom.trees.rules import TreeRules
 from tests import brute_force, odd_tables
 
 seeds = st.integers(0, 10_000)
