@@ -60,6 +60,12 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
 
 
+def csv_width(line: Column) -> Column:
+    """The number of fields in one CSV line: one more than its commas outside quotes."""
+    bare = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*+"', "")).otherwise(line)
+    return F.size(F.split(bare, ","))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

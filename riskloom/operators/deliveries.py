@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import csv_fields, parse_field
+from riskloom.functions.text import csv_fields, csv_width, parse_field
 from riskloom.functions.values import constant, evaluated_once
 from riskloom.sources.schemas import APPLICATION, KEY, STATEMENT, TARGET
 
 _LINES_PER_BLOCK = 1_000
-_LINE_END = r"\r?\n"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -54,28 +53,24 @@ def read_lines(files: DataFrame, kind: FileKind) -> DataFrame:
     Where a file or line is refused, ``refusal`` gives the reason and ``refused_text`` its text. A refused file has
     no lines.
     """
-    after_header = F.col("line_index") > 0
-    lines = _spread_lines(files, kind)
-    lines = lines.withColumn("fields", F.when(after_header, csv_fields(F.col("line"))))
-    lines = lines.withColumns({f"{data_type}_values": _values(data_type) for data_type in kind.by_type})
+    absent = F.concat(F.lit("required columns absent: "), F.array_join("missing_columns", ", "))
+    per_file = {f"{data_type}_places": _places(names) for data_type, names in kind.by_type.items()}
+    per_file["refusal"] = F.when(F.col("column_count") == 0, "empty file").when(F.size("missing_columns") > 0, absent)
+    lines = _split_lines(_with_header(files, [kind]).withColumns(per_file))
+
+    converted = lines.withColumns({f"{data_type}_values": _values(data_type) for data_type in kind.by_type})
     typed = {
         name: F.col(f"{data_type}_values")[no]
         for data_type, names in kind.by_type.items()
         for no, name in enumerate(names)
     }
-
-    refusal = F.when(~after_header, F.col("refusal"))
-    refusal = refusal.when(F.size("fields") > F.col("width"), "more fields than the header")
+    refusal = F.when(F.col("line_no").isNull(), F.col("refusal"))
+    refusal = refusal.when(F.size("fields") > F.col("column_count"), "more fields than the header")
     if kind.identifier:
-        refusal = refusal.when(F.col(kind.identifier).isNull(), f"no valid {kind.identifier.upper()}")
-    judged = lines.withColumns(typed).withColumn("refusal", evaluated_once(refusal))
-    return judged.select(
-        "file_id",
-        F.when(after_header, F.col("line_index") + 1).cast("bigint").alias("line_no"),
-        *kind.columns,
-        "refusal",
-        F.when(F.col("refusal").isNotNull(), F.col("line")).alias("refused_text"),
-    )
+        refusal = refusal.when(typed[kind.identifier].isNull(), f"no valid {kind.identifier.upper()}")
+    refused_text = F.when(F.col("refusal").isNotNull(), F.col("line")).alias("refused_text")
+    judged = converted.withColumns(typed | {"refusal": refusal})
+    return judged.select("file_id", "line_no", *kind.columns, "refusal", refused_text)
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -83,42 +78,52 @@ def accepted(lines: DataFrame) -> DataFrame:
 
 
 def refused(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("refusal").isNotNull()).select("file_id", "line_no", "refusal", "refused_text")
+    return lines.where("refusal IS NOT NULL").select("file_id", "line_no", "refusal", "refused_text")
 
 
 def audit(files: DataFrame) -> DataFrame:
-    """Shape, labels and absent columns of every file. Each file is judged within its own row."""
-    lines = F.split(F.coalesce("content", F.lit("")), _LINE_END)
-    data_lines = F.filter(lines, lambda line, index: (index > 0) & (line != ""))
-    widths = F.transform(data_lines, lambda line: F.size(csv_fields(line)))
-    measured = _with_header(files, [APPLICATION_FILES, CARD_FILES]).withColumn("widths", widths)
+    """The shape of every file, whether it has labels, and the required columns that it lacks.
+
+    Counting a line's fields costs no more than shuffling the line would, so each file is judged within its row.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda line, index: (index > 0) & (line != ""))
+    measured = _with_header(files, [APPLICATION_FILES, CARD_FILES]).withColumn("widths", F.transform(lines, csv_width))
     return measured.select(
         "file_id",
         "dataset",
-        F.size("header").alias("column_count"),
+        "column_count",
         F.size("widths").cast("bigint").alias("row_count"),
-        F.size(F.filter("widths", lambda width: width < F.size("header"))).cast("bigint").alias("short_lines"),
-        F.size(F.filter("widths", lambda width: width > F.size("header"))).cast("bigint").alias("long_lines"),
+        F.size(F.filter("widths", lambda width: width < F.col("column_count"))).cast("bigint").alias("short_lines"),
+        F.size(F.filter("widths", lambda width: width > F.col("column_count"))).cast("bigint").alias("long_lines"),
         F.array_contains("header", TARGET.upper()).alias("has_target"),
         "missing_columns",
         (F.size("missing_columns") == 0).alias("accepted"),
     )
 
 
-def _spread_lines(files: DataFrame, kind: FileKind) -> DataFrame:
-    """Each file's header and non-empty lines, with what the header says. A refused file is one line: its text."""
-    absent = F.concat(F.lit("required columns absent: "), F.array_join("missing_columns", ", "))
-    headed = _with_header(files, [kind]).withColumns(
-        {
-            "refusal": F.when(F.size("header") == 0, "empty file").when(F.size("missing_columns") > 0, absent),
-            "width": F.size("header"),
-            **{f"{data_type}_places": _places(names) for data_type, names in kind.by_type.items()},
-        }
-    )
-    texts = F.when(F.col("refusal").isNull(), F.split("content", _LINE_END)).otherwise(F.array("content"))
-    lines = headed.select("*", F.posexplode(texts).alias("line_index", "line")).drop("content")
-    block = F.floor(F.col("line_index") / _LINES_PER_BLOCK)
-    return lines.where("line_index = 0 OR line != ''").repartition("file_id", block)
+def _with_header(files: DataFrame, kinds: list[FileKind]) -> DataFrame:
+    """The files of the given kinds, with their ``header`` names, ``column_count`` and sorted ``missing_columns``."""
+    required = {kind.dataset: kind.required_header for kind in kinds}
+    text = F.replace(F.coalesce("content", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    wanted = files.where(F.col("dataset").isin(*required)).withColumn("text", text)
+    first_line = F.regexp_replace(F.substring_index("text", "\n", 1), f"^{_BYTE_ORDER_MARK}", "")
+    header = F.when(F.col("text").isin("", _BYTE_ORDER_MARK), F.array()).otherwise(csv_fields(first_line))
+    expected = constant(required, "map<string,array<string>>")[F.col("dataset")]
+    about = {"column_count": F.size("header"), "missing_columns": F.array_except(expected, "header")}
+    return wanted.withColumn("header", evaluated_once(header)).withColumns(about)
+
+
+def _split_lines(headed: DataFrame) -> DataFrame:
+    """A row for each file, and a row with ``line_no``, ``line`` and ``fields`` for each of its non-empty lines.
+
+    A file that has a ``refusal`` is not split: its own row holds all its content as ``line``.
+    """
+    texts = F.when(F.col("refusal").isNull(), F.split("text", "\n")).otherwise(F.array("content"))
+    lines = headed.select("*", F.posexplode(texts).alias("line_index", "line")).drop("content", "text", "header")
+    index = F.col("line_index")
+    spread = lines.where((index == 0) | (F.col("line") != "")).repartition("file_id", F.floor(index / _LINES_PER_BLOCK))
+    numbered = spread.withColumn("line_no", F.when(index > 0, index + 1).cast("bigint"))
+    return numbered.withColumn("fields", evaluated_once(F.when(index > 0, csv_fields(F.col("line")))))
 
 
 def _places(names: list[str]) -> Column:
@@ -129,17 +134,3 @@ def _places(names: list[str]) -> Column:
 
 def _values(data_type: str) -> Column:
     return F.transform(f"{data_type}_places", lambda place: parse_field(F.get("fields", place), data_type))
-
-
-def _with_header(files: DataFrame, kinds: list[FileKind]) -> DataFrame:
-    """The files of the given kinds, with their ``header`` names and sorted ``missing_columns``."""
-    required = {kind.dataset: kind.required_header for kind in kinds}
-    wanted = files.where(F.col("dataset").isin(*required))
-    headed = wanted.withColumn("header", evaluated_once(_header(F.col("content"))))
-    expected = constant(required, "map<string,array<string>>")[F.col("dataset")]
-    return headed.withColumn("missing_columns", F.array_except(expected, "header"))
-
-
-def _header(content: Column) -> Column:
-    first_line = F.regexp_replace(F.split(content, _LINE_END, 2)[0], f"^{_BYTE_ORDER_MARK}", "")
-    return F.when(~content.isin("", _BYTE_ORDER_MARK), csv_fields(first_line)).otherwise(F.array())

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.config import Config, FeatureGroups
-from riskloom.functions.text import csv_fields, parse_field
+from riskloom.functions.text import csv_fields, csv_width, parse_field
+from riskloom.operators.deliveries import CARD_FILES, accepted, read_lines
 from riskloom.plans import features, ingestion
 from riskloom.session import small_table
 from riskloom.sources.schemas import STATEMENT
@@ -23,9 +24,10 @@ HEADER = ",".join(STATEMENT).upper()
 def test_fields_are_split_as_the_standard_library_splits_them(spark):
     pieces = ["", "a", " a ", '""', '","', '""""', '"a"",b"', '"é,\U0001f600"', '"' + 'x"",' * 50_000 + '"']
     lines = [",".join(fields) for fields in itertools.product(pieces[:-1], repeat=3)] + [f"1,{pieces[-1]},2"]
-    found = small_table(spark, [(line,) for line in lines], "line string").select(csv_fields(F.col("line"))).collect()
+    table = small_table(spark, [(line,) for line in lines], "line string")
+    found = table.select(csv_fields(F.col("line")), csv_width(F.col("line"))).collect()
     csv.field_size_limit(1 << 20)
-    assert [fields for (fields,) in found] == list(csv.reader(lines))
+    assert found == [(fields, len(fields)) for fields in csv.reader(lines)]
 
 
 @pytest.mark.parametrize(
@@ -63,6 +65,13 @@ def test_the_audit_needs_no_shuffle_and_no_python(spark, small_data):
     assert not re.search("Exchange|Python", physical_plan(ingestion.audit_csv_files(spark, small_data)))
 
 
+def test_lines_are_parsed_only_after_they_have_been_spread(spark, small_data):
+    lines = read_lines(Workspace(spark, small_data).table("csv_files"), CARD_FILES)
+    plan = physical_plan(accepted(lines).where("sk_id_curr > 0"))
+    after_the_shuffle, before_the_shuffle = plan.split("Exchange")
+    assert "RLIKE" in after_the_shuffle and "RLIKE" not in before_the_shuffle
+
+
 def test_tables_may_be_csv_files_with_more_columns(spark, small_data, tmp_path):
     for name in ("applications", "card_balances"):
         table = pd.read_parquet(f"{small_data}/{name}.parquet", dtype_backend="pyarrow")
