@@ -51,7 +51,8 @@ def run_search(space: Workspace) -> DataFrame:
     config, tuning = space.config, space.config.tuning
     if tuning.scoring not in LOGGED_METRICS:
         raise ValueError(f"Unknown scoring {tuning.scoring!r}; choose from {', '.join(LOGGED_METRICS)}")
-    learners = draw_trials(tuning.model_type, tuning.n_iter, tuning.random_state)
+    drawn = draw_trials(tuning.model_type, tuning.n_iter, tuning.random_state)
+    learners = [replace(learner, trainer=tuning.trainer) for learner in drawn]
     run_id = space.run_id(TRAINING_TABLES, config.tuning_experiment, config.features, config.train, tuning)
     train, tag = train_part(stored_split(space, config.features)), f"run-{run_id}"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,7 +23,11 @@ NODE = np.dtype(
 
 # Rows are routed in slices of about this many (row, tree) pairs, which fit the processor's cache.
 _PAIRS_PER_SLICE = 1 << 16
-_MASK_BITS = 64
+
+# Lookup tables beat walking the trees up to this many 64-bit words per row and tree, if they are small enough.
+_WORD_BITS = 64
+_MOST_LOOKUPS = 100
+_MOST_MASKS = 1 << 23
 
 
 @dataclass(frozen=True, eq=False)
@@ -116,18 +121,22 @@ class Ensemble:
         return np.array_split(matrix, 1 + len(matrix) * len(self) // _PAIRS_PER_SLICE)
 
     def _route(self, matrix: np.ndarray) -> np.ndarray:
-        return self._eliminate(matrix) if self._most_leaves <= _MASK_BITS else self._descend(matrix)
+        return self._eliminate(matrix) if self._masks else self._descend(matrix)
 
     def _eliminate(self, matrix: np.ndarray) -> np.ndarray:
         """Route through small trees without walking them (after Lucchese et al., SIGIR 2015).
 
-        A tree's leaves are the bits of one integer. Each input rules out the leaves on the far side of
+        A tree's leaves are the bits of one or a few integers. Each input rules out the leaves on the far side of
         the splits on it, which is one table lookup for all trees; the first bit left clear is the exit.
         """
-        ruled_out = np.zeros((len(matrix), len(self)), self._mask_type)
-        for input_no, thresholds, masks in self._masks:
-            ruled_out |= masks.take(np.searchsorted(thresholds, matrix[:, input_no]), axis=0)
-        return np.bitwise_count(ruled_out & ~(ruled_out + 1)) + self.leaf_starts[:-1]
+        intervals = {no: np.searchsorted(thresholds, matrix[:, no]) for no, thresholds in self._thresholds.items()}
+        place = np.zeros((len(matrix), len(self)), np.uint16)
+        for word, masks in enumerate(self._masks):
+            ruled_out = np.zeros(place.shape, self._mask_type)
+            for no, interval in intervals.items():
+                ruled_out |= masks[no].take(interval, axis=0)
+            place += np.bitwise_count(ruled_out & ~(ruled_out + 1)) * (place == word * _WORD_BITS)
+        return place + self.leaf_starts[:-1]
 
     def _descend(self, matrix: np.ndarray) -> np.ndarray:
         """Route through trees of any size, a level at a time, dropping (row, tree) pairs as they arrive."""
@@ -161,21 +170,36 @@ class Ensemble:
 
     @cached_property
     def _mask_type(self) -> np.dtype:
-        return np.min_scalar_type((1 << self._most_leaves) - 1)
+        return np.min_scalar_type((1 << min(self._most_leaves, _WORD_BITS)) - 1)
+
+    @cached_property
+    def _thresholds(self) -> dict[int, np.ndarray]:
+        return thresholds_by_input(self.nodes)
 
     @cached_property
-    def _masks(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
-        """Per input: its sorted thresholds, and the leaves ruled out in each tree between two of them."""
+    def _masks(self) -> list[dict[int, np.ndarray]]:
+        """The lookup tables by word and input; none if the trees are too large for them."""
+        words = math.ceil(self._most_leaves / _WORD_BITS)
+        masks = words * len(self) * sum(map(len, self._thresholds.values()))
+        if words * len(self._thresholds) > _MOST_LOOKUPS or masks > _MOST_MASKS:
+            return []
         place = np.arange(len(self.leaf_nodes)) - self.leaf_starts[self._tree_of_node[self.leaf_nodes]]
-        leaves_under = self.sum_towards_roots(self._mask_type.type(1) << place.astype(self._mask_type))
-        inputs, tables = self.nodes["input_no"].copy(), []
-        for input_no in np.unique(inputs[inputs != LEAF]):
-            splits = np.flatnonzero(inputs == input_no)
-            thresholds, rank = np.unique(self.nodes["threshold"][splits], return_inverse=True)
-            left, right = np.zeros((2, len(thresholds) + 1, len(self)), self._mask_type)
-            tree, under = self._tree_of_node[splits], leaves_under[self.children[splits]]
-            np.bitwise_or.at(left, (rank + 1, tree), under[:, 0])
-            np.bitwise_or.at(right, (rank, tree), under[:, 1])
-            masks = np.bitwise_or.accumulate(left) | np.bitwise_or.accumulate(right[::-1])[::-1]
-            tables.append((input_no, thresholds, masks))
-        return tables
+        bits = self._mask_type.type(1) << (place % _WORD_BITS).astype(self._mask_type)
+        by_word = [self.sum_towards_roots(bits * (place // _WORD_BITS == word)) for word in range(words)]
+        return [{no: self._ruled_out(no, leaves_under) for no in self._thresholds} for leaves_under in by_word]
+
+    def _ruled_out(self, input_no: int, leaves_under: np.ndarray) -> np.ndarray:
+        """For each interval between an input's thresholds and each tree, the leaves that a value there misses."""
+        splits, thresholds = np.flatnonzero(self.nodes["input_no"] == input_no), self._thresholds[input_no]
+        rank = np.searchsorted(thresholds, self.nodes["threshold"][splits])
+        tree, under = self._tree_of_node[splits], leaves_under[self.children[splits]]
+        left, right = np.zeros((2, len(thresholds) + 1, len(self)), self._mask_type)
+        np.bitwise_or.at(left, (rank + 1, tree), under[:, 0])
+        np.bitwise_or.at(right, (rank, tree), under[:, 1])
+        return np.bitwise_or.accumulate(left) | np.bitwise_or.accumulate(right[::-1])[::-1]
+
+
+def thresholds_by_input(nodes: np.ndarray) -> dict[int, np.ndarray]:
+    """The sorted distinct thresholds of every input that is split on."""
+    inputs, thresholds = nodes["input_no"].copy(), nodes["threshold"]
+    return {no: np.unique(thresholds[inputs == no]) for no in np.unique(inputs[inputs != LEAF]).tolist()}

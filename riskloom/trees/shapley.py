@@ -15,7 +15,7 @@ from functools import cache, cached_property
 
 import numpy as np
 
-from riskloom.trees.ensemble import LEAF, Ensemble
+from riskloom.trees.ensemble import LEAF, Ensemble, thresholds_by_input
 
 # A tree's thresholds cut the input space into a grid on whose cells its attributions are constant.
 # Small grids are worked out once and looked up, within a memory budget for the whole ensemble.
@@ -121,8 +121,7 @@ class _LeafPaths:
 
 def _interval_ends(nodes: np.ndarray) -> dict[int, np.ndarray]:
     """Per input that is split on, the upper ends of the intervals between its thresholds."""
-    inputs, thresholds = nodes["input_no"], nodes["threshold"]
-    return {no: np.append(np.unique(thresholds[inputs == no]), np.inf) for no in sorted(set(inputs.tolist()) - {LEAF})}
+    return {no: np.append(thresholds, np.inf) for no, thresholds in thresholds_by_input(nodes).items()}
 
 
 @cache

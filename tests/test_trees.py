@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.trees import shapley
+from riskloom.trees import ensemble, shapley
 from riskloom.trees.ensemble import LEAF, Ensemble
 from riskloom.trees.growth import Shard, leaf_totals, propose_trees, settle_trees
 from riskloom.trees.rules import TreeRules
@@ -35,16 +35,18 @@ def random_shard(seed: int, rows: int = 150) -> Shard:
 
 
 @examples
-@given(seeds, st.integers(0, 9))
-def test_routing_equals_walking_each_tree(seed, depth):
+@given(seeds, st.integers(0, 9), st.sampled_from([-1, 100]))
+def test_routing_equals_walking_each_tree_with_and_without_lookup_tables(seed, depth, most_lookups):
     model, rows = random_case(seed, depth)
-    totals = pickle.loads(pickle.dumps(brute_force.as_ensemble(model["trees"]))).totals(rows, [1, 4])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ensemble, "_MOST_LOOKUPS", most_lookups)
+        totals = pickle.loads(pickle.dumps(brute_force.as_ensemble(model["trees"]))).totals(rows, [1, 4])
     first = model | {"trees": model["trees"][:1]}
     expected = [[brute_force.margin(first, row), brute_force.margin(model, row)] for row in rows]
     np.testing.assert_allclose(totals, expected, atol=1e-12)
 
 
-@pytest.mark.parametrize("depth", [3, 4, 5, 6, 7])
+@pytest.mark.parametrize("depth", [3, 4, 5, 6, 7, 8])
 def test_routing_through_full_trees_that_use_every_bit_of_a_mask(depth):
     tree = odd_tables.tree(random.Random(depth), depth, inputs=40, stop=0)
     rows = np.random.default_rng(0).normal(size=(2000, 40))
