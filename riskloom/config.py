@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
@@ -37,10 +37,9 @@ class FeatureGroups:
     def __add__(self, other: FeatureGroups) -> FeatureGroups:
         return FeatureGroups(**{group: names + other.by_group[group] for group, names in self.by_group.items()})
 
-    def __sub__(self, other: FeatureGroups) -> FeatureGroups:
-        return FeatureGroups(
-            **{group: tuple(n for n in names if n not in other.names) for group, names in self.by_group.items()}
-        )
+    def without(self, dropped: Collection[str]) -> FeatureGroups:
+        kept = {group: [name for name in names if name not in dropped] for group, names in self.by_group.items()}
+        return FeatureGroups(**kept)
 
     @property
     def by_group(self) -> dict[str, tuple[str, ...]]:
@@ -139,6 +138,7 @@ class Config:
     output_dir: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
     model_dir: str | None = None
+    preprocessing_dir: str | None = None
     experiment: str = "feature-selection"
     tuning_experiment: str = "parameter-search"
     run_name: str = ""
@@ -156,9 +156,10 @@ class Config:
 
     @classmethod
     def load(cls, path: str, **overrides: Any) -> Config:
-        """Read a YAML file. Entries that it leaves out keep their defaults; unknown entries fail."""
+        """Read a YAML file. Entries that it leaves out or empty keep their defaults; unknown entries fail."""
         with open(path, encoding="utf-8") as file:
-            entries = (yaml.safe_load(file) or {}) | overrides
+            written = yaml.safe_load(file) or {}
+        entries = {name: entry for name, entry in (written | overrides).items() if entry is not None}
         sections = {
             "features": FeatureGroups,
             "all_features": FeatureGroups,

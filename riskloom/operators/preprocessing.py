@@ -161,6 +161,14 @@ def category_vocabulary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def from_vocabulary(vocabulary: DataFrame) -> Preprocessing:
+    """The one-hot encoding that a table from :func:`category_vocabulary` describes."""
+    categories = {}
+    for _, feature, text in sorted(_fetch_levels(vocabulary.select("slot", "feature", "category"))):
+        categories.setdefault(feature, []).append(text)
+    return Preprocessing(categorical=categories)
+
+
 def _fit_scalings(rows: DataFrame, names: Sequence[str], exact_medians: bool) -> dict[tuple[int, str], Scaling]:
     values = rows.select("subset", F.posexplode(F.array(*map(_number, names))).alias("feature_no", "value"))
     values = values.select((F.col("subset") * len(names) + F.col("feature_no")).alias("group"), "value")
@@ -193,17 +201,22 @@ def _fit_levels(rows: DataFrame, features: FeatureGroups) -> dict[tuple[int, str
     if not texts:
         return {}
     values = rows.select("subset", F.posexplode(F.array(*texts.values())).alias("feature_no", "text"))
-    found = values.groupBy("feature_no", "text", "subset").count().groupBy("feature_no", "text")
-    found = found.agg(F.collect_list("subset").alias("subsets")).limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"Over {MAX_LEVELS} distinct values to encode; is an amount or an id among {list(texts)}?")
+    found = values.distinct().groupBy("feature_no", "text").agg(F.collect_list("subset"))
     names, levels = list(texts), {}
-    for feature_no, text, subsets in found:
+    for feature_no, text, subsets in _fetch_levels(found):
         for subset in subsets:
             levels.setdefault((subset, names[feature_no]), []).append(text)
     return levels
 
 
+def _fetch_levels(levels: DataFrame) -> list[Row]:
+    """All rows of ``levels``; more than ``MAX_LEVELS`` are an error."""
+    found = levels.take(MAX_LEVELS + 1)
+    if len(found) > MAX_LEVELS:
+        raise ValueError(f"Over {MAX_LEVELS} distinct values to encode; is an amount or an id listed as a category?")
+    return found
+
+
 def _number(name: str) -> Column:
     return null_if_nan(F.col(name).cast("double"))
 

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import Config, FeatureGroups
-from riskloom.operators.cards import card_features
+from riskloom.operators.cards import CARD_FEATURES, card_features
 from riskloom.operators.features import with_all_features
 from riskloom.operators.preprocessing import Preprocessing, category_vocabulary, fit_on_subsets, fit_preprocessing
 from riskloom.operators.splitting import TRAIN, with_folds, with_split
 from riskloom.session import concurrently, materialize, small_table
-from riskloom.sources.models import save_preprocessing
+from riskloom.sources.models import load_preprocessing, save_preprocessing
+from riskloom.sources.outputs import Snapshot
 from riskloom.sources.schemas import KEY, TARGET
+from riskloom.sources.tables import require_columns
 from riskloom.workspace import Workspace
 
 
@@ -49,14 +51,14 @@ def standardize_new_applications(spark: SparkSession, config: Config | str) -> D
     """Fill and standardise the waiting applicants' numeric inputs with statistics of the labelled ones."""
     space = Workspace(spark, config)
     features = FeatureGroups(numeric=space.config.features.numeric)
-    fitted = fit_preprocessing(space.labelled_features(features.names), features)
-    return space.waiting_features(features.names).select(KEY, *_standardized(fitted, features))
+    fitted, waiting = _for_waiting(space, features)
+    return waiting.select(KEY, *_standardized(fitted, features))
 
 
 def one_hot_encode(spark: SparkSession, config: Config | str) -> DataFrame:
     """One-hot encode the waiting applicants' categories, and count those that the labelled ones never had."""
     space = Workspace(spark, config)
-    fitted, waiting = _fit_for_waiting(space, FeatureGroups(categorical=space.config.all_features.categorical))
+    fitted, waiting = _for_waiting(space, FeatureGroups(categorical=space.config.all_features.categorical))
     encoded = waiting.select(KEY, fitted.one_hot_categories().cast("array<int>").alias("one_hot"))
     return encoded.withColumn("unseen", len(fitted.categorical) - F.size(F.array_remove("one_hot", 0)))
 
@@ -65,15 +67,14 @@ def ordinal_encode(spark: SparkSession, config: Config | str) -> DataFrame:
     """Replace the waiting applicants' head counts by their place among the labelled ones' values, or by -1."""
     space = Workspace(spark, config)
     features = FeatureGroups(ordinal=space.config.all_features.ordinal)
-    fitted = fit_preprocessing(space.labelled_features(features.names), features)
-    codes = [fitted.ordinal_code(name).alias(f"{name}_code") for name in features.ordinal]
-    return space.waiting_features(features.names).select(KEY, *codes)
+    fitted, waiting = _for_waiting(space, features)
+    return waiting.select(KEY, *[fitted.ordinal_code(name).alias(f"{name}_code") for name in features.ordinal])
 
 
 def feature_matrix(spark: SparkSession, config: Config | str) -> DataFrame:
     """Encode all feature groups of the waiting applicants, and save the preprocessing and its position names."""
     space = Workspace(spark, config, "feature_matrix")
-    fitted, waiting = _fit_for_waiting(space, space.config.all_features)
+    fitted, waiting = _for_waiting(space, space.config.all_features)
     named = [(no, *names) for no, names in enumerate(fitted.positions)]
     positions = small_table(spark, named, "position int, name string, feature string").coalesce(1)
     saved, listed = space.snapshot("preprocessing"), space.snapshot("positions")
@@ -127,10 +128,19 @@ def _fit_numeric(space: Workspace, exact_medians: bool) -> DataFrame:
     return small_table(space.spark, listed, schema)
 
 
-def _fit_for_waiting(space: Workspace, features: FeatureGroups) -> tuple[Preprocessing, DataFrame]:
-    """Preprocessing from the labelled applicants, and the waiting ones' features, from one pass over the cards."""
-    holders = card_features(space.table("card_balances"))
-    holders = materialize(holders.select(KEY, *[name for name in holders.columns if name in features.names]))
+def _for_waiting(space: Workspace, features: FeatureGroups) -> tuple[Preprocessing, DataFrame]:
+    """The preprocessing of ``features``, saved or else learned from the labelled applicants, and the waiting rows."""
+    if space.config.preprocessing_dir:
+        saved = load_preprocessing(Snapshot(space.spark, space.config.preprocessing_dir))
+        require_columns(saved.features.names, features.names, space.config.preprocessing_dir)
+        return saved.only(features), space.waiting_features(features.names)
+    from_cards = [name for name in features.names if name in CARD_FEATURES]
+    if not from_cards:
+        fitted = fit_preprocessing(space.labelled_features(features.names), features)
+        return fitted, space.waiting_features(features.names)
+
+    # Both applicant tables get their card features from one pass over the statements.
+    holders = materialize(card_features(space.table("card_balances")).select(KEY, *from_cards))
     labelled = with_all_features(space.table("applications"), holders, distinct_ids=True).select(*features.names)
     fitted = fit_preprocessing(materialize(labelled) if features.numeric else labelled, features)
     return fitted, with_all_features(space.table("new_applications"), holders)

@@ -25,9 +25,10 @@ def compare_feature_sets(spark: SparkSession, config: Config | str) -> DataFrame
     """Rank the configured features, with card history, with the applicant's profile and with both, by test ROC area."""
     space = Workspace(spark, config, "compare_feature_sets")
     base = space.config.features
-    others = space.config.all_features - base
-    profile = others - FeatureGroups(numeric=CARD_FEATURES)
-    sets = {"base": base, "card": base + (others - profile), "profile": base + profile, "all": base + others}
+    others = space.config.all_features.without(base.names)
+    profile = others.without(CARD_FEATURES)
+    card = others.without(profile.names)
+    sets = {"base": base, "card": base + card, "profile": base + profile, "all": base + others}
     areas = _Experiment(space, sets["all"]).areas(sets)
     test_areas = [test or 0 for _, test in areas.values()]
     listed = [
@@ -42,7 +43,7 @@ def forward_feature_selection(spark: SparkSession, config: Config | str) -> Data
     """Keep adding the numeric candidate that raises the test ROC area most, until none raises it."""
     space = Workspace(spark, config, "forward_feature_selection")
     selected = space.config.features
-    candidates = FeatureGroups(numeric=(space.config.all_features - selected).numeric)
+    candidates = FeatureGroups(numeric=space.config.all_features.numeric).without(selected.names)
     experiment = _Experiment(space, selected + candidates)
 
     # The base model does not depend on the first candidates, so it is trained in the same passes as they are.
@@ -56,7 +57,7 @@ def forward_feature_selection(spark: SparkSession, config: Config | str) -> Data
         if winner is None:
             break
         selected, to_beat = selected + FeatureGroups(numeric=(winner,)), better[winner]
-        areas = experiment.areas(_each_added(selected, candidates - selected))
+        areas = experiment.areas(_each_added(selected, candidates.without(selected.names)))
     return small_table(spark, listed, "round_no int, candidate string, test_auc double, chosen boolean")
 
 

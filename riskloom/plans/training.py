@@ -110,7 +110,9 @@ def export_trained_model(spark: SparkSession, config: Config | str) -> DataFrame
     registry, features = space.ledger("saved_models"), space.config.features
     model = fit_classifier(train_part(stored_split(space, features)), features, space.config.model)
     if space.has_table("saved_models") and space.path_of("saved_models").rstrip("/") != registry.path:
-        registry.append(space.table("saved_models"), "imported")
+        models = space.table("saved_models")
+        not_copied = models.join(registry.read(), "model_id", "left_anti") if registry.latest() else models
+        registry.append(not_copied, f"copied-{space.run_id(['saved_models'])}")
     last_id = registry.read().agg(F.max("model_id")).first()[0] if registry.latest() else None
     row = registry_row(spark, model, features.numeric, (last_id or 0) + 1)
     return registry.append(row, f"run-{training_run_id(space)}").drop("saved_at")

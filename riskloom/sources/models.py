@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from riskloom.operators.classifier import Classifier
-from riskloom.operators.preprocessing import Preprocessing, Scaling
+from riskloom.operators.preprocessing import Preprocessing, Scaling, from_vocabulary
 from riskloom.session import small_table
 from riskloom.sources.outputs import Snapshot
 from riskloom.sources.run_log import now
@@ -82,7 +82,11 @@ def save_preprocessing(folder: Snapshot, preprocessing: Preprocessing) -> None:
 
 
 def load_preprocessing(folder: Snapshot) -> Preprocessing:
-    return Preprocessing.from_json(folder.read().first()["preprocessing"])
+    """What :func:`save_preprocessing` wrote, or a saved table of categories."""
+    saved = folder.read()
+    if "preprocessing" in saved.columns:
+        return Preprocessing.from_json(saved.first()["preprocessing"])
+    return from_vocabulary(saved)
 
 
 def _newest(registry: DataFrame, count: int) -> list[Classifier]:

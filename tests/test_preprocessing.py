@@ -130,3 +130,19 @@ def test_saved_preprocessing_gives_the_same_matrix_and_empty_groups_are_skipped(
     assert_same_rows(rows_of(space.waiting_features().select("sk_id_curr", vector.alias("features"))), matrix)
     sources = [row["feature"] for row in space.snapshot("positions").read().orderBy("position").collect()]
     assert sources == ["mob"] + ["flag_own_car"] * (len(matrix[0]["features"]) - 1)
+
+
+@pytest.mark.parametrize(
+    ("fit", "output", "apply"),
+    [
+        (jobs.fit_numeric_preprocessor, "preprocessing", jobs.standardize_new_applications),
+        (jobs.fit_category_vocabulary, "vocabulary", jobs.one_hot_encode),
+    ],
+)
+def test_saved_values_are_applied_without_the_labelled_applicants(spark, small_data, tmp_path, fit, output, apply):
+    fit(spark, Config(small_data, str(tmp_path)))
+    saved, nowhere = str(tmp_path / fit.__name__ / output), {"applications": str(tmp_path / "nowhere")}
+    config = Config(small_data, tables=nowhere, preprocessing_dir=saved)
+    assert_same_rows(rows_of(apply(spark, config)), rows_of(apply(spark, small_data)))
+    with pytest.raises(ValueError, match="cnt_children, cnt_fam_members"):
+        jobs.ordinal_encode(spark, config)

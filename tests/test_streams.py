@@ -1,11 +1,14 @@
 """Streams give the same result however their input is cut into batches, stopped and resumed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from riskloom.config import Config
 from riskloom.sources import outputs
+from riskloom.sources.run_log import log_runs
 from riskloom.streaming import monitoring, scoring
 from riskloom.workspace import Workspace
 from tests.helpers import assert_same_rows, read_rows, rows_of, write_table
@@ -65,3 +68,28 @@ def test_an_empty_inbox_gives_an_empty_result_until_files_arrive(spark, tmp_path
     assert monitoring.stream_card_delinquency(spark, config).collect() == []
     write_table(tmp_path, "card_balances", [{"sk_id_curr": 7, "sk_dpd": 1.0, "months_balance": -2}], part=0)
     assert monitoring.stream_card_delinquency(spark, config).collect() == [(7, 1, None, 1, 1, 0)]
+
+
+def test_with_an_interval_a_stream_follows_the_run_log_until_it_is_stopped(spark, tmp_path):
+    tables = {"run_records": f"{tmp_path}/run_log/*"}
+    space = Workspace(spark, Config("", str(tmp_path), tables, trigger_interval="200 milliseconds"), "stream_lead_runs")
+    leads = space.keyed_table("lead_runs", ["experiment"])
+
+    def wait_for(tag):
+        deadline = time.monotonic() + 120
+        while not leads.latest(tag):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    log_runs(space.run_log(), "e", {1: ({}, {"test_auc": 0.7})})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitoring.stream_lead_runs, spark, space.config)
+        try:
+            wait_for("batch-0")
+            log_runs(space.run_log(), "e", {2: ({}, {"test_auc": 0.8})})
+            wait_for("batch-1")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().collect() == [("e", 2, 2, 2, 0.8)]

@@ -3,6 +3,8 @@
 Each is checked against its own saved trees, walked row by row, or against models that are fitted one at a time.
 """
 
+from dataclasses import replace
+
 import pytest
 
 from riskloom.config import ALL_FEATURES, BASE_FEATURES, Config, FeatureGroups, Learner
@@ -12,7 +14,7 @@ from riskloom.plans import selection, training
 from riskloom.sources.models import load_model
 from riskloom.workspace import Workspace
 from tests import brute_force
-from tests.helpers import assert_columns_match, read_rows, rows_of
+from tests.helpers import assert_columns_match, read_rows, rows_of, write_table
 
 FEW_TREES = Learner("leafwise_boosting", {"n_estimators": 5, "min_child_samples": 2})
 
@@ -63,6 +65,13 @@ def test_an_exported_model_lists_every_input_even_one_without_values(spark, conf
     assert_columns_match(training.train_model(spark, config).select("sk_id_curr", "probability"), expected)
 
 
+def test_an_export_takes_the_next_id_from_an_empty_and_from_a_grown_registry(spark, config, odd_data, tmp_path):
+    config = replace(config, tables={"saved_models": str(tmp_path / "saved_models.parquet")})
+    for part, (models, next_id) in enumerate([([], 1), (read_rows(odd_data, "saved_models"), 10)]):
+        write_table(tmp_path, "saved_models", models, part)
+        assert training.export_trained_model(spark, replace(config, run_name=str(part))).first()["model_id"] == next_id
+
+
 def test_a_fold_is_scored_by_a_model_fitted_on_the_others(spark, config):
     reported = training.cross_validate_model(spark, config).where("fold = 2 AND dataset = 'test'").first()
     rows = with_folds(Workspace(spark, config).labelled_features(BASE_FEATURES.names), 5, 101)
