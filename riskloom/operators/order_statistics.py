@@ -20,6 +20,8 @@ from riskloom.functions.values import constant
 FETCH_LIMIT = 5_000
 _STEPS = 1_000
 _ACCURACY = 2_000
+# One task merges all sketches of a group, so their number must not grow with the table.
+_MOST_SKETCHES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,8 @@ def summarize(values: DataFrame, *more: Column) -> dict[int, Row]:
 
     The groups are few and known to the caller, such as features or classes. Null values are passed over.
     """
-    return {row["group"]: row for row in values.groupBy("group").agg(*_summary(F.col("value")), *more).collect()}
+    summaries = values.coalesce(_MOST_SKETCHES).groupBy("group").agg(*_summary(F.col("value")), *more)
+    return {row["group"]: row for row in summaries.collect()}
 
 
 def values_at_ranks(
@@ -88,7 +91,8 @@ def _narrowed(values: DataFrame, brackets: Mapping[tuple[int, int], _Bracket]) -
     between = F.when((position > F.col("low")) & (position < F.col("high")), position)
     before = F.count_if(position <= F.col("low")).alias("before")
     targets, narrowed = list(brackets), {}
-    for row in _up_to_high(values, brackets).groupBy("target").agg(before, *_summary(between)).collect():
+    by_target = _up_to_high(values, brackets).coalesce(_MOST_SKETCHES).groupBy("target")
+    for row in by_target.agg(before, *_summary(between)).collect():
         target = targets[row["target"]]
         rank, bracket = target[1] - row["before"], brackets[target]
         if 1 <= rank <= row["present"]:

@@ -44,6 +44,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def on_cluster(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] != "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
@@ -53,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if on_cluster(spark):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="riskloom-")
         if not context.getCheckpointDir():

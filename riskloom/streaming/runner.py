@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import on_cluster
 from riskloom.sources.outputs import KeyedTable, Ledger
 from riskloom.workspace import Workspace
 
 # Derives further outputs from a micro-batch's stored rows. It gets the tag that makes its own writes happen once.
 FollowUp = Callable[[DataFrame, str], object]
 
+_ROCKSDB = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_stream(
     space: Workspace,
@@ -55,10 +62,28 @@ def _run(
     interval = space.config.trigger_interval
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", space.output_path("checkpoint"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}")).start()
+    with _state_on_disk(space.spark):
+        query = writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not output.latest():
         handle(space.spark.createDataFrame([], stream.schema), "nothing-arrived")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """On a cluster, give RocksDB to the streams that start in this block, unless the session has chosen otherwise.
+
+    They keep state for every request or holder that they have seen, which would outgrow the executors' memory.
+    """
+    wanted = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _ROCKSDB.items()}
+    open_settings = [key for key in wanted if on_cluster(spark) and spark.conf.get(key, None) is None]
+    for key in open_settings:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in open_settings:
+            spark.conf.unset(key)

@@ -9,7 +9,7 @@ import pytest
 from riskloom.config import Config
 from riskloom.sources import outputs
 from riskloom.sources.run_log import log_runs
-from riskloom.streaming import monitoring, scoring
+from riskloom.streaming import monitoring, runner, scoring
 from riskloom.workspace import Workspace
 from tests.helpers import assert_same_rows, read_rows, rows_of, write_table
 
@@ -31,6 +31,7 @@ def test_batches_and_a_crash_between_writing_and_committing_change_nothing(
     rows, at_once = read_rows(odd_data, table), Config(odd_data, str(tmp_path / "at_once"))
     inbox = {table: str(Path(tmp_path, f"{table}.parquet"))}
     config = Config(odd_data, str(tmp_path / "out"), inbox, files_per_batch=1)
+    monkeypatch.setattr(runner, "on_cluster", lambda spark: True)
     write = outputs._Output._write
 
     def write_and_crash(output, frame, version, *arguments):
@@ -52,6 +53,13 @@ def test_batches_and_a_crash_between_writing_and_committing_change_nothing(
         assert_same_rows(rows_of(resumed), rows_of(whole))
 
 
+def test_on_a_cluster_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "on_cluster", lambda spark: True)
+    monitoring.stream_card_delinquency(spark, Config(odd_data, str(tmp_path)))
+    assert "RocksDB" in (tmp_path / "stream_card_delinquency" / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_correction_takes_the_lead_away_and_a_late_old_value_does_not_give_it_back(spark, tmp_path):
     config = Config(str(tmp_path), str(tmp_path / "out"))
     record = {"experiment": "e", "kind": "metric", "entry_name": "test_auc"}
