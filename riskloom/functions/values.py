@@ -52,6 +52,16 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def position_in(values: Column | str, value: Column) -> Column:
+    """Where an array first has ``value``, from 0; -1 if it has not."""
+    return F.array_position(values, value).cast("int") - 1
+
+
+def category_codes(texts: Sequence[Column], categories: Sequence[Sequence[str]]) -> Column:
+    """The position of each text among its own categories."""
+    return F.zip_with(constant(categories, "array<array<string>>"), F.array(*texts), position_in)
+
+
 def one_hot(texts: Sequence[Column], categories: Sequence[Sequence[str]]) -> Column:
     """An element for each of each text's categories: 1 for the one that it equals, if any, and 0 for the others."""
     longest = max(map(len, categories))
@@ -59,7 +69,7 @@ def one_hot(texts: Sequence[Column], categories: Sequence[Sequence[str]]) -> Col
 
     # A slice and not an inner lambda: Spark cannot hand the result of nested lambdas to a Python function.
     def elements(text: Column, known: Column) -> Column:
-        return F.slice(padded_one, longest + 1 - F.array_position(known, text).cast("int"), F.size(known))
+        return F.slice(padded_one, longest - position_in(known, text), F.size(known))
 
     return F.flatten(F.zip_with(F.array(*texts), constant(categories, "array<array<string>>"), elements))
 

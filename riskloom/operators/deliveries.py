@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import csv_fields, csv_width, parse_field
-from riskloom.functions.values import constant, evaluated_once
+from riskloom.functions.values import constant, evaluated_once, position_in
 from riskloom.sources.schemas import APPLICATION, KEY, STATEMENT, TARGET
 
 _LINES_PER_BLOCK = 1_000
@@ -129,7 +129,7 @@ def _split_lines(headed: DataFrame) -> DataFrame:
 def _places(names: list[str]) -> Column:
     """Where the header has each of ``names``, from 0; -1 for an absent one."""
     wanted = constant([name.upper() for name in names], "array<string>")
-    return F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    return F.transform(wanted, lambda name: position_in("header", name))
 
 
 def _values(data_type: str) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import constant
+from riskloom.functions.values import constant, position_in
 
 # A key is hot if it has more rows than this, and also more than one in MAX_PIECES of all rows.
 ROWS_PER_PIECE = 50_000
@@ -28,8 +28,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     hot = _hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
-    place = F.array_position(constant(list(hot), "array<bigint>"), F.xxhash64(*keys)).cast("int")
-    pieces = F.get(constant([1, *hot.values()], "array<int>"), place)
+    place = position_in(constant(list(hot), "array<bigint>"), F.xxhash64(*keys))
+    pieces = F.coalesce(F.get(constant(list(hot.values()), "array<int>"), place), F.lit(1))
     salted = rows.withColumn("piece", F.spark_partition_id() % pieces)
     copied = table.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, "piece"], how).drop("piece")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import accumulate
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.config import FeatureGroups
-from riskloom.functions.values import category, constant, null_if_nan, one_hot
+from riskloom.functions.values import category, category_codes, constant, null_if_nan, one_hot, position_in
 from riskloom.operators.order_statistics import summarize, values_at_ranks
 from riskloom.operators.ordered import Ordering
 from riskloom.session import materialize
@@ -90,33 +90,26 @@ class Preprocessing:
         return (F.coalesce(_number(name), F.lit(scaling.median)) - scaling.mean) / scaling.scale
 
     def ordinal_code(self, name: str) -> Column:
-        return _code(_ordinal(name), constant(self.ordinal[name], "array<double>"))
+        """The value's position among those seen in training, from 0; -1 if it is none of them."""
+        return position_in(constant(self.ordinal[name], "array<double>"), _ordinal(name))
 
-    def one_hot_categories(self) -> Column:
-        return _concat(_one_hot_parts(self.categorical, MISSING_CATEGORY))
+    def vector(self) -> Column:
+        """All groups as one ``array<double>`` without missing values: numeric, categorical, ordinal, flags."""
+        return self._assemble(one_hot)
 
     def codes(self) -> Column:
         """:meth:`vector` in short, for shuffles and transfers: of a one-hot feature just the position of its 1."""
+        return self._assemble(category_codes)
 
-        def text_codes(levels: Mapping[str, list[str]], if_null: str) -> list[Column]:
-            return [_code(category(name, if_null), constant(texts, "array<string>")) for name, texts in levels.items()]
-
-        return F.array(
-            *map(self.standardized, self.numeric),
-            *text_codes(self.categorical, MISSING_CATEGORY),
-            *map(self.ordinal_code, self.ordinal),
-            *text_codes(self.flag, MISSING_FLAG),
-        ).cast("array<double>")
+    def _assemble(self, encode: Callable[[list[Column], list[list[str]]], Column]) -> Column:
+        def texts(levels: Mapping[str, list[str]], if_null: str) -> Column:
+            return encode([category(name, if_null) for name in levels], list(levels.values())) if levels else F.array()
 
-    def vector(self) -> Column:
-        """All groups as one ``array<double>`` without missing values: numeric, categorical, ordinal, flags."""
-        return _concat(
-            [
-                *([F.array(*map(self.standardized, self.numeric))] if self.numeric else []),
-                *_one_hot_parts(self.categorical, MISSING_CATEGORY),
-                *(F.array(self.ordinal_code(name).cast("double")) for name in self.ordinal),
-                *_one_hot_parts(self.flag, MISSING_FLAG),
-            ]
+        return F.concat(
+            F.array(*map(self.standardized, self.numeric)).cast("array<double>"),
+            texts(self.categorical, MISSING_CATEGORY),
+            F.array(*map(self.ordinal_code, self.ordinal)),
+            texts(self.flag, MISSING_FLAG),
         )
 
 
@@ -224,16 +217,3 @@ def _number(name: str) -> Column:
 def _ordinal(name: str) -> Column:
     """The filled value. Adding zero turns -0.0 into 0.0, so that the two are one level."""
     return F.coalesce(_number(name), F.lit(MISSING_ORDINAL)) + 0.0
-
-
-def _code(value: Column, levels: Column) -> Column:
-    """The position of ``value`` among ``levels``, from 0; -1 if training never saw it."""
-    return (F.array_position(levels, value) - 1).cast("int")
-
-
-def _one_hot_parts(levels: Mapping[str, list[str]], if_null: str) -> list[Column]:
-    return [one_hot([category(name, if_null) for name in levels], list(levels.values()))] if levels else []
-
-
-def _concat(parts: list[Column]) -> Column:
-    return F.concat(*parts) if len(parts) > 1 else next(iter(parts), constant([], "array<double>"))

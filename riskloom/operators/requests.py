@@ -11,7 +11,7 @@ from riskloom.config import FeatureGroups
 from riskloom.functions import json_objects
 from riskloom.functions.json_objects import json_object
 from riskloom.functions.metrics import decision, verdict
-from riskloom.functions.values import constant, evaluated_once, ratio_or
+from riskloom.functions.values import constant, evaluated_once, position_in, ratio_or
 from riskloom.operators.classifier import Classifier
 from riskloom.operators.features import cleaned
 from riskloom.session import materialize, small_table
@@ -48,7 +48,7 @@ def validate(requests: DataFrame, features: FeatureGroups) -> DataFrame:
     A body names the features in upper case at its top level; of a repeated key the last value counts.
     """
     expected = constant([json_objects.MARK + name.upper() for name in features.names], "array<string>")
-    sent = F.transform(expected, lambda key: F.get("tokens", F.array_position("keys", key).cast("int") - 1))
+    sent = F.transform(expected, lambda key: F.get("tokens", position_in("keys", key)))
     read = _with_members(requests).withColumns({"sent": sent, "absent": F.array_except(expected, "keys")})
     read = read.withColumn("numbers", F.transform("sent", json_objects.token_number))
     read = read.withColumns({name: _value(no, features.holds_numbers(name)) for no, name in enumerate(features.names)})

@@ -59,7 +59,7 @@ def one_hot_encode(spark: SparkSession, config: Config | str) -> DataFrame:
     """One-hot encode the waiting applicants' categories, and count those that the labelled ones never had."""
     space = Workspace(spark, config)
     fitted, waiting = _for_waiting(space, FeatureGroups(categorical=space.config.all_features.categorical))
-    encoded = waiting.select(KEY, fitted.one_hot_categories().cast("array<int>").alias("one_hot"))
+    encoded = waiting.select(KEY, fitted.vector().cast("array<int>").alias("one_hot"))
     return encoded.withColumn("unseen", len(fitted.categorical) - F.size(F.array_remove("one_hot", 0)))
 
 
