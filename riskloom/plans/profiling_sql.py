@@ -26,5 +26,6 @@ FEATURE_SEPARATION = f"""
 WITH {FEATURE_TABLES},
 scores AS (
     SELECT feature, target AS label, value AS score
-    FROM {long_form("labelled", ALL_FEATURES.numeric, "round({}::DOUBLE, 9)")} JOIN labelled USING (row_no))
+    FROM {long_form("labelled", ALL_FEATURES.numeric, "round({}::DOUBLE, 9)")} JOIN labelled USING (row_no)
+    UNION ALL SELECT unnest({list(ALL_FEATURES.numeric)}), NULL, NULL)
 SELECT * FROM {areas("scores", "feature")}"""
