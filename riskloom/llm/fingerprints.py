@@ -46,7 +46,7 @@ class Lexicon:
         texts = docs.select(
             *[F.col(key).alias(name) for key, name in zip(keys, names)],
             F.xxhash64(text_or_empty()).alias("text_key"),
-            F.struct(*keys, *keep).alias("row"),
+            F.struct(*keep).alias("row"),
             _distinct_terms().alias("spellings"),
         )
         terms = texts.select(*names, "text_key", "row", F.posexplode_outer("spellings").alias("place", "spelling"))
@@ -63,7 +63,8 @@ class Lexicon:
         listed = F.array_join(F.sort_array(F.collect_list("signature")), "-")
         whole = F.concat(F.lit(_NO_TERMS), _hex(F.col("text_key"), 16))
         fingerprint = F.when(listed == "", whole).otherwise(listed).alias("fingerprint")
-        return signed.groupBy(*names, "text_key").agg(row, fingerprint).select("row.*", "fingerprint")
+        restored = [F.col(name).alias(key) for key, name in zip(keys, names)]
+        return signed.groupBy(*names, "text_key").agg(row, fingerprint).select(*restored, "row.*", "fingerprint")
 
     def _subset(self, term: Column) -> Column:
         draw = F.shiftrightunsigned(F.xxhash64(term, F.lit(self.seed)), 11) / float(1 << 53)

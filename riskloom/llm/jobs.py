@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import DOCUMENT_KEY, in_fold, keyed_texts, read
 from riskloom.llm.exact_dedup import exact_duplicates, without_white_space
+from riskloom.llm.extraction import composed_examples, fit_block_labeller
 from riskloom.llm.language import fit_language_model
 from riskloom.llm.mixing import Source, plan_mix
 from riskloom.llm.packing import pack
@@ -23,6 +24,13 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIN_QUALITY = 0.5
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, by a labeller trained on layouts that are filled with the pages' own words."""
+    pages = read(spark, data_dir, "pages")
+    text = fit_block_labeller(composed_examples(pages)).main_text(spark)
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, from a model that has not seen the quarter of them marked ``held_out``."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", in_fold(2, 4).alias("held_out"))
