@@ -14,7 +14,7 @@ from riskloom.sources.schemas import INDICATOR_COLUMNS, KEY, MODEL_INPUTS, TARGE
 ENGINEERED_NUMERIC = ("years_employed", "utilization", "max_utilization", "mob", "amt_prin_bal_pay_avg", "max_install")
 CARD_INDICATORS = ("max_dpd_ind", "min_pay_ind", "min_pay_2p5_ind")
 
-SHARDED, SPARK_ML = "sharded", "spark_ml"
+EXACT, SPARK_ML = "exact", "spark_ml"
 
 
 @dataclass(frozen=True)
@@ -73,11 +73,11 @@ class Learner:
 
     algorithm: str
     settings: Mapping[str, Any] = field(default_factory=dict)
-    trainer: str = SHARDED
+    trainer: str = EXACT
 
     def __post_init__(self):
-        if self.trainer not in (SHARDED, SPARK_ML):
-            raise ValueError(f"Unknown trainer {self.trainer!r}; choose {SHARDED} or {SPARK_ML}")
+        if self.trainer not in (EXACT, SPARK_ML):
+            raise ValueError(f"Unknown trainer {self.trainer!r}; choose {EXACT} or {SPARK_ML}")
 
     def with_settings(self, **changes: Any) -> Learner:
         return replace(self, settings={**self.settings, **changes})
@@ -100,14 +100,31 @@ BOOSTED_TREES = Learner(
 RANDOM_FOREST = Learner("random_forest", {"n_estimators": 50, "max_depth": 10, "min_samples_leaf": 10}, SPARK_ML)
 
 
+@dataclass(frozen=True)
+class PlannedRun:
+    """One of several training runs. Its features and model are its own, or those of the section that it names."""
+
+    features: FeatureGroups | str = "features"
+    model: Learner | str = "model"
+
+    def __post_init__(self):
+        for name, section in {"features": FeatureGroups, "model": Learner}.items():
+            if isinstance(entry := getattr(self, name), Mapping):
+                object.__setattr__(self, name, section(**entry))
+
+    def sections(self, config: Config) -> dict[str, Any]:
+        return {name: getattr(config, entry) if isinstance(entry, str) else entry for name, entry in vars(self).items()}
+
+
 @dataclass(frozen=True)
 class Training:
-    """How labelled rows are split, and whether training cross-validates first."""
+    """How labelled rows are split, whether to cross-validate first, and the most rows for the exact trainer."""
 
     test_size: float = 0.2
     random_state: int = 101
     use_cv: bool = False
     cv_folds: int = 5
+    max_fit_rows: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -119,7 +136,7 @@ class Tuning:
     cv_folds: int = 5
     scoring: str = "roc_auc"
     random_state: int = 42
-    trainer: str = SHARDED
+    trainer: str = EXACT
 
 
 @dataclass(frozen=True)
@@ -146,6 +163,7 @@ class Config:
     all_features: FeatureGroups = ALL_FEATURES
     model: Learner = BOOSTED_TREES
     forest: Learner = RANDOM_FOREST
+    runs: tuple[PlannedRun, ...] = (PlannedRun(), PlannedRun("all_features"))
     train: Training = Training()
     tuning: Tuning = Tuning()
     sample: Sampling = Sampling()
@@ -160,6 +178,8 @@ class Config:
         with open(path, encoding="utf-8") as file:
             written = yaml.safe_load(file) or {}
         entries = {name: entry for name, entry in (written | overrides).items() if entry is not None}
+        if "runs" in entries:
+            entries["runs"] = tuple(PlannedRun(**run) for run in entries["runs"])
         sections = {
             "features": FeatureGroups,
             "all_features": FeatureGroups,

@@ -6,7 +6,7 @@ batches, where the trees are applied. They are broadcast after a check of their
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,17 +20,16 @@ from riskloom.functions.metrics import decision
 from riskloom.operators.preprocessing import Preprocessing
 from riskloom.session import ship_task_code
 from riskloom.sources.tables import require_columns
-from riskloom.trees.ensemble import Ensemble
+from riskloom.trees.ensemble import NODE, Ensemble
+from riskloom.trees.matrices import as_lists, as_matrix
 from riskloom.trees.shapley import Explainer
-from riskloom.trees.shards import as_lists, as_matrix
 
 # Every Python worker holds the trees that it applies. The model in service takes 0.3 MB.
 MAX_TREE_BYTES = 1 << 30
 
 
-def require_broadcastable(ensembles: Iterable[Ensemble]) -> None:
-    size = sum(trees.nodes.nbytes for trees in ensembles)
-    if size > MAX_TREE_BYTES:
+def require_broadcastable(nodes: int) -> None:
+    if (size := nodes * NODE.itemsize) > MAX_TREE_BYTES:
         raise ValueError(f"{size} bytes of trees are too many to send to every task; limit their depth or number")
 
 
@@ -111,7 +110,7 @@ class Classifier:
     @cached_property
     def _explainer(self) -> Broadcast:
         """The trees on the executors, sent once however many columns or micro-batches use them."""
-        require_broadcastable([self.trees])
+        require_broadcastable(len(self.trees.nodes))
         spark = SparkSession.active()
         ship_task_code(spark)
         return spark.sparkContext.broadcast(Explainer(self.trees))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import random
-from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 from typing import Any
@@ -128,11 +127,6 @@ def rules_of(learner: Learner) -> TreeRules:
     return replace(defaults, **changes)
 
 
-def class_weights(counts: Sequence[int], balanced: bool) -> tuple[float, ...]:
-    """The weight of a row of each class: 1, or such that both classes weigh half of the rows."""
-    return tuple(sum(counts) / (2 * size) if balanced and size else 1.0 for size in counts)
-
-
 def draw_trials(algorithm: str, count: int, seed: int) -> list[Learner]:
     """Distinct combinations from the learner's search space; the same seed draws the same."""
     space = SEARCH_SPACES[_known(algorithm)]

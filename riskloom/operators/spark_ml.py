@@ -2,7 +2,7 @@
 
 Spark ML grows all trees of a forest in the same few passes, so it is the default for a single forest. Its boosting
 takes a job per level and tree, and has no leaf limit and no penalties. A fitted pipeline is turned into the same
-:class:`Classifier` that the sharded trainer gives, to be saved, served and explained in the same way.
+:class:`Classifier` that the exact trainer gives, to be saved, served and explained in the same way.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import FeatureGroups, Learner
-from riskloom.operators.classifier import Classifier
-from riskloom.operators.learners import class_weights, rules_of
+from riskloom.operators.classifier import Classifier, require_broadcastable
+from riskloom.operators.learners import rules_of
 from riskloom.operators.preprocessing import Preprocessing, fit_preprocessing
 from riskloom.session import new_scratch_path, shared_folder
 from riskloom.sources.schemas import KEY, TARGET
@@ -34,8 +34,10 @@ WEIGHT = "class_weight"
 MAX_DEPTH = 30
 IGNORED_SETTINGS = ("num_leaves", "reg_alpha", "reg_lambda", "gamma", "min_child_weight", "min_samples_split")
 
+# Spark ML draws its random numbers by partition, so their number follows from the rows alone, never from the cluster.
 _ROWS_PER_TASK = 250_000
 _LEAST_ROWS_PER_TASK = 2_000
+_TASKS_FOR_FEW_ROWS = 8
 
 
 class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
@@ -73,6 +75,8 @@ def create_pipeline(features: FeatureGroups, learner: Learner) -> Pipeline:
     rules = rules_of(learner)
     if ignored := [name for name in learner.settings if name in IGNORED_SETTINGS]:
         logger.warning("Spark ML has no settings %s; they are ignored", ", ".join(ignored))
+    if not rules.max_depth or rules.max_depth > MAX_DEPTH:
+        logger.warning("Spark ML grows trees to a depth of %d at most", MAX_DEPTH)
     if rules.boosted:
         trees = GBTClassifier(maxIter=rules.trees, stepSize=rules.learning_rate, subsamplingRate=rules.row_share)
     else:
@@ -89,10 +93,8 @@ def fit_with_spark_ml(rows: DataFrame, features: FeatureGroups, learner: Learner
     counts = rows.agg(*[F.count_if(F.col(TARGET) == label) for label in (0, 1)]).first()
     if not sum(counts):
         raise ValueError("There are no rows to train on")
-    weights = class_weights(counts, rules_of(learner).balanced)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, sum(counts) // _ROWS_PER_TASK, min(cores, sum(counts) // _LEAST_ROWS_PER_TASK))
-    weighted = rows.withColumn(WEIGHT, F.lit(list(weights))[F.col(TARGET)])
+    tasks = max(1, sum(counts) // _ROWS_PER_TASK, min(_TASKS_FOR_FEW_ROWS, sum(counts) // _LEAST_ROWS_PER_TASK))
+    weighted = rows.withColumn(WEIGHT, F.lit(rules_of(learner).class_weights(counts))[F.col(TARGET)])
     dealt = weighted.repartition(tasks, KEY).sortWithinPartitions(KEY)
     encoder, trees = create_pipeline(features, learner).getStages()
     return as_classifier(rows.sparkSession, Pipeline(stages=[encoder.fit(rows), trees]).fit(dealt))
@@ -101,6 +103,7 @@ def fit_with_spark_ml(rows: DataFrame, features: FeatureGroups, learner: Learner
 def as_classifier(spark: SparkSession, fitted: PipelineModel) -> Classifier:
     """Read the trees of a fitted pipeline from the table of nodes in which Spark ML saves them."""
     encoder, model = fitted.stages
+    require_broadcastable(model.totalNumNodes)
     boosted, path = isinstance(model, GBTClassificationModel), new_scratch_path(spark)
     model.save(path)
     default_share = "coalesce(get(impurityStats, 1) / (impurityStats[0] + get(impurityStats, 1)), 0)"

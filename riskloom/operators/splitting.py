@@ -30,11 +30,7 @@ def with_split(rows: DataFrame, test_size: float, seed: int) -> DataFrame:
 
     def sizes(classes: dict[int, int]) -> dict[int, list[int]]:
         total = sum(classes.values())
-        train = total - math.ceil(Fraction(str(test_size)) * total)
-        shares = {label: divmod(count * train, total) for label, count in classes.items()}
-        left_over = train - sum(whole for whole, _ in shares.values())
-        favoured = sorted(shares, key=lambda label: -shares[label][1])[:left_over]
-        return {label: [whole + (label in favoured)] for label, (whole, _) in shares.items()}
+        return _shared_out(total - math.ceil(Fraction(str(test_size)) * total), classes)
 
     return rows.withColumn("dataset", F.when(_deal(rows, "split", seed, sizes) == 0, TRAIN).otherwise(TEST))
 
@@ -54,6 +50,17 @@ def with_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
     return rows.withColumn("fold", _deal(rows, "folds", seed, sizes))
 
 
+def stratified_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """``size`` rows drawn without replacement, from each class its share, or all if there are no more than that."""
+    if size < 1:
+        raise ValueError(f"A sample needs at least 1 row, not {size}")
+
+    def sizes(classes: dict[int, int]) -> dict[int, list[int]]:
+        return _shared_out(size, classes) if sum(classes.values()) > size else {}
+
+    return rows.where(_deal(rows, "stratified", seed, sizes) == 0)
+
+
 def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """``size`` rows drawn without replacement, or all if there are fewer, in as few partitions as they fill."""
     order = random_order("sample", seed)
@@ -69,6 +76,14 @@ def random_order(purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(KEY))
 
 
+def _shared_out(wanted: int, classes: dict[int, int]) -> dict[int, list[int]]:
+    """Each class's part of ``wanted`` rows, by largest remainder."""
+    shares = {label: divmod(count * wanted, sum(classes.values())) for label, count in classes.items()}
+    left_over = wanted - sum(whole for whole, _ in shares.values())
+    favoured = sorted(shares, key=lambda label: -shares[label][1])[:left_over]
+    return {label: [whole + (label in favoured)] for label, (whole, _) in shares.items()}
+
+
 def _deal(rows: DataFrame, purpose: str, seed: int, sizes: Callable[[dict[int, int]], dict[int, list[int]]]) -> Column:
     """The number of each row's part. ``sizes`` maps class counts to the sizes of all parts but the last."""
     order = random_order(purpose, seed)

@@ -1,66 +1,39 @@
-"""Distributed training of boosted trees and forests, many models at a time.
+"""Fitting boosted trees and forests exactly, on a bounded number of rows.
 
-Growing boosted trees level by level takes one Spark job per level and tree: 2,700 for the model in service, and
-some 250,000 for one parameter search. This trainer adds fifty trees to every model with two jobs:
-
-1. The rows are dealt at random into shards of bounded size. A few shards, others in every pass, propose candidate
-   splits for the next trees, under looser limits than the model's.
-2. All shards route all their rows through the candidates, and Spark adds up gradients, hessians and counts by
-   leaf. These totals decide which splits are made, within the model's limits, and give leaf values and covers.
-
-So only the search for candidates is local: every training row counts in every split and leaf of every tree, and
-nothing but trees and leaf totals travels. The models of all folds, trials or feature sets share the same passes. A
-model depends on its rows and settings alone, not on the partitioning or the number of executors, and a lost task
-is simply run again.
+``max_fit_rows`` is the one bound. Up to it, all training rows shape every bin edge, split and leaf; beyond it, a seeded
+stratified sample of that size does. Those rows are binned and broadcast once, and every boosted model, or part of a
+forest, is a task of its own, so folds and trials run side by side and a lost task is simply run again. Preprocessing,
+covers, scores and metrics always come from all rows. To fit on all rows of a larger table, choose the Spark ML trainer.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+import time
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
-from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.config import SPARK_ML, FeatureGroups, Learner
+from riskloom.config import SPARK_ML, FeatureGroups, Learner, Training
 from riskloom.operators.classifier import Classifier, require_broadcastable
-from riskloom.operators.learners import class_weights, rules_of
+from riskloom.operators.learners import rules_of
 from riskloom.operators.preprocessing import Preprocessing, fit_preprocessing
 from riskloom.operators.spark_ml import fit_with_spark_ml
-from riskloom.operators.splitting import random_order
-from riskloom.session import checkpoint, ship_task_code
+from riskloom.operators.splitting import random_order, stratified_sample
+from riskloom.session import concurrently, ship_task_code
 from riskloom.sources.schemas import TARGET
-from riskloom.trees import shards
-from riskloom.trees.ensemble import LEAF, NODE, Ensemble
-from riskloom.trees.growth import settle_trees
+from riskloom.trees.ensemble import NODE, Ensemble
+from riskloom.trees.growth import base_margin, grow_trees
+from riskloom.trees.matrices import BinnedRows, as_matrix
 from riskloom.trees.rules import TreeRules
 
-# A task works on one shard at a time, so these bound its memory. A wide matrix gets shards of fewer rows.
-MAX_SHARD_ROWS = 1 << 16
-MAX_SHARD_VALUES = 1 << 23
-MAX_COLUMNS = 1 << 12
-SHARDS_PER_TASK = 8
-# A small table is still dealt into up to MAX_PROPOSERS shards, as long as each gets this many rows.
-MIN_SHARD_ROWS = 500
-
-BOOSTED_TREES_PER_PASS = 50
-FOREST_TREES_PER_PASS = 250
-PASSES_PER_CHECKPOINT = 4
-
-# Boosted trees that are proposed side by side do not see each other. Their learning rates add up to at most this.
-MAX_PARALLEL_STEP = 0.4
-MAX_PROPOSERS = 8
-
-# Models are trained together only while their settings allow them no more than this many nodes between them.
-MAX_NODES_PER_WAVE = 1 << 24
+FOREST_TREES_PER_TASK = 100
 
 
 class Design(NamedTuple):
@@ -70,222 +43,99 @@ class Design(NamedTuple):
     held_out: Column
 
 
-class Fit(NamedTuple):
-    """A model to train: the number of its design and the learner's rules."""
+class Fitted(NamedTuple):
+    """A model, still without covers, and the task time that went into it."""
 
-    design: int
-    rules: TreeRules
-
-
-@dataclass(frozen=True)
-class Fitted:
-    """A trained model, with thresholds as bin numbers, and the task time that went into it."""
-
-    model: shards.Progress
+    model: Classifier
     seconds: float
 
 
-def fit_classifier(rows: DataFrame, features: FeatureGroups, learner: Learner) -> Classifier:
-    """Learn preprocessing and trees from all of ``rows``, which are read several times and should be stored."""
+def fit_classifier(
+    rows: DataFrame, features: FeatureGroups, learner: Learner, train: Training = Training()
+) -> Classifier:
+    """Learn preprocessing and trees from ``rows``, which are read several times and should be stored."""
     if learner.trainer == SPARK_ML:
         return fit_with_spark_ml(rows, features, learner)
     rules = rules_of(learner)
-    with TrainingSet(rows, [Design(fit_preprocessing(rows, features), F.lit(False))]) as training_set:
-        return training_set.classifier(*training_set.train([Fit(0, rules)]))
+    with TrainingSet(rows, [Design(fit_preprocessing(rows, features), F.lit(False))], train) as training_set:
+        (fitted,) = training_set.fit(rules)
+    return with_covers(fitted.model, rows)
 
 
 class TrainingSet:
-    """Labelled rows, encoded and binned under each design and kept on the executors while the block lasts."""
+    """The rows to fit on under each design, binned and kept on the executors while the block lasts."""
 
-    def __init__(self, rows: DataFrame, designs: Sequence[Design]):
-        ship_task_code(rows.sparkSession)
-        self._context, self._designs = rows.sparkSession.sparkContext, designs
-        self._class_counts = _class_counts(rows, designs)
-        self._rows = max(map(sum, self._class_counts))
-        self._shard_count = _shard_count(self._rows, max(len(design.preprocessing.positions) for design in designs))
-        self._one_hot_sizes = [design.preprocessing.one_hot_sizes for design in designs]
-        encoded = self._encode(rows)
-        self._edges = _bin_edges(encoded, self._one_hot_sizes)
-        self._shards = self._pack(encoded).persist()
+    def __init__(self, rows: DataFrame, designs: Sequence[Design], train: Training):
+        self._spark, self._designs = rows.sparkSession, designs
+        ship_task_code(self._spark)
+        self._binned = concurrently(self._spark, *[partial(_binned, rows, design, train) for design in designs])
+        self._shared = [self._spark.sparkContext.broadcast(binned) for binned in self._binned]
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *error) -> None:
-        self._shards.unpersist()
-
-    def waves(self, fits: Sequence[Fit]) -> Iterator[list[Fit]]:
-        """Cut ``fits``, in order, into groups that are small enough to train together."""
-        wave, nodes = [], 0
-        for fit in fits:
-            if wave and nodes + self._most_nodes(fit.rules) > MAX_NODES_PER_WAVE:
-                yield wave
-                wave, nodes = [], 0
-            wave.append(fit)
-            nodes += self._most_nodes(fit.rules)
-        yield wave
-
-    def train(self, fits: Sequence[Fit]) -> list[Fitted]:
-        """Train all ``fits`` in shared passes."""
-        models = [self._untrained(fit) for fit in fits]
-        grown = [[] for _ in fits]  # Each model's trees, pass by pass.
-        seconds = Counter()
-        table, stored_passes = self._shards, 0  # The margins in the table include the trees of this many passes.
-
-        def progress(numbers: Sequence[int]) -> Broadcast:
-            recent = {no: grown[no][stored_passes:] if fits[no].rules.boosted else [] for no in numbers}
-            return self._broadcast({no: replace(models[no], trees=_joined(recent[no])) for no in numbers})
-
-        try:
-            for pass_no in count():
-                active = [no for no, fit in enumerate(fits) if _trees_of_pass(fit.rules, pass_no)]
-                if not active:
-                    break
-                if pass_no - stored_passes == PASSES_PER_CHECKPOINT:
-                    table, stored_passes = self._with_margins(table, progress(active)), pass_no
-                current = progress(active)
-                proposed = self._propose(table, current, pass_no, seconds)
-                for no, trees in self._settle(table, current, proposed, seconds).items():
-                    grown[no].append(trees)
-                current.unpersist()
-        finally:
-            self._release(table)
-        return [Fitted(replace(model, trees=_joined(grown[no])), seconds[no]) for no, model in enumerate(models)]
-
-    def scores(self, fitted: Sequence[Fitted]) -> DataFrame:
-        """(fit, held_out, label, score, seconds) for every model, by its place in ``fitted``, and every row."""
-        models = self._broadcast({no: result.model for no, result in enumerate(fitted)})
-        return self._shards.mapInArrow(partial(shards.score, models), shards.SCORES_SCHEMA)
-
-    def classifier(self, fitted: Fitted) -> Classifier:
-        """The model on its own, with real thresholds in place of bin numbers."""
-        model = fitted.model
-        edges, nodes = self._edges[model.design], model.trees.nodes.copy()
-        inner, first_edges = nodes["input_no"] != LEAF, np.cumsum([0, *map(len, edges)])
-        edge_numbers = first_edges[nodes["input_no"][inner]] + nodes["threshold"][inner].astype(int)
-        nodes["threshold"][inner] = np.concatenate(edges)[edge_numbers]
-        preprocessing = self._designs[model.design].preprocessing
-        return Classifier(preprocessing, Ensemble(nodes, model.trees.starts), model.base_margin, model.rules.boosted)
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        views = [
-            F.struct(F.lit(no).alias("design"), held_out.alias("held_out"), preprocessing.codes().alias("codes"))
-            for no, (preprocessing, held_out) in enumerate(self._designs)
-        ]
-        order = random_order("shards", 0)
-        shard = F.pmod(order, F.lit(self._shard_count)).cast("int")
-        dealt = rows.withColumns({"order": order, "shard": shard})
-        return dealt.select("order", "shard", F.col(TARGET).alias("label"), F.inline(F.array(views)))
-
-    def _pack(self, encoded: DataFrame) -> DataFrame:
-        """The one shuffle of the rows. Shards are equally large, so they are dealt out in turn instead of hashed."""
-        units, sizes, edges = self._shard_count * len(self._designs), self._one_hot_sizes, self._edges
-        tasks = max(min(units, self._context.defaultParallelism), math.ceil(units / SHARDS_PER_TASK))
-        numbered = encoded.withColumn("unit", F.col("shard") * len(self._designs) + F.col("design"))
-        by_unit = numbered.repartitionById(tasks, "unit").groupBy("unit")
-        return by_unit.applyInArrow(lambda rows: shards.pack(sizes, edges, rows), shards.SHARDS_SCHEMA)
-
-    def _untrained(self, fit: Fit) -> shards.Progress:
-        """Class weights, and for boosting the log-odds of the weighted default rate as the starting margin."""
-        counts = self._class_counts[fit.design]
-        weights = class_weights(counts, fit.rules.balanced)
-        others, defaults = (max(size * weight, 1e-6) for size, weight in zip(counts, weights))
-        base_margin = math.log(defaults / others) if fit.rules.boosted else 0.0
-        return shards.Progress(fit.design, fit.rules, weights, base_margin, _joined([]))
-
-    def _broadcast(self, models: dict[int, shards.Progress]) -> Broadcast:
-        require_broadcastable(model.trees for model in models.values())
-        return self._context.broadcast(models)
-
-    def _with_margins(self, table: DataFrame, models: Broadcast) -> DataFrame:
-        """Checkpoint the margins so far, so that no later pass or repeated task applies those trees again."""
-        updated = checkpoint(table.mapInArrow(partial(shards.store_margins, models), shards.SHARDS_SCHEMA))
-        self._release(table)
-        return updated.persist()
-
-    def _propose(self, table: DataFrame, models: Broadcast, pass_no: int, seconds: Counter) -> dict[int, Ensemble]:
-        """The first job of a pass: candidate trees for every model."""
-        assignments = {
-            (no, shard): numbers
-            for no, model in models.value.items()
-            for shard, numbers in self._proposers(model.rules, pass_no).items()
-        }
-        proposers = table.where(F.col("shard").isin({shard for _, shard in assignments}))
-        grow = partial(shards.propose, models, assignments, self._shard_count)
-        proposed = {}
-        for no, trees in _by_fit(proposers.mapInArrow(grow, shards.PROPOSALS_SCHEMA), "tree_no"):
-            proposed[no] = Ensemble.of([np.frombuffer(nodes, NODE) for nodes in trees["nodes"]])
-            seconds[no] += trees["seconds"].sum()
-        return proposed
-
-    def _settle(
-        self, table: DataFrame, models: Broadcast, proposed: dict[int, Ensemble], seconds: Counter
-    ) -> dict[int, Ensemble]:
-        """The second job of a pass: the trees that the totals over all rows make of the candidates."""
-        require_broadcastable(proposed.values())
-        candidates = self._context.broadcast(proposed)
-        by_task = table.mapInArrow(partial(shards.total_leaves, models, candidates), shards.TOTALS_SCHEMA)
-        sums = [F.sum(name).alias(name) for name in ("gradient", "hessian", "cover", "seconds")]
-        settled = {}
-        for no, leaves in _by_fit(by_task.groupBy("fit", "leaf").agg(*sums), "leaf"):
-            totals = leaves[["gradient", "hessian", "cover"]].to_numpy() * (shards.TOTALS_UNIT, shards.TOTALS_UNIT, 1)
-            settled[no] = settle_trees(proposed[no], totals.T, models.value[no].rules)
-            seconds[no] += leaves["seconds"].sum()
-        candidates.unpersist()
-        return settled
-
-    def _proposers(self, rules: TreeRules, pass_no: int) -> dict[int, range]:
-        """The numbers of the trees that each shard proposes in this pass. Shards take turns."""
-        wanted = FOREST_TREES_PER_PASS
-        if rules.boosted:
-            wanted = max(1, min(MAX_PROPOSERS, int(MAX_PARALLEL_STEP / rules.learning_rate)))
-        numbers, proposers = _trees_of_pass(rules, pass_no), min(wanted, self._shard_count)
-        return {(pass_no * proposers + turn) % self._shard_count: numbers[turn::proposers] for turn in range(proposers)}
-
-    def _most_nodes(self, rules: TreeRules) -> int:
-        loose = rules.for_one_of(self._shard_count)
-        by_rows = self._rows // self._shard_count // loose.min_leaf_rows + 1
-        return 2 * loose.trees * min(by_rows, loose.max_leaves or by_rows, 2 ** (loose.max_depth or 64))
-
-    def _release(self, table: DataFrame) -> None:
-        if table is not self._shards:
-            table.unpersist()
-
-
-def _class_counts(rows: DataFrame, designs: Sequence[Design]) -> list[list[int]]:
-    """The numbers of training rows with target 0 and 1 under each design."""
-    counts = [F.array([F.count_if(~d.held_out & (F.col(TARGET) == label)) for label in (0, 1)]) for d in designs]
-    class_counts = list(rows.agg(*counts).first())
-    if not all(map(sum, class_counts)):
+        for shared in self._shared:
+            shared.unpersist()
+
+    def fit(self, rules: TreeRules) -> list[Fitted]:
+        """One model per design, from one Spark job."""
+        at_once = rules.trees if rules.boosted else FOREST_TREES_PER_TASK
+        parts = [range(rules.trees)[first : first + at_once] for first in range(0, rules.trees, at_once)]
+        tasks = [(design_no, part) for design_no in range(len(self._designs)) for part in parts]
+        numbered = self._spark.range(0, len(tasks), numPartitions=len(tasks))
+        schema = "design_no bigint, tree_no bigint, nodes binary, seconds double"
+        grown = numbered.mapInArrow(partial(_grow_batches, self._shared, rules, tasks), schema)
+        fitted = []
+        for design_no, trees in grown.toArrow().sort_by("tree_no").to_pandas().groupby("design_no"):
+            ensemble = Ensemble.of([np.frombuffer(nodes, NODE) for nodes in trees["nodes"]])
+            start = base_margin(self._binned[design_no], rules)
+            model = Classifier(self._designs[design_no].preprocessing, ensemble, start, rules.boosted)
+            fitted.append(Fitted(model, float(trees["seconds"].sum())))
+        return fitted
+
+
+def with_covers(model: Classifier, rows: DataFrame) -> Classifier:
+    """The model with the number of all ``rows`` that reach each node as its cover."""
+    trees = rows.sparkSession.sparkContext.broadcast(model.trees)
+    count = partial(_cover_batches, trees, model.preprocessing.one_hot_sizes)
+    counted = rows.select(model.preprocessing.codes().alias("codes")).mapInArrow(count, "leaf bigint, rows bigint")
+    leaves = counted.groupBy("leaf").agg(F.sum("rows").alias("rows")).toArrow().sort_by("leaf")
+    trees.unpersist()
+    nodes = model.trees.nodes.copy()
+    nodes["cover"] = model.trees.sum_towards_roots(leaves["rows"].to_numpy())
+    return replace(model, trees=Ensemble(nodes, model.trees.starts))
+
+
+def _binned(rows: DataFrame, design: Design, train: Training) -> BinnedRows:
+    """At most ``max_fit_rows`` of the rows that are not held out, in an order that does not depend on their layout."""
+    sample = stratified_sample(rows.where(~design.held_out), train.max_fit_rows, train.random_state)
+    order, codes = random_order("fit", train.random_state).alias("order"), design.preprocessing.codes().alias("codes")
+    found = sample.select(order, TARGET, codes).toArrow().sort_by("order")
+    if not len(found):
         raise ValueError("There are no rows to train on")
-    if not all(design.preprocessing.positions for design in designs):
+    if not design.preprocessing.one_hot_sizes:
         raise ValueError("No feature has a value in the training rows")
-    return class_counts
-
-
-def _shard_count(rows: int, columns: int) -> int:
-    if columns > MAX_COLUMNS:
-        raise ValueError(f"The features encode to {columns} columns; this trainer takes at most {MAX_COLUMNS}")
-    rows_per_shard = min(MAX_SHARD_ROWS, MAX_SHARD_VALUES // columns)
-    return max(math.ceil(rows / rows_per_shard), min(MAX_PROPOSERS, rows // MIN_SHARD_ROWS))
-
-
-def _bin_edges(encoded: DataFrame, one_hot_sizes: Sequence[Sequence]) -> Mapping[int, list[np.ndarray]]:
-    """Each design's candidate thresholds by column, from the quantiles of one shard, a uniform sample."""
-    first_shards = encoded.where("shard = 0 AND NOT held_out").select("design", "codes").groupBy("design")
-    found = first_shards.applyInArrow(lambda rows: shards.find_edges(one_hot_sizes, rows), shards.EDGES_SCHEMA)
-    return {design: [np.array(column) for column in edges] for design, edges in found.collect()}
-
-
-def _by_fit(results: DataFrame, order: str) -> Iterator[tuple[int, pd.DataFrame]]:
-    """Fetch a table of trees or leaves, whose size the wave's node limit bounds, model by model."""
-    return iter(results.toArrow().sort_by(order).to_pandas().groupby("fit"))
-
-
-def _trees_of_pass(rules: TreeRules, pass_no: int) -> range:
-    size = BOOSTED_TREES_PER_PASS if rules.boosted else FOREST_TREES_PER_PASS
-    return range(rules.trees)[pass_no * size : (pass_no + 1) * size]
-
-
-def _joined(parts: Sequence[Ensemble]) -> Ensemble:
-    return Ensemble.of(list(chain.from_iterable(parts)))
+    return BinnedRows.of(found["codes"], design.preprocessing.one_hot_sizes, found[TARGET].to_numpy())
+
+
+def _grow_batches(
+    binned: Sequence[Broadcast], rules: TreeRules, tasks: Sequence[tuple[int, range]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for design_no, tree_numbers in (tasks[number] for batch in batches for number in batch["id"].to_pylist()):
+        started, count = time.perf_counter(), len(tree_numbers)
+        trees = list(grow_trees(binned[design_no].value, rules, tree_numbers))
+        # A model that would be too large fails here, before any of it is fetched.
+        require_broadcastable(sum(map(len, trees)) * rules.trees // count)
+        seconds = (time.perf_counter() - started) / count
+        columns = [[design_no] * count, list(tree_numbers), [tree.tobytes() for tree in trees], [seconds] * count]
+        yield pa.record_batch(columns, ["design_no", "tree_no", "nodes", "seconds"])
+
+
+def _cover_batches(
+    trees: Broadcast, one_hot_sizes: Sequence[int | None], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(len(trees.value.leaf_nodes), np.int64)
+    for batch in batches:
+        np.add.at(counts, trees.value.leaves(as_matrix(batch["codes"], one_hot_sizes)).ravel(), 1)
+    yield pa.record_batch({"leaf": np.arange(len(counts)), "rows": counts})

@@ -2,80 +2,108 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.config import SHARDED, FeatureGroups, Learner
+from riskloom.config import EXACT, FeatureGroups, Learner, Training
 from riskloom.functions.metrics import CONFUSION, DECISION_METRICS, METRICS
-from riskloom.operators.evaluation import evaluate
+from riskloom.operators import evaluation
 from riskloom.operators.learners import rules_of
 from riskloom.operators.preprocessing import fit_on_subsets
 from riskloom.operators.splitting import TEST, TRAIN, with_folds
-from riskloom.operators.training import Design, Fit, TrainingSet, fit_classifier
-from riskloom.session import materialize
+from riskloom.operators.training import Design, Fitted, TrainingSet, fit_classifier
+from riskloom.session import as_they_finish, materialize, ship_task_code
 from riskloom.sources.schemas import TARGET
+from riskloom.trees.growth import logistic
+from riskloom.trees.matrices import as_matrix
 
 _NO_ROWS = dict.fromkeys(CONFUSION, 0) | dict.fromkeys(DECISION_METRICS, 0.0) | {"roc_auc": None}
 
 
 @dataclass(frozen=True)
 class Assessment:
-    """A model's confusion counts and metrics under 'train' (fitting rows) and 'test' (held-out rows).
-
-    Where models share their passes, the times are the task seconds spent on each.
-    """
+    """A model's confusion counts and metrics under 'train' (fitting rows) and 'test' (held-out rows), and its times."""
 
     figures: dict[str, dict[str, float]]
     fit_seconds: float
     score_seconds: float
 
 
-def assess(rows: DataFrame, designs: Sequence[Design], learners: Sequence[Learner]) -> list[list[Assessment]]:
-    """Train and evaluate every learner under every design. The result is indexed by learner, then design."""
-    if all(learner.trainer == SHARDED for learner in learners):
-        results = list(_assess_together(rows, designs, learners))
-    else:
-        results = [_assess_alone(rows, design, learner) for learner in learners for design in designs]
-    return [results[start : start + len(designs)] for start in range(0, len(results), len(designs))]
+def assess(
+    rows: DataFrame, designs: Sequence[Design], learners: Sequence[Learner], train: Training = Training()
+) -> Iterator[tuple[int, list[Assessment]]]:
+    """Fit and evaluate every learner under every design. Yields each learner's number and results as it finishes.
 
+    As many learners run at once as keep the cores busy, those with the most trees first.
+    """
+    spark, rules = rows.sparkSession, list(map(rules_of, learners))
+    ship_task_code(spark)
+    views = [F.struct(design.preprocessing.codes().alias("codes"), design.held_out) for design in designs]
+    encoded = rows.select(TARGET, *[view.alias(f"design_{number}") for number, view in enumerate(views)])
+    at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / len(designs))
+    with TrainingSet(rows, designs, train) if any(each.trainer == EXACT for each in learners) else nullcontext() as held:
 
-def cross_validate(
-    rows: DataFrame, features: FeatureGroups, learners: Sequence[Learner], folds: int, seed: int
-) -> list[list[Assessment]]:
-    """Assess every learner on the same stratified folds, each with preprocessing fitted on the other folds."""
-    rows = with_folds(rows, folds, seed)
-    held_out = [F.col("fold") == fold for fold in range(folds)]
-    preprocessings = fit_on_subsets(rows, features, [~fold for fold in held_out])
-    return assess(rows, list(map(Design, preprocessings, held_out)), learners)
+        def assessed(number: int) -> tuple[int, list[Assessment]]:
+            if learners[number].trainer == EXACT:
+                return number, _evaluated(encoded, held.fit(rules[number]))
+            return number, _evaluated(encoded, [_fitted_alone(rows, design, learners[number]) for design in designs])
+
+        order = sorted(range(len(learners)), key=lambda number: -rules[number].trees)
+        yield from as_they_finish(spark, [partial(assessed, number) for number in order], at_once)
 
 
-def _assess_together(rows: DataFrame, designs: Sequence[Design], learners: Sequence[Learner]) -> Iterator[Assessment]:
-    fits = [Fit(design, rules) for rules in map(rules_of, learners) for design in range(len(designs))]
-    with TrainingSet(rows, designs) as training_set:
-        for wave in training_set.waves(fits):
-            fitted = training_set.train(wave)
-            scores = materialize(training_set.scores(fitted))
-            figures, seconds = _figures(scores), dict(scores.groupBy("fit").sum("seconds").collect())
-            yield from (Assessment(figures[no], model.seconds, seconds[no]) for no, model in enumerate(fitted))
+def cross_validate(
+    rows: DataFrame, features: FeatureGroups, learners: Sequence[Learner], train: Training
+) -> Iterator[tuple[int, list[Assessment]]]:
+    """:func:`assess` on the same stratified folds for all, each with preprocessing fitted on the other folds."""
+    rows = with_folds(rows, train.cv_folds, train.random_state)
+    held_out = [F.col("fold") == fold for fold in range(train.cv_folds)]
+    preprocessings = fit_on_subsets(rows, features, [~fold for fold in held_out])
+    return assess(rows, list(map(Design, preprocessings, held_out)), learners, train)
 
 
-def _assess_alone(rows: DataFrame, design: Design, learner: Learner) -> Assessment:
+def _fitted_alone(rows: DataFrame, design: Design, learner: Learner) -> Fitted:
     started = time.perf_counter()
     model = fit_classifier(rows.where(~design.held_out), design.preprocessing.features, learner)
-    fitted = time.perf_counter()
-    columns = {"fit": F.lit(0), "held_out": design.held_out, "label": F.col(TARGET), "score": model.probability()}
-    scores = materialize(rows.withColumns(columns).select(*columns))
-    scored = time.perf_counter()
-    return Assessment(_figures(scores)[0], fitted - started, scored - fitted)
-
-
-def _figures(scores: DataFrame) -> dict[int, dict[str, dict[str, float]]]:
-    evaluated = evaluate(scores, ["fit", "held_out"]).select("fit", "held_out", F.struct(*CONFUSION, *METRICS))
-    figures = {}
-    for no, held_out, found in evaluated.collect():
-        figures.setdefault(no, {TRAIN: _NO_ROWS, TEST: _NO_ROWS})[TEST if held_out else TRAIN] = found.asDict()
-    return figures
+    return Fitted(model, time.perf_counter() - started)
+
+
+def _evaluated(encoded: DataFrame, fitted: Sequence[Fitted]) -> list[Assessment]:
+    """Score all rows with each design's model in one scan. Only the counts per distinct score are stored."""
+    context, keys = encoded.sparkSession.sparkContext, ["design_no", "held_out"]
+    models, clocks = [context.broadcast(model) for model, _ in fitted], [context.accumulator(0.0) for _ in fitted]
+    schema = "design_no bigint, held_out boolean, label int, score double"
+    scores = encoded.mapInArrow(partial(_score_batches, models, clocks), schema)
+    ties = materialize(scores.groupBy(*keys, "score").agg(*evaluation.label_counts()))
+    for model in models:
+        model.unpersist()
+    summary = evaluation.summarize_steps(evaluation.accumulate_steps(ties, keys, evaluation.score_ordering(ties)), keys)
+    figures = [{TRAIN: _NO_ROWS, TEST: _NO_ROWS} for _ in fitted]
+    for design_no, held_out, found in summary.select(*keys, F.struct(*CONFUSION, *METRICS)).collect():
+        figures[design_no][TEST if held_out else TRAIN] = found.asDict()
+    return [Assessment(found, fit.seconds, clock.value) for found, fit, clock in zip(figures, fitted, clocks)]
+
+
+def _score_batches(
+    models: Sequence[Broadcast], clocks: Sequence[Accumulator], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        labels, *views = batch.columns
+        for design_no, view in enumerate(views):
+            started, model, (codes, held_out) = time.perf_counter(), models[design_no].value, view.flatten()
+            matrix = as_matrix(codes, model.preprocessing.one_hot_sizes)
+            margins = model.base_margin + model.trees.totals(matrix, [len(model.trees)])[:, 0]
+            scores = logistic(margins) if model.boosted else margins.clip(0, 1)
+            clocks[design_no].add(time.perf_counter() - started)
+            columns = [np.full(len(batch), design_no), held_out, labels.cast(pa.int32()), scores]
+            yield pa.record_batch(columns, ["design_no", "held_out", "label", "score"])

@@ -46,7 +46,7 @@ def forward_feature_selection(spark: SparkSession, config: Config | str) -> Data
     candidates = FeatureGroups(numeric=space.config.all_features.numeric).without(selected.names)
     experiment = _Experiment(space, selected + candidates)
 
-    # The base model does not depend on the first candidates, so it is trained in the same passes as they are.
+    # The base model does not depend on the first candidates, so it is trained alongside them.
     areas = experiment.areas({"base": selected} | _each_added(selected, candidates))
     _, to_beat = areas.pop("base")
     listed = [(0, "base", to_beat, True)]
@@ -81,7 +81,7 @@ class _Experiment:
         if not log.latest(runs_tag(ids.values())):
             held_out = F.col("dataset") == TEST
             designs = [Design(self._preprocessing.only(features), held_out) for features in sets.values()]
-            (results,) = assess(self._rows, designs, [config.model])
+            ((_, results),) = assess(self._rows, designs, [config.model], config.train)
             runs = {
                 ids[name]: ({"feature_set": name, **run_params(spaces[name].config)}, dataset_metrics(result.figures))
                 for name, result in zip(sets, results)

@@ -108,7 +108,7 @@ def export_trained_model(spark: SparkSession, config: Config | str) -> DataFrame
     """
     space = Workspace(spark, config, "export_trained_model")
     registry, features = space.ledger("saved_models"), space.config.features
-    model = fit_classifier(train_part(stored_split(space, features)), features, space.config.model)
+    model = fit_classifier(train_part(stored_split(space, features)), features, space.config.model, space.config.train)
     if space.has_table("saved_models") and space.path_of("saved_models").rstrip("/") != registry.path:
         models = space.table("saved_models")
         not_copied = models.join(registry.read(), "model_id", "left_anti") if registry.latest() else models
@@ -123,7 +123,7 @@ def cross_validate_model(spark: SparkSession, config: Config | str) -> DataFrame
     space = Workspace(spark, config)
     features, train = space.config.features, space.config.train
     rows = materialize(space.labelled_features(features.names).select(KEY, TARGET, *features.names))
-    (folds,) = cross_validate(rows, features, [space.config.model], train.cv_folds, train.random_state)
+    ((_, folds),) = cross_validate(rows, features, [space.config.model], train)
     for dataset in (TRAIN, TEST):
         for metric in METRICS:
             mean, deviation = _spread(folds, dataset, metric)
@@ -142,7 +142,7 @@ def explain_all_features(spark: SparkSession, config: Config | str) -> DataFrame
     space = Workspace(spark, config, "explain_all_features")
     space = space.with_config(features=space.config.all_features)
     rows = train_part(stored_split(space, space.config.features))
-    model = fit_classifier(rows, space.config.features, space.config.model)
+    model = fit_classifier(rows, space.config.features, space.config.model, space.config.train)
     return _write_attributions(space, model, rows).select(KEY, "feature", "attribution", "base_value", "probability")
 
 
@@ -156,10 +156,9 @@ def run_training(space: Workspace, reports: bool = False, params: Mapping[str, A
     rows = stored_split(space, config.features)
     train, metrics = train_part(rows), {}
     if config.train.use_cv:
-        fold_count, seed = config.train.cv_folds, config.train.random_state
-        (folds,) = cross_validate(train, config.features, [config.model], fold_count, seed)
+        ((_, folds),) = cross_validate(train, config.features, [config.model], config.train)
         metrics = _cv_metrics(folds)
-    model = fit_classifier(train, config.features, config.model)
+    model = fit_classifier(train, config.features, config.model, config.train)
 
     predictions = model.predict(rows, DEFAULT_THRESHOLD).select(KEY, "dataset", TARGET, "probability", "prediction")
     actions = [lambda: _evaluate(space, predictions, reports)]

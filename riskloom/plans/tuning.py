@@ -45,8 +45,8 @@ def tune_random_forest(spark: SparkSession, config: Config | str) -> DataFrame:
 def run_search(space: Workspace) -> DataFrame:
     """Cross-validate the drawn trials, write them, refit and save the best, and log the search.
 
-    The trials are kept in the layout of the ``search_trials`` table, so the jobs over earlier searches can read
-    them, and a restart that finds them there does not cross-validate again.
+    Each trial is stored as it finishes, in the layout of the ``search_trials`` table. So the jobs over earlier
+    searches can read them, and a restart cross-validates only those that are not there yet.
     """
     config, tuning = space.config, space.config.tuning
     if tuning.scoring not in LOGGED_METRICS:
@@ -57,11 +57,14 @@ def run_search(space: Workspace) -> DataFrame:
     train, tag = train_part(stored_split(space, config.features)), f"run-{run_id}"
 
     searches = space.ledger("search_trials")
-    if not searches.latest(tag):
-        results = cross_validate(train, config.features, learners, tuning.cv_folds, config.train.random_state)
-        listed = [(no, run_id, *_describe(*trial, tuning.scoring)) for no, trial in enumerate(zip(learners, results))]
-        searches.append(small_table(space.spark, listed, ddl(TABLES["search_trials"])).coalesce(1), tag)
-    ranked = trials.with_search_rank(trials.with_fold_statistics(searches.read(tag), decimals=None))
+    stored = {version.tag for version in searches.versions(f"{tag}-*")}
+    waiting = [number for number in range(len(learners)) if f"{tag}-{number}" not in stored]
+    if waiting:
+        folds = replace(config.train, cv_folds=tuning.cv_folds)
+        for place, results in cross_validate(train, config.features, [learners[number] for number in waiting], folds):
+            trial = waiting[place], run_id, *_describe(learners[waiting[place]], results, tuning.scoring)
+            searches.append(small_table(space.spark, [trial], ddl(TABLES["search_trials"])), f"{tag}-{waiting[place]}")
+    ranked = trials.with_search_rank(trials.with_fold_statistics(searches.read(f"{tag}-*"), decimals=None))
     space.snapshot("trials_csv", "csv").replace(trials.trial_sheet(ranked))
 
     leaders = ranked.orderBy("rank_test_score", "trial_id").withColumn("block", trials.settings_block())
@@ -69,7 +72,7 @@ def run_search(space: Workspace) -> DataFrame:
     for trial in leaders:
         logger.info("rank %(rank_test_score)d: %(mean_test_score)s ± %(std_test_score)s with %(block)s", trial.asDict())
     best = learners[leaders[0]["trial_id"]]
-    save_model(space.snapshot("model"), fit_classifier(train, config.features, best), tag)
+    save_model(space.snapshot("model"), fit_classifier(train, config.features, best, config.train), tag)
 
     params = asdict(tuning) | feature_params(config.features)
     params |= {f"best_{name}": value for name, value in best.settings.items()}

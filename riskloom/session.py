@@ -7,8 +7,8 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from pathlib import Path
 from typing import Any
 
@@ -85,12 +85,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows that have to stay in their partitions."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows that a job has in hand, as a table that Spark reads without starting Python workers."""
     fields = to_arrow_schema(DataType.fromDDL(schema))
@@ -116,3 +110,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def as_they_finish(spark: SparkSession, actions: Sequence[Callable[[], Any]], at_once: int) -> Iterator[Any]:
+    """Run so many actions at a time and yield each result when it is there. After a failure no more are started."""
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        for action in as_completed([pool.submit(inheritable_thread_target(spark)(action)) for action in actions]):
+            yield action.result()
+    finally:
+        pool.shutdown(cancel_futures=True)

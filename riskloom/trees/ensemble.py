@@ -73,10 +73,10 @@ class Ensemble:
         children[self.leaf_nodes] = self.leaf_nodes[:, None]
         return children
 
-    def splits_by_depth(self, allowed: np.ndarray | bool = True) -> Iterator[np.ndarray]:
-        """The inner nodes, level by level, that are ``allowed`` and lie below allowed nodes only."""
-        is_open, level = (self.nodes["input_no"] != LEAF) & allowed, self.starts[:-1]
-        while len(level := level[is_open[level]]):
+    def splits_by_depth(self) -> Iterator[np.ndarray]:
+        """The inner nodes, level by level."""
+        is_inner, level = self.nodes["input_no"] != LEAF, self.starts[:-1]
+        while len(level := level[is_inner[level]]):
             yield level
             level = self.children[level].ravel()
 
@@ -88,22 +88,6 @@ class Ensemble:
             sums[level] = sums[self.children[level, 0]] + sums[self.children[level, 1]]
         return sums
 
-    def pruned(self, allowed: np.ndarray, values: np.ndarray, covers: np.ndarray) -> Ensemble:
-        """The trees with only the ``allowed`` splits, given every node's cover and its value as a leaf."""
-        is_split, stays = np.zeros((2, len(self.nodes)), bool)
-        for level in self.splits_by_depth(allowed):
-            is_split[level] = True
-        stays[self.starts[:-1]] = stays[self.children[is_split]] = True
-        new_position = np.concatenate([[0], stays.cumsum()])
-        starts = new_position[self.starts]
-
-        nodes, is_split = self.nodes[stays], is_split[stays]
-        children = new_position[self.children[stays]] - starts[self._tree_of_node[stays], None]
-        nodes["left_node"], nodes["right_node"] = np.where(is_split, children.T, LEAF)
-        nodes["input_no"][~is_split] = LEAF
-        nodes["leaf_value"], nodes["cover"] = values[stays], covers[stays]
-        return Ensemble(nodes, starts)
-
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The number of the leaf that each row reaches in each tree, as rows by trees."""
         return np.concatenate([self._route(part).astype(np.int32) for part in self._slices(matrix)])

@@ -1,4 +1,4 @@
-"""The three steps of a training pass: a shard proposes trees, every shard totals their leaves, the sums settle them.
+"""Exact greedy trees over binned rows: every split is the best one over all rows drawn for the tree.
 
 *Totals* are arrays of three lines: sums of gradients, sums of hessians and row counts.
 """
@@ -6,173 +6,152 @@
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
-from itertools import compress
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
 
 import numpy as np
 
-from riskloom.trees.ensemble import LEAF, NODE, Ensemble
+from riskloom.trees.ensemble import LEAF, NODE
+from riskloom.trees.matrices import BinnedRows
 from riskloom.trees.rules import TreeRules
 
-BINS = 256
-
-
-class _Split(NamedTuple):
-    gain: float
-    column: int
-    last_left_bin: int
-
-
-@dataclass(frozen=True, eq=False)
-class Shard:
-    """Binned inputs, labels and weights of some training rows, and their margins under the trees so far."""
-
-    bins: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray
-    margins: np.ndarray
-
-    def derivatives(self, rules: TreeRules, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Gradient and hessian per row: of log loss for boosting, of squared error (Gini) for a forest."""
-        if not rules.boosted:
-            return -self.weights * self.labels, self.weights
-        probability = logistic(margins)
-        return self.weights * (probability - self.labels), self.weights * probability * (1 - probability)
-
 
 def logistic(margins: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-margins))
 
 
-def propose_trees(shard: Shard, rules: TreeRules, tree_numbers: range) -> list[np.ndarray]:
-    """Choose the splits of the given trees. Their thresholds are bin numbers and their values provisional.
+def base_margin(rows: BinnedRows, rules: TreeRules) -> float:
+    """Boosting starts from the log-odds of the weighted default rate, a forest from 0."""
+    others, defaults = np.maximum(np.bincount(rows.labels, _weights(rows, rules), 2), 1e-6)
+    return math.log(defaults / others) if rules.boosted else 0.0
 
-    The trees between two of ``tree_numbers`` come from other shards and correct much the same error,
-    so a boosted tree stands in for them before the next one is grown.
-    """
-    margins, trees = shard.margins, []
-    rows, width = shard.bins.shape
+
+def grow_trees(rows: BinnedRows, rules: TreeRules, tree_numbers: range) -> Iterator[np.ndarray]:
+    """The nodes of the given trees, without covers. A forest can be grown in parts; boosting starts at tree 0."""
+    (size, width), weights = rows.bins.shape, _weights(rows, rules)
+    margins = np.full(size, base_margin(rows, rules))
     for tree_no in tree_numbers:
         random = np.random.default_rng([rules.seed, tree_no])
-        draws = random.poisson(1, rows) if rules.bootstrap else random.random(rows) < rules.row_share
-        drawn = np.flatnonzero(draws)
-        columns = np.sort(random.permutation(width)[: max(1, round(rules.column_share * width))])
-        gradient, hessian = ((part * draws)[drawn] for part in shard.derivatives(rules, margins))
-        tree = _grow(shard.bins.take(drawn, axis=0).take(columns, axis=1), gradient, hessian, rules, random)
-        tree["input_no"] = np.where(tree["input_no"] == LEAF, LEAF, columns[tree["input_no"]])
-        trees.append(tree)
-        if rules.boosted and tree_no != tree_numbers[-1]:
-            margins = margins + tree_numbers.step * Ensemble.of([tree]).totals(shard.bins, [1])[:, 0]
-    return trees
-
-
-def leaf_totals(shard: Shard, rules: TreeRules, trees: Ensemble) -> np.ndarray:
-    """The shard's totals in every leaf.
-
-    Boosted trees depend on those before them, whose final values are not known yet, so the shard
-    moves its margins on from tree to tree by its own estimate of them.
-    """
-    totals = np.empty((3, len(trees.leaf_nodes)))
-    margins = shard.margins
-    gradient, hessian = shard.derivatives(rules, margins)
-    for reached, start, end in zip(trees.leaves(shard.bins).T, trees.leaf_starts, trees.leaf_starts[1:]):
-        leaf = reached - start
-        totals[:, start:end] = _totals_by(leaf, gradient, hessian, end - start)
+        features = np.sort(random.permutation(width)[: max(1, round(rules.column_share * width))])
+        if rules.bootstrap:
+            draws = np.bincount(random.integers(size, size=size), minlength=size)
+        else:
+            draws = random.random(size) < rules.row_share
         if rules.boosted:
-            margins = margins + rules.leaf_values(*totals[:2, start:end]).take(leaf)
-            gradient, hessian = shard.derivatives(rules, margins)
-    return totals
-
-
-def settle_trees(proposed: Ensemble, totals: np.ndarray, rules: TreeRules) -> Ensemble:
-    """Decide by the leaf totals over all rows which proposed splits are made and what the leaves are worth."""
-    per_node = proposed.sum_towards_roots(totals.T).T
-    left, right = (per_node[:, side] for side in proposed.children.T)
-    gains = rules.split_gains(left, right, rules.leaf_scores(*per_node[:2]))
-    allowed = rules.worth_splitting(gains, per_node[2]) & (proposed.nodes["input_no"] != LEAF)
-    if rules.max_leaves:
-        allowed = _best_first_in_all_trees(proposed, gains * allowed, rules.max_leaves)
-    return proposed.pruned(allowed, rules.leaf_values(*per_node[:2]), per_node[2])
-
-
-def _best_first_in_all_trees(trees: Ensemble, gains: np.ndarray, max_leaves: int) -> np.ndarray:
-    """Which nodes are split if, in every tree, the leaf with the highest positive gain always goes next."""
-    is_split, each = np.zeros(len(gains), bool), np.arange(len(trees))
-    leaves = trees.starts[:-1, None].copy()
-    while leaves.shape[1] < max_leaves and (on_offer := gains[leaves]).any():
-        place = on_offer.argmax(axis=1)
-        best = leaves[each, place]
-        is_split[best] = gains[best] > 0
-        leaves[each, place], added = np.where(is_split[best], trees.children[best].T, best)
-        leaves = np.column_stack([leaves, added])
-    return is_split
+            probability = logistic(margins)
+            gradient, hessian = weights * (probability - rows.labels), weights * probability * (1 - probability)
+            yield _grow_best_first(rows, features, draws > 0, gradient, hessian, rules, margins)
+        else:
+            # With squared error, the best split is the best by Gini impurity and a leaf is the share of defaults.
+            yield _grow_by_levels(rows, -weights * draws * rows.labels, weights * draws, rules, random)
 
 
-def _totals_by(group: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, groups: int) -> np.ndarray:
-    return np.array([np.bincount(group, weights, groups) for weights in (gradient, hessian, None)], float)
+def _weights(rows: BinnedRows, rules: TreeRules) -> np.ndarray:
+    return np.take(rules.class_weights(np.bincount(rows.labels, minlength=2)), rows.labels)
 
 
-def _grow(
-    bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, rules: TreeRules, random: np.random.Generator
+def _grow_best_first(
+    rows: BinnedRows,
+    features: np.ndarray,
+    drawn: np.ndarray,
+    gradient: np.ndarray,
+    hessian: np.ndarray,
+    rules: TreeRules,
+    margins: np.ndarray,
 ) -> np.ndarray:
-    """Grow one tree a level at a time. Node ``n`` has the children ``2n`` and ``2n + 1``; the root is 1."""
-    values, splits = {}, {}
-    level, depth = [1], 0
-    place = np.zeros(len(bins), np.intp)  # Each row's node, as an index into the level.
-    while level:
-        totals = _totals_by(place, gradient, hessian, len(level))
-        values.update(zip(level, rules.leaf_values(*totals[:2]).tolist()))
-        if depth == rules.max_depth or not len(bins):
-            break
-        gain, column, edge = _best_splits(bins, gradient, hessian, place, totals, rules, random)
-        found = zip(level, map(_Split, gain.tolist(), column.tolist(), edge.tolist()))
-        splits.update(compress(found, rules.worth_splitting(gain, totals[2])))
-        splits = _best_first(splits, rules.max_leaves)
-
-        # Only the rows of nodes that were split go on to the next level.
-        opened = np.array([node in splits for node in level])
-        staying = np.flatnonzero(opened.take(place))
-        bins, gradient, hessian, place = (part.take(staying, axis=0) for part in (bins, gradient, hessian, place))
-        goes_right = bins[np.arange(len(bins)), column.take(place)] > edge.take(place)
-        place = (2 * np.cumsum(opened) - 2).take(place) + goes_right
-        level = [2 * node + side for node in level if node in splits for side in (0, 1)]
-        depth += 1
-    return _as_nodes(splits, values)
-
-
-def _best_first(splits: dict[int, _Split], max_leaves: int | None) -> dict[int, _Split]:
-    """The splits that are made if the leaf with the highest gain always goes next.
-
-    Splits found later can only push others out, so those dropped here need never be looked at again.
-    """
-    if max_leaves is None or len(splits) < max_leaves:
-        return splits
-    chosen, waiting = {}, [(0.0, 1)]
-    while len(chosen) < max_leaves - 1:
-        _, node = heapq.heappop(waiting)
-        chosen[node] = splits[node]
-        for child in (2 * node, 2 * node + 1):
-            if child in splits:
-                heapq.heappush(waiting, (-splits[child].gain, child))
-    return chosen
+    """A tree of few leaves, splitting the one with the highest gain next. Its values are added to ``margins``.
 
+    Only the smaller side of a split is counted; the other is what is left of their parent.
+    """
+    sizes = rows.sizes[features]
+    starts, place_of_cell = sizes.cumsum() - sizes, np.repeat(np.arange(len(features)), sizes)
+    bins, cell_count = rows.bins[:, features], len(place_of_cell)
+    by_row, by_feature = np.ascontiguousarray(bins + starts), np.ascontiguousarray(bins.T)
+    categories = np.flatnonzero(rows.is_category[features][place_of_cell])
+    nodes, members, offers = [], {}, []
+
+    def left_totals(counted: np.ndarray) -> np.ndarray:
+        """The totals to the left of every cell's split, and in a last column those of all ``counted`` rows."""
+        repeated = (part.take(counted).repeat(len(features)) for part in (gradient, hessian))
+        histogram = _totals_by(by_row.take(counted, axis=0).ravel(), *repeated, cell_count + 1)
+        whole = histogram[:, : sizes[0]].sum(axis=1, keepdims=True)
+        others = whole - histogram[:, categories]
+        histogram[:, starts[1:]] -= whole
+        left = histogram.cumsum(axis=1)
+        left[:, categories] = others
+        return left
+
+    def add_leaf(inside: np.ndarray, left: np.ndarray, depth: int) -> None:
+        members[len(nodes)] = inside, left[:, -1].copy()
+        if depth != rules.max_depth and left[2, -1] >= 2 * rules.min_leaf_rows:
+            gains = rules.split_gains(left, left[:, -1:] - left, rules.leaf_scores(*left[:2, -1]))
+            cell = gains.argmax()
+            if rules.worth_splitting(gains[cell], left[2, -1]):
+                heapq.heappush(offers, (-gains[cell], len(nodes), cell, depth, left))
+        nodes.append((LEAF, 0.0, LEAF, LEAF, 0.0, 0))
+
+    # The rows that were not drawn go along, behind the others, to get their margins.
+    add_leaf(np.concatenate([np.flatnonzero(drawn), np.flatnonzero(~drawn)]), left_totals(np.flatnonzero(drawn)), 0)
+    while offers and len(members) != rules.max_leaves:
+        _, node, cell, depth, parent = heapq.heappop(offers)
+        place, (inside, _) = place_of_cell[cell], members.pop(node)
+        feature, edge, values = features[place], int(cell - starts[place]), by_feature[place].take(inside)
+        goes_right = values == edge if rows.is_category[feature] else values > edge
+        sides = inside.compress(~goes_right), inside.compress(goes_right)
+        counts = int(parent[2, cell]), int(parent[2, -1] - parent[2, cell])
+        smaller, split = int(counts[1] < counts[0]), rows.firsts[feature] + edge
+        nodes[node] = rows.input_no[split], rows.threshold[split], len(nodes), len(nodes) + 1, 0.0, 0
+        counted = left_totals(sides[smaller][: counts[smaller]])
+        for side in (0, 1):
+            add_leaf(sides[side], counted if side == smaller else parent - counted, depth + 1)
+
+    tree, (insides, totals) = np.array(nodes, NODE), zip(*members.values())
+    tree["leaf_value"][list(members)] = values = rules.leaf_values(*np.transpose(totals)[:2])
+    margins[np.concatenate(insides)] += values.repeat(list(map(len, insides)))
+    return tree
+
+
+def _grow_by_levels(
+    rows: BinnedRows, gradient: np.ndarray, hessian: np.ndarray, rules: TreeRules, random: np.random.Generator
+) -> np.ndarray:
+    """A tree of many leaves, splitting all nodes of a level at once."""
+    members = np.flatnonzero(hessian)
+    place = np.zeros(len(members), np.intp)  # Each member's node, as an index into the level.
+    levels, width, numbered = [], 1, 0
+    while width:
+        totals = _totals_by(place, gradient.take(members), hessian.take(members), width)
+        level, numbered = np.zeros(width, NODE), numbered + width
+        level["input_no"] = level["left_node"] = level["right_node"] = LEAF
+        level["leaf_value"] = rules.leaf_values(*totals[:2])
+        levels.append(level)
+        mixed = (totals[0] != 0) & (totals[0] != -totals[1]) & (totals[2] >= rules.min_split_rows)
+        if len(levels) - 1 == rules.max_depth or not mixed.any():
+            break
+        members, place = _rows_of(mixed, members, place)
+        gain, feature, edge = _best_splits(rows, members, gradient, hessian, place, totals[:, mixed], rules, random)
+        worth = rules.worth_splitting(gain, totals[2, mixed])
+        (members, place), feature, edge = _rows_of(worth, members, place), feature[worth], edge[worth]
 
-def _as_nodes(splits: dict[int, _Split], values: dict[int, float]) -> np.ndarray:
-    order = [1, *(2 * node + side for node in splits for side in (0, 1))]
-    position = {node: no for no, node in enumerate(order)}
+        opened, split = np.flatnonzero(mixed)[worth], rows.firsts[feature] + edge
+        level["input_no"][opened], level["threshold"][opened] = rows.input_no[split], rows.threshold[split]
+        level["left_node"][opened] = numbered + 2 * np.arange(len(opened))
+        level["right_node"][opened] = level["left_node"][opened] + 1
+        beyond = rows.bins[members, feature.take(place)] - edge.take(place)
+        place = 2 * place + np.where(rows.is_category[feature].take(place), beyond == 0, beyond > 0)
+        width = 2 * len(opened)
+    return np.frombuffer(b"".join(level.tobytes() for level in levels), NODE)
 
-    def fields(node: int) -> tuple:
-        if split := splits.get(node):
-            return split.column, split.last_left_bin, position[2 * node], position[2 * node + 1], 0.0, 0
-        return LEAF, 0.0, LEAF, LEAF, values[node], 0
 
-    return np.array([fields(node) for node in order], NODE)
+def _rows_of(chosen: np.ndarray, members: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of the ``chosen`` nodes, and their places among those nodes."""
+    staying = np.flatnonzero(chosen.take(place))
+    return members.take(staying), (chosen.cumsum() - 1).take(place.take(staying))
 
 
 def _best_splits(
-    bins: np.ndarray,
+    rows: BinnedRows,
+    members: np.ndarray,
     gradient: np.ndarray,
     hessian: np.ndarray,
     place: np.ndarray,
@@ -180,34 +159,42 @@ def _best_splits(
     rules: TreeRules,
     random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Gain, column and last left bin of the best split of each node; ``place`` names every row's node."""
-    nodes, width = totals.shape[1], bins.shape[1]
-    tried = rules.columns_per_split(width)
-    columns = np.tile(np.arange(width), (nodes, 1))
+    """Gain, feature and bin of the best split of each node, among the features drawn for it."""
+    nodes, width = totals.shape[1], rows.bins.shape[1]
+    tried, features = rules.columns_per_split(width), np.tile(np.arange(width), (nodes, 1))
     if tried < width:
-        columns = random.permuted(columns, axis=1)[:, :tried]
-        bins = np.take_along_axis(bins, columns.take(place, axis=0), axis=1)
-
-    # The histogram has a cell per node, column and bin. Deep in a tree most are empty, so only the others are kept.
-    first_cells = np.arange(nodes * tried).reshape(nodes, tried) * BINS
-    cells, cell_of_value = _occupied((first_cells.take(place, axis=0) + bins).ravel(), nodes * tried * BINS)
-    histogram = _totals_by(cell_of_value, gradient.repeat(tried), hessian.repeat(tried), len(cells))
-
-    # A split after a cell has on its left the running totals since the first cell of that node and column.
-    running, starts = histogram.cumsum(axis=1), np.searchsorted(cells, first_cells.ravel())
-    left = running - (running[:, starts] - histogram[:, starts]).take(cells // BINS, axis=1)
-    node = cells // (BINS * tried)
-    gains = rules.split_gains(left, totals.take(node, axis=1) - left, rules.leaf_scores(*totals[:2]).take(node))
-
-    node_starts = starts[::tried]
-    best = np.maximum.reduceat(gains, node_starts)
+        features = random.permuted(features, axis=1)[:, :tried]
+    bins, features = rows.bins.take(features.take(place, axis=0) + width * members[:, None]), features.ravel()
+
+    # The histogram has a cell per node, feature and bin. Deep in a tree most are empty, so only the others are kept.
+    first_cells = rows.sizes[features].cumsum() - rows.sizes[features]
+    cells, cell_of_value = _occupied((first_cells.reshape(nodes, tried).take(place, axis=0) + bins).ravel())
+    repeated = (part.take(members).repeat(tried) for part in (gradient, hessian))
+    histogram = _totals_by(cell_of_value, *repeated, len(cells))
+
+    # One side of a split is its category, or the running totals since the first cell of that node and feature.
+    running, starts = histogram.cumsum(axis=1), np.searchsorted(cells, first_cells)
+    owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(cells)))
+    side = running - (running[:, starts] - histogram[:, starts]).take(owner, axis=1)
+    categories, node = np.flatnonzero(rows.is_category[features].take(owner)), owner // tried
+    side[:, categories] = histogram[:, categories]
+    gains = rules.split_gains(side, totals.take(node, axis=1) - side, rules.leaf_scores(*totals[:2]).take(node))
+
+    best = np.maximum.reduceat(gains, starts[::tried])
     winners = np.flatnonzero(gains == best.take(node))
-    cell = cells[winners[np.searchsorted(winners, node_starts)]]
-    return best, columns[np.arange(nodes), cell // BINS % tried], cell % BINS
+    winners = winners[np.searchsorted(winners, starts[::tried])]
+    return best, features[owner[winners]], cells[winners] - first_cells[owner[winners]]
+
+
+def _totals_by(group: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, groups: int) -> np.ndarray:
+    return np.array([np.bincount(group, weights, groups) for weights in (gradient, hessian, None)], float)
 
 
-def _occupied(cell_of_value: np.ndarray, cell_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """As ``np.unique`` with its inverse, but without sorting."""
+def _occupied(cell_of_value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse, without sorting where the cells are few for the values."""
+    cell_count = cell_of_value.max() + 1
+    if cell_count > 32 * len(cell_of_value):
+        return np.unique(cell_of_value, return_inverse=True)
     is_occupied = np.zeros(cell_count, bool)
     is_occupied[cell_of_value] = True
     cells = np.flatnonzero(is_occupied)

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-# Under a leaf limit, a shard proposes trees with this many times the leaves that will be kept.
-_CANDIDATES_PER_LEAF = 2
 # Gains below this are rounding noise.
 _LEAST_GAIN = 1e-9
 # A nearly pure leaf has almost no curvature; this bound on its Newton step keeps the log-odds finite.
@@ -37,16 +36,9 @@ class TreeRules:
     balanced: bool = False
     seed: int = 42
 
-    def for_one_of(self, shards: int) -> TreeRules:
-        """Looser rules for a shard's proposals, so that the totals over all shards have candidates to choose from."""
-        return replace(
-            self,
-            max_leaves=self.max_leaves and self.max_leaves * min(shards, _CANDIDATES_PER_LEAF),
-            min_leaf_rows=math.ceil(self.min_leaf_rows / shards),
-            min_split_rows=math.ceil(self.min_split_rows / shards),
-            min_leaf_hessian=self.min_leaf_hessian / shards,
-            min_gain=self.min_gain / shards,
-        )
+    def class_weights(self, counts: Sequence[int]) -> list[float]:
+        """The weight of a row of each class: 1, or such that both classes weigh half of the rows."""
+        return [sum(counts) / (2 * size) if self.balanced and size else 1.0 for size in counts]
 
     def split_gains(self, left: np.ndarray, right: np.ndarray, unsplit_score: np.ndarray) -> np.ndarray:
         """The gain of splits, given the gradient, hessian and row totals of both sides; 0 if a side is too small."""

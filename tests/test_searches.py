@@ -1,6 +1,7 @@
 """Searches over settings and over features."""
 
 import statistics
+from itertools import islice
 
 import pytest
 
@@ -57,9 +58,18 @@ def test_a_stopped_search_resumes_with_the_same_trials_and_is_logged_once(spark,
     settings = Tuning("random_forest", n_iter=3, cv_folds=2, scoring="f1")
     expected = rows_of(tuning.tune_boosted_trees(spark, Config(odd_data, tuning=settings)))
     space = Workspace(spark, Config(odd_data, str(tmp_path), tuning=settings), "tune_boosted_trees")
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(tuning, "fit_classifier", stop)
-        tuning.tune_boosted_trees(spark, space.config)
+    cross_validate, asked = tuning.cross_validate, []
+
+    def stop_after_two_trials(rows, features, learners, train):
+        asked.append(len(learners))
+        yield from islice(cross_validate(rows, features, learners, train), 2)
+        stop()
+
+    monkeypatch.setattr(tuning, "cross_validate", stop_after_two_trials)
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="stopped"):
+            tuning.tune_boosted_trees(spark, space.config)
+    assert asked == [3, 1]
     monkeypatch.setattr(tuning, "cross_validate", stop)
     for _ in range(2):
         assert_same_rows(rows_of(tuning.tune_boosted_trees(spark, space.config)), expected)
@@ -82,9 +92,9 @@ def test_more_features_beat_the_base_set_and_no_set_is_logged_twice(spark, large
 def test_forward_selection_follows_its_rule_and_resumes_after_a_stop(spark, medium_data, tmp_path, monkeypatch):
     config, assess, steps = Config(medium_data, str(tmp_path)), selection.assess, []
 
-    def stop_at_the_second_step(rows, designs, learners):
+    def stop_at_the_second_step(rows, designs, *settings):
         steps.append(len(designs))
-        return stop() if len(steps) == 2 else assess(rows, designs, learners)
+        return stop() if len(steps) == 2 else assess(rows, designs, *settings)
 
     monkeypatch.setattr(selection, "assess", stop_at_the_second_step)
     with pytest.raises(RuntimeError, match="stopped"):

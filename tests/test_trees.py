@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from riskloom.trees import ensemble, shapley
 from riskloom.trees.ensemble import LEAF, Ensemble
-from riskloom.trees.growth import Shard, leaf_totals, propose_trees, settle_trees
+from riskloom.trees.growth import base_margin, grow_trees, logistic
+from riskloom.trees.matrices import BinnedRows, as_lists, as_matrix
 from riskloom.trees.rules import TreeRules
 from tests import brute_force, odd_tables
 
@@ -27,11 +28,12 @@ def random_case(seed: int, depth: int, width: int = 5):
     return {"base_margin": 0.0, "trees": trees}, rows
 
 
-def random_shard(seed: int, rows: int = 150) -> Shard:
-    draw = np.random.default_rng(seed)
-    bins = draw.integers(0, 6, (rows, 3)).astype(np.uint8) * 51
-    labels = (draw.random(rows) < 0.1 + bins[:, 0] / 400).astype(float)
-    return Shard(bins, labels, draw.uniform(0.5, 2, rows), draw.normal(-1, 0.5, rows))
+def random_rows(seed: int, rows: int = 150) -> tuple[BinnedRows, np.ndarray]:
+    """Two numbers and a category of six values each, binned and as the encoded matrix."""
+    draw, sizes = np.random.default_rng(seed), [None, 6, None]
+    codes = draw.integers(0, 6, (rows, 3)).astype(float)
+    labels = draw.random(rows) < 0.1 + codes[:, 0] / 8
+    return BinnedRows.of(as_lists(codes), sizes, labels), as_matrix(as_lists(codes), sizes)
 
 
 @examples
@@ -67,15 +69,14 @@ def test_attributions_are_shapley_values_with_and_without_lookup_tables(seed, de
     assert not found[:, -1].any()
 
 
-def exhaustive_leaves(shard: Shard, rules: TreeRules) -> set[frozenset]:
+def exhaustive_leaves(matrix, gradient, hessian, rules: TreeRules) -> set[frozenset]:
     """Grow best first, trying every split of every leaf."""
-    gradient, hessian = shard.derivatives(rules, shard.margins)
 
     def score(rows):
         return max(abs(gradient[rows].sum()) - rules.l1, 0) ** 2 / (hessian[rows].sum() + rules.l2)
 
     def splits(rows):
-        for column in shard.bins[rows].T:
+        for column in matrix[rows].T:
             for value in set(column):
                 sides = rows[column <= value], rows[column > value]
                 if all(len(s) >= rules.min_leaf_rows and hessian[s].sum() >= rules.min_leaf_hessian for s in sides):
@@ -108,59 +109,36 @@ def exhaustive_leaves(shard: Shard, rules: TreeRules) -> set[frozenset]:
         TreeRules(False, 1, min_split_rows=20, min_leaf_rows=2),
     ],
 )
-def test_a_proposed_tree_is_the_one_that_exhaustive_search_grows(seed, rules):
-    shard = random_shard(seed)
-    reached = Ensemble.of(propose_trees(shard, rules, range(1))).leaves(shard.bins)[:, 0]
-    assert {frozenset(np.flatnonzero(reached == leaf)) for leaf in set(reached)} == exhaustive_leaves(shard, rules)
+def test_a_tree_is_the_one_that_exhaustive_search_grows(seed, rules):
+    (binned, matrix), rules = random_rows(seed), replace(rules, learning_rate=0.3)
+    *earlier, tree = grow_trees(binned, rules, range(4))
+    gradient, hessian = -1.0 * binned.labels, np.ones(len(matrix))
+    if rules.boosted:
+        probability = logistic(base_margin(binned, rules) + Ensemble.of(earlier).totals(matrix, [3])[:, 0])
+        gradient, hessian = probability - binned.labels, probability * (1 - probability)
+    reached = Ensemble.of([tree]).leaves(matrix)[:, 0]
+    leaves = {frozenset(np.flatnonzero(reached == leaf)) for leaf in set(reached)}
+    assert leaves == exhaustive_leaves(matrix, gradient, hessian, rules)
 
 
 def test_a_column_share_limits_each_tree_and_varies_between_trees():
-    trees = propose_trees(random_shard(0), TreeRules(True, 12, 0.1, column_share=0.6), range(12))
-    used = {frozenset(tree["input_no"]) - {LEAF} for tree in trees}
-    assert len(used) == 3 and all(len(columns) == 2 for columns in used)
+    trees = grow_trees(random_rows(0)[0], TreeRules(True, 12, 0.1, column_share=0.6), range(12))
+    feature_of_input = np.repeat(range(3), [1, 6, 1])
+    used = {frozenset(feature_of_input[tree["input_no"][tree["input_no"] != LEAF]]) for tree in trees}
+    assert len(used) == 3 and all(len(features) == 2 for features in used)
 
 
 @pytest.mark.parametrize("change", [{"bootstrap": True}, {"split_columns": "sqrt"}, {"row_share": 0.5}])
 def test_random_draws_differ_between_trees_and_repeat_with_the_seed(change):
-    shard, rules = random_shard(0), replace(TreeRules(False, 2), **change)
-    first, second = propose_trees(shard, rules, range(2))
+    (binned, _), rules = random_rows(0), replace(TreeRules(False, 2), **change)
+    first, second = grow_trees(binned, rules, range(2))
     assert first.tobytes() != second.tobytes()
-    assert second.tobytes() == propose_trees(shard, rules, range(1, 2))[0].tobytes()
+    assert second.tobytes() == next(grow_trees(binned, rules, range(1, 2))).tobytes()
 
 
-def test_leaf_totals_count_every_row_in_every_tree():
-    shard, rules = random_shard(1), TreeRules(True, 3, 0.1, max_leaves=4, row_share=0.5)
-    trees = Ensemble.of(propose_trees(random_shard(2), rules, range(3)))
-    gradient, _, cover = np.add.reduceat(leaf_totals(shard, rules, trees), trees.leaf_starts[:-1], axis=1)
-    assert cover.tolist() == [150] * 3
-    assert gradient[0] == pytest.approx(shard.derivatives(rules, shard.margins)[0].sum())
-
-
-@pytest.mark.parametrize("seed", range(6))
-def test_totals_over_all_rows_choose_among_proposed_splits(seed):
-    rules = TreeRules(False, 4, max_leaves=6, min_leaf_rows=25, min_gain=0.05, bootstrap=True)
-    whole = random_shard(seed, rows=900)
-    proposed = Ensemble.of(propose_trees(random_shard(seed + 10), rules.for_one_of(6), range(4)))
-    settled = settle_trees(proposed, leaf_totals(whole, rules, proposed), rules)
-
-    def score(rows):
-        return (whole.weights * whole.labels)[rows].sum() ** 2 / whole.weights[rows].sum()
-
-    for tree, reached in zip(brute_force.as_nodes(proposed), settled.leaves(whole.bins).T):
-        leaves = {0: np.arange(900)}
-        while len(leaves) < 6:
-            options = []
-            for place, rows in leaves.items():
-                left = whole.bins[rows, tree[place]["input_no"]] <= tree[place]["threshold"]
-                if tree[place]["input_no"] != LEAF and min(left.sum(), (~left).sum()) >= 25:
-                    options.append((score(rows[left]) + score(rows[~left]) - score(rows), place, left))
-            gain, place, left = max(options, default=(0, 0, 0))
-            if gain <= 0.05:
-                break
-            rows = leaves.pop(place)
-            leaves |= {tree[place]["left_node"]: rows[left], tree[place]["right_node"]: rows[~left]}
-        assert len(set(reached)) == len(leaves)
-        for rows in leaves.values():
-            (leaf,) = settled.nodes[settled.leaf_nodes[np.unique(reached[rows])]]
-            share = np.average(whole.labels[rows], weights=whole.weights[rows])
-            assert (leaf["cover"], 4 * leaf["leaf_value"]) == (len(rows), pytest.approx(share))
+@pytest.mark.parametrize("distinct", [1, 256, 257, 5000])
+def test_bins_hold_similar_numbers_of_rows_and_agree_with_their_thresholds(distinct):
+    values = np.arange(5000.0)[:, None] % distinct
+    binned = BinnedRows.of(as_lists(values), [None], np.zeros(5000))
+    assert len(binned.threshold) <= 256 and np.bincount(binned.bins[:, 0]).max() <= 2.1 * 5000 / min(distinct, 256)
+    assert ((values <= binned.threshold) == (binned.bins <= np.arange(len(binned.threshold)))).all()
