@@ -6,13 +6,18 @@ put into a list before an unmarked closing item, which is reached only if the te
 
 A *token* is a value in that form: null for JSON null, the mark and the unescaped text for a string, and the JSON
 text for anything else.
+
+The JVM's parser refuses numbers of over 1,000 digits, nesting over 1,000 deep and very long strings. The few long
+texts that it refuses get a second reading in Python, which has no such limits.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +29,12 @@ _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _ENVELOPE = "items array<map<string,string>>, malformed string"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
 
+_LONGEST_WITHIN_LIMITS = 1_000
+_LEXEME = re.compile(
+    r"""[ \t\n\r]*+(?:(?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")"""
+    r"|(?P<plain>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)|(?P<sign>[{}\[\]:,]))"
+)
+
 
 def parse_envelope(text: Column) -> Column:
     """Parse ``text``. Select the result as a column of its own and give that to :func:`members`."""
@@ -31,10 +42,49 @@ def parse_envelope(text: Column) -> Column:
     return F.from_json(F.concat(F.lit('{"items":['), marked, F.lit(',{"end":0}]}')), _ENVELOPE, _STRICT)
 
 
-def members(envelope: Column) -> Column:
-    """The object's marked keys and tokens in order, repeats included; null unless it is valid and has a key."""
+def members(envelope: Column, text: Column) -> Column:
+    """The object's marked ``key`` and token ``value`` in order, repeats included; null unless valid with a key."""
     body, closing = F.get(envelope["items"], 0), F.get(envelope["items"], 1)
-    return F.when(envelope["malformed"].isNull() & F.map_contains_key(closing, "end") & (F.size(body) > 0), body)
+    valid = envelope["malformed"].isNull() & F.map_contains_key(closing, "end") & (F.size(body) > 0)
+    refused = F.when(envelope["malformed"].isNotNull() & (F.length(text) > _LONGEST_WITHIN_LIMITS), text)
+
+    @F.arrow_udf("array<struct<key:string,value:string>>")
+    def read_again(texts: pa.Array) -> pa.Array:
+        entries = pa.list_(pa.struct({"key": pa.string(), "value": pa.string()}))
+        return pa.array([text and read_members(text) for text in texts.to_numpy(zero_copy_only=False)], entries)
+
+    return F.when(valid, F.map_entries(body)).otherwise(read_again(refused))
+
+
+def read_members(text: str) -> list[tuple[str, str | None]] | None:
+    """What :func:`members` gives for one text, read without recursion and without converting numbers."""
+    found, closers, expected, position = [], [], {"{"}, 0
+    while lexeme := _LEXEME.match(text, position):
+        kind, start, position = lexeme["sign"] or lexeme.lastgroup, lexeme.start(lexeme.lastgroup), lexeme.end()
+        kind = "key" if kind == "string" and "key" in expected else kind
+        if kind not in expected:
+            return None
+        if len(closers) == 1 and kind == "key":
+            key = lexeme["string"]
+        elif len(closers) == 1 and kind == ":":
+            value_start = position
+        elif len(closers) == 1 and "," in expected:
+            found.append((_token(key), _token(text[value_start:start].strip())))
+        if kind in ("{", "["):
+            closers.append("}" if kind == "{" else "]")
+        elif kind in ("}", "]") and closers.pop() and not closers:
+            return None if text[position:].strip(" \t\n\r") else found or None
+        values = {"string", "plain", "{", "["}
+        item = {"key"} if closers[-1] == "}" else values
+        follows = {"{": {*item, "}"}, "[": {*item, "]"}, ",": item, "key": {":"}, ":": values}
+        expected = follows.get(kind, {",", closers[-1]})
+    return None
+
+
+def _token(value: str) -> str | None:
+    if value.startswith('"'):
+        return MARK + json.loads(value).encode(errors="replace").decode()
+    return None if value == "null" else value
 
 
 def token_text(token: Column) -> Column:

@@ -14,7 +14,7 @@ from riskloom.functions.metrics import decision, verdict
 from riskloom.functions.values import constant, evaluated_once, position_in, ratio_or
 from riskloom.operators.classifier import Classifier
 from riskloom.operators.features import cleaned
-from riskloom.session import materialize, small_table
+from riskloom.session import materialize, ship_task_code, small_table
 
 OK, NO_PAYLOAD, MISSING_FEATURES, INFERENCE_FAILED = "ok", "no_payload", "missing_features", "inference_failed"
 
@@ -27,18 +27,9 @@ ERRORS = {
 }
 DECIMALS = 4
 
-# The copies of one request in a stream are first thinned out in this many places.
-_COPY_SPREAD = 64
-
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, however often and however late it is delivered; so a stream has no watermark.
-
-    A batch drops copies before it shuffles. A stream does not, so a request that floods it is first spread out.
-    """
-    if requests.isStreaming:
-        spread = requests.withColumn("spread", F.spark_partition_id() % _COPY_SPREAD)
-        requests = spread.dropDuplicates(["request_id", "spread"]).drop("spread")
+    """Each request once, however often and however late it is delivered; so a stream has no watermark."""
     return requests.dropDuplicates(["request_id"])
 
 
@@ -152,9 +143,10 @@ def key_usage(requests: DataFrame, features: FeatureGroups) -> DataFrame:
 
 def _with_members(requests: DataFrame) -> DataFrame:
     """Add the body's marked ``keys`` and its ``tokens``, last first, so that a search finds the value that counts."""
+    ship_task_code(requests.sparkSession)
     parsed = requests.withColumn("envelope", evaluated_once(json_objects.parse_envelope(F.col("body"))))
-    members = json_objects.members(F.col("envelope"))
-    return parsed.withColumns({"keys": F.reverse(F.map_keys(members)), "tokens": F.reverse(F.map_values(members))})
+    read = parsed.withColumn("members", F.reverse(json_objects.members(F.col("envelope"), F.col("body"))))
+    return read.withColumns({"keys": F.col("members.key"), "tokens": F.col("members.value")})
 
 
 def _value(no: int, is_number: bool) -> Column:
