@@ -1,13 +1,11 @@
 """Card history: from monthly statements to ten features per holder, in one aggregation.
 
 The aggregation yields sums and maxima only. They combine on the map side, so an account that holds much of the
-table sends one row per task into the shuffle, and totals of separate deliveries can be merged later.
+table sends one row per task into the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,35 +43,26 @@ def with_indicators(statements: DataFrame) -> DataFrame:
     )
 
 
-def _totals() -> dict[str, tuple[Callable[[Column | str], Column], Column | str]]:
-    """Each total as the function that combines it and what one statement puts in."""
-    month, past_due = F.col("months_balance"), F.col("past_due_ind") == 1
-    return {
-        "statements": (F.sum, F.lit(1)),
-        "balance_sum": (F.sum, "amt_balance"),
-        "limit_sum": (F.sum, "amt_credit_limit_actual"),
-        "max_utilization": (F.max, "utilization"),
-        "first_month": (F.min, month),
-        "most_instalments": (F.max, "cnt_instalment_mature_cum"),
-        "max_dpd_ind": (F.max, "past_due_ind"),
-        "max_dpd_l6m_ind": (F.max, indicator(past_due & (month >= SIX_MONTHS_AGO))),
-        "max_dpd_l1m_ind": (F.max, indicator(past_due & (month == LAST_MONTH))),
-        "min_pay_ind": (F.max, "min_pay_ind"),
-        "min_pay_2p5_ind": (F.max, "min_pay_2p5_ind"),
-        "principal_ratio_sum": (F.sum, "principal_ratio"),
-        "principal_ratios": (F.sum, indicator(F.col("principal_ratio").isNotNull())),
-    }
-
-
 def holder_totals(statements: DataFrame, *more: Column) -> DataFrame:
     """The totals of every holder, and any ``more`` aggregates. Works on a batch or a stream."""
-    totals = [combine(value).alias(name) for name, (combine, value) in _totals().items()]
-    return with_indicators(statements).where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*totals, *more)
-
-
-def merge_totals(totals: DataFrame, *more: Column) -> DataFrame:
-    """Combine rows of :func:`holder_totals` that were taken over different statements."""
-    return totals.groupBy(KEY).agg(*[combine(name).alias(name) for name, (combine, _) in _totals().items()], *more)
+    month, past_due = F.col("months_balance"), F.col("past_due_ind") == 1
+    totals = {
+        "statements": F.count("*"),
+        "balance_sum": F.sum("amt_balance"),
+        "limit_sum": F.sum("amt_credit_limit_actual"),
+        "max_utilization": F.max("utilization"),
+        "first_month": F.min(month),
+        "most_instalments": F.max("cnt_instalment_mature_cum"),
+        "max_dpd_ind": F.max("past_due_ind"),
+        "max_dpd_l6m_ind": F.max(indicator(past_due & (month >= SIX_MONTHS_AGO))),
+        "max_dpd_l1m_ind": F.max(indicator(past_due & (month == LAST_MONTH))),
+        "min_pay_ind": F.max("min_pay_ind"),
+        "min_pay_2p5_ind": F.max("min_pay_2p5_ind"),
+        "principal_ratio_sum": F.sum("principal_ratio"),
+        "principal_ratios": F.count("principal_ratio"),
+    }
+    by_holder = with_indicators(statements).where(F.col(KEY).isNotNull()).groupBy(KEY)
+    return by_holder.agg(*[total.alias(name) for name, total in totals.items()], *more)
 
 
 def with_features(totals: DataFrame) -> DataFrame:

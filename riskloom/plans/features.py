@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.config import Config
 from riskloom.operators import cards
 from riskloom.operators.features import DERIVED_FEATURES, feature_table, with_own_features
-from riskloom.session import concurrently
-from riskloom.sources.outputs import KeyedTable
+from riskloom.session import concurrently, materialize
 from riskloom.sources.schemas import KEY
 from riskloom.sources.tables import require_columns
 from riskloom.workspace import Workspace
@@ -67,45 +66,32 @@ def card_statement_indicators(spark: SparkSession, config: Config | str) -> Data
 
 
 def upsert_card_features(spark: SparkSession, config: Config | str) -> DataFrame:
-    """Bring the stored card features up to date, reading only new statements and writing only their holders.
+    """Bring the stored card features up to date, computing and writing only the holders who have new statements.
 
-    The first run stores the statements loaded before ``first_delivery``. Each run then merges whatever was loaded
-    after the newest statement in the table, so a delivery never counts twice. ``merge_action`` says what the last
-    merge did to a holder.
+    The first run stores the statements loaded before ``first_delivery``. Statements are only ever added, so each run
+    then finds the holders concerned by their number of statements, whenever those claim to have been loaded. So none
+    is missed and none counts twice. ``merge_action`` says what the last merge did to a holder.
     """
     space = Workspace(spark, config, "upsert_card_features")
     statements, table = space.table("card_balances"), space.keyed_table("card_features", [KEY])
     require_columns(statements.columns, ["loaded_at"], space.path_of("card_balances"))
     statements = statements.where(F.col(KEY).isNotNull())
-    is_delivery = F.col("loaded_at") >= F.lit(str(space.config.first_delivery)).cast("timestamp_ntz")
     if not table.latest():
-        history = _holder_totals(statements.where(~is_delivery))
-        table.upsert(cards.with_features(history).withColumn("merge_action", F.lit("kept")), "history")
-
-    (newest,) = table.read().agg(F.max("last_loaded_at").cast("string")).first()
-    delivery = statements.where(F.col("loaded_at") > F.lit(newest).cast("timestamp_ntz") if newest else is_delivery)
-    if not delivery.isEmpty():
-        merge_delivery(table, delivery, f"after-{table.latest().number}")
+        history = statements.where(F.col("loaded_at") < F.lit(str(space.config.first_delivery)).cast("timestamp_ntz"))
+        features = cards.with_features(cards.holder_totals(history))
+        table.upsert(features.withColumn("merge_action", F.lit("kept")), "history")
+
+    counted = statements.groupBy(KEY).count().join(table.read().select(KEY, "statements"), KEY, "left")
+    concerned = counted.where("count IS DISTINCT FROM statements").selectExpr(KEY, "statements IS NULL AS is_new")
+    concerned = materialize(concerned)
+    if not concerned.isEmpty():
+        action = F.when(F.max("is_new"), "inserted").otherwise("updated").alias("merge_action")
+        totals = cards.holder_totals(statements.join(concerned, KEY), action)
+        table.upsert(cards.with_features(totals), f"after-{table.latest().number}")
     action = F.when(F.col("version") == table.latest().number, F.col("merge_action")).otherwise("kept")
     return table.read_with_versions().select(KEY, "statements", *cards.CARD_FEATURES, action.alias("merge_action"))
 
 
-def merge_delivery(table: KeyedTable, delivery: DataFrame, tag: str) -> None:
-    """Add statements to the stored totals of their holders. Merging under the same ``tag`` again does nothing."""
-    delivered = _holder_totals(delivery)
-    stored = table.read().select(delivered.columns).join(delivered, KEY, "left_semi")
-    merged = cards.merge_totals(
-        stored.unionByName(delivered),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-        F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("merge_action"),
-    )
-    table.upsert(cards.with_features(merged), tag)
-
-
-def _holder_totals(statements: DataFrame) -> DataFrame:
-    return cards.holder_totals(statements, F.max("loaded_at").alias("last_loaded_at"))
-
-
 def _card_features(spark: SparkSession, config: Config | str) -> DataFrame:
     return cards.card_features(Workspace(spark, config).table("card_balances"))
 

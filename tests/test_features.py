@@ -81,3 +81,18 @@ def test_deliveries_count_once_and_write_only_their_holders(spark, odd_data, tmp
     assert_same_rows(rows_of(features.upsert_card_features(spark, config)), expected)
     table = Workspace(spark, config, "upsert_card_features").keyed_table("card_features", ["sk_id_curr"])
     assert spark.read.parquet(table.latest().path).count() == 2
+
+
+def test_a_later_file_counts_whatever_its_load_times(spark, odd_data, tmp_path):
+    statements = read_rows(odd_data, "card_balances")
+    config = Config(write_table(tmp_path, "card_balances", statements, part=0), str(tmp_path / "out"))
+    features.upsert_card_features(spark, config)
+    moments = {1: max(row["loaded_at"] for row in statements), 998: datetime(2026, 1, 1), 999: datetime(2020, 1, 1)}
+    late = [statements[0] | {"sk_id_curr": key, "loaded_at": moment} for key, moment in moments.items()]
+    write_table(tmp_path, "card_balances", late, part=1)
+
+    actions = {1: "updated", 998: "inserted", 999: "inserted"}
+    rebuilt = run_sql(tmp_path, features_sql.UPSERT_CARD_FEATURES).to_pylist()
+    expected = [row | {"merge_action": actions.get(row["sk_id_curr"], "kept")} for row in rebuilt]
+    for _ in range(2):
+        assert_same_rows(rows_of(features.upsert_card_features(spark, config)), expected)
