@@ -47,9 +47,9 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Create a new file and return its full address."""
+    """Make ``content`` that of a file, and return the file's full address."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location)
     try:
         stream.write(content)
     finally:

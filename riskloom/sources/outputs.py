@@ -1,7 +1,7 @@
 """Output folders that survive a stop and a rerun.
 
 Every write goes to a new numbered subfolder and counts once Spark has put its ``_SUCCESS`` marker there.
-Nothing is overwritten or deleted, so a failed write leaves the earlier output readable. A write can carry a
+No rows are overwritten or deleted, so a failed write leaves the earlier output readable. A write can carry a
 tag that names its content, which lets a restarted job see that it has been done. Each folder has one writer.
 """
 
@@ -23,6 +23,9 @@ _OPTIONS = {
 }
 _VERSION_NAME = re.compile(r"(\d{8})-(all|part)-(.*)")
 
+# The file in a snapshot's folder that names the subfolder with its content, for readers outside this library.
+POINTER = "_CURRENT"
+
 # A keyed table is written out whole after this many upserts, which bounds the work of reading it.
 UPSERTS_BETWEEN_REWRITES = 16
 
@@ -86,14 +89,17 @@ def content_paths(spark: SparkSession, path: str) -> list[str]:
 
 
 class Snapshot(_Output):
-    """An output that every run replaces: its content is the newest finished write."""
+    """An output that every run replaces: its content is the newest finished write, which ``_CURRENT`` names."""
 
     def replace(self, rows: DataFrame, tag: str = "rows", partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` and return them as read from the new files."""
-        return self._load(self._write(rows, self._next(True, tag), partition_by))
+        version = self._write(rows, self._next(True, tag), partition_by)
+        files.write_bytes(self.spark, f"{self.path}/{POINTER}", version.path.rpartition("/")[2].encode())
+        return self._load(version)
 
-    def read(self) -> DataFrame:
-        return self._load(self.latest())
+    def read(self, tag: str = "*") -> DataFrame:
+        """The content, or the newest finished write with ``tag``."""
+        return self._load(self.latest(tag))
 
 
 class Ledger(_Output):

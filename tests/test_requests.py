@@ -5,8 +5,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from riskloom.config import Config
+from riskloom.functions.json_objects import MARK, read_members
 from riskloom.plans import requests
 from riskloom.streaming.scoring import score_request_stream
 from riskloom.workspace import Workspace
@@ -19,6 +22,7 @@ VALUES = ["NaN", "Infinity", "-Infinity", "1e999", "-1e999", "9" * 400, "9" * 40
 VALUES += ["01", "+1", ".5", "5.", "-0", "tru", "True", "nul"]
 VALUES += ['"\\x"', '"\\u0031"', '"1\\t"', '"a\tb"', '"\\""', '"\\\\"', "[1,]", '{"a":1,"a":2}', "1,"]
 VALUES += ["/**/1", "'1'", '"+.5e1 "', '"1d"', '"false"', "[]", "{}", "0.12345678901234567890123", "1E+2", '"\'1"']
+VALUES += ["0." + "3" * 1100, "9" * 1100, "[" * 1100 + "]" * 1100, "[" * 1100 + "]" * 1099, "0." + "3" * 1100 + "e"]
 ENDINGS = [",", "]", "]}", " x", '"', "\x00", " \r\n"]
 ENDINGS += [',{"end":0}', ',{"end":0}]}', '],"items":[{"a":1}', '],"malformed":[1']
 TRICKY_BODIES = [
@@ -28,6 +32,7 @@ TRICKY_BODIES = [
     '{"AMT_CREDIT": "junk", ' + GOOD[1:],
     GOOD[:-1] + ', "note": "' + 'say \\"yes\\" ' * 50_000 + '"}',
     GOOD[:-1] + ', "note": "' + 'say \\"yes\\" ' * 50_000,
+    f'{GOOD[:-1]}, "{"k" * 60_000}": "\\u00e9"}}',
     json.dumps(GOOD),
     GOOD.replace('"', ""),
 ]
@@ -97,7 +102,7 @@ def test_validation_is_strict_and_keeps_the_refused_bodies(spark, folder, expect
 
 def test_replayed_responses_and_their_files(spark, folder, expected, tmp_path):
     responses = requests.request_responses_json(spark, Config(folder, str(tmp_path))).collect()
-    (written,) = (tmp_path / "request_responses_json" / "responses").iterdir()
+    (written,) = (tmp_path / "request_responses_json" / "responses").glob("0*")
     answers, errors = json_lines(written / "outcome=answer"), json_lines(written / "outcome=error")
     assert len(responses) == len(answers) + len(errors) == len(expected)
     for request_id, http_status, response in responses:
@@ -126,6 +131,21 @@ def test_waterfall_bars(spark, folder, expected):
     assert_columns_match(requests.request_waterfall(spark, folder), bars)
 
 
+@settings(max_examples=3000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 60), st.sampled_from(["", *'{}[]:,"\\ \n0-.e']), st.booleans()), max_size=3))
+def test_the_second_reading_of_long_bodies_agrees_with_the_standard_parser(edits):
+    text = '{"a": [1, {"b": null}, []], "c\\n": "x", "d": -0.5e3, "a": null}'
+    for position, character, replaces in edits:
+        text = text[:position] + character + text[position + replaces :]
+    try:
+        parsed = json.loads(text)
+    except ValueError:
+        parsed = None
+    tokens = dict(read_members(text) or ())
+    found = {key[1:]: token and (token[1:] if token[0] == MARK else json.loads(token)) for key, token in tokens.items()}
+    assert found == (parsed if isinstance(parsed, dict) else {})
+
+
 def test_nothing_but_refused_requests(spark, odd_data, tmp_path):
     write_table(tmp_path, "score_requests", [{"request_id": 1, "body": "[]"}])
     config = Config(odd_data, tables={"score_requests": str(tmp_path / "score_requests.parquet")})
