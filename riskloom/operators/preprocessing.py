@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import FeatureGroups
 from riskloom.functions.values import category, category_codes, constant, null_if_nan, one_hot, position_in
+from riskloom.operators.lookup import look_up
 from riskloom.operators.order_statistics import summarize, values_at_ranks
 from riskloom.operators.ordered import Ordering
 from riskloom.session import materialize
@@ -154,6 +155,14 @@ def category_vocabulary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def with_ordinal_code(rows: DataFrame, training: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_code`` as :meth:`Preprocessing.ordinal_code` gives it, by a join, for any number of values."""
+    values = materialize(training.select(_ordinal(name).alias(name)).distinct().withColumn("values", F.lit(1)))
+    numbered = Ordering.over(values, name).running_totals(values, [], ["values"])
+    codes = materialize(numbered.select(name, (F.col("values_so_far") - 1).cast("int").alias(f"{name}_code")))
+    return look_up(rows.withColumn(name, _ordinal(name)), codes, [name]).fillna(-1, f"{name}_code")
+
+
 def from_vocabulary(vocabulary: DataFrame) -> Preprocessing:
     """The one-hot encoding that a table from :func:`category_vocabulary` describes."""
     categories = {}

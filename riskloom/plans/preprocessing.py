@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from riskloom.config import Config, FeatureGroups
 from riskloom.operators.cards import CARD_FEATURES, card_features
 from riskloom.operators.features import with_all_features
-from riskloom.operators.preprocessing import Preprocessing, category_vocabulary, fit_on_subsets, fit_preprocessing
+from riskloom.operators.preprocessing import (
+    Preprocessing,
+    category_vocabulary,
+    fit_on_subsets,
+    fit_preprocessing,
+    with_ordinal_code,
+)
 from riskloom.operators.splitting import TRAIN, with_folds, with_split
 from riskloom.session import concurrently, materialize, small_table
 from riskloom.sources.models import load_preprocessing, save_preprocessing
@@ -66,9 +72,14 @@ def one_hot_encode(spark: SparkSession, config: Config | str) -> DataFrame:
 def ordinal_encode(spark: SparkSession, config: Config | str) -> DataFrame:
     """Replace the waiting applicants' head counts by their place among the labelled ones' values, or by -1."""
     space = Workspace(spark, config)
-    features = FeatureGroups(ordinal=space.config.all_features.ordinal)
-    fitted, waiting = _for_waiting(space, features)
-    return waiting.select(KEY, *[fitted.ordinal_code(name).alias(f"{name}_code") for name in features.ordinal])
+    names = space.config.all_features.ordinal
+    if space.config.preprocessing_dir:
+        fitted, waiting = _for_waiting(space, FeatureGroups(ordinal=names))
+        return waiting.select(KEY, *[fitted.ordinal_code(name).alias(f"{name}_code") for name in names])
+    waiting, labelled = space.waiting_features(names), space.labelled_features(names)
+    for name in names:
+        waiting = with_ordinal_code(waiting, labelled, name)
+    return waiting.select(KEY, *[f"{name}_code" for name in names])
 
 
 def feature_matrix(spark: SparkSession, config: Config | str) -> DataFrame:

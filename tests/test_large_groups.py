@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import lookup, order_statistics, ordered
 from riskloom.operators.order_statistics import summarize, values_at_ranks
 from riskloom.operators.ordered import Ordering, with_rank
+from riskloom.operators.preprocessing import with_ordinal_code
 from riskloom.session import small_table
 from tests.helpers import assert_same_rows, rows_of
 
@@ -77,3 +78,10 @@ def test_a_hot_key_is_spread_over_tasks_and_the_join_stays_whole(spark, monkeypa
     joined = lookup.look_up(rows, table, ["key"], how)
     assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", how)))
     assert joined.where("key = 8").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1000
+
+
+def test_ordinal_codes_for_more_values_than_a_model_could_carry(spark):
+    training = spark.range(250_000).selectExpr("nullif(id, 0) / 2 AS heads")
+    rows = small_table(spark, [(1, None), (2, -0.0), (3, 0.25), (4, 10.0), (5, 124_999.5)], "id int, heads double")
+    coded = with_ordinal_code(rows, training, "heads").select("id", "heads_code")
+    assert dict(coded.collect()) == {1: 0, 2: 0, 3: -1, 4: 20, 5: 249_999}
