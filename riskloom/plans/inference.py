@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from riskloom.operators.cards import CARD_FEATURES
 from riskloom.operators.classifier import Classifier
 from riskloom.operators.deliveries import APPLICATION_FILES, CARD_FILES, accepted, read_lines, refused
 from riskloom.operators.features import feature_table
-from riskloom.session import concurrently, materialize
+from riskloom.operators.preprocessing import MISSING_ORDINAL
+from riskloom.session import concurrently, materialize, small_table
 from riskloom.sources.schemas import KEY, TARGET
 from riskloom.workspace import Workspace
 
@@ -34,11 +36,29 @@ def prediction_summary(spark: SparkSession, config: Config | str) -> DataFrame:
     return model.predict(space.waiting_features(model.feature_names), space.config.threshold).agg(*prediction_totals())
 
 
+def served_model_inputs(spark: SparkSession, config: Config | str) -> DataFrame:
+    """What callers must send to the served model: its inputs in order, their types and fill values, and the threshold.
+
+    A model that is served from a folder has no ``model_id``, and a text feature has no number as its fill value.
+    """
+    space = Workspace(spark, config)
+    model, threshold = space.model(), space.config.threshold
+    fill_values = {name: scaling.median for name, scaling in model.preprocessing.numeric.items()}
+    fill_values |= dict.fromkeys(model.preprocessing.ordinal, MISSING_ORDINAL)
+    listed = [
+        (model.model_id, input_no, name.upper(), group, fill_values.get(name), threshold)
+        for input_no, (name, group) in enumerate(model.preprocessing.features.types.items())
+    ]
+    schema = "model_id bigint, input_no int, feature string, feature_type string, fill_value double, threshold double"
+    return small_table(spark, listed, schema)
+
+
 def batch_inference_from_csv(spark: SparkSession, config: Config | str) -> DataFrame:
     """Score every line of the delivered application files, with card features from the delivered card files."""
     space = Workspace(spark, config, "batch_inference_from_csv")
     model, files = space.model(), space.table("csv_files")
-    applications, statements = materialize(read_lines(files, APPLICATION_FILES)), read_lines(files, CARD_FILES)
+    parsed = [partial(materialize, read_lines(files, kind)) for kind in (APPLICATION_FILES, CARD_FILES)]
+    applications, statements = concurrently(spark, *parsed)
     scored = model.predict(feature_table(accepted(applications), accepted(statements)), space.config.threshold)
     quarantine = space.snapshot("quarantine")
     predictions, _ = concurrently(

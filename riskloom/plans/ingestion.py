@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.config import Config
 from riskloom.operators.deliveries import APPLICATION_FILES, CARD_FILES, FileKind, accepted, audit, read_lines, refused
+from riskloom.session import materialize
 from riskloom.workspace import Workspace
 
 
@@ -25,6 +26,6 @@ def audit_csv_files(spark: SparkSession, config: Config | str) -> DataFrame:
 
 
 def _ingest(space: Workspace, kind: FileKind, output: str) -> DataFrame:
-    """The quarantine reads the files again, but converts no column except the identifier."""
-    lines = read_lines(space.table("csv_files"), kind)
+    """The files are parsed once, and both outputs are taken from the stored lines."""
+    lines = materialize(read_lines(space.table("csv_files"), kind))
     return space.replace_all({output: accepted(lines), "quarantine": refused(lines)})[output]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.config import Config, FeatureGroups
 from riskloom.functions.text import csv_fields, csv_width, parse_field
 from riskloom.operators.deliveries import CARD_FILES, accepted, read_lines
-from riskloom.plans import features, ingestion
+from riskloom.plans import features, inference, ingestion
 from riskloom.session import small_table
 from riskloom.sources.schemas import STATEMENT
 from riskloom.workspace import Workspace
@@ -72,6 +72,15 @@ def test_lines_are_parsed_only_after_they_have_been_spread(spark, small_data):
     assert "RLIKE" in after_the_shuffle and "RLIKE" not in before_the_shuffle
 
 
+@pytest.mark.parametrize(("job", "kinds"), [(ingestion.ingest_card_csv, 1), (inference.batch_inference_from_csv, 2)])
+def test_each_kind_of_file_is_parsed_once(spark, small_data, monkeypatch, job, kinds):
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(physical_plan(rows)) or write(rows)))
+    job(spark, small_data)
+    assert sum("content#" in plan for plan in plans) == kinds < len(plans)
+
+
 def test_tables_may_be_csv_files_with_more_columns(spark, small_data, tmp_path):
     for name in ("applications", "card_balances"):
         table = pd.read_parquet(f"{small_data}/{name}.parquet", dtype_backend="pyarrow")

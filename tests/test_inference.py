@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from riskloom.config import Config
+from riskloom.config import Config, FeatureGroups
 from riskloom.plans import evaluation, evaluation_sql, inference, inference_sql
 from riskloom.sources.models import NoModelError
 from riskloom.streaming import scoring
@@ -35,6 +35,7 @@ def test_labelled_applicants_get_their_outcome_beside_the_prediction(spark, smal
     [
         inference.batch_inference,
         inference.batch_inference_from_csv,
+        inference.served_model_inputs,
         scoring.score_request_stream,
         scoring.stream_new_applications,
     ],
@@ -63,3 +64,10 @@ def test_a_back_test_covers_a_registry_that_takes_several_scans(spark, odd_data,
     monkeypatch.setattr(evaluation, "MODELS_PER_SCAN", 2)
     expected = run_sql(odd_data, evaluation_sql.EVALUATE_SAVED_MODELS).to_pylist()
     assert_same_rows(rows_of(evaluation.evaluate_saved_models(spark, odd_data)), expected)
+
+
+def test_the_served_inputs_are_those_of_the_newest_model_whatever_is_configured(spark, odd_data):
+    model = max(read_rows(odd_data, "saved_models"), key=lambda model: model["model_id"])
+    listed = inference.served_model_inputs(spark, Config(odd_data, features=FeatureGroups(["mob"]))).collect()
+    inputs = [(number, fit["name"].upper(), "numeric", fit["median"]) for number, fit in enumerate(model["inputs"])]
+    assert listed == [(model["model_id"], *described, 0.42) for described in inputs]
