@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import Config
@@ -18,9 +18,9 @@ from riskloom.operators.learners import SEARCH_SPACES
 from riskloom.operators.lookup import look_up
 from riskloom.operators.profiling import segments
 from riskloom.operators.splitting import TEST, TRAIN
-from riskloom.session import materialize, small_table
+from riskloom.session import materialize
 from riskloom.sources.models import models_in_batches
-from riskloom.sources.schemas import KEY, TARGET, ddl
+from riskloom.sources.schemas import KEY, TARGET
 from riskloom.workspace import Workspace
 
 GROUP = ["run_id", "dataset"]
@@ -127,10 +127,8 @@ def evaluate_saved_models(spark: SparkSession, config: Config | str) -> DataFram
         "recall",
         "mean_score AS mean_probability",
     )
-    models = figures.collect()
-    areas = [model["roc_auc"] or 0 for model in models]
-    ranked = [(*model, 1 + sum(other > area for other in areas)) for model, area in zip(models, areas)]
-    return small_table(spark, ranked, ddl(dict(figures.dtypes, auc_rank="int")))
+    # There is one row per model, so they can be ranked in one task.
+    return figures.withColumn("auc_rank", F.rank().over(Window.orderBy(F.desc("roc_auc"))))
 
 
 def tree_count_sweep(spark: SparkSession, config: Config | str) -> DataFrame:
