@@ -20,13 +20,12 @@ LEADERBOARD_METRICS = ("test_f1", "test_precision", "test_recall", "test_accurac
 def log_run_metrics(spark: SparkSession, config: Config | str) -> DataFrame:
     """Evaluate the runs whose scores are stored and append their metrics to the run log.
 
-    The log in the output folder starts as a copy of the run records. A metric that this job has appended before
-    with the same value is not appended again.
+    The log in the output folder first takes over the run records that it lacks. A metric that this job has appended
+    before with the same value is not appended again.
     """
     space = Workspace(spark, config, "log_run_metrics")
     records, log = space.table("run_records"), space.run_log()
-    if space.path_of("run_records").rstrip("/") != log.path:
-        log.append(records, "imported")
+    space.copy_new_rows("run_records", log)
 
     figures = evaluate(space.table("model_scores").where(F.col("dataset").isin(TRAIN, TEST)), ["run_id", "dataset"])
     named = [(F.concat("dataset", F.lit(f"_{name}")), metric) for metric, name in LOGGED_METRICS.items()]

@@ -17,7 +17,6 @@ from riskloom.operators import evaluation, trials
 from riskloom.operators.attribution import by_feature, importance
 from riskloom.operators.cards import CARD_FEATURES
 from riskloom.operators.classifier import Classifier
-from riskloom.operators.learners import rules_of
 from riskloom.operators.splitting import TEST, TRAIN, uniform_sample
 from riskloom.operators.training import fit_classifier
 from riskloom.operators.validation import Assessment, cross_validate
@@ -25,7 +24,7 @@ from riskloom.plans.inference import publish_predictions
 from riskloom.plans.preprocessing import split_applications
 from riskloom.session import concurrently, materialize, small_table
 from riskloom.sources.models import load_model, registry_row, save_model
-from riskloom.sources.run_log import dataset_metrics, feature_params, log_runs
+from riskloom.sources.run_log import dataset_metrics, feature_params, log_runs, tracked
 from riskloom.sources.schemas import KEY, TARGET
 from riskloom.workspace import Workspace
 
@@ -37,20 +36,21 @@ LOGGED_CV_METRICS = ("roc_auc", "f1", "precision", "recall")
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A finished run: the train and test rows with their predictions, and what it appended to the run log."""
+    """A finished run: its model, the train and test rows with their predictions, and its last records in the log."""
 
+    model: Classifier
     predictions: DataFrame
     records: DataFrame
 
 
 def train_model(spark: SparkSession, config: Config | str) -> DataFrame:
     """Train the configured classifier, write its curves and attributions, save it and log the run."""
-    return run_training(Workspace(spark, config, "train_model"), reports=True).predictions
+    return run_training(Workspace(spark, config, "train_model").requiring(*TRAINING_TABLES), reports=True).predictions
 
 
 def train_model_with_cv(spark: SparkSession, config: Config | str) -> DataFrame:
     """Cross-validate on the train rows, then train as usual. Returns the metrics that are logged."""
-    space = Workspace(spark, config, "train_model_with_cv")
+    space = Workspace(spark, config, "train_model_with_cv").requiring(*TRAINING_TABLES)
     run = run_training(space.with_config(train=replace(space.config.train, use_cv=True)), reports=True)
     return run.records.where("kind = 'metric'").selectExpr("entry_name AS metric", "metric_value")
 
@@ -88,14 +88,12 @@ def retrain_with_best_trial(spark: SparkSession, config: Config | str) -> DataFr
 def train_and_score_new(spark: SparkSession, config: Config | str) -> DataFrame:
     """Release a model: train it, save it with its best threshold, load it again and score the waiting applicants.
 
-    A restart that finds this run saved and logged goes straight to scoring.
+    A restart that finds this run's model saved goes straight to scoring.
     """
-    space = Workspace(spark, config, "train_and_score_new")
-    folder, tag = space.snapshot("model"), f"run-{training_run_id(space)}"
-    saved = folder.latest()
-    if not (saved and saved.tag == tag and space.run_log().latest(tag)):
+    space = Workspace(spark, config, "train_and_score_new").requiring(*TRAINING_TABLES, "new_applications")
+    if space.served_run_id() != training_run_id(space):
         run_training(space)
-    model = load_model(folder)
+    model = load_model(space.snapshot("model"))
     scored = model.predict(space.waiting_features(model.feature_names), model.threshold)
     threshold = F.lit(model.threshold).alias("threshold")
     return publish_predictions(space, scored.select(KEY, "probability", threshold, "prediction"))
@@ -104,18 +102,24 @@ def train_and_score_new(spark: SparkSession, config: Config | str) -> DataFrame:
 def export_trained_model(spark: SparkSession, config: Config | str) -> DataFrame:
     """Train the classifier and append it, under the next id, to the job's copy of the model registry.
 
-    Point the ``saved_models`` table of the scoring jobs at that copy to serve it.
+    Point the ``saved_models`` table of the scoring jobs at that copy to serve it. The copy first takes over any new
+    models of the registry, and the job fails if one of them has the id of another model in the copy. A rerun on the
+    same applicants, settings and registry trains and adds nothing.
     """
     space = Workspace(spark, config, "export_trained_model")
-    registry, features = space.ledger("saved_models"), space.config.features
-    model = fit_classifier(train_part(stored_split(space, features)), features, space.config.model, space.config.train)
-    if space.has_table("saved_models") and space.path_of("saved_models").rstrip("/") != registry.path:
-        models = space.table("saved_models")
-        not_copied = models.join(registry.read(), "model_id", "left_anti") if registry.latest() else models
-        registry.append(not_copied, f"copied-{space.run_id(['saved_models'])}")
-    last_id = registry.read().agg(F.max("model_id")).first()[0] if registry.latest() else None
-    row = registry_row(spark, model, features.numeric, (last_id or 0) + 1)
-    return registry.append(row, f"run-{training_run_id(space)}").drop("saved_at")
+    copy, features, tag = space.ledger("saved_models"), space.config.features, f"run-{training_run_id(space)}"
+    has_source = space.has_table("saved_models") and not space.reads_from("saved_models", copy)
+    tag = f"{tag}-{space.run_id(['saved_models'])}" if has_source else tag
+    if not copy.latest(tag):
+        if has_source and copy.latest():
+            _require_no_id_clash(space.table("saved_models"), copy.read())
+        rows = train_part(stored_split(space, features))
+        model = fit_classifier(rows, features, space.config.model, space.config.train)
+        if has_source:
+            space.copy_new_rows("saved_models", copy)
+        last_id = copy.read().agg(F.max("model_id")).first()[0] if copy.latest() else None
+        copy.append(registry_row(spark, model, features.numeric, (last_id or 0) + 1), tag)
+    return copy.read(tag).drop("saved_at")
 
 
 def cross_validate_model(spark: SparkSession, config: Config | str) -> DataFrame:
@@ -147,37 +151,47 @@ def explain_all_features(spark: SparkSession, config: Config | str) -> DataFrame
 
 
 def run_training(space: Workspace, reports: bool = False, params: Mapping[str, Any] | None = None) -> TrainingRun:
-    """Train the configured learner on the configured features.
+    """Train the configured learner on the configured features as a tracked run, and serve its model.
 
-    The model is saved, with the threshold that is best on the test rows, only after all else has worked, and the
-    run is logged last. So a failure leaves the earlier model in place and no trace in the log.
+    The settings are logged first and the model is served last. So a failure is on record, with its error, and leaves
+    the earlier model and its reports in place.
     """
-    config, run_id = space.config, training_run_id(space)
+    run_id = training_run_id(space)
+    with tracked(space.run_log(), space.config.experiment, run_id, {**run_params(space.config), **(params or {})}):
+        run = complete_run(space, run_id, reports)
+    space.serve(run.model, run_id)
+    return run
+
+
+def complete_run(space: Workspace, run_id: int, reports: bool = False) -> TrainingRun:
+    """Fit and evaluate, store all results under the run's id, and log the run as finished.
+
+    The model is saved with the threshold that is best on the test rows.
+    """
+    config, stored = space.config, space.of_run(run_id)
     rows = stored_split(space, config.features)
-    train, metrics = train_part(rows), {}
-    if config.train.use_cv:
-        ((_, folds),) = cross_validate(train, config.features, [config.model], config.train)
-        metrics = _cv_metrics(folds)
-    model = fit_classifier(train, config.features, config.model, config.train)
+    train = train_part(rows)
+    model, metrics = concurrently(
+        space.spark,
+        lambda: fit_classifier(train, config.features, config.model, config.train),
+        lambda: _cv_metrics(train, config) if config.train.use_cv else {},
+    )
 
     predictions = model.predict(rows, DEFAULT_THRESHOLD).select(KEY, "dataset", TARGET, "probability", "prediction")
-    actions = [lambda: _evaluate(space, predictions, reports)]
+    actions = [lambda: _evaluate(stored, predictions, reports)]
     if reports:
-        actions.append(lambda: _write_attributions(space, model, train))
+        actions.append(lambda: _write_attributions(stored, model, train))
     predictions, figures = concurrently(space.spark, *actions)[0]
 
-    threshold = figures[TEST]["best_threshold"]
-    save_model(space.snapshot("model"), replace(model, threshold=threshold), f"run-{run_id}")
-    params = {**run_params(config), "optimal_threshold": threshold, **(params or {})}
-    records = log_runs(space.run_log(), config.experiment, {run_id: (params, dataset_metrics(figures) | metrics)})
+    model, metrics = replace(model, threshold=figures[TEST]["best_threshold"]), dataset_metrics(figures) | metrics
+    save_model(stored.snapshot("model"), model)
+    records = log_runs(space.run_log(), config.experiment, {run_id: ({"optimal_threshold": model.threshold}, metrics)})
     logger.info("run %d: ROC area %s on train, %s on test", run_id, figures[TRAIN]["roc_auc"], figures[TEST]["roc_auc"])
-    return TrainingRun(predictions, records)
+    return TrainingRun(model, predictions, records)
 
 
 def training_run_id(space: Workspace) -> int:
-    """The run's id. Working it out also checks the learner's name and settings, before any data is read."""
-    config, rules = space.config, rules_of(space.config.model)
-    return space.run_id(TRAINING_TABLES, config.experiment, config.features, config.model.trainer, rules, config.train)
+    return space.run_id(TRAINING_TABLES, space.config.experiment, sorted(run_params(space.config).items()))
 
 
 def run_params(config: Config) -> dict[str, Any]:
@@ -202,6 +216,11 @@ def train_part(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("dataset") == TRAIN)
 
 
+def _require_no_id_clash(registry: DataFrame, copy: DataFrame) -> None:
+    if clash := registry.exceptAll(copy).select("model_id").intersect(copy.select("model_id")).first():
+        raise ValueError(f"Model {clash[0]} of the registry differs from that of the copy; export to a new output_dir")
+
+
 def _evaluate(space: Workspace, predictions: DataFrame, reports: bool) -> tuple[DataFrame, dict[str, dict]]:
     """Write the predictions, and with ``reports`` the curves too. Returns them and the figures of each dataset."""
     predictions, keys = space.snapshot("predictions").replace(predictions), ["dataset"]
@@ -228,7 +247,8 @@ def _write_attributions(space: Workspace, model: Classifier, train: DataFrame) -
     return space.replace_all({"attributions": attributions, "importance": importance(explained, model)})["attributions"]
 
 
-def _cv_metrics(folds: Sequence[Assessment]) -> dict[str, float | None]:
+def _cv_metrics(train: DataFrame, config: Config) -> dict[str, float | None]:
+    ((_, folds),) = cross_validate(train, config.features, [config.model], config.train)
     metrics = {}
     for metric in LOGGED_CV_METRICS:
         metrics[f"cv_{metric}_mean"], metrics[f"cv_{metric}_std"] = _spread(folds, TEST, metric)

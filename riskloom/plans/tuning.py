@@ -16,9 +16,9 @@ from riskloom.operators.splitting import TEST, TRAIN
 from riskloom.operators.training import fit_classifier
 from riskloom.operators.validation import Assessment, cross_validate
 from riskloom.plans.training import TRAINING_TABLES, stored_split, train_part
-from riskloom.session import small_table
+from riskloom.session import concurrently, small_table
 from riskloom.sources.models import save_model
-from riskloom.sources.run_log import LOGGED_METRICS, feature_params, log_runs
+from riskloom.sources.run_log import LOGGED_METRICS, feature_params, log_runs, tracked
 from riskloom.sources.schemas import TABLES, ddl
 from riskloom.workspace import Workspace
 
@@ -29,7 +29,7 @@ _SQL_TYPES = {int: "int", float: "double", bool: "boolean", str: "string"}
 
 def tune_boosted_trees(spark: SparkSession, config: Config | str) -> DataFrame:
     """Search the settings of the learner that the ``tuning`` section names, by default leaf-wise boosted trees."""
-    return run_search(Workspace(spark, config, "tune_boosted_trees"))
+    return run_search(Workspace(spark, config, "tune_boosted_trees").requiring(*TRAINING_TABLES))
 
 
 def tune_depthwise_boosting(spark: SparkSession, config: Config | str) -> DataFrame:
@@ -43,42 +43,49 @@ def tune_random_forest(spark: SparkSession, config: Config | str) -> DataFrame:
 
 
 def run_search(space: Workspace) -> DataFrame:
-    """Cross-validate the drawn trials, write them, refit and save the best, and log the search.
-
-    Each trial is stored as it finishes, in the layout of the ``search_trials`` table. So the jobs over earlier
-    searches can read them, and a restart cross-validates only those that are not there yet.
-    """
+    """As a tracked run, cross-validate the drawn trials and write their table, then refit and serve the best."""
     config, tuning = space.config, space.config.tuning
     if tuning.scoring not in LOGGED_METRICS:
         raise ValueError(f"Unknown scoring {tuning.scoring!r}; choose from {', '.join(LOGGED_METRICS)}")
     drawn = draw_trials(tuning.model_type, tuning.n_iter, tuning.random_state)
     learners = [replace(learner, trainer=tuning.trainer) for learner in drawn]
     run_id = space.run_id(TRAINING_TABLES, config.tuning_experiment, config.features, config.train, tuning)
-    train, tag = train_part(stored_split(space, config.features)), f"run-{run_id}"
+    params = asdict(tuning) | feature_params(config.features) | {"train_max_fit_rows": config.train.max_fit_rows}
+    with tracked(space.run_log(), config.tuning_experiment, run_id, params):
+        train, stored = train_part(stored_split(space, config.features)), space.of_run(run_id)
+        tried = _stored_trials(space, run_id, train, learners)
+        ranked = trials.with_search_rank(trials.with_fold_statistics(tried, decimals=None))
+        leaders = ranked.orderBy("rank_test_score", "trial_id").withColumn("block", trials.settings_block())
+        leaders = [trial.asDict() for trial in leaders.take(trials.TOP_TRIALS)]
+        for trial in leaders:
+            logger.info("rank %(rank_test_score)d: %(mean_test_score)s ± %(std_test_score)s with %(block)s", trial)
+        best = learners[leaders[0]["trial_id"]]
+        model, _ = concurrently(
+            space.spark,
+            lambda: fit_classifier(train, config.features, best, config.train),
+            lambda: stored.snapshot("trials_csv", "csv").replace(trials.trial_sheet(ranked)),
+        )
+        save_model(stored.snapshot("model"), model)
+        chosen = {f"best_{name}": value for name, value in best.settings.items()}
+        metrics = {f"best_cv_{LOGGED_METRICS[tuning.scoring]}": leaders[0]["mean_test_score"]}
+        log_runs(space.run_log(), config.tuning_experiment, {run_id: (chosen, metrics)})
+    space.serve(model, run_id)
+    return _with_setting_columns(ranked, tuning.model_type)
+
 
-    searches = space.ledger("search_trials")
+def _stored_trials(space: Workspace, run_id: int, train: DataFrame, learners: Sequence[Learner]) -> DataFrame:
+    """Each trial is stored as it finishes, so a restart cross-validates only those that are not there yet.
+
+    They have the layout of the ``search_trials`` table, so the jobs over earlier searches can read them.
+    """
+    config, searches, tag = space.config, space.ledger("search_trials"), f"run-{run_id}"
     stored = {version.tag for version in searches.versions(f"{tag}-*")}
-    waiting = [number for number in range(len(learners)) if f"{tag}-{number}" not in stored]
-    if waiting:
-        folds = replace(config.train, cv_folds=tuning.cv_folds)
+    if waiting := [number for number in range(len(learners)) if f"{tag}-{number}" not in stored]:
+        folds = replace(config.train, cv_folds=config.tuning.cv_folds)
         for place, results in cross_validate(train, config.features, [learners[number] for number in waiting], folds):
-            trial = waiting[place], run_id, *_describe(learners[waiting[place]], results, tuning.scoring)
+            trial = waiting[place], run_id, *_describe(learners[waiting[place]], results, config.tuning.scoring)
             searches.append(small_table(space.spark, [trial], ddl(TABLES["search_trials"])), f"{tag}-{waiting[place]}")
-    ranked = trials.with_search_rank(trials.with_fold_statistics(searches.read(f"{tag}-*"), decimals=None))
-    space.snapshot("trials_csv", "csv").replace(trials.trial_sheet(ranked))
-
-    leaders = ranked.orderBy("rank_test_score", "trial_id").withColumn("block", trials.settings_block())
-    leaders = leaders.take(trials.TOP_TRIALS)
-    for trial in leaders:
-        logger.info("rank %(rank_test_score)d: %(mean_test_score)s ± %(std_test_score)s with %(block)s", trial.asDict())
-    best = learners[leaders[0]["trial_id"]]
-    save_model(space.snapshot("model"), fit_classifier(train, config.features, best, config.train), tag)
-
-    params = asdict(tuning) | feature_params(config.features)
-    params |= {f"best_{name}": value for name, value in best.settings.items()}
-    metrics = {f"best_cv_{LOGGED_METRICS[tuning.scoring]}": leaders[0]["mean_test_score"]}
-    log_runs(space.run_log(), config.tuning_experiment, {run_id: (params, metrics)})
-    return _with_setting_columns(ranked, tuning.model_type)
+    return searches.read(f"{tag}-*")
 
 
 def _search_learner(space: Workspace, algorithm: str) -> DataFrame:

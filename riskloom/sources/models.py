@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from riskloom.operators.classifier import Classifier
+from riskloom.operators.classifier import Classifier, require_broadcastable
 from riskloom.operators.preprocessing import Preprocessing, Scaling, from_vocabulary
 from riskloom.session import small_table
 from riskloom.sources.outputs import Snapshot
@@ -71,7 +71,9 @@ def save_model(folder: Snapshot, model: Classifier, tag: str = "model") -> None:
 def load_model(folder: Snapshot) -> Classifier:
     if not folder.latest():
         raise NoModelError(f"No model has been saved in {folder.path}; train one first")
-    rows = folder.read().toArrow().sort_by("tree_no")
+    trees = folder.read()
+    require_broadcastable(trees.agg(F.sum(F.size("nodes"))).first()[0])
+    rows = trees.toArrow().sort_by("tree_no")
     description = json.loads(rows["model"][0].as_py())
     preprocessing = Preprocessing.from_json(description.pop("preprocessing"))
     return Classifier(preprocessing, _from_arrow(rows["nodes"].combine_chunks()), **description)

@@ -1,8 +1,12 @@
-"""Writing to the append-only log of training runs."""
+"""Writing to the append-only log of training runs, and reading one run back.
+
+A run that has ended has the tag ``status``. One with settings but no status is still going, or was stopped.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import reduce
 from operator import xor
@@ -23,6 +27,9 @@ FEATURE_LISTS = {group: f"{group}_features" for group in FeatureGroups().by_grou
 # The name under which each metric is logged, after its dataset and an underscore.
 LOGGED_METRICS = {metric: metric.removeprefix("roc_") for metric in METRICS}
 
+FINISHED, FAILED = "finished", "failed"
+_LONGEST_ERROR = 2_000
+
 
 def now() -> Column:
     """This moment in UTC, as the tables keep time."""
@@ -34,6 +41,12 @@ def feature_params(features: FeatureGroups) -> dict[str, str]:
     return {FEATURE_LISTS[group]: ",".join(names).upper() for group, names in features.by_group.items() if names}
 
 
+def logged_features(params: Mapping[str, Any]) -> dict[str, list[str]]:
+    """The distinct names in each logged feature list, in lower case."""
+    pieces = {group: params.get(name, "").lower().split(",") for group, name in FEATURE_LISTS.items()}
+    return {group: list(filter(None, dict.fromkeys(p.strip(" ") for p in names))) for group, names in pieces.items()}
+
+
 def dataset_metrics(figures: Mapping[str, Mapping[str, float]]) -> dict[str, float]:
     """The five metrics of each dataset under their logged names."""
     return {f"{dataset}_{LOGGED_METRICS[m]}": values[m] for dataset, values in figures.items() for m in METRICS}
@@ -47,11 +60,39 @@ def runs_tag(run_ids: Iterable[int]) -> str:
 def log_runs(
     log: Ledger, experiment: str, runs: Mapping[int, tuple[Mapping[str, Any], Mapping[str, float | None]]]
 ) -> DataFrame:
-    """Append the params and metrics of runs by id, all or nothing, and only once. Returns their records."""
+    """Append the params and metrics of finished runs by id, all or nothing, and only once. Returns their records."""
     entries = []
     for run_id, (params, metrics) in runs.items():
-        entries += [(run_id, "param", name, str(value), None) for name, value in params.items()]
+        entries += _texts(run_id, "param", params) + _texts(run_id, "tag", {"status": FINISHED})
         entries += [(run_id, "metric", name, None, value) for name, value in metrics.items()]
+    return _append(log, experiment, entries, runs_tag(runs))
+
+
+@contextmanager
+def tracked(log: Ledger, experiment: str, run_id: int, params: Mapping[str, Any]) -> Iterator[None]:
+    """Log a run's settings before the block, and if the block raises, the run as failed with that error."""
+    _append(log, experiment, _texts(run_id, "param", params), f"started-{run_id}")
+    try:
+        yield
+    except Exception as error:
+        outcome = {"status": FAILED, "error": f"{type(error).__name__}: {error}"[:_LONGEST_ERROR]}
+        _append(log, experiment, _texts(run_id, "tag", outcome), f"failed-{run_id}")
+        raise
+
+
+def logged_entries(log: Ledger, run_id: int) -> dict[str, Any]:
+    """The latest value of every param, metric and tag of a tracked run; nothing if it has not started."""
+    if not log.latest(f"started-{run_id}"):
+        return {}
+    records = sorted(log.read(f"{{started,failed,run}}-{run_id}").collect(), key=lambda record: record["logged_at"])
+    return {r["entry_name"]: r["metric_value" if r["kind"] == "metric" else "text_value"] for r in records}
+
+
+def _texts(run_id: int, kind: str, values: Mapping[str, Any]) -> list[tuple]:
+    return [(run_id, kind, name, str(value), None) for name, value in values.items()]
+
+
+def _append(log: Ledger, experiment: str, entries: list[tuple], tag: str) -> DataFrame:
     schema = "run_id bigint, kind string, entry_name string, text_value string, metric_value double"
     records = small_table(log.spark, entries, schema).withColumns({"experiment": F.lit(experiment), "logged_at": now()})
-    return log.append(records.select(*TABLES["run_records"]).coalesce(1), runs_tag(runs))
+    return log.append(records.select(*TABLES["run_records"]).coalesce(1), tag)

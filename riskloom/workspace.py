@@ -16,7 +16,7 @@ from riskloom.operators.classifier import Classifier
 from riskloom.operators.features import feature_table, with_own_features
 from riskloom.session import concurrently, new_output_path
 from riskloom.sources import files
-from riskloom.sources.models import NoModelError, load_model, newest_models
+from riskloom.sources.models import NoModelError, load_model, newest_models, save_model
 from riskloom.sources.outputs import KeyedTable, Ledger, Snapshot
 from riskloom.sources.schemas import TABLES, TARGET
 from riskloom.sources.tables import read_table, require_columns, stream_table
@@ -25,6 +25,8 @@ from riskloom.sources.tables import read_table, require_columns, stream_table
 class Workspace:
     """The tables of one job. Its outputs lie in ``<output_dir>/<job>/``, and the run log in ``<output_dir>/run_log/``.
 
+    The reports and the model of a training run lie in ``<output_dir>/runs/<run id>/``.
+
     ``config`` may be just the data folder. Without an output folder the job gets a new one under
     ``spark.checkpoint.dir``; name one to find the outputs again and to resume after a stop.
     """
@@ -44,6 +46,13 @@ class Workspace:
     def has_table(self, name: str) -> bool:
         return files.exists(self.spark, self.path_of(name))
 
+    def requiring(self, *tables: str) -> Workspace:
+        """This workspace, after failing with the name of any of ``tables`` that does not exist."""
+        for name in tables:
+            if not self.has_table(name):
+                raise FileNotFoundError(f"There is no table {name} at {self.path_of(name)}")
+        return self
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path_of(name), *self._columns(name))
 
@@ -78,6 +87,18 @@ class Workspace:
         identity = repr([self.job, self.config.run_name, inputs, settings])
         return int.from_bytes(hashlib.sha256(identity.encode()).digest()[:7], "big")
 
+    def of_run(self, run_id: int) -> Workspace:
+        """The workspace whose outputs are those of a run."""
+        return Workspace(self.spark, self.config, f"runs/{run_id}")
+
+    def serve(self, model: Classifier, run_id: int) -> None:
+        """Make the model of a finished run the one in this job's ``model`` folder."""
+        save_model(self.snapshot("model"), model, f"run-{run_id}")
+
+    def served_run_id(self) -> int | None:
+        saved = self.snapshot("model").latest()
+        return int(saved.tag.removeprefix("run-")) if saved else None
+
     def output_path(self, name: str) -> str:
         return f"{self.config.output_dir.rstrip('/')}/{self.job}/{name}"
 
@@ -93,6 +114,16 @@ class Workspace:
     def run_log(self) -> Ledger:
         return Ledger(self.spark, f"{self.config.output_dir.rstrip('/')}/run_log")
 
+    def copy_new_rows(self, table: str, copy: Ledger) -> None:
+        """Append to ``copy`` the rows of an input table that it lacks, unless it is that table itself."""
+        if not self.reads_from(table, copy):
+            rows = self.table(table)
+            lacking = rows.exceptAll(copy.read().select(rows.columns)) if copy.latest() else rows
+            copy.append(lacking, f"copied-{self.run_id([table])}")
+
+    def reads_from(self, table: str, output: Ledger) -> bool:
+        return self.path_of(table).rstrip("/*") == output.path
+
     def replace_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several snapshots side by side, and return them as written."""
         writes = [partial(self.snapshot(name).replace, rows) for name, rows in outputs.items()]

@@ -21,6 +21,17 @@ def test_metrics_are_appended_once_and_earlier_records_stay(spark, odd_data, tmp
     assert log.count() - records.count() == added.count() == len(appended) + 5
 
 
+def test_the_copy_of_the_log_follows_a_growing_source(spark, odd_data, tmp_path):
+    records = [row | {"metric_value": 0.5} for row in read_rows(odd_data, "run_records")]
+    config = Config(odd_data, str(tmp_path / "out"), {"run_records": str(tmp_path / "run_records.parquet")})
+    parts = [records, [records[0], records[0] | {"run_id": 999}]]
+    for part, rows in enumerate(parts):
+        write_table(tmp_path, "run_records", rows, part)
+        for _ in range(2):
+            experiments.log_run_metrics(spark, config)
+    assert_same_rows(rows_of(Workspace(spark, config).run_log().read("copied-*")), parts[0] + parts[1])
+
+
 def test_the_trial_sheet_lists_each_search_best_first(spark, odd_data, tmp_path):
     config = Config(odd_data, str(tmp_path))
     ranks = experiments.trial_results(spark, config).select("search_id", "rank_test_score").collect()

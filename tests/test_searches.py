@@ -42,7 +42,7 @@ def test_a_full_search(spark, medium_data, tmp_path, job, algorithm):
     best, (run,) = min(trials, key=lambda trial: trial["rank_test_score"]), logged_runs(space)
     assert run["best_cv_auc"] == best["mean_test_score"] > 0.75
     assert int(run["best_n_estimators"]) == best["n_estimators"] == len(load_model(space.snapshot("model")).trees)
-    sheet = csv_rows(space.snapshot("trials_csv").latest().path)
+    sheet = csv_rows(space.of_run(space.served_run_id()).snapshot("trials_csv").latest().path)
     assert [int(row["rank_test_score"]) for row in sheet] == sorted(trial["rank_test_score"] for trial in trials)
     assert all(float(row["mean_fit_time"]) > 0 and float(row["mean_score_time"]) > 0 for row in sheet)
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from riskloom.config import ALL_FEATURES, Config, FeatureGroups, Learner
-from riskloom.plans import experiments, inference, requests, training
+from riskloom.plans import experiments, inference, requests, training, tuning
 from riskloom.plans.preprocessing import stratified_split
 from riskloom.sources.models import load_model
 from riskloom.sources.schemas import MODEL_INPUTS
@@ -45,6 +45,7 @@ def test_training_writes_curves_threshold_and_attributions(trained):
     labels, scores = zip(*[(row["target"], row["probability"]) for row in predictions if row["dataset"] == "test"])
     best = max(sorted(scores), key=lambda cut: brute_force.f1(labels, scores, cut))
     assert load_model(space.snapshot("model")).threshold == best
+    space = space.of_run(space.served_run_id())
     assert space.snapshot("metrics").read().where("dataset = 'test'").first()["best_threshold"] == best
     assert space.snapshot("precision_recall").read().where("dataset = 'test'").count() == len(set(scores)) + 1
     assert space.snapshot("roc_points").read().where("fpr = 1 AND tpr = 1").count() == 2
@@ -149,13 +150,26 @@ def test_a_release_stopped_in_scoring_does_not_train_again(spark, medium_data, t
     assert float(run["optimal_threshold"]) == pytest.approx(threshold)
 
 
-def test_a_failed_run_leaves_the_earlier_model_and_no_log_entry(spark, odd_data, tmp_path, monkeypatch):
+def test_a_failed_run_is_on_record_and_leaves_the_served_model(spark, odd_data, tmp_path, monkeypatch):
     space = Workspace(spark, Config(odd_data, str(tmp_path), model=QUICK), "train_model")
     training.train_model(spark, space.config)
+    served = space.served_run_id()
+    curve = space.of_run(served).snapshot("roc_points").latest()
     monkeypatch.setattr(training, "uniform_sample", stop)
     with pytest.raises(RuntimeError, match="stopped"):
         training.train_model(spark, replace(space.config, model=QUICK.with_settings(n_estimators=9)))
-    assert len(load_model(space.snapshot("model")).trees) == 5 and len(logged_runs(space)) == 1
+    assert len(load_model(space.snapshot("model")).trees) == 5
+    assert space.served_run_id() == served and space.of_run(served).snapshot("roc_points").latest() == curve
+    outcomes = {run["n_estimators"]: (run["status"], run.get("error")) for run in logged_runs(space)}
+    assert outcomes == {"5": ("finished", None), "9": ("failed", "RuntimeError: stopped")}
+
+
+@pytest.mark.parametrize(
+    "job", [training.train_model, training.train_model_with_cv, training.train_and_score_new, tuning.tune_boosted_trees]
+)
+def test_an_absent_card_table_is_named(spark, odd_data, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="no table card_balances"):
+        job(spark, Config(odd_data, tables={"card_balances": str(tmp_path / "mistyped")}))
 
 
 def test_retraining_takes_the_best_complete_trial_or_the_configured_settings(spark, odd_data, tmp_path):

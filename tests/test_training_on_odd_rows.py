@@ -14,7 +14,7 @@ from riskloom.plans import selection, training
 from riskloom.sources.models import load_model
 from riskloom.workspace import Workspace
 from tests import brute_force
-from tests.helpers import assert_columns_match, read_rows, rows_of, write_table
+from tests.helpers import assert_columns_match, assert_same_rows, read_rows, rows_of, stop, write_table
 
 FEW_TREES = Learner("leafwise_boosting", {"n_estimators": 5, "min_child_samples": 2})
 
@@ -69,7 +69,19 @@ def test_an_export_takes_the_next_id_from_an_empty_and_from_a_grown_registry(spa
     config = replace(config, tables={"saved_models": str(tmp_path / "saved_models.parquet")})
     for part, (models, next_id) in enumerate([([], 1), (read_rows(odd_data, "saved_models"), 10)]):
         write_table(tmp_path, "saved_models", models, part)
-        assert training.export_trained_model(spark, replace(config, run_name=str(part))).first()["model_id"] == next_id
+        assert training.export_trained_model(spark, config).first()["model_id"] == next_id
+    copy = Workspace(spark, config, "export_trained_model").ledger("saved_models")
+    assert_same_rows(rows_of(copy.read().where("model_id NOT IN (1, 10)")), models)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "fit_classifier", stop)
+        assert training.export_trained_model(spark, config).first()["model_id"] == 10
+    write_table(tmp_path, "saved_models", rows_of(copy.read().where("model_id = 10")), part=2)
+    assert training.export_trained_model(spark, config).first()["model_id"] == 11
+    write_table(tmp_path, "saved_models", [models[0] | {"model_id": 11}], part=3)
+    with pytest.raises(ValueError, match="Model 11 of the registry"):
+        training.export_trained_model(spark, config)
+    assert copy.read().count() == len(models) + 3
 
 
 def test_a_fold_is_scored_by_a_model_fitted_on_the_others(spark, config):
