@@ -42,7 +42,8 @@ class BlockLabeller:
 
         @F.arrow_udf("string")
         def extracted(htmls: pa.Array) -> pa.Array:
-            return pa.array([text for step in steps(htmls) for text in self.texts(htmls[step].to_pylist())], pa.string())
+            texts = [text for step in steps(htmls) for text in self.texts(htmls[step].to_pylist())]
+            return pa.array(texts, pa.string())
 
         return extracted(F.make_valid_utf8(text_or_empty(column)))
 
@@ -54,7 +55,7 @@ class BlockLabeller:
         return [" ".join(block.text for block in blocks) for blocks in kept]
 
 
-def fit_block_labeller(examples: DataFrame, max_rows: int = 3_000, updates: int = 900, seed: int = 0) -> BlockLabeller:
+def fit_block_labeller(examples: DataFrame, max_rows: int = 5000, updates: int = 1500, seed: int = 0) -> BlockLabeller:
     """Learn from at most ``max_rows`` pages, each an ``html`` with the texts of its article's ``main_blocks``."""
     ship_task_code(examples.sparkSession)
     drawn = examples.select(uniform_draw(seed, "html").alias("draw"), F.col("html").alias("text"), "main_blocks")
@@ -66,7 +67,7 @@ def fit_block_labeller(examples: DataFrame, max_rows: int = 3_000, updates: int
     return BlockLabeller(recurrent.train(vectors, lengths, np.frombuffer(b"".join(labels), bool), updates, seed))
 
 
-def composed_examples(pages: DataFrame, count: int = 3_000, max_pages: int = 500, seed: int = 0) -> DataFrame:
+def composed_examples(pages: DataFrame, count: int = 5000, max_pages: int = 500, seed: int = 0) -> DataFrame:
     """About ``count`` labelled pages made of the words of at most ``max_pages`` of ``pages``, in random layouts."""
     spark = pages.sparkSession
     ship_task_code(spark)
@@ -91,6 +92,7 @@ def _example_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in in_steps(batches):
         pages = [Page(html) for html in batch["text"].to_pylist()]
         articles = [set(texts or ()) for texts in batch["main_blocks"].to_pylist()]
-        vectors = np.split(block_vectors(pages).astype(np.float16), np.cumsum([len(page.blocks) for page in pages[:-1]]))
+        page_ends = np.cumsum([len(page.blocks) for page in pages])
+        vectors = [part.tobytes() for part in np.split(block_vectors(pages).astype(np.float16), page_ends[:-1])]
         labels = [bytes(block.text in article for block in page.blocks) for page, article in zip(pages, articles)]
-        yield pa.record_batch({"draw": batch["draw"], "vectors": [part.tobytes() for part in vectors], "labels": labels})
+        yield pa.record_batch({"draw": batch["draw"], "vectors": vectors, "labels": labels})

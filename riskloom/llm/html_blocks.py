@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +21,9 @@ from riskloom.llm.words import Words
 BLOCK_TAGS = """address article aside blockquote body button caption center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre section summary
 table td th tr ul""".split()
-# Elements whose content a reader does not see as text.
-UNSEEN_TAGS = frozenset("audio canvas iframe noscript object script select style svg template textarea video".split())
+# Elements whose content a reader does not see as text: those that hold markup, and those that end at their end tag.
+UNSEEN_TAGS = frozenset("audio canvas object select svg template video".split())
+RAW_TAGS = "iframe noscript script style textarea title".split()
 BREAK_TAGS = frozenset({"br", "hr"})
 # An element on the left ends when one on the right begins.
 ENDED_BY = {
@@ -48,6 +49,15 @@ PART_NAMES = {
     "extras": "author byline meta share sharing social tags",
 }
 
+# Possessive quantifiers keep matching linear on pages that never close a tag or a quote.
+_MARKUP = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
+    r"""|(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in RAW_TAGS}
+_BEYOND_UNICODE = re.compile(r"&#[0-9]{100,}+;?")
 _PARTS = {name: number for number, names in enumerate(PART_NAMES.values()) for name in names.split()}
 _TAG_BITS = {tag: 1 << number for number, tag in enumerate(BLOCK_TAGS)}
 _HIDDEN, _CUES = len(PART_NAMES), len(PART_NAMES) + 1
@@ -73,6 +83,11 @@ class Element:
     first_block: int = 0
     stop_block: int = 0
 
+    @property
+    def holder(self) -> Element:
+        """The element among whose blocks the text that stands directly in this one is counted."""
+        return self if self.tag in ("article", "body", "main", "section") else self.parent or self
+
 
 class Block(NamedTuple):
     """``shared_depth`` is how deep the innermost element lies that also holds the block before this one."""
@@ -83,46 +98,67 @@ class Block(NamedTuple):
     shared_depth: int
 
 
-class Page(HTMLParser):
+class Page:
     """The ``blocks`` and the ``title`` of any text, however broken its markup. Null is the empty page."""
 
     def __init__(self, html: str | None):
-        super().__init__()
         self.blocks: list[Block] = []
         self.title = ""
         self._root = self._current = self._densest = Element("", None)
-        self._open, self._unseen = Counter(), []
+        self._open, self._unseen = Counter(), None
         self._parts, self._linked, self._in_link, self._shared_depth = [], 0, False, 0
-        self.feed((html or "").removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
+        self._read(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", html or "").removeprefix("\N{BYTE ORDER MARK}"))
         self._end_block()
         while self._current.parent:
             self._leave()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in UNSEEN_TAGS or tag == "title":
-            self._unseen.append(tag)
-        elif self._unseen:
-            return
+    def measures(self) -> list[tuple[float, ...]]:
+        """For each block, its size and place, and how much of the page's prose lies around it."""
+        rows, prose, title = [], max(self._root.total, 1), " ".join(self.title.split())
+        densest = range(self._densest.first_block, self._densest.stop_block or len(self.blocks))
+        shared_depths = [block.shared_depth for block in self.blocks] + [0]
+        for number, (text, element, linked, _) in enumerate(self.blocks):
+            parent = element.holder
+            steps = (min(element.depth - depth, 4) / 4 for depth in shared_depths[number : number + 2])
+            shares = (amount / prose for amount in (parent.own, parent.total, (parent.parent or parent).total))
+            place = number / len(self.blocks), number < densest.start, number in densest, parent is self._densest
+            shape = math.log(len(text)) / 6, min(len(text) / prose, 1), linked, text[-1] in ".!?", text in title
+            rows.append((*steps, *shares, *place, *shape))
+        return rows
+
+    def _read(self, html: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["closing"]:
+                self._end(tag)
+            elif tag in _RAW_ENDS and not markup["attributes"].endswith("/"):
+                position = _RAW_ENDS[tag].search(html, position).start()
+                self.title = self.title or unescape(html[markup.end() : position] if tag == "title" else "")
+            elif not self._unseen:
+                self._begin(tag, markup["attributes"])
+        self._add_text(html[position:])
+
+    def _begin(self, tag: str, attributes: str) -> None:
+        if tag in UNSEEN_TAGS and not attributes.endswith("/"):
+            self._unseen = tag
         elif tag == "a":
-            self._in_link = True
+            self._in_link = "href" in attributes.lower()
         elif tag in BREAK_TAGS:
             self._parts.append(" ")
         elif tag in _TAG_BITS:
             self._end_block()
             while tag in ENDED_BY.get(self._current.tag, ()):
                 self._leave()
-            outer, cues = self._current, _cues(tuple(attrs)) if attrs else 0
+            outer, cues = self._current, _cues(attributes)
             path = outer.tags | _TAG_BITS[tag], outer.cues | cues, cues or outer.nearest_cues
             self._current = Element(tag, outer, outer.depth + 1, *path, first_block=len(self.blocks))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in self._unseen:
-            while self._unseen.pop() != tag:
-                continue
-        elif self._unseen:
-            return
+    def _end(self, tag: str) -> None:
+        if self._unseen:
+            self._unseen = None if tag == self._unseen else self._unseen
         elif tag == "a":
             self._in_link = False
         elif tag in _TAG_BITS:
@@ -131,32 +167,16 @@ class Page(HTMLParser):
             while self._open[tag] and self._leave() != tag:
                 continue
 
-    def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._parts.append(data)
-            self._linked += len(data.strip()) if self._in_link else 0
-        elif self._unseen == ["title"]:
-            self.title += data
-
-    def measures(self) -> list[tuple[float, ...]]:
-        """For each block, its size and place, and how much of the page's prose lies around it."""
-        rows, prose, title = [], max(self._root.total, 1), " ".join(self.title.split())
-        densest = range(self._densest.first_block, self._densest.stop_block or len(self.blocks))
-        shared_depths = [block.shared_depth for block in self.blocks] + [0]
-        for number, (text, element, linked, _) in enumerate(self.blocks):
-            parent = element.parent or element
-            steps = (min(element.depth - depth, 4) / 4 for depth in shared_depths[number : number + 2])
-            shares = (amount / prose for amount in (parent.own, parent.total, (parent.parent or parent).total))
-            place = number / len(self.blocks), number < densest.start, number in densest, parent is self._densest
-            shape = math.log(len(text)) / 6, min(len(text) / prose, 1), linked, text[-1] in ".!?", text in title
-            rows.append((*steps, *shares, *place, *shape))
-        return rows
+    def _add_text(self, escaped: str) -> None:
+        if escaped and not self._unseen:
+            self._parts.append(unescape(escaped))
+            self._linked += len(self._parts[-1].strip()) if self._in_link else 0
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element, linked = self._current, min(self._linked, len(text))
             self.blocks.append(Block(text, element, linked / len(text), self._shared_depth))
-            holder, self._shared_depth = element.parent or element, element.depth
+            holder, self._shared_depth = element.holder, element.depth
             element.total += len(text) - linked
             holder.own += len(text) - linked
             if holder.own > self._densest.own:
@@ -190,9 +210,9 @@ def _path(element: Element) -> bytes:
 
 
 @lru_cache(maxsize=4096)
-def _cues(attributes: tuple[tuple[str, str | None], ...]) -> int:
+def _cues(attributes: str) -> int:
     """A bit for each part of a page that the attributes name, and one if they hide the element."""
-    values = {name: value or "" for name, value in attributes}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     found = {_PARTS[name] for name in map(str.lower, names) if name in _PARTS}
     hidden = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))

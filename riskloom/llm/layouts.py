@@ -29,7 +29,7 @@ _PHRASES = {
     "comments": ("Comments", "Leave a reply", "says:"),
 }
 _NEUTRAL_CLASSES = ("", "", "box", "col", "container", "inner", "row", "wrapper", "x7")
-_SHEET_CLASSES = ("page", "site-content", "main", "has-sidebar", "menu-open", "with-ads", "fixed-header")
+_SHEET_CLASSES = ("", "", "page", "site-content", "main", "has-sidebar", "menu-open", "with-ads", "fixed-header")
 
 
 class Layout:
@@ -38,44 +38,64 @@ class Layout:
     def __init__(self, words: Sequence[str], random: Random):
         self._words, self._random, self.main_blocks = words or ["text"], random, []
         self._marking = random.choices(["elements", "classes", "none"], [5, 4, 2])[0]
-        self._links_are_listed = random.random() < 0.6
-        title = self._text(2, 12)
+        self._links_are_listed, self._in_tables = random.random() < 0.6, random.random() < 0.12
+        self._unmarked_share, self._terse = random.choice([0, 0.3, 0.9]), random.random() < 0.12
+        title, sheet = self._text(2, 12), random.choices(["full", "article", "prose", "no article"], [90, 4, 4, 2])[0]
         before = self._some(self._header, self._menu, self._notice, self._advert)
         after = self._some(self._advert, self._form, self._notice, chance=0.2) + self._some(self._footer, chance=0.9)
-        middle = self._some(self._menu, self._advert, self._sidebar, chance=0.2) + self._article(title)
-        middle += self._some(self._comments, self._sidebar, self._advert, self._extras, chance=0.35)
-        body = before + self._wrapped(middle) + after
-        if random.random() < 0.06:
-            self.main_blocks = []
-            body = self._article(title) if random.random() < 0.5 else self._prose(intruded=False)
-        if random.random() < 0.2:
-            body = f'<div class="{random.choice(_SHEET_CLASSES)}">{body}</div>'
+        if sheet == "full":
+            body = before + self._columns(title) + self._some(self._comments, self._sidebar, chance=0.1) + after
+        elif sheet == "no article":
+            body = self._menu() + before + after
+        else:
+            body = self._article(title) if sheet == "article" else self._prose(False, 12)
+        if random.random() < 0.25:
+            tag = random.choice(["div", "div", "form", "center"])
+            body = f'<{tag} class="{random.choice(_SHEET_CLASSES)}">{body}</{tag}>'
         shown_title = title if random.random() < 0.7 else self._text(1, 8)
         self.html = f"<html><head><title>{shown_title}</title></head>{'<body>' * (random.random() < 0.9)}{body}</html>"
 
+    def _columns(self, title: str) -> str:
+        left, article = self._some(self._menu, self._advert, self._sidebar, chance=0.2), self._article(title)
+        columns = left + article + self._some(self._comments, self._sidebar, self._advert, self._extras, chance=0.35)
+        return self._wrapped(columns.replace("</td></tr></table><table><tr><td ", "</td><td "))
+
     def _article(self, title: str) -> str:
-        heading = self._main(self._random.choice(["h1", "h1", "h1", "h2"]), title) if self._chance(0.85) else ""
+        # Outside the article a part may go unmarked; inside, it could then not be told from the text.
+        unmarked_share, self._unmarked_share = self._unmarked_share, 0
+        titled = self._chance(0.5 if self._terse else 0.8)
+        heading = self._main(self._random.choice(["h1", "h1", "h1", "h2", "div"]), title) if titled else ""
         if self._marking != "none" and self._chance(0.2):
             heading = self._part("header", heading + self._some(self._extras))
-        prose = self._prose(intruded=self._chance(0.5))
+        intruded, sections = self._chance(0.5), self._random.randint(1, 4)
+        prose = self._prose(intruded, 24) if self._chance(0.8) else "".join(map(self._section, [intruded] * sections))
         prose = self._part("article", prose, "classes") if self._marking != "none" and self._chance(0.25) else prose
         closing = self._some(self._extras, self._comments, self._sidebar, chance=0.15 * (self._marking != "none"))
         article = self._part("article", heading + prose + closing)
-        if self._marking == "elements" and self._chance(0.3):
-            return f"<main>{article}{self._some(self._comments, self._sidebar, chance=0.3)}</main>"
+        self._unmarked_share = unmarked_share
+        if article.startswith("<article") and self._chance(0.4):
+            return f"<main>{article}{self._some(self._comments, self._sidebar, self._advert, chance=0.3)}</main>"
         return article
 
-    def _prose(self, intruded: bool) -> str:
+    def _section(self, intruded: bool) -> str:
+        heading = self._some(lambda: self._main(self._random.choice(["h2", "h3"]), self._text(1, 8)), chance=0.7)
+        return self._leaf(heading + self._prose(intruded, 5), "section", "section", "div")
+
+    def _prose(self, intruded: bool, most_parts: int) -> str:
+        if self._chance(0.12):
+            lines = [self._text(6, 160) for _ in range(self._number(1, 6))]
+            self.main_blocks.append(html.unescape(" ".join(lines)))
+            return "<br>".join(lines)
         tag = self._random.choices(["p", "div"], [7, 1])[0]
-        parts = [self._main(tag, self._paragraph())]
-        for _ in range(self._number(1, 24) - 1):
-            kind = self._random.choices(["text", "heading", "list", "table", "other", "section"], [30, 4, 3, 1, 3, 2])[0]
+        parts = [self._wrapped(self._main(tag, self._paragraph()))]
+        for _ in range(self._number(1, 2 if self._terse else most_parts) - 1):
+            (kind,) = self._random.choices(["text", "heading", "list", "table", "other", "nested"], [26, 4, 3, 3, 3, 2])
             if kind == "text":
                 parts.append(self._main(tag, self._paragraph()))
             elif kind == "heading":
                 parts.append(self._main(self._random.choice(["h2", "h3", "h4", "h5", "h6"]), self._text(1, 8)))
             elif kind == "list":
-                outer, item = self._random.choice([("ul", "li"), ("ul", "li"), ("ol", "li"), ("dl", "dt"), ("dl", "dd")])
+                outer, item = self._random.choice([("ul", "li"), ("ol", "li"), ("dl", "dt"), ("dl", "dd")])
                 parts.append(self._several(outer, item, 1, 25))
             elif kind == "table":
                 rows = (self._several("tr", cell, 1, 8) for cell in ("th", "td", "td")[self._random.randint(0, 2) :])
@@ -130,6 +150,9 @@ class Layout:
         return self._part("sidebar", self._some(lambda: self._leaf(self._text(1, 3), "h2", "h3", "h4")) + content)
 
     def _comments(self) -> str:
+        if self._marking != "none" and self._chance(0.25):
+            remarks = [self._leaf(self._text(8, 160), "p") for _ in range(self._number(1, 6))]
+            return self._part("comments", "".join(remarks))
         signed, answerable, nested = self._chance(0.7), self._chance(0.4), self._chance(0.3)
         tag = self._random.choice(["div", "li", "article" if self._marking == "elements" else "div"])
         label = ' class="comment"' * (self._marking != "none" and self._chance(0.7))
@@ -144,11 +167,13 @@ class Layout:
 
     def _part(self, name: str, content: str, marking: str | None = None) -> str:
         """``content`` inside an element that says, as far as this page does, which part it is."""
-        marking = marking or self._marking
+        marking = marking or ("none" if self._chance(self._unmarked_share) else self._marking)
         label = self._random.choice(_NEUTRAL_CLASSES if marking == "none" else PART_NAMES[name].split())
         if marking != "none" and self._chance(0.15):
             label = f"{self._random.choice(PART_NAMES['article'].split())}-{label}"
-        tag = self._random.choices(["div", "section", "td", "div" if "<" in content else "p"], [12, 3, 1, 3])[0]
+        tags = {"div": 12, "section": 3, "td": 40 * self._in_tables, "center": name != "article"}
+        tags["p"] = "<" not in content
+        (tag,) = self._random.choices(list(tags), tags.values())
         if marking == "elements" and name in _ELEMENTS and self._chance(0.85):
             tag, label = self._random.choice(_ELEMENTS[name]), label * self._chance(0.25)
         part = f'<{tag} class="{label}">{content if tag == "p" else self._wrapped(content)}</{tag}>'
@@ -164,18 +189,19 @@ class Layout:
 
     def _links(self, least_words: int, most_words: int) -> str:
         links = [self._link(least_words, most_words) for _ in range(self._random.randint(2, 7))]
-        return f"<ul><li>{'</li><li>'.join(links)}</li></ul>" if self._links_are_listed else " | ".join(links)
+        links = f"<ul><li>{'</li><li>'.join(links)}</li></ul>" if self._links_are_listed else " | ".join(links)
+        return f"{self._text(1, 3)} {links}" if self._chance(0.15) else links
 
     def _several(self, outer: str, inner: str, least_words: int, most_words: int) -> str:
         items = (self._main(inner, self._text(least_words, most_words)) for _ in range(self._random.randint(1, 4)))
         return f"<{outer}>{''.join(items)}</{outer}>"
 
     def _paragraph(self) -> str:
-        text = self._text(1, 8) if self._chance(0.15) else self._text(6, 160)
-        return f"{text} <a>{self._text(1, 6)}</a> {self._text(1, 20)}" if self._chance(0.15) else text
+        text = self._text(1, 8) if self._terse or self._chance(0.15) else self._text(6, 160)
+        return f"{text} {self._link(1, 6)} {self._text(1, 20)}" if self._chance(0.15) else text
 
     def _main(self, tag: str, text: str) -> str:
-        self.main_blocks.append(html.unescape(text.replace("<a>", "").replace("</a>", "")))
+        self.main_blocks.append(html.unescape(text.replace("<a href>", "").replace("</a>", "")))
         return f"<{tag}>{text}</{tag}>"
 
     def _leaf(self, content: str, *tags: str) -> str:
@@ -183,7 +209,7 @@ class Layout:
         return f"<{tag}>{content}</{tag}>"
 
     def _link(self, least_words: int, most_words: int) -> str:
-        return f"<a>{self._text(least_words, most_words)}</a>"
+        return f"<a href>{self._text(least_words, most_words)}</a>"
 
     def _text(self, least_words: int, most_words: int) -> str:
         words = self._random.choices(self._words, k=self._number(least_words, most_words))

@@ -15,7 +15,7 @@ from riskloom.llm.words import offsets_of, ranges
 
 EMBEDDED, HIDDEN = 48, 16
 
-_SEQUENCES_PER_STEP, _RATE, _DECAY = 24, 0.01, 0.05
+_SEQUENCES_PER_STEP, _RATE, _DECAY = 24, 0.01, 0.15
 # Sequences are read side by side while their padded rows number at most this many.
 _PADDED_ROWS = 1 << 14
 _DIRECTIONS = np.arange(2)[None, :, None]
