@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import text_or_empty, uniform_draw
+from riskloom.llm.corpus import store, text_or_empty, uniform_draw
 from riskloom.llm.words import WORD_PATTERN
 from riskloom.operators.ordered import Ordering
 from riskloom.session import materialize, small_table
@@ -58,29 +58,13 @@ class Mix:
 
     def decisions(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate`` and ``copies`` of every row."""
-        return self._rated(_sizes(docs)).select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
+        return _rated(self, _sizes(docs)).select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs``, unchanged, as often as the mix takes it."""
-        rated = self._rated(_sizes(docs, F.struct("*").alias("row")))
+        rated = _rated(self, _sizes(docs, F.struct("*").alias("row")))
         return rated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
-    def _rated(self, sizes: DataFrame) -> DataFrame:
-        """Add the source's plan, ``rate``, the ``priority`` for being rounded up (lowest first) and ``copies``."""
-        rated = self._tilted(sizes).withColumn("fraction", F.col("rate") - F.floor("rate"))
-        priority = _log_odds(uniform_draw(0, "doc_id", "size")) - _log_odds(F.nullif("fraction", F.lit(0.0)))
-        rated = rated.withColumn("priority", priority)
-        raised = F.exists("rounded_up", lambda cut: (F.col("size") <= cut[0]) & (F.col("priority") <= cut[1]))
-        return rated.withColumn("copies", (F.floor("rate") + F.when(raised, 1).otherwise(0)).cast("int"))
-
-    def _tilted(self, sizes: DataFrame) -> DataFrame:
-        rows = [(name, plan.size, plan.target, plan.tilt, plan.rounded_up) for name, plan in self.plans.items()]
-        columns = "planned string, source_size bigint, target double, tilt double, rounded_up array<array<double>>"
-        plans = F.broadcast(small_table(sizes.sparkSession, rows, columns))
-        tilted = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(self.max_copies)))
-        rate = F.when((F.col("target") > 0) | (F.col("source_size") == 0), tilted).otherwise(0.0)
-        return sizes.join(plans, F.col("source").eqNullSafe(F.col("planned")), "left").withColumn("rate", rate)
-
 
 def plan_mix(
     docs: DataFrame,
@@ -101,7 +85,7 @@ def plan_mix(
         weights = weights(sorted(totals, key=lambda source: (source is None, source)))
     targets = capped_targets(totals, weights, budget, max_copies)
     mix = Mix({source: SourcePlan(totals[source], targets[source]) for source in totals}, max_copies)
-    _solve_tilts(mix, sizes.where("size > 0"))
+    _solve_tilts(mix, store(sizes.where("size > 0").groupBy("source", "size").count(), len(totals)))
     _round_up(mix, sizes.where("size > 0"))
     return mix
 
@@ -124,11 +108,29 @@ def _sizes(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), size, *more)
 
 
+def _rated(mix: Mix, sizes: DataFrame) -> DataFrame:
+    """Add the source's plan, ``rate``, the ``priority`` for being rounded up (lowest first) and ``copies``."""
+    rated = _tilted(mix, sizes).withColumn("fraction", F.col("rate") - F.floor("rate"))
+    priority = _log_odds(uniform_draw(0, "doc_id", "size")) - _log_odds(F.nullif("fraction", F.lit(0.0)))
+    rated = rated.withColumn("priority", priority)
+    raised = F.exists("rounded_up", lambda cut: (F.col("size") <= cut[0]) & (F.col("priority") <= cut[1]))
+    return rated.withColumn("copies", (F.floor("rate") + F.when(raised, 1).otherwise(0)).cast("int"))
+
+
+def _tilted(mix: Mix, sizes: DataFrame) -> DataFrame:
+    rows = [(name, plan.size, plan.target, plan.tilt, plan.rounded_up) for name, plan in mix.plans.items()]
+    columns = "planned string, source_size bigint, target double, tilt double, rounded_up array<array<double>>"
+    plans = F.broadcast(small_table(sizes.sparkSession, rows, columns))
+    tilted = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(mix.max_copies)))
+    rate = F.when((F.col("target") > 0) | (F.col("source_size") == 0), tilted).otherwise(0.0)
+    return sizes.join(plans, F.col("source").eqNullSafe(F.col("planned")), "left").withColumn("rate", rate)
+
+
 def _log_odds(share: Column) -> Column:
     return F.log(share) - F.log1p(-share)
 
 
-def _solve_tilts(mix: Mix, sizes: DataFrame) -> None:
+def _solve_tilts(mix: Mix, histogram: DataFrame) -> None:
     """Set every tilt so that the dual's gradient, the expected words less the target, is zero.
 
     Newton steps are taken on the logarithm of the words, and a step that leaves the bracket is replaced by halving it.
@@ -140,12 +142,13 @@ def _solve_tilts(mix: Mix, sizes: DataFrame) -> None:
             plan.tilt = at_cap
         elif plan.target > 0:
             brackets[source] = (min(0.0, math.log(plan.target / plan.size)) - 1, at_cap)
-    words = F.col("size") * F.col("rate")
+    words = F.col("count") * F.col("size") * F.col("rate")
     curvature = F.when((F.col("rate") < mix.max_copies) | (F.col("tilt") <= 0), F.col("size") * words)
     for _ in range(_NEWTON_STEPS):
         if not brackets:
             return
-        for source, taken, slope in mix._tilted(sizes).groupBy("source").agg(F.sum(words), F.sum(curvature)).collect():
+        sums = _tilted(mix, histogram).groupBy("source").agg(F.sum(words), F.sum(curvature))
+        for source, taken, slope in sums.collect():
             plan = mix.plans[source]
             if source not in brackets or abs(taken - plan.target) <= _TOLERANCE * plan.target:
                 brackets.pop(source, None)
@@ -166,13 +169,13 @@ def _round_up(mix: Mix, sizes: DataFrame) -> None:
     also takes a document that overshoots by less than it makes up, so the error is at most half a document.
     """
     shares = [number / _PRIORITY_RANGES for number in range(1, _PRIORITY_RANGES)]
-    cuts = mix._rated(sizes).agg(F.percentile_approx("priority", F.lit(shares), 4 * _PRIORITY_RANGES)).first()[0]
+    cuts = _rated(mix, sizes).agg(F.percentile_approx("priority", F.lit(shares), 4 * _PRIORITY_RANGES)).first()[0]
     by_priority = Ordering("priority", False, tuple(sorted(set(cuts or ()))))
-    taken = mix._rated(sizes).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")))
+    taken = _rated(mix, sizes).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")))
     missing = {source: mix.plans[source].target - words for source, words in taken.collect()}
     for slack in [0.0] * (ROUNDING_PASSES - 1) + [0.5]:
         gaps = small_table(sizes.sparkSession, list(missing.items()), "short string, gap double")
-        waiting = mix._rated(sizes).join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("short")))
+        waiting = _rated(mix, sizes).join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("short")))
         waiting = waiting.where((F.col("copies") < F.col("rate")) & (F.col("size") <= F.col("gap") / (1 - slack)))
         ties = waiting.groupBy("source", "gap", "priority").agg(F.sum("size").alias("words"))
         running = by_priority.running_totals(ties, ["source", "gap"], ["words"])
