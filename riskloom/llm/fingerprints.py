@@ -1,4 +1,4 @@
-"""I-Match fingerprints (Chowdhury et al. 2002) with lexicon randomisation (Kołcz et al. 2004), in DataFrame operations.
+"""I-Match fingerprints (Chowdhury et al. 2002) with lexicon randomisation (Kołcz et al. 2004), all in the JVM.
 
 The lexicon is the terms that are neither too common nor too rare in the corpus. A seeded hash deals it into subsets,
 and a text's signature for a subset is the hash of its sorted distinct terms in that subset. An edit changes only the

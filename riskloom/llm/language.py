@@ -115,7 +115,8 @@ def fit_language_model(
     found["calibrates"] &= ~found.groupby("class_no")["calibrates"].transform("all")
     fitting, held_out = found[~found["calibrates"]], found[found["calibrates"]]
     _descend(model, fitting["passage"].tolist(), fitting["class_no"].to_numpy())
-    return _calibrated(model, pa.array(held_out["passage"], pa.binary()), held_out["class_no"].to_numpy(), min_precision)
+    unseen = pa.array(held_out["passage"], pa.binary())
+    return _calibrated(model, unseen, held_out["class_no"].to_numpy(), min_precision)
 
 
 def _has_letter() -> Column:

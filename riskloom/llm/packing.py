@@ -32,8 +32,9 @@ class Pattern(NamedTuple):
     packs: int
 
     def extended(self, length: int, repeats: int, packs: int) -> Pattern:
-        runs, earlier = (self.runs[:-1], self.runs[-1][1]) if self.runs and self.runs[-1][0] == length else (self.runs, 0)
-        return Pattern(self.used + length * repeats, (*runs, (length, earlier + repeats)), packs)
+        runs = dict(self.runs)
+        runs[length] = runs.get(length, 0) + repeats
+        return Pattern(self.used + length * repeats, tuple(runs.items()), packs)
 
 
 def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[Pattern]:
