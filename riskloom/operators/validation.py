@@ -51,11 +51,12 @@ def assess(
     views = [F.struct(design.preprocessing.codes().alias("codes"), design.held_out) for design in designs]
     encoded = rows.select(TARGET, *[view.alias(f"design_{number}") for number, view in enumerate(views)])
     at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / len(designs))
-    with TrainingSet(rows, designs, train) if any(each.trainer == EXACT for each in learners) else nullcontext() as held:
+    needs_bins = any(learner.trainer == EXACT for learner in learners)
+    with TrainingSet(rows, designs, train) if needs_bins else nullcontext() as training_set:
 
         def assessed(number: int) -> tuple[int, list[Assessment]]:
             if learners[number].trainer == EXACT:
-                return number, _evaluated(encoded, held.fit(rules[number]))
+                return number, _evaluated(encoded, training_set.fit(rules[number]))
             return number, _evaluated(encoded, [_fitted_alone(rows, design, learners[number]) for design in designs])
 
         order = sorted(range(len(learners)), key=lambda number: -rules[number].trees)

@@ -38,7 +38,8 @@ def track_training_runs(spark: SparkSession, config: Config | str) -> DataFrame:
             logger.error("run %d failed: %s", run_ids[-1], error)
     listed = [(number, *_stored_under(space, run_id)) for number, run_id in enumerate(run_ids, 1)]
     outcome = "run_no int, status string, error string, feature_count int, test_auc double, curve_auc double"
-    return small_table(spark, listed, f"{outcome}, explained_applicants bigint, explained_features int, serving boolean")
+    explained = "explained_applicants bigint, explained_features int"
+    return small_table(spark, listed, f"{outcome}, {explained}, serving boolean")
 
 
 def reproduce_lead_runs(spark: SparkSession, config: Config | str) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.config import Config, FeatureGroups, Learner, PlannedRun
 from riskloom.plans import evaluation, experiments, inference, reports, tracking, training
@@ -46,7 +47,7 @@ def test_lead_runs_are_rebuilt_from_the_log_alone_and_only_once(spark, odd_data,
     config = Config(odd_data, str(tmp_path / "out"), {"run_records": str(tmp_path / "run_records.parquet")})
     good, *failed = results = tracking.reproduce_lead_runs(spark, config).collect()
     assert good[:5] == ("good", 2, ["amt_credit", "flag_own_car", "mob"], 0.8, "finished")
-    assert [(row["lead_run_id"], *row[4:]) for row in failed] == [(run_id, "failed", None, None) for run_id in (3, 4, 6)]
+    assert [(row["lead_run_id"], *row[4:]) for row in failed] == [(lead, "failed", None, None) for lead in (3, 4, 6)]
 
     space = Workspace(spark, config)
     run_id = space.run_log().read().where("entry_name = 'source_run_id' AND text_value = '2'").first()["run_id"]
@@ -80,9 +81,9 @@ def test_published_reports_are_those_of_the_single_jobs_and_follow_the_inputs(sp
         }
         expected = [point for point in points if point["run_id"] == min(filed)]
         assert_same_rows(rows_of(reports.read_report(spark, config, min(filed), report)), expected)
-    searches = experiments.trial_results(spark, config).groupBy("search_id").agg({"*": "count", "mean_test_score": "max"})
+    searches = experiments.trial_results(spark, config).groupBy("search_id").agg(F.count("*"), F.max("mean_test_score"))
     filed = {(row["run_id"], row["row_count"], row["headline"]) for row in listed if row["run_type"] == "search"}
-    assert filed == set(map(tuple, searches.select("search_id", "count(1)", "max(mean_test_score)").collect()))
+    assert filed == set(map(tuple, searches.collect()))
 
     with monkeypatch.context() as patch:
         patch.setattr(reports, "_file_trials", stop)

@@ -44,7 +44,7 @@ def modelled(tmp_path) -> str:
     models = [{"model_id": 1, "trees": [nothing]}, {"model_id": 2, "trees": [nothing] * 50 + [stump]}]
     write_table(tmp_path, "saved_models", [model | {"base_margin": 0.0, "inputs": inputs} for model in models])
     outcomes = [(1, 0.1), (1, None), (0, 0.5), (0, 0.9), (1, 0.9)]
-    rows = [{"sk_id_curr": key, "target": target, "ext_source_3": value} for key, (target, value) in enumerate(outcomes)]
+    rows = [{"sk_id_curr": key, "target": label, "ext_source_3": value} for key, (label, value) in enumerate(outcomes)]
     write_table(tmp_path, "new_applications", rows)
     return write_table(tmp_path, "applications", rows)
 
