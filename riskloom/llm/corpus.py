@@ -40,10 +40,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, order: Column) -> DataFrame:
-    """``doc_id``, ``label`` and ``text`` of the first ``max_rows`` of ``labels`` in the given order, one row per id."""
-    drawn = labels.orderBy(order, "doc_id", "label").limit(max_rows).select("doc_id", "label")
-    found = keyed_texts(docs).join(F.broadcast(drawn), "doc_id")
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int, stratum_rows: Column) -> DataFrame:
+    """``doc_id``, ``label`` and ``text`` of at most ``max_rows`` documents in ``labels``, one row per id.
+
+    ``stratum_rows`` is the number of labels in each one's stratum. The strata share the sample evenly.
+    """
+    # This is about the row's rank in its stratum. Thinning by it spares the limit a full sample from every task.
+    rank = uniform_draw(seed, "doc_id") * stratum_rows
+    drawn = labels.where(rank < 2 * max_rows + 50).orderBy(rank, "doc_id", "label").limit(max_rows)
+    found = keyed_texts(docs).join(F.broadcast(drawn.select("doc_id", "label")), "doc_id")
     return found.groupBy("doc_id").agg(F.min(F.struct("label", "text")).alias("row")).select("doc_id", "row.*")
 
 

@@ -72,8 +72,9 @@ def composed_examples(pages: DataFrame, count: int = 5000, max_pages: int = 500,
     spark = pages.sparkSession
     ship_task_code(spark)
     donors = pages.select(F.xxhash64("page_id").alias("doc_id"), F.col("html").alias("text"), F.lit(0).alias("label"))
-    donors = labelled_sample(donors, donors.drop("text").distinct(), max_pages, uniform_draw(seed, "doc_id"))
-    layouts = math.ceil(count / max(1, pages.select("page_id").distinct().limit(max_pages).count()))
+    size = pages.count()
+    donors = labelled_sample(donors, donors, max_pages, seed, F.lit(size))
+    layouts = math.ceil(count / max(1, min(size, max_pages)))
     seeds = F.transform(F.sequence(F.lit(1), F.lit(layouts)), lambda number: F.xxhash64("doc_id", number, F.lit(seed)))
     donors = donors.select(F.make_valid_utf8("text").alias("text"), seeds.alias("seeds"))
     donors = donors.repartition(spark.sparkContext.defaultParallelism)

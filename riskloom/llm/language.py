@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import labelled_sample, text_or_empty, uniform_draw
+from riskloom.llm.corpus import labelled_sample, text_or_empty
 from riskloom.llm.learning import fit_temperature, log_softmax
 from riskloom.llm.words import Words, in_steps, offsets_of, scramble, segment_sums, steps
 from riskloom.session import ship_task_code, small_table
@@ -104,9 +104,8 @@ def fit_language_model(
     if not counts:
         return model
 
-    # A draw times the size of the language is about the row's rank within its language.
     sized = docs.join(F.broadcast(small_table(spark, list(counts.items()), "label string, rows bigint")), "label")
-    sample = labelled_sample(docs, sized.drop("text"), max_rows, uniform_draw(seed, "doc_id") * F.col("rows"))
+    sample = labelled_sample(docs, sized, max_rows, seed, F.col("rows"))
     cut = partial(_passage_batches, per_text=math.ceil(passages / min(max_rows, sum(counts.values()))), seed=seed)
     found = sample.mapInArrow(cut, "label string, passage binary, draw double, calibrates boolean").toArrow()
     found = found.sort_by("draw").to_pandas()

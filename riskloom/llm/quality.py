@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import labelled_sample, text_or_empty, uniform_draw
+from riskloom.llm.corpus import labelled_sample, text_or_empty
 from riskloom.llm.learning import Adam, Parameters, fit_temperature, sigmoid
 from riskloom.llm.words import Words, in_steps, segment_sums, steps
 from riskloom.session import ship_task_code
@@ -71,8 +71,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000
         return pa.ListArray.from_arrays(offsets, pooled(texts, shared.value).ravel())
 
     labels = labels.select(F.col("doc_id").cast("bigint"), F.col("label").cast("int")).where("label IN (0, 1)")
-    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = labelled_sample(docs, labels, max_rows, uniform_draw(seed, "doc_id"))
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
+    sample = labelled_sample(docs, labels, max_rows, seed, F.lit(labels.count()))
     found = sample.select("doc_id", "label", features("text").alias("features")).toArrow().sort_by("doc_id")
     inputs = found["features"].combine_chunks().flatten().to_numpy().reshape(-1, _POOLED)
     targets, random = found["label"].to_numpy(), np.random.default_rng(seed)
