@@ -16,6 +16,8 @@ import numpy as np
 
 from riskloom.llm.words import combine, scramble
 
+# A window's anchor depends on the window alone, so a very long text can be taken in overlapping parts.
+_WINDOWS_AT_ONCE = 1 << 17
 _INDEX_BITS = 32
 _DRAW_BITS = 20
 
@@ -39,6 +41,15 @@ def window_anchors(words: np.ndarray, window: int, rounds: int) -> tuple[np.ndar
     Returns a number per position that tells which symbol that is, and a key per number. Equal windows get equal keys
     wherever they stand, and never the same number. Positions too late for a whole window hold arbitrary numbers.
     """
+    numbers, keys = [], []
+    for start in range(0, max(len(words), 1), _WINDOWS_AT_ONCE):
+        own_numbers, own_keys = _anchors(words[start : start + _WINDOWS_AT_ONCE + window - 1], window, rounds)
+        numbers.append(own_numbers[:_WINDOWS_AT_ONCE].astype(np.int64) + sum(map(len, keys)))
+        keys.append(own_keys)
+    return np.concatenate(numbers), np.concatenate(keys)
+
+
+def _anchors(words: np.ndarray, window: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     size = len(words)
     padded = np.pad(words, 1)
     places = np.arange(size + 2, dtype=np.int32)

@@ -91,7 +91,7 @@ def _stretches(batch: pa.RecordBatch, window: int, rounds: int) -> dict[str, np.
     words = Words.of(batch["text"])
     symbol_at, keys = window_anchors(words.hashes(), window, rounds)
     starts = ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
-    symbols = symbol_at[starts].astype(np.int64)
+    symbols = symbol_at[starts]
     heads = np.flatnonzero(np.diff(symbols, prepend=-1))
     first, windows = starts[heads], np.diff(heads, append=len(starts))
     names = map(xxhash.xxh3_64_intdigest, words.passages(first, first + windows + window - 1))

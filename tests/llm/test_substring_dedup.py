@@ -34,6 +34,7 @@ def tangled_rows() -> list[tuple]:
     """Overlapping excerpts, one passage in a third of the texts, runs, periods and a two-word alphabet."""
     draw, source, common = random.Random(0), prose(0, 400).split(), prose(1, 30)
     texts = [*ODD_TEXTS, "z " * 19, "z " * 20, "z " * 21, "y z " * 40, "p q q r " * 30, prose(2, 150_000)]
+    texts.append(texts[-1][1000:])
     for number in range(150):
         start = draw.randrange(400)
         excerpt = " ".join(source[start : start + draw.choice([18, 19, 20, 21, 60])])
