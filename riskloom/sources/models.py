@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from riskloom.operators.classifier import Classifier, require_broadcastable
+from riskloom.operators.classifier import MAX_TREE_BYTES, Classifier, require_broadcastable
 from riskloom.operators.preprocessing import Preprocessing, Scaling, from_vocabulary
 from riskloom.session import small_table
 from riskloom.sources.outputs import Snapshot
@@ -92,7 +92,10 @@ def load_preprocessing(folder: Snapshot) -> Preprocessing:
 
 
 def _newest(registry: DataFrame, count: int) -> list[Classifier]:
-    rows = registry.orderBy(F.desc("model_id")).limit(count).toArrow()
+    nodes = F.aggregate("trees", F.lit(0), lambda so_far, tree: so_far + F.size(tree))
+    fetched = {"nodes": nodes, "trees": F.when(nodes <= MAX_TREE_BYTES // NODE.itemsize, F.col("trees"))}
+    rows = registry.orderBy(F.desc("model_id")).limit(count).withColumns(fetched).toArrow()
+    require_broadcastable(max(rows["nodes"].to_pylist(), default=0))
     return [
         Classifier(
             Preprocessing({i["name"]: Scaling(i["median"], i["mean"], i["scale"]) for i in row["inputs"]}),
