@@ -125,19 +125,21 @@ def _has_letter() -> Column:
 def _subwords(closed_words: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the lower-cased character n-grams of words that each end in a space, and each word's offset.
 
-    The spaces on both sides of a word are part of its n-grams, which marks beginnings and endings.
+    ASCII digits and punctuation count as spaces. An n-gram may begin or end with a space, but has none inside.
     """
     text = " " + closed_words.decode(errors="replace").lower() + " " * LONGEST_SUBWORD
     characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    size, blank = len(characters) - LONGEST_SUBWORD - 1, characters == ord(" ")
+    size, blank = len(characters) - LONGEST_SUBWORD - 1, (characters < 128) & (characters - ord("a") >= 26)
+    word_starts, characters = np.flatnonzero(characters[: size + 1] == ord(" ")), np.where(blank, ord(" "), characters)
     buckets, valid = np.empty((size, LONGEST_SUBWORD), np.int32), np.empty((size, LONGEST_SUBWORD), bool)
-    hashes, in_one_word = np.zeros(size, np.uint64), np.ones(size, bool)
+    hashes, in_one_word, lettered = np.zeros(size, np.uint64), np.ones(size, bool), np.zeros(size, bool)
     for last in range(LONGEST_SUBWORD):
         hashes = scramble(hashes + characters[last : size + last])
+        lettered |= ~blank[last : size + last]
         if last >= 2:
             in_one_word &= ~blank[last - 1 : size + last - 1]
-        buckets[:, last], valid[:, last] = hashes >> (64 - BUCKET_BITS), in_one_word if last else ~blank[:size]
-    return buckets[valid].astype(np.intp), offsets_of(valid.sum(axis=1))[np.flatnonzero(blank[: size + 1])]
+        buckets[:, last], valid[:, last] = hashes >> (64 - BUCKET_BITS), in_one_word & lettered
+    return buckets[valid].astype(np.intp), offsets_of(valid.sum(axis=1))[word_starts]
 
 
 def _passage_batches(batches: Iterator[pa.RecordBatch], per_text: int, seed: int) -> Iterator[pa.RecordBatch]:
@@ -162,11 +164,12 @@ def _descend(model: LanguageModel, passages: list[bytes], labels: np.ndarray) ->
         buckets, word_offsets = _subwords(b"".join(passages[step]))
         offsets = word_offsets[offsets_of([passage.count(b" ") for passage in passages[step]])]
         counts = np.diff(offsets)
-        means = (np.add.reduceat(embeddings.take(buckets, axis=1), offsets[:-1], axis=1) / counts).T
+        shares = 1 / np.maximum(counts, 1)
+        means = np.transpose([segment_sums(values[buckets], offsets) * shares for values in embeddings])
         errors = np.exp(log_softmax(means @ weights))
         errors[np.arange(len(counts)), labels[step]] -= 1
         errors *= _LEARNING_RATE * (1 - first / len(passages))
-        for values, change in zip(embeddings, (weights @ errors.T / counts).astype(np.float32)):
+        for values, change in zip(embeddings, (weights @ errors.T * shares).astype(np.float32)):
             np.subtract.at(values, buckets, np.repeat(change, counts))
         weights -= means.T @ errors / len(counts)
 

@@ -52,6 +52,13 @@ def test_odd_texts_and_unknown_scripts(spark, model):
     assert physical_plan(predicted).count("likeliest(") == 1
 
 
+def test_punctuation_and_digits_do_not_sway_a_prediction(spark, model):
+    text = prose(1, 3, SYLLABLES["bb"])
+    rows = [(1, text), (2, f"42 {text}!! $$$".replace(" ", ", | "))]
+    plain, decorated = (score for (score,) in model.predict(documents(spark, rows)).select("score").collect())
+    assert plain == pytest.approx(decorated)
+
+
 def test_the_model_does_not_depend_on_the_layout_of_its_rows(training, model):
     again = fit_language_model(training.repartition(5), max_rows=60, passages=20_000, min_precision=0.995)
     assert np.array_equal(again.embeddings, model.embeddings) and again.min_score == model.min_score
