@@ -48,7 +48,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, rounds: int = 4) -> DataFr
         raise ValueError("window and rounds must be at least 1")
     ship_task_code(docs.sparkSession)
     texts = keyed_texts(docs)
-    stretches = texts.mapInArrow(partial(_stretch_batches, window=window, rounds=rounds), _STRETCHES)
+    # What a batch sends depends on its other rows, so a repeated task must form the same batches.
+    in_order = texts.sortWithinPartitions(DOCUMENT_KEY)
+    stretches = in_order.mapInArrow(partial(_stretch_batches, window=window, rounds=rounds), _STRETCHES)
     suspects = materialize(_suspects(stretches))
 
     # Both readers of this join share one shuffle of the texts.
