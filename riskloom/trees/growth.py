@@ -66,45 +66,53 @@ def _grow_best_first(
     """
     sizes = rows.sizes[features]
     starts, place_of_cell = sizes.cumsum() - sizes, np.repeat(np.arange(len(features)), sizes)
-    bins, cell_count = rows.bins[:, features], len(place_of_cell)
+    bins, features_before = rows.bins[:, features], place_of_cell.astype(float)
     by_row, by_feature = np.ascontiguousarray(bins + starts), np.ascontiguousarray(bins.T)
     categories = np.flatnonzero(rows.is_category[features][place_of_cell])
-    nodes, members, offers = [], {}, []
+    nodes, members, offers, least_rows = [], {}, [], max(2 * rules.min_leaf_rows, rules.min_split_rows)
 
     def left_totals(counted: np.ndarray) -> np.ndarray:
-        """The totals to the left of every cell's split, and in a last column those of all ``counted`` rows."""
+        """The totals of the ``counted`` rows to the left of every cell's split."""
         repeated = (part.take(counted).repeat(len(features)) for part in (gradient, hessian))
-        histogram = _totals_by(by_row.take(counted, axis=0).ravel(), *repeated, cell_count + 1)
-        whole = histogram[:, : sizes[0]].sum(axis=1, keepdims=True)
-        others = whole - histogram[:, categories]
-        histogram[:, starts[1:]] -= whole
+        histogram = _totals_by(by_row.take(counted, axis=0).ravel(), *repeated, len(place_of_cell))
         left = histogram.cumsum(axis=1)
-        left[:, categories] = others
+        whole = left[:, sizes[0] - 1, None].copy()
+        left -= whole * features_before
+        if len(categories):
+            left[:, categories] = whole - histogram.take(categories, axis=1)
         return left
 
-    def add_leaf(inside: np.ndarray, left: np.ndarray, depth: int) -> None:
-        members[len(nodes)] = inside, left[:, -1].copy()
-        if depth != rules.max_depth and left[2, -1] >= 2 * rules.min_leaf_rows:
-            gains = rules.split_gains(left, left[:, -1:] - left, rules.leaf_scores(*left[:2, -1]))
-            cell = gains.argmax()
-            if rules.worth_splitting(gains[cell], left[2, -1]):
-                heapq.heappush(offers, (-gains[cell], len(nodes), cell, depth, left))
+    def add_leaf(inside: np.ndarray, totals: np.ndarray, depth: int) -> bool:
+        """Returns whether the limits leave room to split it."""
+        members[len(nodes)] = inside, totals
         nodes.append((LEAF, 0.0, LEAF, LEAF, 0.0, 0))
+        return depth != rules.max_depth and totals[1] >= 2 * rules.min_leaf_hessian and totals[2] >= least_rows
+
+    def offer(node: int, left: np.ndarray, depth: int) -> None:
+        totals = members[node][1]
+        scores = rules.split_scores(left, totals[:, None] - left)
+        cell = scores.argmax()
+        if rules.worth_splitting(gain := scores[cell] - rules.leaf_scores(totals[0], totals[1])):
+            heapq.heappush(offers, (-gain, node, cell, depth, left))
 
     # The rows that were not drawn go along, behind the others, to get their margins.
-    add_leaf(np.concatenate([np.flatnonzero(drawn), np.flatnonzero(~drawn)]), left_totals(np.flatnonzero(drawn)), 0)
+    totals = np.array([(gradient * drawn).sum(), (hessian * drawn).sum(), drawn.sum()])
+    if add_leaf(np.concatenate([np.flatnonzero(drawn), np.flatnonzero(~drawn)]), totals, 0):
+        offer(0, left_totals(np.flatnonzero(drawn)), 0)
     while offers and len(members) != rules.max_leaves:
         _, node, cell, depth, parent = heapq.heappop(offers)
-        place, (inside, _) = place_of_cell[cell], members.pop(node)
+        place, (inside, whole) = place_of_cell[cell], members.pop(node)
         feature, edge, values = features[place], int(cell - starts[place]), by_feature[place].take(inside)
         goes_right = values == edge if rows.is_category[feature] else values > edge
         sides = inside.compress(~goes_right), inside.compress(goes_right)
-        counts = int(parent[2, cell]), int(parent[2, -1] - parent[2, cell])
-        smaller, split = int(counts[1] < counts[0]), rows.firsts[feature] + edge
-        nodes[node] = rows.input_no[split], rows.threshold[split], len(nodes), len(nodes) + 1, 0.0, 0
-        counted = left_totals(sides[smaller][: counts[smaller]])
-        for side in (0, 1):
-            add_leaf(sides[side], counted if side == smaller else parent - counted, depth + 1)
+        totals = parent[:, cell].copy(), whole - parent[:, cell]
+        split, child = rows.firsts[feature] + edge, len(nodes)
+        nodes[node] = rows.input_no[split], rows.threshold[split], child, child + 1, 0.0, 0
+        if open_sides := [side for side in (0, 1) if add_leaf(sides[side], totals[side], depth + 1)]:
+            smaller = int(totals[1][2] < totals[0][2])
+            counted = left_totals(sides[smaller][: int(totals[smaller][2])])
+            for side in open_sides:
+                offer(child + side, counted if side == smaller else parent - counted, depth + 1)
 
     tree, (insides, totals) = np.array(nodes, NODE), zip(*members.values())
     tree["leaf_value"][list(members)] = values = rules.leaf_values(*np.transpose(totals)[:2])
@@ -130,7 +138,7 @@ def _grow_by_levels(
             break
         members, place = _rows_of(mixed, members, place)
         gain, feature, edge = _best_splits(rows, members, gradient, hessian, place, totals[:, mixed], rules, random)
-        worth = rules.worth_splitting(gain, totals[2, mixed])
+        worth = rules.worth_splitting(gain)
         (members, place), feature, edge = _rows_of(worth, members, place), feature[worth], edge[worth]
 
         opened, split = np.flatnonzero(mixed)[worth], rows.firsts[feature] + edge
@@ -178,12 +186,12 @@ def _best_splits(
     side = running - (running[:, starts] - histogram[:, starts]).take(owner, axis=1)
     categories, node = np.flatnonzero(rows.is_category[features].take(owner)), owner // tried
     side[:, categories] = histogram[:, categories]
-    gains = rules.split_gains(side, totals.take(node, axis=1) - side, rules.leaf_scores(*totals[:2]).take(node))
+    scores = rules.split_scores(side, totals.take(node, axis=1) - side)
 
-    best = np.maximum.reduceat(gains, starts[::tried])
-    winners = np.flatnonzero(gains == best.take(node))
+    best = np.maximum.reduceat(scores, starts[::tried])
+    winners = np.flatnonzero(scores == best.take(node))
     winners = winners[np.searchsorted(winners, starts[::tried])]
-    return best, features[owner[winners]], cells[winners] - first_cells[owner[winners]]
+    return best - rules.leaf_scores(*totals[:2]), features[owner[winners]], cells[winners] - first_cells[owner[winners]]
 
 
 def _totals_by(group: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, groups: int) -> np.ndarray:

@@ -40,18 +40,19 @@ class TreeRules:
         """The weight of a row of each class: 1, or such that both classes weigh half of the rows."""
         return [sum(counts) / (2 * size) if self.balanced and size else 1.0 for size in counts]
 
-    def split_gains(self, left: np.ndarray, right: np.ndarray, unsplit_score: np.ndarray) -> np.ndarray:
-        """The gain of splits, given the gradient, hessian and row totals of both sides; 0 if a side is too small."""
-        least_hessian, least_rows = np.minimum(left[1:], right[1:])
-        gains = self.leaf_scores(*left[:2]) + self.leaf_scores(*right[:2]) - unsplit_score
-        return gains * ((least_rows >= self.min_leaf_rows) & (least_hessian >= self.min_leaf_hessian))
+    def split_scores(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The scores of both sides together, from their gradient, hessian and row totals; 0 if one is too small."""
+        least = np.minimum(left[1:], right[1:])
+        scores = self.leaf_scores(left[0], left[1]) + self.leaf_scores(right[0], right[1])
+        scores[(least[0] < self.min_leaf_hessian) | (least[1] < self.min_leaf_rows)] = 0
+        return scores
 
-    def worth_splitting(self, gains: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return (gains > max(self.min_gain, _LEAST_GAIN)) & (rows >= self.min_split_rows)
+    def worth_splitting(self, gains: np.ndarray) -> np.ndarray:
+        return gains > max(self.min_gain, _LEAST_GAIN)
 
     def leaf_values(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """What leaves with these totals add to a row's margin."""
-        step = -self._shrunk(gradient) / np.maximum(hessian + self.l2, 1e-12)
+        step = -np.copysign(self._shrunk(gradient), gradient) / np.maximum(hessian + self.l2, 1e-12)
         return step.clip(-_LONGEST_STEP, _LONGEST_STEP) * (self.learning_rate if self.boosted else 1 / self.trees)
 
     def leaf_scores(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
@@ -62,4 +63,5 @@ class TreeRules:
         return max(1, int({"sqrt": math.sqrt(width), "log2": math.log2(width), None: width}[self.split_columns]))
 
     def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
-        return gradient - gradient.clip(-self.l1, self.l1) if self.l1 else gradient
+        """The gradient less the L1 penalty, up to its sign."""
+        return np.maximum(abs(gradient) - self.l1, 0) if self.l1 else gradient
