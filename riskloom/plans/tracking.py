@@ -1,9 +1,10 @@
-"""Jobs that train several tracked runs in turn. A run that fails stays on record, and the others go on."""
+"""Jobs that train several tracked runs. A run that fails stays on record, and the others go on."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,16 @@ from riskloom.operators import runs
 from riskloom.operators.learners import SEARCH_SPACES
 from riskloom.operators.splitting import TEST
 from riskloom.plans.training import TRAINING_TABLES, complete_run, run_params, run_training, training_run_id
-from riskloom.session import materialize, small_table
+from riskloom.session import as_they_finish, materialize, small_table
 from riskloom.sources.run_log import FEATURE_LISTS, FINISHED, logged_entries, logged_features, tracked
 from riskloom.sources.schemas import KEY
 from riskloom.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+# A boosted model is fitted by one task, so several experiments are rebuilt side by side.
+RUNS_AT_ONCE = 8
+
 
 def track_training_runs(spark: SparkSession, config: Config | str) -> DataFrame:
     """Train each of the configured ``runs`` under a new id, and describe what is stored under it afterwards.
@@ -55,8 +59,8 @@ def reproduce_lead_runs(spark: SparkSession, config: Config | str) -> DataFrame:
     understood = F.col("entry_name").isin(*FEATURE_LISTS.values(), *SEARCH_SPACES["leafwise_boosting"])
     params = runs.run_params(records.where(understood).join(leads, runs.RUN, "left_semi"))
     params = params.groupBy(runs.RUN).agg(F.collect_list(F.struct("param_name", "run_value")).alias("params"))
-    leads = materialize(leads.join(params, runs.RUN, "left"))
-    listed = [_reproduced(space, lead) for lead in leads.orderBy("experiment").toLocalIterator()]
+    rebuilds = [partial(_reproduced, space, lead) for lead in leads.join(params, runs.RUN, "left").collect()]
+    listed = sorted(as_they_finish(spark, rebuilds, RUNS_AT_ONCE))
     source = "experiment string, lead_run_id bigint, features array<string>, logged_auc double"
     return small_table(spark, listed, f"{source}, status string, train_auc double, test_auc double")
 
