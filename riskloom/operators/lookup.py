@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.values import constant, position_in
 
-# A key is hot if it has more rows than this, and also more than one in MAX_PIECES of all rows.
+# By default a key is hot if it has more rows than this, and also more than one in MAX_PIECES of all rows.
 ROWS_PER_PIECE = 50_000
 MAX_PIECES = 4_096
 _SAMPLES_PER_PIECE = 50
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows_per_piece: int | None = None
+) -> DataFrame:
     """Join ``rows`` to ``table``, which has few rows per key, spreading each hot key over several tasks.
 
     The rows of a hot key are salted by the partition that they are read from, which a retried task repeats
@@ -25,7 +27,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise ValueError(f"The keys {list(keys)} must have the same types on both sides, to have the same hashes")
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows, keys, rows_per_piece or ROWS_PER_PIECE)
     if not hot:
         return rows.join(table, list(keys), how)
     place = position_in(constant(list(hot), "array<bigint>"), F.xxhash64(*keys))
@@ -35,10 +37,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return salted.join(copied, [*keys, "piece"], how).drop("piece")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> dict[int, int]:
     """The hashes of the hot keys, about ``MAX_PIECES`` at most, each with the number of pieces that it needs."""
     total = rows.count()
-    piece = max(ROWS_PER_PIECE, total / MAX_PIECES)
+    piece = max(rows_per_piece, total / MAX_PIECES)
     if total <= piece:
         return {}
     share = min(1.0, _SAMPLES_PER_PIECE / piece)
