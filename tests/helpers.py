@@ -63,12 +63,13 @@ def csv_rows(folder: str) -> list[dict]:
 
 
 def logged_runs(space) -> list[dict]:
-    """The params and metrics of each run in a workspace's log, in which no entry may come twice."""
+    """The entries of each run in a workspace's log. None may come twice, but a failed run may later finish."""
     runs = {}
-    for record in rows_of(space.run_log().read()):
-        run = runs.setdefault(record["run_id"], {})
-        assert record["entry_name"] not in run
-        run[record["entry_name"]] = record["text_value" if record["kind"] == "param" else "metric_value"]
+    for record in rows_of(space.run_log().read().orderBy("logged_at")):
+        run, name = runs.setdefault(record["run_id"], {}), record["entry_name"]
+        value = record["metric_value" if record["kind"] == "metric" else "text_value"]
+        assert name not in run or (name, run[name], value) == ("status", "failed", "finished")
+        run[name] = value
     return list(runs.values())
 
 
