@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,9 @@ TOKEN_ID = np.dtype("<u4")
 # A worker remembers the ids of so many words, which takes about 100 MB.
 MAX_REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED_WORD = 32
-_WORDS_PER_CALL = 4_096
+_WORDS_PER_CALL = 256
+_SEPARATOR = "~"
+_BYTES_PER_STEP = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -68,10 +71,11 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.separator_ids = self._encode(_SEPARATOR)
         self.remembered: dict[bytes, bytes] = {}
 
     def whole_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _flattened(self._encode(texts.to_pylist()))
+        return _flattened([self._encode(text).tobytes() for text in texts.to_pylist()])
 
     def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
@@ -80,7 +84,7 @@ class _Encoder:
         missing = [position for position, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):
             asked = missing[first : first + _WORDS_PER_CALL]
-            for position, ids in zip(asked, self._encode([distinct[position][:-1].decode() for position in asked])):
+            for position, ids in zip(asked, self._encode_words([distinct[position] for position in asked])):
                 encoded[position] = ids
                 if len(self.remembered) < MAX_REMEMBERED_WORDS and len(distinct[position]) <= _LONGEST_REMEMBERED_WORD:
                     self.remembered[distinct[position]] = ids
@@ -88,9 +92,17 @@ class _Encoder:
         in_order = ranges(offsets_of(lengths)[positions], lengths[positions])
         return ids[in_order], segment_sums(lengths[positions], words.bounds)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """One text of many words costs less than many texts. A separator tells them apart, unless a word holds it."""
+        ids = self._encode(f"{_SEPARATOR} ".encode().join([*words, b""]).decode())
+        ends = np.flatnonzero(np.isin(ids, self.separator_ids)).tolist()
+        if len(ends) != len(words):
+            return [self._encode(word.decode()).tobytes() for word in words]
+        packed, width = ids.tobytes(), TOKEN_ID.itemsize
+        return [packed[(before + 1) * width : end * width] for before, end in pairwise([-1, *ends])]
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
 
 
 @lru_cache(maxsize=1)
@@ -106,7 +118,7 @@ def _flattened(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _piece_batches(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, vocabulary: Vocabulary, max_length: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in in_steps(batches):
+    for batch in in_steps(batches, _BYTES_PER_STEP):
         encoder = _encoder(definition.value)
         ids, counts = (encoder.word_by_word if vocabulary.drops_white_space else encoder.whole_texts)(batch["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), vocabulary.end_id), counts + 1

@@ -28,16 +28,16 @@ _BYTE_KINDS[[byte for byte in range(256) if byte > 127 or chr(byte).isalpha()]]
 _BYTE_KINDS[list(b"0123456789")] = _DIGIT
 
 
-def steps(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into stretches of whole texts that hold about ``BYTES_PER_STEP`` each."""
-    step_numbers = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // BYTES_PER_STEP
+def steps(texts: pa.Array, size: int = BYTES_PER_STEP) -> Iterator[slice]:
+    """Cut a column into stretches of whole texts that hold about ``size`` bytes each."""
+    step_numbers = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size
     cuts = np.flatnonzero(np.diff(step_numbers, prepend=-1, append=-1))
     return (slice(start, stop) for start, stop in pairwise(cuts.tolist()))
 
 
-def in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_steps(batches: Iterable[pa.RecordBatch], size: int = BYTES_PER_STEP) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are small by their ``text`` column."""
-    return (batch[step] for batch in batches for step in steps(batch["text"]))
+    return (batch[step] for batch in batches for step in steps(batch["text"], size))
 
 
 @dataclass(frozen=True)
