@@ -12,6 +12,9 @@ from riskloom.session import materialize
 # A document is known by its id and a hash of its text, so rows that wrongly share an id are not mixed up.
 DOCUMENT_KEY = ["doc_id", "text_key"]
 
+# A group of more copies than this is spread over tasks when it is joined.
+COPIES_PER_PIECE = 500
+
 _ROWS_PER_FILE = 2_000_000
 
 

@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import smallest_reachable
-from riskloom.llm.corpus import DOCUMENT_KEY, keyed_texts, store
+from riskloom.llm.corpus import COPIES_PER_PIECE, DOCUMENT_KEY, keyed_texts, store
 from riskloom.llm.words import Words, in_steps, offsets_of, ranges, scramble, segment_sums
 from riskloom.operators.lookup import look_up
 from riskloom.session import materialize, ship_task_code
 
 HASH_SEED = 42
-VARIANTS_PER_BUCKET = 1 << 20
+# Buckets are small, so that every task gets many and all tasks about as many.
+VARIANTS_PER_BUCKET = 1 << 17
+_VARIANTS_PER_STEP = 1 << 21
 
 # A variant travels as its fingerprint and the number of the mask that turns one into the other.
 _VARIANT = np.dtype([("fingerprint", "<u8"), ("mask_no", "<u2")])
@@ -48,7 +50,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     roots = smallest_reachable(links.select("hub_node", "spoke_node"))
     component = F.coalesce("root", "node").alias("component_id")
     components = owners.join(roots, "node", "left").select("fingerprint", component)
-    return look_up(prints, components, ["fingerprint"]).select(*prints.columns, "component_id").distinct()
+    grouped = look_up(prints, components, ["fingerprint"], rows_per_piece=COPIES_PER_PIECE)
+    return grouped.select(*prints.columns, "component_id").distinct()
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -111,7 +114,7 @@ def _variant_batches(batches: Iterator[pa.RecordBatch], max_distance: int, bucke
     """
     inner, outer = _masks(max_distance)
     masks = np.concatenate([inner, outer])
-    at_once = max(1, 2 * VARIANTS_PER_BUCKET // len(masks))
+    at_once = max(1, _VARIANTS_PER_STEP // len(masks))
     for batch in batches:
         for start in range(0, len(batch), at_once):
             prints = batch["fingerprint"][start : start + at_once].to_numpy().view(np.uint64)
