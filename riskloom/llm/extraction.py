@@ -7,13 +7,16 @@ whether it belongs to the article. It learns from labelled pages, which can be c
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress, islice
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +28,15 @@ from riskloom.llm.learning import Parameters
 from riskloom.llm.words import in_steps, steps
 from riskloom.session import ship_task_code
 
+NETWORKS = 3
 _LONGEST_COMPOSED_WORD = 40
 
 
 @dataclass(frozen=True)
 class BlockLabeller:
-    network: Parameters
+    """The ``networks`` differ in their seeds. Their log-odds are added, which steadies them on unusual layouts."""
+
+    networks: tuple[Parameters, ...]
 
     def main_text(self, spark: SparkSession, column: str = "html") -> Column:
         """The blocks judged to be the article, in page order and joined by one space.
@@ -49,22 +55,27 @@ class BlockLabeller:
 
     def texts(self, htmls: list[str]) -> list[str]:
         pages = [Page(html) for html in htmls]
-        lengths = np.array([len(page.blocks) for page in pages])
-        verdicts = iter(recurrent.log_odds(self.network, block_vectors(pages), lengths) > 0)
+        vectors, lengths = block_vectors(pages), np.array([len(page.blocks) for page in pages])
+        verdicts = iter(sum(recurrent.log_odds(network, vectors, lengths) for network in self.networks) > 0)
         kept = (compress(page.blocks, list(islice(verdicts, len(page.blocks)))) for page in pages)
         return [" ".join(block.text for block in blocks) for blocks in kept]
 
 
 def fit_block_labeller(examples: DataFrame, max_rows: int = 5000, updates: int = 1500, seed: int = 0) -> BlockLabeller:
     """Learn from at most ``max_rows`` pages, each an ``html`` with the texts of its article's ``main_blocks``."""
-    ship_task_code(examples.sparkSession)
+    spark = examples.sparkSession
+    ship_task_code(spark)
     drawn = examples.select(uniform_draw(seed, "html").alias("draw"), F.col("html").alias("text"), "main_blocks")
-    drawn = drawn.orderBy("draw").limit(max_rows).repartition(examples.sparkSession.sparkContext.defaultParallelism)
+    drawn = drawn.orderBy("draw").limit(max_rows).repartition(spark.sparkContext.defaultParallelism)
     found = drawn.mapInArrow(_example_batches, "draw double, vectors binary, labels binary").toArrow().sort_by("draw")
     labels = found["labels"].to_pylist()
     vectors = np.frombuffer(b"".join(cell.as_buffer() for cell in found["vectors"]), np.float16).reshape(-1, FEATURES)
     lengths = np.array([len(page) for page in labels], np.int64)
-    return BlockLabeller(recurrent.train(vectors, lengths, np.frombuffer(b"".join(labels), bool), updates, seed))
+    sample = spark.sparkContext.broadcast((vectors, lengths, np.frombuffer(b"".join(labels), bool)))
+    seeds = spark.range(seed * NETWORKS, (seed + 1) * NETWORKS, numPartitions=NETWORKS)
+    trained = seeds.mapInArrow(partial(_network_batches, sample=sample, updates=updates), "network binary").collect()
+    sample.unpersist()
+    return BlockLabeller(tuple(pickle.loads(network) for (network,) in trained))
 
 
 def composed_examples(pages: DataFrame, count: int = 5000, max_pages: int = 500, seed: int = 0) -> DataFrame:
@@ -97,3 +108,8 @@ def _example_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         vectors = [part.tobytes() for part in np.split(block_vectors(pages).astype(np.float16), page_ends[:-1])]
         labels = [bytes(block.text in article for block in page.blocks) for page, article in zip(pages, articles)]
         yield pa.record_batch({"draw": batch["draw"], "vectors": vectors, "labels": labels})
+
+
+def _network_batches(batches: Iterator[pa.RecordBatch], sample: Broadcast, updates: int) -> Iterator[pa.RecordBatch]:
+    for seed in (seed for batch in batches for seed in batch["id"].to_pylist()):
+        yield pa.record_batch({"network": [pickle.dumps(recurrent.train(*sample.value, updates, seed))]})

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +44,7 @@ PART_NAMES = {
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary more popular rail recommended related side sidebar teaser trending widget widgets",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay popup",
-    "advert": "ad ads adsense advert advertisement advertising adverts banner promo promoted sponsor sponsored",
+    "advert": "ad adbox ads adsbygoogle adsense adslot adunit advert banner promo promoted sponsor",
     "form": "form login newsletter search signup subscribe",
     "comments": "comment commentlist comments discussion feedback replies reply respond responses reviews thread",
     "extras": "author byline meta share sharing social tags",
@@ -59,6 +60,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _BEYOND_UNICODE = re.compile(r"&#[0-9]{100,}+;?")
 _PARTS = {name: number for number, names in enumerate(PART_NAMES.values()) for name in names.split()}
+# These names count even as part of a longer word.
+_GLUED_NAME = re.compile("|".join(["menu", "nav", *(name for name in _PARTS if len(name) > 5)]))
 _TAG_BITS = {tag: 1 << number for number, tag in enumerate(BLOCK_TAGS)}
 _HIDDEN, _CUES = len(PART_NAMES), len(PART_NAMES) + 1
 # The path vector marks the tags and cues of all ancestors, then the innermost tag and the innermost cues.
@@ -70,7 +73,7 @@ FEATURES = _PATH_BITS + _MEASURES + _WORD_BUCKETS
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``own`` counts the unlinked characters in the element's child blocks, and ``total`` all those below it."""
+    """``own`` counts the unlinked characters of the blocks whose holder it is, and ``total`` all those below it."""
 
     tag: str
     parent: Element | None
@@ -85,8 +88,11 @@ class Element:
 
     @property
     def holder(self) -> Element:
-        """The element among whose blocks the text that stands directly in this one is counted."""
-        return self if self.tag in ("article", "body", "main", "section") else self.parent or self
+        """The element among whose blocks this one's text is counted. Wrappers of a single block are passed over."""
+        holder = self
+        while holder.parent and holder.stop_block - holder.first_block == 1 and holder.tag not in ("article", "main"):
+            holder = holder.parent
+        return holder
 
 
 class Block(NamedTuple):
@@ -104,13 +110,16 @@ class Page:
     def __init__(self, html: str | None):
         self.blocks: list[Block] = []
         self.title = ""
-        self._root = self._current = self._densest = Element("", None)
+        self._root = self._current = Element("", None)
         self._open, self._unseen = Counter(), None
         self._parts, self._linked, self._in_link, self._shared_depth = [], 0, False, 0
         self._read(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", html or "").removeprefix("\N{BYTE ORDER MARK}"))
         self._end_block()
         while self._current.parent:
             self._leave()
+        for text, element, linked, _ in self.blocks:
+            element.holder.own += round(len(text) * (1 - linked))
+        self._densest = max((block.element.holder for block in self.blocks), key=attrgetter("own"), default=self._root)
 
     def measures(self) -> list[tuple[float, ...]]:
         """For each block, its size and place, and how much of the page's prose lies around it."""
@@ -147,12 +156,12 @@ class Page:
             self._in_link = "href" in attributes.lower()
         elif tag in BREAK_TAGS:
             self._parts.append(" ")
-        elif tag in _TAG_BITS:
+        elif tag in _TAG_BITS or _stands_apart(tag, attributes):
             self._end_block()
             while tag in ENDED_BY.get(self._current.tag, ()):
                 self._leave()
-            outer, cues = self._current, _cues(attributes)
-            path = outer.tags | _TAG_BITS[tag], outer.cues | cues, cues or outer.nearest_cues
+            outer, cues = self._current, _cues(tag, attributes)
+            path = outer.tags | _TAG_BITS.get(tag, 0), outer.cues | cues, cues or outer.nearest_cues
             self._current = Element(tag, outer, outer.depth + 1, *path, first_block=len(self.blocks))
             self._open[tag] += 1
 
@@ -161,7 +170,7 @@ class Page:
             self._unseen = None if tag == self._unseen else self._unseen
         elif tag == "a":
             self._in_link = False
-        elif tag in _TAG_BITS:
+        elif tag in _TAG_BITS or self._open[tag]:
             self._end_block()
             self._in_link &= tag not in ("li", "nav", "td", "ul")
             while self._open[tag] and self._leave() != tag:
@@ -176,11 +185,8 @@ class Page:
         if text := " ".join("".join(self._parts).split()):
             element, linked = self._current, min(self._linked, len(text))
             self.blocks.append(Block(text, element, linked / len(text), self._shared_depth))
-            holder, self._shared_depth = element.holder, element.depth
+            self._shared_depth = element.depth
             element.total += len(text) - linked
-            holder.own += len(text) - linked
-            if holder.own > self._densest.own:
-                self._densest = holder
         self._parts, self._linked = [], 0
 
     def _leave(self) -> str:
@@ -209,11 +215,19 @@ def _path(element: Element) -> bytes:
     return ((tags << _CUES | element.cues) << _CUES | element.nearest_cues).to_bytes(_PATH_BYTES, "little")
 
 
+def _stands_apart(tag: str, attributes: str) -> bool:
+    """Whether this is a custom element that names a part of the page, or an inline advert or hidden text."""
+    if "-" in tag:
+        return bool(_cues(tag, attributes))
+    return tag in ("ins", "span") and bool(_cues(tag, attributes) & (1 << _PARTS["advert"] | 1 << _HIDDEN))
+
+
 @lru_cache(maxsize=4096)
-def _cues(attributes: str) -> int:
-    """A bit for each part of a page that the attributes name, and one if they hide the element."""
+def _cues(tag: str, attributes: str) -> int:
+    """A bit for each part of a page that the attributes or a custom tag name, and one if they hide the element."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    labels = " ".join([tag if "-" in tag else "", *(values.get(name, "") for name in ("class", "id", "role"))])
+    names = re.findall("[A-Z]?[a-z]+|[A-Z]+", labels) + _GLUED_NAME.findall(labels.lower())
     found = {_PARTS[name] for name in map(str.lower, names) if name in _PARTS}
     hidden = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))
     if hidden or "hidden" in values or values.get("aria-hidden") == "true":

@@ -28,7 +28,15 @@ _PHRASES = {
     "form": ("Subscribe to our newsletter", "Search", "Sign in"),
     "comments": ("Comments", "Leave a reply", "says:"),
 }
+# What may stand around the parts of an article and around each of them, and how often.
+_WRAPPINGS = {
+    ("{}", "{}"): 16,
+    ("{}", "<div>{}</div>"): 1,
+    ("{}", "<div><div>{}</div></div>"): 1,
+    ("<table>{}</table>", "<tr><td>{}</td></tr>"): 1,
+}
 _NEUTRAL_CLASSES = ("", "", "box", "col", "container", "inner", "row", "wrapper", "x7")
+_MISLEADING = ("ads", "author", "comments", "header", "sidebar", "tags")
 _SHEET_CLASSES = ("", "", "page", "site-content", "main", "has-sidebar", "menu-open", "with-ads", "fixed-header")
 
 
@@ -37,7 +45,7 @@ class Layout:
 
     def __init__(self, words: Sequence[str], random: Random):
         self._words, self._random, self.main_blocks = words or ["text"], random, []
-        self._marking = random.choices(["elements", "classes", "none"], [5, 4, 2])[0]
+        self._marking = random.choices(["elements", "classes", "none"], [4, 4, 3])[0]
         self._links_are_listed, self._in_tables = random.random() < 0.6, random.random() < 0.12
         self._unmarked_share, self._terse = random.choice([0, 0.3, 0.9]), random.random() < 0.12
         title, sheet = self._text(2, 12), random.choices(["full", "article", "prose", "no article"], [90, 4, 4, 2])[0]
@@ -57,18 +65,21 @@ class Layout:
 
     def _columns(self, title: str) -> str:
         left, article = self._some(self._menu, self._advert, self._sidebar, chance=0.2), self._article(title)
+        if self._marking == "classes" and self._chance(0.1):
+            article += self._advert() + self._part("article", self._prose(False, 6), "classes")
         columns = left + article + self._some(self._comments, self._sidebar, self._advert, self._extras, chance=0.35)
-        return self._wrapped(columns.replace("</td></tr></table><table><tr><td ", "</td><td "))
+        columns = columns.replace("</td></tr></table><table><tr><td ", "</td><td ")
+        return f'<div class="with-sidebar">{columns}</div>' if self._chance(0.06) else self._wrapped(columns)
 
     def _article(self, title: str) -> str:
         # Outside the article a part may go unmarked; inside, it could then not be told from the text.
         unmarked_share, self._unmarked_share = self._unmarked_share, 0
         titled = self._chance(0.5 if self._terse else 0.8)
+        title = f"<a href>{title}</a>" if self._marking != "none" and self._chance(0.1) else title
         heading = self._main(self._random.choice(["h1", "h1", "h1", "h2", "div"]), title) if titled else ""
         if self._marking != "none" and self._chance(0.2):
             heading = self._part("header", heading + self._some(self._extras))
-        intruded, sections = self._chance(0.5), self._random.randint(1, 4)
-        prose = self._prose(intruded, 24) if self._chance(0.8) else "".join(map(self._section, [intruded] * sections))
+        prose = self._prose(self._chance(0.5), 24) if self._chance(0.72) else self._sections(self._chance(0.6))
         prose = self._part("article", prose, "classes") if self._marking != "none" and self._chance(0.25) else prose
         closing = self._some(self._extras, self._comments, self._sidebar, chance=0.15 * (self._marking != "none"))
         article = self._part("article", heading + prose + closing)
@@ -77,16 +88,26 @@ class Layout:
             return f"<main>{article}{self._some(self._comments, self._sidebar, self._advert, chance=0.3)}</main>"
         return article
 
-    def _section(self, intruded: bool) -> str:
-        heading = self._some(lambda: self._main(self._random.choice(["h2", "h3"]), self._text(1, 8)), chance=0.7)
-        return self._leaf(heading + self._prose(intruded, 5), "section", "section", "div")
+    def _sections(self, intruded: bool) -> str:
+        headed, tag, parts = self._chance(0.55), self._random.choice(["section", "div", "div"]), []
+        for _ in range(self._random.randint(1, 4)):
+            heading = self._main(self._random.choice(["h2", "h3"]), self._text(1, 8)) if headed else ""
+            parts.append(self._leaf(heading + self._prose(intruded, 5), tag))
+            parts.append(self._some(self._intrusion, chance=0.7 * intruded))
+        return "".join(parts)
+
+    def _intrusion(self) -> str:
+        marked = [self._advert, self._advert, self._advert, self._extras, self._sidebar, self._notice, self._menu]
+        marked.append(lambda: f'<span class="ad">{self._text(2, 40)}</span>')
+        plain = [self._form, self._hidden, lambda: self._leaf(self._links(1, 6), "div")]
+        return self._random.choice(plain + marked * (self._marking != "none"))()
 
     def _prose(self, intruded: bool, most_parts: int) -> str:
         if self._chance(0.12):
             lines = [self._text(6, 160) for _ in range(self._number(1, 6))]
             self.main_blocks.append(html.unescape(" ".join(lines)))
             return "<br>".join(lines)
-        tag = self._random.choices(["p", "div"], [7, 1])[0]
+        tag = self._random.choices(["p", "div", "td"], [7, 1, 5 * self._in_tables])[0]
         parts = [self._wrapped(self._main(tag, self._paragraph()))]
         for _ in range(self._number(1, 2 if self._terse else most_parts) - 1):
             (kind,) = self._random.choices(["text", "heading", "list", "table", "other", "nested"], [26, 4, 3, 3, 3, 2])
@@ -107,9 +128,9 @@ class Layout:
                 outer = self._random.choice(["section", "section", "div", "blockquote", "figure", "details"])
                 parts.append(self._several(outer, tag, 5, 120))
             if intruded and self._chance(0.2):
-                marked = [self._advert, self._advert, self._extras, self._sidebar, self._notice, self._menu]
-                parts.append(self._random.choice([self._form, self._hidden] + marked * (self._marking != "none"))())
-        return "".join(parts)
+                parts.append(self._intrusion())
+        (around_all, around_each), *_ = self._random.choices(list(_WRAPPINGS), _WRAPPINGS.values())
+        return around_all.format("".join(map(around_each.format, parts)))
 
     def _header(self) -> str:
         name = self._leaf(self._link(1, 3) if self._chance(0.5) else self._text(1, 4), "div", "h1", "p")
@@ -163,7 +184,8 @@ class Layout:
             name = self._leaf(self._link(1, 2) if answerable else self._text(1, 4), "div", "h4", "b") * signed
             entries.append(f"<{tag}{label}>{name}{said}{self._link(1, 1) * answerable}</{tag}>")
         heading = self._some(lambda: self._leaf(self._random.choice(_PHRASES["comments"]), "h2", "h3"))
-        return "".join(entries) if label and self._chance(0.2) else self._part("comments", heading + "".join(entries))
+        thread = self._leaf("".join(entries), "ul", "ol") if tag == "li" else "".join(entries)
+        return thread if label and self._chance(0.2) else self._part("comments", heading + thread)
 
     def _part(self, name: str, content: str, marking: str | None = None) -> str:
         """``content`` inside an element that says, as far as this page does, which part it is."""
@@ -172,10 +194,12 @@ class Layout:
         if marking != "none" and self._chance(0.15):
             label = f"{self._random.choice(PART_NAMES['article'].split())}-{label}"
         tags = {"div": 12, "section": 3, "td": 40 * self._in_tables, "center": name != "article"}
-        tags["p"] = "<" not in content
+        tags |= {"p": "<" not in content, "address": 3 * (name == "footer"), "page-part": marking != "none"}
         (tag,) = self._random.choices(list(tags), tags.values())
         if marking == "elements" and name in _ELEMENTS and self._chance(0.85):
             tag, label = self._random.choice(_ELEMENTS[name]), label * self._chance(0.25)
+        if name == "article" and marking != "none" and self._chance(0.15):
+            label = " ".join([label, *(f"has-{part}" for part in self._random.sample(_MISLEADING, self._number(1, 3)))])
         part = f'<{tag} class="{label}">{content if tag == "p" else self._wrapped(content)}</{tag}>'
         return f"<table><tr>{part}</tr></table>" if tag == "td" else part
 
@@ -198,7 +222,7 @@ class Layout:
 
     def _paragraph(self) -> str:
         text = self._text(1, 8) if self._terse or self._chance(0.15) else self._text(6, 160)
-        return f"{text} {self._link(1, 6)} {self._text(1, 20)}" if self._chance(0.15) else text
+        return f"{text} {self._link(1, 12)} {self._text(1, 12)}" if self._chance(0.2) else text
 
     def _main(self, tag: str, text: str) -> str:
         self.main_blocks.append(html.unescape(text.replace("<a href>", "").replace("</a>", "")))
