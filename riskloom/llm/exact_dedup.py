@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import DOCUMENT_KEY, keyed_texts, store
+from riskloom.llm.corpus import COPIES_PER_PIECE, DOCUMENT_KEY, keyed_texts, store
 from riskloom.llm.words import WHITE_SPACE
 from riskloom.operators.lookup import look_up
 from riskloom.session import materialize
@@ -40,7 +40,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     identities = store(identities.distinct(), identities.count())
     preference = F.struct((-F.col("code_points")).alias("shortness"), *DOCUMENT_KEY)
     groups = identities.groupBy(*_IDENTITY).agg(F.min(preference).alias("best"), F.count("*").alias("group_size"))
-    return look_up(identities, groups, _IDENTITY).select(
+    return look_up(identities, groups, _IDENTITY, rows_per_piece=COPIES_PER_PIECE).select(
         *DOCUMENT_KEY, F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("best") == preference).alias("kept")
     )
 
