@@ -97,20 +97,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _latest_before(index: DataFrame) -> DataFrame:
     """For every URL and instant, the last response before it.
 
-    Captures of one instant are folded first. One window then runs over a URL's instants within a day and another over
-    its days, so a URL that is fetched all the time is never gathered in one task.
+    Captures of one instant are folded first. One window then runs over a URL's instants within a week and another over
+    its weeks, so a URL that is fetched all the time is never gathered in one task.
     """
     response = F.when(F.col("response_id").isNotNull(), F.struct(F.col("date").alias("response_date"), "response_id"))
     instants = index.dropna(subset=["url", "date"]).groupBy("url", "date").agg(F.max(response).alias("response"))
-    instants = instants.withColumn("day", F.to_date("date"))
+    instants = instants.withColumn("week", F.date_trunc("week", "date"))
 
     def previous(window: Window) -> Column:
         return F.max("response").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    days = instants.groupBy("url", "day").agg(F.max("response").alias("response"))
-    days = days.select("url", "day", previous(Window.partitionBy("url").orderBy("day")).alias("before_today"))
-    instants = instants.withColumn("today", previous(Window.partitionBy("url", "day").orderBy("date")))
-    found = instants.join(days, ["url", "day"]).withColumn("found", F.coalesce("today", "before_today"))
+    weeks = instants.groupBy("url", "week").agg(F.max("response").alias("response"))
+    weeks = weeks.select("url", "week", previous(Window.partitionBy("url").orderBy("week")).alias("before_this_week"))
+    instants = instants.withColumn("this_week", previous(Window.partitionBy("url", "week").orderBy("date")))
+    found = instants.join(weeks, ["url", "week"]).withColumn("found", F.coalesce("this_week", "before_this_week"))
     return found.select("url", "date", "found.*")
 
 
