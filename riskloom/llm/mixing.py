@@ -17,19 +17,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.values import constant
 from riskloom.llm.corpus import store, text_or_empty, uniform_draw
 from riskloom.llm.words import WORD_PATTERN
-from riskloom.operators.ordered import Ordering
+from riskloom.operators.ordered import ROWS_PER_RANGE, Ordering
 from riskloom.session import materialize, small_table
 
 Source = str | None
 
 # Every source has a weight of its own and a row in a broadcast table.
 MAX_SOURCES = 1_000_000
-ROUNDING_PASSES = 3
+# Rounding goes on while a source lacks more than this share of its target.
+ROUNDING_TOLERANCE = 0.002
+_ROUNDING_PASSES = 4
 _NEWTON_STEPS = 100
 _TOLERANCE = 1e-7
-_PRIORITY_RANGES = 1_024
+_MIN_RANGES, _MAX_RANGES = 64, 4_096
 
 
 @dataclass
@@ -166,20 +169,31 @@ def _round_up(mix: Mix, sizes: DataFrame) -> None:
     """Round documents up in order of priority until their source's missing words are made up (Rosén 1997).
 
     A pass stops at the first document that does not fit, and the next goes on among the smaller ones. The last pass
-    also takes a document that overshoots by less than it makes up, so the error is at most half a document.
+    also takes one that overshoots by less than it makes up, so a source is off by the tolerance or half a document.
     """
-    shares = [number / _PRIORITY_RANGES for number in range(1, _PRIORITY_RANGES)]
-    cuts = _rated(mix, sizes).agg(F.percentile_approx("priority", F.lit(shares), 4 * _PRIORITY_RANGES)).first()[0]
+    ranges = min(max(sizes.count() // ROWS_PER_RANGE, _MIN_RANGES), _MAX_RANGES)
+    shares = constant([number / ranges for number in range(1, ranges)], "array<double>")
+    (cuts,) = _rated(mix, sizes).agg(F.percentile_approx("priority", shares, 4 * ranges)).first()
     by_priority = Ordering("priority", False, tuple(sorted(set(cuts or ()))))
     taken = _rated(mix, sizes).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")))
     missing = {source: mix.plans[source].target - words for source, words in taken.collect()}
-    for slack in [0.0] * (ROUNDING_PASSES - 1) + [0.5]:
-        gaps = small_table(sizes.sparkSession, list(missing.items()), "short string, gap double")
-        waiting = _rated(mix, sizes).join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("short")))
-        waiting = waiting.where((F.col("copies") < F.col("rate")) & (F.col("size") <= F.col("gap") / (1 - slack)))
-        ties = waiting.groupBy("source", "gap", "priority").agg(F.sum("size").alias("words"))
-        running = by_priority.running_totals(ties, ["source", "gap"], ["words"])
-        fitting = running.where(F.col("words_so_far") - slack * F.col("words") <= F.col("gap"))
-        for source, last, words in fitting.groupBy("source").agg(F.max("priority"), F.sum("words")).collect():
-            mix.plans[source].rounded_up.append((missing[source] / (1 - slack), last))
-            missing[source] -= words
+    for passes_left in reversed(range(_ROUNDING_PASSES)):
+        missing = {name: gap for name, gap in missing.items() if gap > ROUNDING_TOLERANCE * mix.plans[name].target}
+        if missing and not (passes_left and _make_up(mix, sizes, by_priority, missing, slack=0.0)):
+            _make_up(mix, sizes, by_priority, missing, slack=0.5)
+            return
+
+
+def _make_up(mix: Mix, sizes: DataFrame, by_priority: Ordering, missing: dict[Source, float], slack: float) -> bool:
+    """One pass, in which that share of the last document may overshoot. Returns whether it took any."""
+    gaps = small_table(sizes.sparkSession, list(missing.items()), "short string, gap double")
+    waiting = _rated(mix, sizes).join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("short")))
+    waiting = waiting.where((F.col("copies") < F.col("rate")) & (F.col("size") <= F.col("gap") / (1 - slack)))
+    ties = waiting.groupBy("source", "gap", "priority").agg(F.sum("size").alias("words"))
+    running = by_priority.running_totals(ties, ["source", "gap"], ["words"])
+    fitting = running.where(F.col("words_so_far") - slack * F.col("words") <= F.col("gap"))
+    taken = fitting.groupBy("source").agg(F.max("priority"), F.sum("words")).collect()
+    for source, last, words in taken:
+        mix.plans[source].rounded_up.append((missing[source] / (1 - slack), last))
+        missing[source] -= words
+    return bool(taken)
