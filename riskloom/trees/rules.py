@@ -12,6 +12,8 @@ import numpy as np
 _LEAST_GAIN = 1e-9
 # A nearly pure leaf has almost no curvature; this bound on its Newton step keeps the log-odds finite.
 _LONGEST_STEP = 10.0
+# Leaf values are multiples of this. Rounding noise in the totals then cannot break ties, and sums of them are exact.
+_VALUE_UNIT = 2.0**-36
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ class TreeRules:
     def leaf_values(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """What leaves with these totals add to a row's margin."""
         step = -np.copysign(self._shrunk(gradient), gradient) / np.maximum(hessian + self.l2, 1e-12)
-        return step.clip(-_LONGEST_STEP, _LONGEST_STEP) * (self.learning_rate if self.boosted else 1 / self.trees)
+        values = step.clip(-_LONGEST_STEP, _LONGEST_STEP) * (self.learning_rate if self.boosted else 1 / self.trees)
+        return np.rint(values / _VALUE_UNIT) * _VALUE_UNIT
 
     def leaf_scores(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """Twice the loss that leaves with these totals take away."""
