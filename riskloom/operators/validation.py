@@ -26,6 +26,7 @@ from riskloom.session import as_they_finish, materialize, ship_task_code
 from riskloom.sources.schemas import TARGET
 from riskloom.trees.growth import logistic
 from riskloom.trees.matrices import as_matrix
+from riskloom.trees.rules import TreeRules
 
 _NO_ROWS = dict.fromkeys(CONFUSION, 0) | dict.fromkeys(DECISION_METRICS, 0.0) | {"roc_auc": None}
 
@@ -44,7 +45,7 @@ def assess(
 ) -> Iterator[tuple[int, list[Assessment]]]:
     """Fit and evaluate every learner under every design. Yields each learner's number and results as it finishes.
 
-    As many learners run at once as keep the cores busy, those with the most trees first.
+    As many learners run at once as keep the cores busy, the slowest first.
     """
     spark, rules = rows.sparkSession, list(map(rules_of, learners))
     ship_task_code(spark)
@@ -59,7 +60,7 @@ def assess(
                 return number, _evaluated(encoded, training_set.fit(rules[number]))
             return number, _evaluated(encoded, [_fitted_alone(rows, design, learners[number]) for design in designs])
 
-        order = sorted(range(len(learners)), key=lambda number: -rules[number].trees)
+        order = sorted(range(len(learners)), key=lambda number: -_effort(rules[number]))
         yield from as_they_finish(spark, [partial(assessed, number) for number in order], at_once)
 
 
@@ -73,6 +74,11 @@ def cross_validate(
     return assess(rows, list(map(Design, preprocessings, held_out)), learners, train)
 
 
+def _effort(rules: TreeRules) -> int:
+    """Roughly the time that a model takes: each tree costs as much as 20 splits, and then its own."""
+    return rules.trees * (20 + min(rules.max_leaves or 256, 2 ** (rules.max_depth or 8)))
+
+
 def _fitted_alone(rows: DataFrame, design: Design, learner: Learner) -> Fitted:
     started = time.perf_counter()
     model = fit_classifier(rows.where(~design.held_out), design.preprocessing.features, learner)
