@@ -58,6 +58,18 @@ def applicants(tmp_path) -> str:
     return write_table(tmp_path, "card_balances", [{"sk_id_curr": 0, "sk_dpd": 2.0}, {"sk_id_curr": 1, "sk_dpd": NAN}])
 
 
+@pytest.fixture
+def logged(tmp_path) -> str:
+    """Run 1 was corrected from 0.9 to 0.6, runs 2 and 3 tie at 0.8, and run 4 has no area."""
+    areas = [(1, 0.9, 1), (1, 0.6, 2), (1, NAN, 3), (2, 0.8, 1), (3, 0.8, 1)]
+    rows = [{"run_id": run, "metric_value": area, "logged_at": time} for run, area, time in areas]
+    rows = [row | {"kind": "metric", "entry_name": "test_auc"} for row in rows]
+    params = [(1, "numeric_features", "A, B,,A"), (2, "numeric_features", "A"), (3, "numeric_features", "A")]
+    params += [(3, "max_depth", "5"), (4, "flag_features", "C")]
+    rows += [dict(zip(("run_id", "entry_name", "text_value"), param), kind="param", logged_at=1) for param in params]
+    return write_table(tmp_path, "run_records", [row | {"experiment": "e"} for row in rows])
+
+
 def test_roc_curve_drops_points_that_repeat_a_step(spark, ranked):
     assert_rows(
         evaluation.roc_curve(spark, ranked).drop("run_id"),
@@ -147,6 +159,21 @@ def test_prediction_summary(spark, modelled):
     assert_rows(inference.prediction_summary(spark, modelled), (5, 3, 0.6, 0.55))
 
 
+def test_runs_are_compared_with_the_lowest_id_among_the_best(spark, logged):
+    assert_rows(
+        experiments.compare_runs_with_lead(spark, logged).drop("experiment"),
+        (1, "numeric_features", "A, B,,A", "A", 2, 0.2),
+        (3, "max_depth", "5", None, 2, 0.0),
+        (4, "numeric_features", None, "A", 2, None),
+        (4, "flag_features", "C", None, 2, None),
+    )
+
+
+def test_a_feature_counts_once_per_run_that_has_an_area(spark, logged):
+    effects = experiments.feature_effect_across_runs(spark, logged).drop("experiment")
+    assert_rows(effects, ("A", 3, 2.2 / 3, 0.8, 0, None), ("B", 1, 0.6, 0.6, 2, 0.8))
+
+
 def test_top_trials_share_a_rank_on_a_tie_and_stop_at_ten(spark, tmp_path):
     trials = [trial(1, [0.9, None]), trial(2, [0.7, 0.9]), trial(3, [0.8])] + [trial(no, [0.5]) for no in range(4, 14)]
     assert_rows(
