@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -68,10 +69,7 @@ def fit_block_labeller(examples: DataFrame, max_rows: int = 5000, updates: int =
     drawn = examples.select(uniform_draw(seed, "html").alias("draw"), F.col("html").alias("text"), "main_blocks")
     drawn = drawn.orderBy("draw").limit(max_rows).repartition(spark.sparkContext.defaultParallelism)
     found = drawn.mapInArrow(_example_batches, "draw double, vectors binary, labels binary").toArrow().sort_by("draw")
-    labels = found["labels"].to_pylist()
-    vectors = np.frombuffer(b"".join(cell.as_buffer() for cell in found["vectors"]), np.float16).reshape(-1, FEATURES)
-    lengths = np.array([len(page) for page in labels], np.int64)
-    sample = spark.sparkContext.broadcast((vectors, lengths, np.frombuffer(b"".join(labels), bool)))
+    sample = spark.sparkContext.broadcast((found["vectors"].to_pylist(), found["labels"].to_pylist()))
     seeds = spark.range(seed * NETWORKS, (seed + 1) * NETWORKS, numPartitions=NETWORKS)
     trained = seeds.mapInArrow(partial(_network_batches, sample=sample, updates=updates), "network binary").collect()
     sample.unpersist()
@@ -105,11 +103,17 @@ def _example_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         pages = [Page(html) for html in batch["text"].to_pylist()]
         articles = [set(texts or ()) for texts in batch["main_blocks"].to_pylist()]
         page_ends = np.cumsum([len(page.blocks) for page in pages])
-        vectors = [part.tobytes() for part in np.split(block_vectors(pages).astype(np.float16), page_ends[:-1])]
+        # The vectors are mostly zeros, so they travel compressed.
+        by_page = np.split(block_vectors(pages).astype(np.float16), page_ends[:-1])
+        vectors = [zlib.compress(part.tobytes()) for part in by_page]
         labels = [bytes(block.text in article for block in page.blocks) for page, article in zip(pages, articles)]
         yield pa.record_batch({"draw": batch["draw"], "vectors": vectors, "labels": labels})
 
 
 def _network_batches(batches: Iterator[pa.RecordBatch], sample: Broadcast, updates: int) -> Iterator[pa.RecordBatch]:
     for seed in (seed for batch in batches for seed in batch["id"].to_pylist()):
-        yield pa.record_batch({"network": [pickle.dumps(recurrent.train(*sample.value, updates, seed))]})
+        vectors, labels = sample.value
+        inputs = np.frombuffer(b"".join(map(zlib.decompress, vectors)), np.float16).reshape(-1, FEATURES)
+        lengths = np.array([len(page) for page in labels], np.int64)
+        network = recurrent.train(inputs, lengths, np.frombuffer(b"".join(labels), bool), updates, seed)
+        yield pa.record_batch({"network": [pickle.dumps(network)]})
