@@ -21,7 +21,7 @@ from riskloom.operators.preprocessing import Preprocessing
 from riskloom.session import ship_task_code
 from riskloom.sources.tables import require_columns
 from riskloom.trees.ensemble import NODE, Ensemble
-from riskloom.trees.matrices import as_lists, as_matrix
+from riskloom.trees.matrices import as_lists, as_matrices
 from riskloom.trees.shapley import Explainer
 
 # Every Python worker holds the trees that it applies. The model in service takes 0.3 MB.
@@ -72,7 +72,8 @@ class Classifier:
 
         @F.arrow_udf("array<double>")
         def tree_totals(codes: pa.Array) -> pa.Array:
-            return as_lists(explainer.value.trees.totals(as_matrix(codes, sizes), tree_counts))
+            trees = explainer.value.trees
+            return as_lists(np.concatenate([trees.totals(matrix, tree_counts) for matrix in as_matrices(codes, sizes)]))
 
         totals = tree_totals(self.preprocessing.codes())
         return [self._probability_of(totals[no] + self.base_margin) for no in range(len(tree_counts))]
@@ -88,11 +89,12 @@ class Classifier:
 
         @F.arrow_udf("total double, attributions array<double>")
         def tree_attributions(codes: pa.Array) -> pa.Array:
-            present = codes.is_valid().to_numpy(zero_copy_only=False)
-            matrix, trees = as_matrix(codes, sizes), explainer.value.trees
+            waiting, trees = np.flatnonzero(codes.is_valid().to_numpy(zero_copy_only=False)), explainer.value.trees
             totals, shares = np.zeros(len(codes)), np.zeros((len(codes), len(sizes)))
-            totals[present] = trees.totals(matrix, [len(trees)])[:, 0]
-            shares[present] = np.add.reduceat(explainer.value.attributions(matrix), first_positions, axis=1)
+            for matrix in as_matrices(codes, sizes):
+                places, waiting = np.split(waiting, [len(matrix)])
+                totals[places] = trees.totals(matrix, [len(trees)])[:, 0]
+                shares[places] = np.add.reduceat(explainer.value.attributions(matrix), first_positions, axis=1)
             fields = {"total": totals, "attributions": as_lists(shares)}
             return pa.StructArray.from_arrays(fields.values(), fields.keys(), mask=codes.is_null())
 

@@ -30,7 +30,7 @@ from riskloom.session import concurrently, ship_task_code
 from riskloom.sources.schemas import TARGET
 from riskloom.trees.ensemble import NODE, Ensemble
 from riskloom.trees.growth import base_margin, grow_trees
-from riskloom.trees.matrices import BinnedRows, as_matrix
+from riskloom.trees.matrices import BinnedRows, as_matrices
 from riskloom.trees.rules import TreeRules
 
 FOREST_TREES_PER_TASK = 100
@@ -137,5 +137,6 @@ def _cover_batches(
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(trees.value.leaf_nodes), np.int64)
     for batch in batches:
-        np.add.at(counts, trees.value.leaves(as_matrix(batch["codes"], one_hot_sizes)).ravel(), 1)
+        for matrix in as_matrices(batch["codes"], one_hot_sizes):
+            np.add.at(counts, trees.value.leaves(matrix).ravel(), 1)
     yield pa.record_batch({"leaf": np.arange(len(counts)), "rows": counts})

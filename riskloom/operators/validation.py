@@ -25,7 +25,7 @@ from riskloom.operators.training import Design, Fitted, TrainingSet, fit_classif
 from riskloom.session import as_they_finish, materialize, ship_task_code
 from riskloom.sources.schemas import TARGET
 from riskloom.trees.growth import logistic
-from riskloom.trees.matrices import as_matrix
+from riskloom.trees.matrices import as_matrices
 from riskloom.trees.rules import TreeRules
 
 _NO_ROWS = dict.fromkeys(CONFUSION, 0) | dict.fromkeys(DECISION_METRICS, 0.0) | {"roc_auc": None}
@@ -108,8 +108,9 @@ def _score_batches(
         labels, *views = batch.columns
         for design_no, view in enumerate(views):
             started, model, (codes, held_out) = time.perf_counter(), models[design_no].value, view.flatten()
-            matrix = as_matrix(codes, model.preprocessing.one_hot_sizes)
-            margins = model.base_margin + model.trees.totals(matrix, [len(model.trees)])[:, 0]
+            matrices = as_matrices(codes, model.preprocessing.one_hot_sizes)
+            totals = [model.trees.totals(matrix, [len(model.trees)])[:, 0] for matrix in matrices]
+            margins = model.base_margin + np.concatenate(totals)
             scores = logistic(margins) if model.boosted else margins.clip(0, 1)
             clocks[design_no].add(time.perf_counter() - started)
             columns = [np.full(len(batch), design_no), held_out, labels.cast(pa.int32()), scores]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +10,8 @@ import pyarrow as pa
 
 # A numeric feature with more distinct values than this is cut near its quantiles.
 BINS = 256
+# A batch is encoded in slices of so many numbers, 32 MB, however many categories a model has.
+CELLS_PER_SLICE = 1 << 22
 
 
 def as_matrix(codes: pa.Array | pa.ChunkedArray, one_hot_sizes: Sequence[int | None]) -> np.ndarray:
@@ -22,6 +24,13 @@ def as_matrix(codes: pa.Array | pa.ChunkedArray, one_hot_sizes: Sequence[int | N
     return np.column_stack(parts).astype(float, copy=False)
 
 
+def as_matrices(codes: pa.Array, one_hot_sizes: Sequence[int | None]) -> Iterator[np.ndarray]:
+    """:func:`as_matrix` in slices of rows that have a bounded size. An empty batch is one empty slice."""
+    rows = max(1, CELLS_PER_SLICE // sum(size or 1 for size in one_hot_sizes))
+    for first in range(0, max(len(codes), 1), rows):
+        yield as_matrix(codes.slice(first, rows), one_hot_sizes)
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
