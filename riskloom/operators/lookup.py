@@ -1,11 +1,11 @@
-"""Joining rows to a lookup table when a few keys may hold much of the rows."""
+"""Lookups in a table: joins in which a few keys may hold much of the rows, and reads of just a few keys."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import constant, position_in
@@ -15,6 +15,11 @@ ROWS_PER_PIECE = 50_000
 MAX_PIECES = 4_096
 _SAMPLES_PER_PIECE = 50
 
+# At most so many keys are fetched to become the filter of a scan.
+MAX_PUSHED_KEYS = 1_000
+# Parquet holds a page against each value of a list this short, but only against the two ends of a longer one.
+_KEYS_PER_LIST = 10
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows_per_piece: int | None = None
@@ -37,6 +42,27 @@ def look_up(
     return salted.join(copied, [*keys, "piece"], how).drop("piece")
 
 
+def having_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored ``table`` whose ``key`` occurs in ``wanted``. A null key matches nothing.
+
+    A few keys go into the scan as a filter, so files that are sorted by the key are read only in the pages that can
+    hold them. More keys are matched by a join, which gives the same rows.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    fetched = [value for (value,) in keys.take(MAX_PUSHED_KEYS + 1)]
+    if len(fetched) > MAX_PUSHED_KEYS:
+        return table.join(keys, key, "left_semi").select(table.columns)
+    # The whole list decides a row by one hash lookup; the short lists let the scan skip pages.
+    return table.where(F.col(key).isin(fetched) & _in_short_lists(F.col(key), fetched))
+
+
+def _in_short_lists(key: Column, values: list) -> Column:
+    if len(values) <= _KEYS_PER_LIST:
+        return key.isin(values)
+    half = len(values) // 2
+    return _in_short_lists(key, values[:half]) | _in_short_lists(key, values[half:])
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> dict[int, int]:
     """The hashes of the hot keys, about ``MAX_PIECES`` at most, each with the number of pieces that it needs."""
     total = rows.count()

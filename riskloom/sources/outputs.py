@@ -119,7 +119,10 @@ class Ledger(_Output):
 
 
 class KeyedTable(_Output):
-    """One row per key, changed by upserts that write only the rows concerned. Keys are never null."""
+    """One row per key, changed by upserts that write only the rows concerned. Keys are never null.
+
+    Every file is sorted by the keys, so a filter on the first of them skips the pages that hold other values.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
@@ -134,7 +137,7 @@ class KeyedTable(_Output):
         rows = rows.withColumn("version", F.lit(version.number))
         if current and version.whole:
             rows = self._newest_per_key(self._load(*current).unionByName(rows))
-        self._write(rows, version)
+        self._write(rows.sortWithinPartitions(self.keys), version)
 
     def read(self) -> DataFrame:
         return self.read_with_versions().drop("version")

@@ -13,6 +13,7 @@ from riskloom.config import Config
 from riskloom.functions.metrics import confusion_counts, decision_metrics, prediction_totals
 from riskloom.functions.values import null_if_nan
 from riskloom.operators import cards
+from riskloom.operators.lookup import having_keys
 from riskloom.operators.requests import ERRORS, distinct_requests, with_decisions
 from riskloom.operators.runs import RUN, lead_runs, run_metrics
 from riskloom.sources.schemas import KEY
@@ -57,8 +58,7 @@ def stream_lead_runs(spark: SparkSession, config: Config | str) -> DataFrame:
     runs, leads = space.keyed_table("runs", RUN), space.keyed_table("lead_runs", ["experiment"])
 
     def choose_leads(changed: DataFrame, tag: str) -> None:
-        touched = changed.select("experiment").distinct()
-        leads.upsert(lead_runs(runs.read()).join(touched, "experiment", "left_semi"), tag)
+        leads.upsert(lead_runs(having_keys(runs.read(), changed, "experiment")), tag)
 
     upsert_stream(space, run_metrics(space.stream("run_records"), ["test_auc"]), runs, choose_leads)
     return leads.read()

@@ -10,6 +10,7 @@ from riskloom.functions.metrics import prediction_totals
 from riskloom.operators.cards import CARD_FEATURES, card_features
 from riskloom.operators.deliveries import APPLICATION_FILES, read_lines, refused
 from riskloom.operators.features import with_all_features, with_own_features
+from riskloom.operators.lookup import having_keys
 from riskloom.operators.requests import OK, distinct_requests, response_line, with_answers
 from riskloom.sources.schemas import KEY
 from riskloom.streaming.runner import append_stream
@@ -39,12 +40,10 @@ def stream_new_applications(spark: SparkSession, config: Config | str) -> DataFr
     """Score applicants as they arrive, with the card features that are stored when the stream starts."""
     space = Workspace(spark, config, "stream_new_applications")
     model, predictions = space.model(), space.ledger("predictions")
-    holders = space.snapshot("card_features").replace(card_features(space.table("card_balances")))
+    holders = _stored_card_features(space)
 
     def score(batch: DataFrame) -> DataFrame:
-        # Spark broadcasts the ids of a small batch, so the stored table is not shuffled every time.
-        concerned = holders.join(batch.select(KEY).distinct(), KEY, "left_semi")
-        scored = model.predict(with_all_features(batch, concerned), space.config.threshold)
+        scored = model.predict(with_all_features(batch, having_keys(holders, batch, KEY)), space.config.threshold)
         return scored.select(KEY, *CARD_FEATURES, "prediction", "probability")
 
     append_stream(space, space.stream("new_applications"), predictions, prepare=score)
@@ -70,3 +69,15 @@ def stream_csv_inference(spark: SparkSession, config: Config | str) -> DataFrame
 
     append_stream(space, scored.select(*predicted, "refusal", "refused_text"), space.ledger("lines"), follow_up=report)
     return space.ledger("files").read()
+
+
+def _stored_card_features(space: Workspace) -> DataFrame:
+    """The holders' features, stored in id order so that a micro-batch reads only the pages of its own applicants.
+
+    A restart on the same statements finds them there and does not build them again.
+    """
+    stored, tag = space.snapshot("card_features"), f"statements-{space.run_id(['card_balances'])}"
+    if stored.latest(tag):
+        return stored.read(tag)
+    holders = card_features(space.table("card_balances"))
+    return stored.replace(holders.repartitionByRange(KEY).sortWithinPartitions(KEY), tag)

@@ -11,7 +11,7 @@ from riskloom.operators import lookup, order_statistics, ordered
 from riskloom.operators.order_statistics import summarize, values_at_ranks
 from riskloom.operators.ordered import Ordering, with_rank
 from riskloom.operators.preprocessing import with_ordinal_code
-from riskloom.session import small_table
+from riskloom.session import materialize, small_table
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -80,6 +80,25 @@ def test_a_hot_key_is_spread_over_tasks_and_the_join_stays_whole(spark, monkeypa
     assert joined.where("key = 8").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1000
 
 
+@pytest.mark.parametrize("most_pushed", [1, 1_000])
+@pytest.mark.parametrize("wanted", [[], [None], [3, 3, None, 8, 77]])
+def test_rows_with_wanted_keys_are_the_same_by_filter_and_by_join(spark, monkeypatch, most_pushed, wanted):
+    monkeypatch.setattr(lookup, "MAX_PUSHED_KEYS", most_pushed)
+    table = spark.range(30).selectExpr("id", "nullif(id % 10, 0) AS key")
+    found = lookup.having_keys(table, small_table(spark, [(key,) for key in wanted], "key bigint"), "key")
+    assert sorted(found.collect()) == [(number, number % 10) for number in range(30) if number % 10 in wanted]
+
+
+@pytest.mark.parametrize("count", [40, lookup.MAX_PUSHED_KEYS])
+def test_a_few_keys_are_found_without_reading_the_whole_table(spark, count):
+    table = materialize(spark.range(0, 2_000_000, numPartitions=4))
+    wanted = spark.range(count).selectExpr("id + id % 2 * 1900000 AS id")
+    found = lookup.having_keys(table, wanted, "id")
+    assert sorted(found.collect()) == sorted(wanted.collect())
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert count <= scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
 def test_ordinal_codes_for_more_values_than_a_model_could_carry(spark):
     training = spark.range(250_000).selectExpr("nullif(id, 0) / 2 AS heads")
     rows = small_table(spark, [(1, None), (2, -0.0), (3, 0.25), (4, 10.0), (5, 124_999.5)], "id int, heads double")

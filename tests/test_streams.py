@@ -70,6 +70,18 @@ def test_a_correction_takes_the_lead_away_and_a_late_old_value_does_not_give_it_
         assert monitoring.stream_lead_runs(spark, config).first()["lead_run_id"] == lead
 
 
+def test_a_restart_builds_the_card_features_again_only_after_new_statements(spark, odd_data, tmp_path):
+    own = {name: str(tmp_path / f"{name}.parquet") for name in ("card_balances", "new_applications")}
+    space = Workspace(spark, Config(odd_data, str(tmp_path / "out"), own), "stream_new_applications")
+    for part, (days_past_due, builds) in enumerate([(0.0, 1), (None, 1), (9.0, 2)]):
+        if days_past_due is not None:
+            write_table(tmp_path, "card_balances", [{"sk_id_curr": 7, "sk_dpd": days_past_due}], part)
+        write_table(tmp_path, "new_applications", [{"sk_id_curr": 7}], part)
+        scored = scoring.stream_new_applications(spark, space.config)
+        assert space.snapshot("card_features").latest().number == builds
+    assert sorted(row["max_dpd_ind"] for row in scored.collect()) == [0, 0, 1]
+
+
 def test_an_empty_inbox_gives_an_empty_result_until_files_arrive(spark, tmp_path):
     (tmp_path / "card_balances.parquet").mkdir()
     config = Config(str(tmp_path), str(tmp_path / "out"))
