@@ -6,7 +6,10 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -38,11 +41,23 @@ _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})[^\n]*")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _BYTES_PER_BATCH, _RECORDS_PER_BATCH = 1 << 23, 4_096
+# Spark cuts a large file into pieces wherever a record may begin. They are joined again before they are parsed.
+_SEAM = "\nWARC/1."
 
+_Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the plain or gzipped archive files at ``path``. One task reads each file, of up to 2 GB."""
-    return parse_records(spark.read.format("binaryFile").load(path))
+
+def read_warc(spark: SparkSession, path: str, whole_file_bytes: int = 1 << 26) -> DataFrame:
+    """The records of the plain or gzipped archive files at ``path``, as :func:`parse_records` gives them.
+
+    A file of more than ``whole_file_bytes`` is streamed, so a task's memory follows the largest record and not the
+    largest file. If it is compressed, its name must end in ``.gz``, and damaged compression fails the job. If it is
+    plain, several tasks share it; a record that quotes an archive just where two of them meet is reported as cut short.
+    """
+    small = spark.read.format("binaryFile").load(path).where(F.col("length") <= whole_file_bytes)
+    large = spark.read.text(path, lineSep=_SEAM).where(F.col("_metadata.file_size") > whole_file_bytes)
+    pieces = large.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
+    return parse_records(small).unionByName(_parsed(pieces, _records_of_pieces))
 
 
 def parse_records(archives: DataFrame) -> DataFrame:
@@ -51,25 +66,58 @@ def parse_records(archives: DataFrame) -> DataFrame:
     ``payload`` is the HTTP body as stored, or the whole block if that is no HTTP response. Damage gives a row with an
     ``error``, and reading goes on at the next record. A date that cannot be read is null.
     """
-    ship_task_code(archives.sparkSession)
-    records = archives.select("content").mapInArrow(_record_batches, from_arrow_schema(_RECORD))
+    return _parsed(archives.select("content"), _records_of_archives)
+
+
+def _parsed(rows: DataFrame, read: _Reader) -> DataFrame:
+    ship_task_code(rows.sparkSession)
+    records = rows.mapInArrow(partial(_record_batches, read=read), from_arrow_schema(_RECORD))
     return records.withColumn("date", F.col("date").try_cast("timestamp"))
 
 
-def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _record_batches(batches: Iterator[pa.RecordBatch], read: _Reader) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
-    for content in (cell.as_py() or b"" for batch in batches for cell in batch["content"]):
-        for record in _records(content):
-            waiting.append(record)
-            size += len(record.get("payload", b""))
-            if size >= _BYTES_PER_BATCH or len(waiting) >= _RECORDS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(waiting, _RECORD)
-                waiting, size = [], 0
+    for record in read(batches):
+        waiting.append(record)
+        size += len(record.get("payload", b""))
+        if size >= _BYTES_PER_BATCH or len(waiting) >= _RECORDS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(waiting, _RECORD)
+            waiting, size = [], 0
     yield pa.RecordBatch.from_pylist(waiting, _RECORD)
 
 
-def _records(content: bytes) -> Iterator[dict]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _records_of_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for content in (cell.as_py() or b"" for batch in batches for cell in batch["content"]):
+        stream = io.BytesIO(content)
+        yield from _records(gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream)
+
+
+def _records_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The pieces of each part of a file come in order. All but the first of the file have lost the seam before them."""
+    rows, seam = (row for batch in batches for row in batch.to_pylist()), _SEAM.encode()
+    for (_, start), part in groupby(rows, itemgetter("file_path", "file_block_start")):
+        pieces = (seam + row["value"] if start or number else row["value"] for number, row in enumerate(part))
+        yield from _records(io.BufferedReader(_Joined(pieces)))
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes as one stream, which holds one of them at a time."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)):
+            if (piece := next(self._pieces, None)) is None:
+                break
+            self._current = io.BytesIO(piece)
+        return size
+
+
+def _records(stream: BinaryIO) -> Iterator[dict]:
     damaged = False
     try:
         for line in stream:

@@ -28,17 +28,33 @@ def parsed(spark, *archives):
     return parse_records(small_table(spark, [(archive,) for archive in archives], "content binary"))
 
 
-def test_plain_and_gzipped_files_give_back_their_bodies(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 1_000_000, 100_000_000])
+def test_plain_and_gzipped_files_give_back_their_bodies(spark, tmp_path, whole_file_bytes):
     bodies = [b"", bytes(range(256)), b"\r\n\r\nWARC/1.1\r\n\r\n", b"x" * 9_000_000]
     headers = ["Set-Cookie: a", "set-cookie: b:c", "Long: one\r\n\ttwo"]
     records = [record(f"r{number}", "http://a/", number, 200, headers, body) for number, body in enumerate(bodies)]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
-    found = read_warc(spark, str(tmp_path)).withColumn("hour", F.hour("date")).collect()
+    found = read_warc(spark, str(tmp_path), whole_file_bytes).withColumn("hour", F.hour("date")).collect()
     assert sorted((row["hour"], row["payload"]) for row in found) == sorted([*enumerate(bodies)] * 2)
     assert found[0]["http_headers"] == [("Set-Cookie", "a"), ("set-cookie", "b:c"), ("Long", "one two")]
 
 
+def test_tasks_that_share_a_large_file_read_each_record_once(spark, tmp_path):
+    draw = random.Random(0)
+    bodies = {f"r{number}": draw.randbytes(draw.choice([0, 30, 900, 12_000])) for number in range(120)}
+    content = b"".join(record(name, "http://a/", 1, body=body) for name, body in bodies.items())
+    (tmp_path / "large.warc").write_bytes(content)
+    (tmp_path / "small.warc.gz").write_bytes(gzip.compress(content)[:12])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    records = read_warc(session, str(tmp_path), whole_file_bytes=1_000)
+    found = records.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row["record_id"], row["payload"]) for row in found if not row["error"]) == sorted(bodies.items())
+    assert [row["error"] for row in found if row["error"]] == ["damaged compression"]
+    assert len({row["task"] for row in found}) > 10
+
+
 def test_damage_is_reported_and_reading_goes_on(spark):
     good = record("good", "http://a/", 1, body=b"body")
     archives = [None, b"", b"junk\nmore\n" + good, good.replace(b"Content-Length", b"X") + good, good[:-7]]
