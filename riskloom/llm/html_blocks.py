@@ -111,7 +111,7 @@ class Page:
         self.blocks: list[Block] = []
         self.title = ""
         self._root = self._current = Element("", None)
-        self._open, self._unseen = Counter(), None
+        self._open, self._unseen, self._open_in_unseen = Counter(), None, Counter()
         self._parts, self._linked, self._in_link, self._shared_depth = [], 0, False, 0
         self._read(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", html or "").removeprefix("\N{BYTE ORDER MARK}"))
         self._end_block()
@@ -139,19 +139,21 @@ class Page:
         position = 0
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
-            position, tag = markup.end(), (markup["tag"] or "").lower()
+            position, tag, attributes = markup.end(), (markup["tag"] or "").lower(), markup["attributes"] or ""
             if markup["closing"]:
                 self._end(tag)
-            elif tag in _RAW_ENDS and not markup["attributes"].endswith("/"):
+            elif tag in _RAW_ENDS and not attributes.endswith("/"):
                 position = _RAW_ENDS[tag].search(html, position).start()
                 self.title = self.title or unescape(html[markup.end() : position] if tag == "title" else "")
             elif not self._unseen:
-                self._begin(tag, markup["attributes"])
+                self._begin(tag, attributes)
+            elif not attributes.endswith("/"):
+                self._open_in_unseen[tag] += 1
         self._add_text(html[position:])
 
     def _begin(self, tag: str, attributes: str) -> None:
         if tag in UNSEEN_TAGS and not attributes.endswith("/"):
-            self._unseen = tag
+            self._unseen, self._open_in_unseen = tag, Counter()
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag in BREAK_TAGS:
@@ -167,7 +169,7 @@ class Page:
 
     def _end(self, tag: str) -> None:
         if self._unseen:
-            self._unseen = None if tag == self._unseen else self._unseen
+            self._end_in_unseen(tag)
         elif tag == "a":
             self._in_link = False
         elif tag in _TAG_BITS or self._open[tag]:
@@ -176,6 +178,14 @@ class Page:
             while self._open[tag] and self._leave() != tag:
                 continue
 
+    def _end_in_unseen(self, tag: str) -> None:
+        """An unseen element ends at its own end tag or, if that was forgotten, with an element around it."""
+        if self._open_in_unseen[tag]:
+            self._open_in_unseen[tag] -= 1
+        elif tag == self._unseen or self._open[tag]:
+            self._unseen = None
+            self._end(tag)
+
     def _add_text(self, escaped: str) -> None:
         if escaped and not self._unseen:
             self._parts.append(unescape(escaped))
