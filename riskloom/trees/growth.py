@@ -108,7 +108,8 @@ def _grow_best_first(
         totals = parent[:, cell].copy(), whole - parent[:, cell]
         split, child = rows.firsts[feature] + edge, len(nodes)
         nodes[node] = rows.input_no[split], rows.threshold[split], child, child + 1, 0.0, 0
-        if open_sides := [side for side in (0, 1) if add_leaf(sides[side], totals[side], depth + 1)]:
+        open_sides = [side for side in (0, 1) if add_leaf(sides[side], totals[side], depth + 1)]
+        if open_sides and len(members) != rules.max_leaves:
             smaller = int(totals[1][2] < totals[0][2])
             counted = left_totals(sides[smaller][: int(totals[smaller][2])])
             for side in open_sides:
