@@ -4,6 +4,9 @@ The lexicon is the terms that are neither too common nor too rare in the corpus.
 and a text's signature for a subset is the hash of its sorted distinct terms in that subset. An edit changes only the
 signatures of the subsets that it touches. The subsets shrink geometrically, so that a text of any length has some in
 which it holds just a few terms, and those survive even a large edit.
+
+The lexicon may miss most of a text, as when its near copies are so many that all their shared terms are too common.
+What is left is then just what sets the copies apart, so such a text is signed over all its terms, in the same subsets.
 """
 
 from __future__ import annotations
@@ -21,7 +24,10 @@ from riskloom.session import materialize
 SUBSETS = 64
 SUBSETS_PER_HALVING = 6
 COMPARED_SUBSETS = 20
-# A lexicon of more terms, at eight bytes each, is joined by a shuffle instead.
+# A subset is signed over all terms if the lexicon holds less of the text than this. The subsets take these shares in
+# turn, so that a small edit cannot tip them all at once.
+LEAST_LEXICON_SHARES = (0.5, 0.45, 0.4, 0.35, 0.3)
+# More terms than this, or more repeated texts, are joined by a shuffle instead.
 MAX_BROADCAST_TERMS = 4_000_000
 
 _NO_TERMS = "ff"
@@ -39,7 +45,7 @@ class Lexicon:
         """The ``keys``, the columns to ``keep`` and the ``fingerprint`` of every text; null counts as empty.
 
         The fingerprint lists, for each subset in which the text has terms, two hex digits for the subset and eight for
-        the signature. A text with no term of the lexicon is signed as a whole, so it resembles only its copies. Rows
+        the signature. A text without any letter or digit is signed as a whole, so it resembles only its copies. Rows
         with the same keys and text give one row. If ``docs`` is partitioned by some of the keys, nothing is shuffled.
         """
         names = [f"key_{number}" for number in range(len(keys))]
@@ -50,21 +56,27 @@ class Lexicon:
             _distinct_terms().alias("spellings"),
         )
         terms = texts.select(*names, "text_key", "row", F.posexplode_outer("spellings").alias("place", "spelling"))
-        # Only a text's first term carries its other columns, and it stays whether or not it is in the lexicon.
+        # Only a text's first term carries its other columns.
         carried = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("row")).alias("row")
-        terms = terms.select(*names, "text_key", carried, F.xxhash64("spelling").alias("term"))
-        dealt = self.terms.withColumn("subset", self._subset(F.col("term")))
-        found = terms.join(F.broadcast(dealt) if self.size <= MAX_BROADCAST_TERMS else dealt, "term", "left")
-        found = found.where(F.col("subset").isNotNull() | F.col("row").isNotNull())
+        term = F.when(F.col("spelling").isNotNull(), F.xxhash64("spelling")).alias("term")
+        terms = terms.select(*names, "text_key", carried, term)
+        found = terms.join(_broadcast_if_small(self.terms.withColumn("known", F.lit(True)), self.size), "term", "left")
+        found = found.withColumn("subset", F.when(F.col("term").isNotNull(), self._subset(F.col("term"))))
 
         row = F.first("row", ignorenulls=True).alias("row")
-        signature = F.concat(_hex(F.col("subset"), 2), _hex(F.xxhash64(F.sort_array(F.collect_set("term"))), 8))
-        signed = found.groupBy(*names, "text_key", "subset").agg(row, signature.alias("signature"))
-        listed = F.array_join(F.sort_array(F.collect_list("signature")), "-")
+        dealt = found.groupBy(*names, "text_key", "subset").agg(
+            row,
+            F.collect_set("term").alias("terms"),
+            F.collect_set(F.when(F.col("known"), F.col("term"))).alias("known"),
+        )
+        both = F.struct("subset", _signature("terms").alias("of_all"), _signature("known").alias("of_known"))
+        share = F.try_divide(F.sum(F.size("known")), F.sum(F.size("terms"))).alias("share")
+        signed = dealt.groupBy(*names, "text_key").agg(row, share, F.collect_list(both).alias("signatures"))
+        listed = F.array_join(F.sort_array(F.transform("signatures", _chosen_signature)), "-")
         whole = F.concat(F.lit(_NO_TERMS), _hex(F.col("text_key"), 16))
-        fingerprint = F.when(listed == "", whole).otherwise(listed).alias("fingerprint")
+        fingerprint = F.when(F.col("share").isNull(), whole).otherwise(listed).alias("fingerprint")
         restored = [F.col(name).alias(key) for key, name in zip(keys, names)]
-        return signed.groupBy(*names, "text_key").agg(row, fingerprint).select(*restored, "row.*", "fingerprint")
+        return signed.select(*restored, "row.*", fingerprint)
 
     def _subset(self, term: Column) -> Column:
         draw = F.shiftrightunsigned(F.xxhash64(term, F.lit(self.seed)), 11) / float(1 << 53)
@@ -73,14 +85,19 @@ class Lexicon:
 
 
 def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0, seed: int = 0) -> Lexicon:
-    """Count over all rows how many hold each term, and keep the terms with ``ln(rows / count)`` inside the band.
+    """Count how many distinct texts hold each term, and keep the terms with ``ln(texts / count)`` inside the band.
 
-    A term is a lower-cased run of letters and digits. The default band takes those in 1 of 7 to 1 of 22,000 rows.
+    A term is a lower-cased run of letters and digits. The default band takes those in 1 of 7 to 1 of 22,000 texts.
     """
-    rows = docs.count()
-    terms = docs.select(F.explode(_distinct_terms()).alias("spelling"))
-    counts = terms.groupBy(F.xxhash64("spelling").alias("term")).count()
-    in_band = F.col("count").between(rows * math.exp(-max_idf), rows * math.exp(-min_idf))
+    keyed = docs.select("text", F.xxhash64(text_or_empty()).alias("text_key"))
+    copies = materialize(keyed.groupBy("text_key").agg(F.count("*").alias("copies")))
+    texts, repeated = copies.agg(F.count("*"), F.count_if(F.col("copies") > 1)).first()
+    # The copies of a text share one count between them, which spares shuffling the texts to drop the copies.
+    keyed = keyed.join(_broadcast_if_small(copies.where("copies > 1"), repeated), "text_key", "left")
+    weight = (1 / F.coalesce("copies", F.lit(1))).alias("weight")
+    terms = keyed.select(weight, F.explode(_distinct_terms()).alias("spelling"))
+    counts = terms.groupBy(F.xxhash64("spelling").alias("term")).agg(F.rint(F.sum("weight")).alias("count"))
+    in_band = F.col("count").between(texts * math.exp(-max_idf), texts * math.exp(-min_idf))
     lexicon = materialize(counts.where(in_band).select("term"))
     return Lexicon(lexicon, lexicon.count(), seed)
 
@@ -97,6 +114,20 @@ def likeness(first: Column, second: Column) -> Column:
     return F.size(F.array_intersect(compared, agreed)) / F.size(compared)
 
 
+def _signature(terms: str) -> Column:
+    digest = _hex(F.xxhash64(F.sort_array(terms)), 8)
+    return F.when(F.size(terms) > 0, F.concat(_hex(F.col("subset"), 2), digest))
+
+
+def _chosen_signature(signatures: Column) -> Column:
+    least_share = F.lit(list(LEAST_LEXICON_SHARES))[signatures["subset"] % len(LEAST_LEXICON_SHARES)]
+    return F.when(F.col("share") < least_share, signatures["of_all"]).otherwise(signatures["of_known"])
+
+
+def _broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(table) if rows <= MAX_BROADCAST_TERMS else table
+
+
 def _distinct_terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 

@@ -57,6 +57,24 @@ def test_likeness_falls_with_the_share_that_is_replaced(spark, lexicon):
     assert means[0] == 1 and means[1] > 0.35 > means[2] > 0.1 and means[3] < 0.03
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1_000])
+def test_copies_of_a_text_do_not_change_the_lexicon(spark, lexicon, monkeypatch, max_broadcast):
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", max_broadcast)
+    crowded = fit_lexicon(documents(spark, enumerate(TEXTS + TEXTS[:1] * 30)), min_idf=1.5, max_idf=3.5)
+    assert sorted(crowded.terms.collect()) == sorted(lexicon.terms.collect())
+
+
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark):
+    hot = TEXTS[0]
+    variants = [hot.upper(), hot.replace(" ", "\n "), *(f"{hot} word{number}" for number in range(28))]
+    edits = [hot[: len(hot) * 3 // 4] + other[: len(hot) // 4] for other in TEXTS[1:31]]
+    crowded = fit_lexicon(documents(spark, enumerate(TEXTS + variants)))
+    own, *found = prints_of(spark, crowded, [hot, *variants, *edits, *TEXTS[1:31]])
+    alike = small_table(spark, [(one,) for one in found], "one string").select(likeness(F.col("one"), F.lit(own)))
+    of_variants, of_edits, of_others = alike.toPandas().to_numpy().reshape(3, -1)
+    assert of_variants.min() > 0.9 and of_edits.min() > 0.15 and of_others.mean() < 0.03
+
+
 def test_a_large_lexicon_is_joined_by_a_shuffle_with_the_same_result(spark, lexicon, monkeypatch):
     broadcast = prints_of(spark, lexicon, TEXTS)
     monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", 0)
