@@ -6,18 +6,20 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Callable, Iterator
-from functools import partial
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.session import ship_task_code
+from riskloom.sources import files
 
 # Columns and the WARC fields that they hold.
 _FIELDS = {
@@ -42,7 +44,11 @@ _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _BYTES_PER_BATCH, _RECORDS_PER_BATCH = 1 << 23, 4_096
 # Spark cuts a large file into pieces wherever a record may begin. They are joined again before they are parsed.
-_SEAM = "\nWARC/1."
+_SEAM = b"\nWARC/1."
+# Two bytes also occur by chance in compressed data, so these keep the pieces of any file small.
+_SHORT_SEAM = b"\nW"
+# Spark unpacks files with these endings, whatever they hold.
+_CODEC_ENDINGS = {".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd"}
 
 _Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]
 
@@ -51,13 +57,21 @@ def read_warc(spark: SparkSession, path: str, whole_file_bytes: int = 1 << 26) -
     """The records of the plain or gzipped archive files at ``path``, as :func:`parse_records` gives them.
 
     A file of more than ``whole_file_bytes`` is streamed, so a task's memory follows the largest record and not the
-    largest file. If it is compressed, its name must end in ``.gz``, and damaged compression fails the job. If it is
-    plain, several tasks share it; a record that quotes an archive just where two of them meet is reported as cut short.
+    largest file. The rows are the same either way, whatever the file is called. Several tasks share a large plain file
+    if a first pass, which follows the content lengths, shows that no record can be cut where they meet. One task reads
+    any other, such as a compressed file or one whose records quote an archive.
     """
-    small = spark.read.format("binaryFile").load(path).where(F.col("length") <= whole_file_bytes)
-    large = spark.read.text(path, lineSep=_SEAM).where(F.col("_metadata.file_size") > whole_file_bytes)
-    pieces = large.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    return parse_records(small).unionByName(_parsed(pieces, _records_of_pieces))
+    listed, content = spark.read.format("binaryFile").load(path), F.col("content")
+    # Spark's text reader skips a byte-order mark, so the small files lose theirs too.
+    unmarked = F.when(F.startswith(content, F.lit(BOM_UTF8)), F.substr(content, F.lit(4))).otherwise(content)
+    parts = [parse_records(listed.where(F.col("length") <= whole_file_bytes).select(unmarked.alias("content")))]
+    large = listed.where(F.col("length") > whole_file_bytes).select("path", "_metadata.file_path").collect()
+    if shared := _divisible(spark, path, large):
+        parts.append(_parsed(_pieces(spark, path, sorted(shared), _SEAM), _records_of_pieces))
+    others = sorted((file for file in large if file.file_path not in shared), key=_ending)
+    for ending, group in groupby(others, _ending):
+        parts.append(_parsed(_undivided(spark, path, [file.file_path for file in group], ending), _records_of_files))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def parse_records(archives: DataFrame) -> DataFrame:
@@ -69,6 +83,37 @@ def parse_records(archives: DataFrame) -> DataFrame:
     return _parsed(archives.select("content"), _records_of_archives)
 
 
+def _ending(file: Row) -> str:
+    _, dot, ending = file.path.rpartition("/")[2].rpartition(".")
+    return dot and dot + ending.lower()
+
+
+def _pieces(spark: SparkSession, path: str, chosen: Sequence[str], seam: bytes, **options: str) -> DataFrame:
+    lines = spark.read.options(**options).text(path, lineSep=seam.decode())
+    place = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start"]
+    return lines.where(F.col("_metadata.file_path").isin(chosen)).select(*place, F.col("value").cast("binary"))
+
+
+def _divisible(spark: SparkSession, path: str, large: Sequence[Row]) -> set[str]:
+    """The plain files in which every piece holds whole records, so that it does not matter where tasks meet."""
+    unpacked = (file for file in large if _ending(file) not in _CODEC_ENDINGS)
+    if not (plain := [file.file_path for file in unpacked if files.starts_with(spark, file.path, b"WARC/")]):
+        return set()
+    ship_task_code(spark)
+    parts = _pieces(spark, path, plain, _SEAM).mapInArrow(_whole_bytes, "file_path string, size bigint, whole bigint")
+    totals = parts.groupBy("file_path", "size").agg(F.sum("whole").alias("whole"))
+    return {file.file_path for file in totals.where("whole = size").collect()}
+
+
+def _undivided(spark: SparkSession, path: str, chosen: Sequence[str], ending: str) -> DataFrame:
+    """The pieces of files with this ending as they are stored, those of each file in order in one task."""
+    if ending:
+        return _pieces(spark, path, chosen, _SHORT_SEAM, **files.as_stored_options(spark, ending))
+    # Only a codec keeps Spark from dividing a file, and codecs go by the ending.
+    pieces = _pieces(spark, path, chosen, _SHORT_SEAM).withColumn("number", F.monotonically_increasing_id())
+    return pieces.repartition("file_path").sortWithinPartitions("file_path", "file_block_start", "number")
+
+
 def _parsed(rows: DataFrame, read: _Reader) -> DataFrame:
     ship_task_code(rows.sparkSession)
     records = rows.mapInArrow(partial(_record_batches, read=read), from_arrow_schema(_RECORD))
@@ -93,13 +138,51 @@ def _records_of_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _records_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The pieces of each part of a file come in order. All but the first of the file have lost the seam before them."""
-    rows, seam = (row for batch in batches for row in batch.to_pylist()), _SEAM.encode()
-    for (_, start), part in groupby(rows, itemgetter("file_path", "file_block_start")):
-        pieces = (seam + row["value"] if start or number else row["value"] for number, row in enumerate(part))
+    for _, _, pieces in _parts(batches):
         yield from _records(io.BufferedReader(_Joined(pieces)))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator[bytes]]]:
+    """The pieces of each part of a file come in order. All but the first of the file have lost the seam before them."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (file_path, size, start), part in groupby(rows, itemgetter("file_path", "file_size", "file_block_start")):
+        pieces = (_SEAM + row["value"] if start or number else row["value"] for number, row in enumerate(part))
+        yield file_path, size, pieces
+
+
+def _whole_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file_path, size, pieces in _parts(batches):
+        whole = sum(len(piece) for piece in pieces if not _ends_inside_record(piece))
+        yield pa.record_batch({"file_path": [file_path], "size": [size], "whole": [whole]})
+
+
+def _ends_inside_record(piece: bytes) -> bool:
+    stream = io.BytesIO(piece + b"\n")
+    for line in stream:
+        if line.startswith(b"WARC/"):
+            _record(stream)
+            if stream.tell() > len(piece):
+                return True
+    return False
+
+
+def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (_, size), part in groupby(rows, itemgetter("file_path", "file_size")):
+        stream = io.BufferedReader(_Joined(_stored_bytes(part, size)))
+        yield from _records(gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream)
+
+
+def _stored_bytes(rows: Iterator[dict], size: int) -> Iterator[bytes]:
+    """A file's pieces with their seams. Only its size tells whether it ends in one."""
+    for number, row in enumerate(rows):
+        piece = _SHORT_SEAM + row["value"] if number else row["value"]
+        size -= len(piece)
+        yield piece
+    if size - len(_SHORT_SEAM) in (0, len(BOM_UTF8)):
+        yield _SHORT_SEAM
+
+
 class _Joined(io.RawIOBase):
     """Pieces of bytes as one stream, which holds one of them at a time."""
 

@@ -37,6 +37,23 @@ def signature(spark: SparkSession, path: str) -> str:
     return f"{path} {states}"
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file, as it is stored, begins with these few bytes."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return all(stream.read() == byte for byte in prefix)
+    finally:
+        stream.close()
+
+
+def as_stored_options(spark: SparkSession, ending: str) -> dict[str, str]:
+    """Reader options under which files with this ending are neither unpacked nor divided among tasks."""
+    codec = spark._jvm.org.apache.hadoop.io.compress.PassthroughCodec
+    # Hadoop's shaded client renames the option, so the codec is asked for its name.
+    return {"io.compression.codecs": codec.CLASSNAME, codec.OPT_EXTENSION: ending}
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name inside ``parent``. It, and nothing else, is removed when Spark ends."""
     path = f"{parent}/riskloom-scratch-{uuid.uuid4().hex}"

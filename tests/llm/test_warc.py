@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -55,6 +56,27 @@ def test_tasks_that_share_a_large_file_read_each_record_once(spark, tmp_path):
     assert len({row["task"] for row in found}) > 10
 
 
+@pytest.mark.parametrize("case", ["misnamed", "quoting", "damaged"])
+def test_archives_give_the_same_rows_on_both_sides_of_the_size_bound(spark, tmp_path, case):
+    draw, quoted = random.Random(0), record("quoted", "http://b/", 1) * 200
+    bodies = [quoted if case == "quoting" else draw.randbytes(30_000) for _ in range(10)]
+    records = [record(f"r{number}", "http://a/", 1, body=body) for number, body in enumerate(bodies)]
+    plain, packed = b"".join(records), b"".join(map(gzip.compress, records))
+    cut_short = {f"cut{size}.warc": plain + plain[:size] for size in (1, 7, 999)}
+    archives = {
+        "misnamed": {"a b%.warc": packed, "bare": packed, "c.GZ": packed, "d.gzip": packed, "plain.gz": plain},
+        "quoting": {"a.warc": plain, "b.WARC": plain, "bare": plain, "marked.warc": b"\xef\xbb\xbf" + plain},
+        "damaged": {"cut.gz": packed + packed[:99], "junk.gz": packed + b"junk"} | cut_short,
+    }[case]
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    whole, streamed = (read_warc(session, str(tmp_path), bound).collect() for bound in (1 << 26, 0))
+    assert Counter(map(repr, streamed)) == Counter(map(repr, whole))
+    assert Counter(row["payload"] for row in streamed if not row["error"]) == Counter(bodies * len(archives))
+
+
 def test_damage_is_reported_and_reading_goes_on(spark):
     good = record("good", "http://a/", 1, body=b"body")
     archives = [None, b"", b"junk\nmore\n" + good, good.replace(b"Content-Length", b"X") + good, good[:-7]]
