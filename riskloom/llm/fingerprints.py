fingerprint_likeness: stop sorting a row for every term of every text

Symptom: Signing 0.51 GB of documents spilled 2,335 MB to disk, and 0.10 GB spilled 411 MB.
Evidence: Collecting terms by text and subset fell back to a sort in all 51 tasks; it took in 157 million rows, each with all keys, and the median task filled its 453 MB of execution memory.
Fix: A text's terms travel in one row, only terms that the lexicon lacks keep a row of their own after the join, and the subsets are signed within the text's row, so one grouping replaces two. Fingerprints are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1079 -> 921 s, shuffle 0.79 -> 0.79 GB, spill 5.05 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 67 -> 53 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 8227 -> 6400 s, shuffle 7.58 -> 7.58 GB, spill 43.32 -> 0.00 GB, read 18.17 -> 18.18 GB, longest task 77 -> 50 s, peak JVM execution memory of a task 186 -> 186 MB; with hot keys, at 0.6 GB of input CPU 655 -> 528 s, shuffle 0.25 -> 0.25 GB, spill 1.16 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 83 -> 83 MB.

@@ -53,31 +53,42 @@ class Lexicon:
             *[F.col(key).alias(name) for key, name in zip(keys, names)],
             F.xxhash64(text_or_empty()).alias("text_key"),
             F.struct(*keep).alias("row"),
-            _distinct_terms().alias("spellings"),
+            F.transform(_distinct_terms(), lambda spelling: F.xxhash64(spelling)).alias("terms"),
         )
-        terms = texts.select(*names, "text_key", "row", F.posexplode_outer("spellings").alias("place", "spelling"))
-        # Only a text's first term carries its other columns.
-        carried = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("row")).alias("row")
-        term = F.when(F.col("spelling").isNotNull(), F.xxhash64("spelling")).alias("term")
-        terms = terms.select(*names, "text_key", carried, term)
-        found = terms.join(_broadcast_if_small(self.terms.withColumn("known", F.lit(True)), self.size), "term", "left")
-        found = found.withColumn("subset", F.when(F.col("term").isNotNull(), self._subset(F.col("term"))))
-
-        row = F.first("row", ignorenulls=True).alias("row")
-        dealt = found.groupBy(*names, "text_key", "subset").agg(
-            row,
-            F.collect_set("term").alias("terms"),
-            F.collect_set(F.when(F.col("known"), F.col("term"))).alias("known"),
-        )
-        both = F.struct("subset", _signature("terms").alias("of_all"), _signature("known").alias("of_known"))
-        share = F.try_divide(F.sum(F.size("known")), F.sum(F.size("terms"))).alias("share")
-        signed = dealt.groupBy(*names, "text_key").agg(row, share, F.collect_list(both).alias("signatures"))
-        listed = F.array_join(F.sort_array(F.transform("signatures", _chosen_signature)), "-")
+        found = self._look_up(texts, [*names, "text_key"])
+        dealt = F.sort_array(F.concat(self._dealt("known", known=True), self._dealt("unknown", known=False)))
+        share = F.try_divide(F.size("known"), F.size("known") + F.size("unknown"))
+        signed = found.withColumns({"dealt": dealt, "share": share}).withColumn("ends", _subset_ends(F.col("dealt")))
+        listed = F.array_join(F.transform(_cut(F.col("dealt"), F.col("ends")), _chosen_signature), "-")
         whole = F.concat(F.lit(_NO_TERMS), _hex(F.col("text_key"), 16))
         fingerprint = F.when(F.col("share").isNull(), whole).otherwise(listed).alias("fingerprint")
         restored = [F.col(name).alias(key) for key, name in zip(keys, names)]
         return signed.select(*restored, "row.*", fingerprint)
 
+    def _look_up(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``row`` of each key, and its ``terms`` parted into those ``known`` to the lexicon and the ``unknown``.
+
+        Spark sorts all of a task's rows to collect them. So a text's terms travel together in one row, and only the
+        unknown ones, usually the fewer, keep a row of their own after the join.
+        """
+        # The zip pads with nulls, so only the last term carries the text. First terms are too alike to join well.
+        zipped = F.arrays_zip(F.reverse("terms").alias("term"), F.array(F.struct("row", "terms")).alias("text"))
+        terms = texts.select(*keys, F.inline(zipped))
+        found = terms.join(_broadcast_if_small(self.terms.withColumn("known", F.lit(True)), self.size), "term", "left")
+        is_unknown = F.col("known").isNull()
+        needed = found.where(is_unknown | F.col("text").isNotNull())
+        gathered = needed.groupBy(*keys).agg(
+            F.first("text", ignorenulls=True).alias("text"),
+            F.collect_set(F.when(is_unknown, F.col("term"))).alias("unknown"),
+        )
+        return gathered.select(*keys, "text.row", F.array_except("text.terms", "unknown").alias("known"), "unknown")
+
+    def _dealt(self, terms: str, known: bool) -> Column:
+        def with_subset(term: Column) -> Column:
+            return F.struct(self._subset(term).alias("subset"), term.alias("term"), F.lit(known).alias("known"))
+
+        return F.transform(terms, with_subset)
+
     def _subset(self, term: Column) -> Column:
         draw = F.shiftrightunsigned(F.xxhash64(term, F.lit(self.seed)), 11) / float(1 << 53)
         covered = 1 - 2 ** (-SUBSETS / SUBSETS_PER_HALVING)
@@ -114,14 +125,32 @@ def likeness(first: Column, second: Column) -> Column:
     return F.size(F.array_intersect(compared, agreed)) / F.size(compared)
 
 
-def _signature(terms: str) -> Column:
-    digest = _hex(F.xxhash64(F.sort_array(terms)), 8)
-    return F.when(F.size(terms) > 0, F.concat(_hex(F.col("subset"), 2), digest))
+def _subset_ends(dealt: Column) -> Column:
+    """The place, from 1, of each subset's last term among terms that are sorted by subset."""
+
+    def end(term: Column, place: Column) -> Column:
+        return F.when(~term["subset"].eqNullSafe(F.get(dealt, place + 1)["subset"]), place + 1)
+
+    return F.array_compact(F.transform(dealt, end))
+
+
+def _cut(values: Column, ends: Column) -> Column:
+    def piece(end: Column, number: Column) -> Column:
+        before = F.coalesce(F.get(ends, number - 1), F.lit(0))
+        return F.slice(values, before + 1, end - before)
+
+    return F.transform(ends, piece)
+
+
+def _signature(subset: Column, sorted_terms: Column) -> Column:
+    return F.when(F.size(sorted_terms) > 0, F.concat(_hex(subset, 2), _hex(F.xxhash64(sorted_terms), 8)))
 
 
-def _chosen_signature(signatures: Column) -> Column:
-    least_share = F.lit(list(LEAST_LEXICON_SHARES))[signatures["subset"] % len(LEAST_LEXICON_SHARES)]
-    return F.when(F.col("share") < least_share, signatures["of_all"]).otherwise(signatures["of_known"])
+def _chosen_signature(in_subset: Column) -> Column:
+    subset = in_subset[0]["subset"]
+    least_share = F.lit(list(LEAST_LEXICON_SHARES))[subset % len(LEAST_LEXICON_SHARES)]
+    known = F.filter(in_subset, lambda term: term["known"])
+    return _signature(subset, F.when(F.col("share") < least_share, in_subset).otherwise(known)["term"])
 
 
 def _broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from riskloom.llm import fingerprints
@@ -35,6 +36,37 @@ def prints_of(spark, lexicon, texts) -> list[str]:
     return [value for _, value in sorted(lexicon.fingerprints(documents(spark, enumerate(texts))).collect())]
 
 
+def spark_hash(*parts: bytes | int) -> int:
+    digest = 42
+    for part in parts:
+        content = part if isinstance(part, bytes) else part.to_bytes(8, "little", signed=True)
+        digest = xxhash.xxh64_intdigest(content, digest)
+    return (digest + 2**63) % 2**64 - 2**63
+
+
+def print_of(text: str | None, band: set[str]) -> str:
+    spellings, subsets = terms_of(text), defaultdict(list)
+    if not spellings:
+        return f"ff{spark_hash((text or '').encode()) % 2**64:016x}"
+    share = len(spellings & band) / len(spellings)
+    for spelling in spellings:
+        term = spark_hash(spelling.encode())
+        draw = (spark_hash(term, bytes(4)) % 2**64 >> 11) / 2**53
+        subset = math.floor(-6 * math.log2(1 - draw * (1 - 2 ** (-64 / 6))))
+        if spelling in band or share < (0.5, 0.45, 0.4, 0.35, 0.3)[subset % 5]:
+            subsets[subset].append(term)
+    return "-".join(f"{subset:02x}{spark_hash(*sorted(subsets[subset])) % 2**32:08x}" for subset in sorted(subsets))
+
+
+def rows_grouped(frame) -> int:
+    """How many rows reach the first aggregate of the frame's last stage."""
+    frame.collect()
+    node = frame._jdf.queryExecution().executedPlan().executedPlan().plan()
+    while "Aggregate" in node.toString() or not node.metrics().contains("numOutputRows"):
+        node = node.children().head()
+    return node.metrics().apply("numOutputRows").value()
+
+
 def test_the_lexicon_is_the_band(spark, lexicon):
     expected = small_table(spark, [(term,) for term in in_band()], "term string").select(F.xxhash64("term"))
     assert sorted(lexicon.terms.collect()) == sorted(expected.collect())
@@ -88,6 +120,24 @@ def test_repeated_rows_and_null_keys_without_python(spark, lexicon):
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 10_000])
+def test_fingerprints_are_those_of_python_at_every_share_and_on_odd_rows(spark, lexicon, monkeypatch, max_broadcast):
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", max_broadcast)
+    band = in_band()
+    # Words made up for the test: three that are too common, and others that the corpus lacks.
+    outside = ["ka", "lo", "mi", *(f"unseen{number}" for number in range(97))]
+    mixed = [" ".join(sorted(band)[:known] + outside[: 100 - known]) for known in range(101)]
+    rows = [*enumerate([*TEXTS[:5], *mixed, *ODD_TEXTS, "ka lo", min(band)]), (0, "x"), (None, TEXTS[1]), (None, None)]
+    found = lexicon.fingerprints(documents(spark, rows + rows[::2])).collect()
+    assert Counter(map(tuple, found)) == Counter((doc_id, print_of(text, band)) for doc_id, text in rows)
+
+
+def test_terms_in_the_lexicon_add_no_rows_to_group(spark, lexicon):
+    docs = documents(spark, enumerate(TEXTS)).repartition("doc_id")
+    band = in_band()
+    assert rows_grouped(lexicon.fingerprints(docs)) <= sum(1 + len(terms_of(text) - band) for text in TEXTS)
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert fit_lexicon(docs).fingerprints(docs).collect() == []
