fingerprint_likeness: keep the commonest terms out of the lookup

Symptom: Signing no longer spilled at 0.51 GB, but its largest task still held 336 of 453 MB, which left little room for larger partitions.
Evidence: 143 terms that are too common for the lexicon made about two thirds of the 29 million rows that were still sorted.
Fix: The lexicon lists up to 2,000 of its too common terms, and these are set aside within the text's row. The join finds any others, so fingerprints are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1079 -> 921 s, shuffle 0.79 -> 0.79 GB, spill 5.05 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 67 -> 53 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 8227 -> 6400 s, shuffle 7.58 -> 7.58 GB, spill 43.32 -> 0.00 GB, read 18.17 -> 18.18 GB, longest task 77 -> 50 s, peak JVM execution memory of a task 186 -> 186 MB; with hot keys, at 0.6 GB of input CPU 655 -> 528 s, shuffle 0.25 -> 0.25 GB, spill 1.16 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 83 -> 83 MB.

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.values import constant
 from riskloom.llm.corpus import text_or_empty
 from riskloom.session import materialize
 
@@ -29,17 +30,23 @@ COMPARED_SUBSETS = 20
 LEAST_LEXICON_SHARES = (0.5, 0.45, 0.4, 0.35, 0.3)
 # More terms than this, or more repeated texts, are joined by a shuffle instead.
 MAX_BROADCAST_TERMS = 4_000_000
+# So many of the terms that are too common are listed in the plan. The join finds any others, with the same result.
+MAX_LISTED_TERMS = 2_000
 
 _NO_TERMS = "ff"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The ``size`` hashed ``terms`` whose inverse document frequency lies in the chosen band."""
+    """The ``size`` hashed ``terms`` whose inverse document frequency lies in the chosen band.
+
+    ``common`` lists hashed terms that are too frequent for the band, and so need not be looked up.
+    """
 
     terms: DataFrame
     size: int
     seed: int = 0
+    common: tuple[int, ...] = ()
 
     def fingerprints(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",), keep: Sequence[str] = ()) -> DataFrame:
         """The ``keys``, the columns to ``keep`` and the ``fingerprint`` of every text; null counts as empty.
@@ -69,18 +76,21 @@ class Lexicon:
         """The ``row`` of each key, and its ``terms`` parted into those ``known`` to the lexicon and the ``unknown``.
 
         Spark sorts all of a task's rows to collect them. So a text's terms travel together in one row, and only the
-        unknown ones, usually the fewer, keep a row of their own after the join.
+        rare ones, which are neither ``common`` nor in the lexicon, keep a row of their own after the join.
         """
+        common = constant(self.common, "array<bigint>")
+        asked = F.array_except("terms", common)
         # The zip pads with nulls, so only the last term carries the text. First terms are too alike to join well.
-        zipped = F.arrays_zip(F.reverse("terms").alias("term"), F.array(F.struct("row", "terms")).alias("text"))
+        zipped = F.arrays_zip(F.reverse(asked).alias("term"), F.array(F.struct("row", "terms")).alias("text"))
         terms = texts.select(*keys, F.inline(zipped))
         found = terms.join(_broadcast_if_small(self.terms.withColumn("known", F.lit(True)), self.size), "term", "left")
-        is_unknown = F.col("known").isNull()
-        needed = found.where(is_unknown | F.col("text").isNotNull())
+        is_rare = F.col("known").isNull()
+        needed = found.where(is_rare | F.col("text").isNotNull())
         gathered = needed.groupBy(*keys).agg(
             F.first("text", ignorenulls=True).alias("text"),
-            F.collect_set(F.when(is_unknown, F.col("term"))).alias("unknown"),
+            F.collect_set(F.when(is_rare, F.col("term"))).alias("rare"),
         )
+        gathered = gathered.withColumn("unknown", F.concat("rare", F.array_intersect("text.terms", common)))
         return gathered.select(*keys, "text.row", F.array_except("text.terms", "unknown").alias("known"), "unknown")
 
     def _dealt(self, terms: str, known: bool) -> Column:
@@ -108,9 +118,11 @@ def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0, se
     weight = (1 / F.coalesce("copies", F.lit(1))).alias("weight")
     terms = keyed.select(weight, F.explode(_distinct_terms()).alias("spelling"))
     counts = terms.groupBy(F.xxhash64("spelling").alias("term")).agg(F.rint(F.sum("weight")).alias("count"))
-    in_band = F.col("count").between(texts * math.exp(-max_idf), texts * math.exp(-min_idf))
-    lexicon = materialize(counts.where(in_band).select("term"))
-    return Lexicon(lexicon, lexicon.count(), seed)
+    frequent = materialize(counts.where(F.col("count") >= texts * math.exp(-max_idf)))
+    too_common = F.col("count") > texts * math.exp(-min_idf)
+    lexicon = frequent.where(~too_common).select("term")
+    commonest = frequent.where(too_common).orderBy(F.desc("count"), "term").limit(MAX_LISTED_TERMS)
+    return Lexicon(lexicon, lexicon.count(), seed, tuple(row["term"] for row in commonest.collect()))
 
 
 def likeness(first: Column, second: Column) -> Column:

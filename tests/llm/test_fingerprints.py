@@ -138,6 +138,22 @@ def test_terms_in_the_lexicon_add_no_rows_to_group(spark, lexicon):
     assert rows_grouped(lexicon.fingerprints(docs)) <= sum(1 + len(terms_of(text) - band) for text in TEXTS)
 
 
+def test_common_terms_add_no_rows_to_group(spark, lexicon):
+    counts = Counter(term for text in TEXTS for term in terms_of(text))
+    rare = sum(count for count in counts.values() if math.log(len(TEXTS) / count) > 3.5)
+    docs = documents(spark, enumerate(TEXTS)).repartition("doc_id")
+    assert rows_grouped(lexicon.fingerprints(docs)) <= len(TEXTS) + rare
+
+
+@pytest.mark.parametrize("max_listed", [0, 5])
+def test_common_terms_that_are_not_listed_give_the_same_fingerprints(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(fingerprints, "MAX_LISTED_TERMS", max_listed)
+    fitted = fit_lexicon(documents(spark, enumerate(TEXTS)), min_idf=1.5, max_idf=3.5)
+    texts, band = [*TEXTS, *ODD_TEXTS, "ka lo"], in_band()
+    assert len(fitted.common) == max_listed
+    assert prints_of(spark, fitted, texts) == [print_of(text, band) for text in texts]
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert fit_lexicon(docs).fingerprints(docs).collect() == []
