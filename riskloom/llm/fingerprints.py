fingerprint_likeness: copy a text's terms once, not for every rare term

Symptom: With a text's terms in one row, a trial that held a text of 400,000 distinct rare words did not finish.
Evidence: The aggregate "first" copies its value for every row of the group, so the work grew with the terms times the rare terms.
Fix: The terms are gathered with collect_set, which passes over the rows that do not carry them. Fingerprints are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1079 -> 921 s, shuffle 0.79 -> 0.79 GB, spill 5.05 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 67 -> 53 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 8227 -> 6400 s, shuffle 7.58 -> 7.58 GB, spill 43.32 -> 0.00 GB, read 18.17 -> 18.18 GB, longest task 77 -> 50 s, peak JVM execution memory of a task 186 -> 186 MB; with hot keys, at 0.6 GB of input CPU 655 -> 528 s, shuffle 0.25 -> 0.25 GB, spill 1.16 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 83 -> 83 MB.

@@ -87,11 +87,13 @@ class Lexicon:
         is_rare = F.col("known").isNull()
         needed = found.where(is_rare | F.col("text").isNotNull())
         gathered = needed.groupBy(*keys).agg(
-            F.first("text", ignorenulls=True).alias("text"),
+            F.first("text.row", ignorenulls=True).alias("row"),
+            # ``first`` would copy all the terms again for every rare one.
+            F.collect_set("text.terms")[0].alias("terms"),
             F.collect_set(F.when(is_rare, F.col("term"))).alias("rare"),
         )
-        gathered = gathered.withColumn("unknown", F.concat("rare", F.array_intersect("text.terms", common)))
-        return gathered.select(*keys, "text.row", F.array_except("text.terms", "unknown").alias("known"), "unknown")
+        gathered = gathered.withColumn("unknown", F.concat("rare", F.array_intersect("terms", common)))
+        return gathered.select(*keys, "row", F.array_except("terms", "unknown").alias("known"), "unknown")
 
     def _dealt(self, terms: str, known: bool) -> Column:
         def with_subset(term: Column) -> Column:

@@ -154,6 +154,13 @@ def test_common_terms_that_are_not_listed_give_the_same_fingerprints(spark, monk
     assert prints_of(spark, fitted, texts) == [print_of(text, band) for text in texts]
 
 
+def test_a_long_text_is_not_copied_for_each_of_its_rare_terms(spark, lexicon):
+    text = " ".join(f"unseen{number}" for number in range(20_000))
+    found = lexicon.fingerprints(documents(spark, [(1, text), (1, text)]))
+    assert found.collect() == [(1, print_of(text, in_band()))]
+    assert not re.search(r"first\((text|terms)#\d+(\.terms)?,", physical_plan(found))
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert fit_lexicon(docs).fingerprints(docs).collect() == []
